@@ -1,28 +1,34 @@
-"""Loads the DuckDB statements that restate queries independently of Spark, for use in tests.
+"""Loads the DuckDB statements that restate the queries independently of Spark, for use in tests.
 
-Each statement is a `.sql` file beside the code it checks. A line `-- uses: a, b` makes the
-statements `a.sql` and `b.sql` available to it as relations of those names.
+Each statement is a `.sql` file beside the code it checks. Two kinds of comment line tie them together:
+
+    -- uses: a, b    makes the statements a.sql and b.sql available as relations
+    -- bronze: c     runs the statement, and those it uses, on c.sql in place of the table movies_bronze
 """
 
 import re
 from functools import cache
-from graphlib import TopologicalSorter
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
 
 @cache
 def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in Path(__file__).parent.rglob("*.sql")}
 
 
-def _dependencies(name: str) -> dict[str, list[str]]:
-    used = [other for line in _USES.findall(_statements()[name]) for other in line.split(", ")]
-    graph = {name: used}
-    for other in used:
-        graph |= _dependencies(other)
-    return graph
+def _declared(name: str, keyword: str) -> list[str]:
+    lines = re.findall(rf"^-- {keyword}: (.+)$", _statements()[name], re.MULTILINE)
+    return [other for line in lines for other in line.split(", ")]
+
+
+def _relations(name: str) -> dict[str, str]:
+    """The statement and all that it needs, each after those that it needs itself."""
+    relations = {}
+    for source in _declared(name, "bronze"):
+        relations |= _relations(source) | {"movies_bronze": f"SELECT * FROM {source}\n"}
+    for used in _declared(name, "uses"):
+        relations |= _relations(used)
+    return relations | {name: _statements()[name]}
 
 
 def has_sql(name: str) -> bool:
@@ -32,6 +38,5 @@ def has_sql(name: str) -> bool:
 
 def load_sql(name: str) -> str:
     """The named statement, made self-contained over views of the input tables."""
-    order = TopologicalSorter(_dependencies(name)).static_order()
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in order)
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    relations = ",\n".join(f"{relation} AS (\n{text})" for relation, text in _relations(name).items())
+    return f"WITH {relations}\nSELECT * FROM {name}"

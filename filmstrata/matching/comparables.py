@@ -1,4 +1,4 @@
-"""Comparable films, against which to judge a film's earnings."""
+"""Comparable films, which put a film's earnings into perspective."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +37,9 @@ def find_comparables(films: DataFrame, k: int = 5) -> DataFrame:
     the film itself, and so no point has to offer more than its `k` + 1 lowest ids.
     """
     points = materialize(_film_points(films), "points")
-    offered = top_k_per_group(points.rows.where("has_revenue"), _POINT, ["id"], k + 1)
+    offered = top_k_per_group(points.where("has_revenue"), _POINT, ["id"], k + 1)
     targets = offered.groupBy(*_POINT).agg(F.collect_list("id").alias("ids"))
-    near = nearest_targets(points.rows.select(*_POINT).distinct(), targets, "genre", AXES, "ids", k + 1)
+    near = nearest_targets(points.select(*_POINT).distinct(), targets, "genre", AXES, "ids", k + 1)
 
     order = ["distance", "comparable_id"]
     shortlists = (
@@ -47,10 +47,10 @@ def find_comparables(films: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(*_POINT)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("shortlist"))
     )
-    crowded = find_hot_keys(points.rows, _POINT, points.row_count)
+    crowded = find_hot_keys(points, _POINT)
     others = F.slice(F.filter("shortlist", lambda other: other["comparable_id"] != F.col("id")), 1, k)
     return (
-        salted_lookup(points.rows, shortlists, crowded, spread_by=["id"])
+        salted_lookup(points, shortlists, crowded, spread_by=["id"])
         .select("id", F.posexplode(others).alias("index", "other"))
         .select("id", (F.col("index") + 1).alias("place"), "other.comparable_id", "other.distance")
     )

@@ -59,10 +59,10 @@ def match_titles(films: DataFrame) -> DataFrame:
     """
     keys = ["release_date", "title"]
     titled = materialize(films.where(_telling_title()).select("id", *keys), "titled")
-    titles = titled.rows.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    titles = titled.groupBy(*keys).agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
 
     mistyped = _lowest_id_within_one_edit(titles).join(
-        titled.rows.select(F.col("id").alias("match_id"), F.col("title").alias("match_title")), "match_id"
+        titled.select(F.col("id").alias("match_id"), F.col("title").alias("match_title")), "match_id"
     )
     matches = (
         titles.join(mistyped, "first_id", "left")
@@ -75,7 +75,7 @@ def match_titles(films: DataFrame) -> DataFrame:
         )
     )
     return (
-        salted_lookup(titled.rows, matches, find_hot_keys(titled.rows, keys, titled.row_count), spread_by=["id"])
+        salted_lookup(titled, matches, find_hot_keys(titled, keys), spread_by=["id"])
         .where(F.col("match_id") < F.col("id"))
         .select("id", "match_id", "distance", "title", "match_title")
     )
@@ -93,17 +93,16 @@ def group_duplicates(films: DataFrame) -> DataFrame:
         "overview": F.when(F.length(overview) >= SHORTEST_LINKING_OVERVIEW, digest(overview)),
     }
     keyed = materialize(films.withColumns(texts).select("id", "release_date", *texts), "film_keys")
-    clues = keyed.rows.unpivot(["id", "release_date"], list(texts), "kind", "text").where(F.col("text").isNotNull())
-    common = find_hot_keys(clues, ["text", "kind", "release_date"], keyed.row_count)
+    clues = keyed.unpivot(["id", "release_date"], list(texts), "kind", "text").where(F.col("text").isNotNull())
+    common = find_hot_keys(clues, ["text", "kind", "release_date"])
     links = with_group_aggregates(clues, common, first_id=F.min("id")).select("id", "first_id").toDF("a", "b")
 
-    components = connected_components(links)
-    followers = components.rows.toDF("id", "group_id")
+    followers = connected_components(links).toDF("id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    large = find_hot_keys(followers, ["group_id"], components.row_count)
+    large = find_hot_keys(followers, ["group_id"])
     members = salted_lookup(followers, sizes, large, spread_by=["id"]).unionByName(
         sizes.withColumn("id", F.col("group_id"))
     )
-    return keyed.rows.join(members, "id", "left").select(
+    return keyed.join(members, "id", "left").select(
         "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )

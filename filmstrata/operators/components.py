@@ -10,42 +10,39 @@ from pyspark.sql import functions as F
 from filmstrata.functions.generators import one_row_each
 from filmstrata.operators.skew import find_hot_keys, with_group_aggregates
 from filmstrata.sources.scratch import materialize
-from filmstrata.sources.tables import Stored
 
 
-def _large_star(edges: Stored) -> Stored:
-    """Attach every node's higher neighbours to the lowest node around it.
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    high, low = F.col("high"), F.col("low")
+    ends = edges.select(one_row_each({"node": high, "is_high": F.lit(True)}, {"node": low, "is_high": F.lit(False)}))
+    unsettled = F.bool_or("is_high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
-    The metric `unsettled` is 0 if the edges were stars already: no node with a lower neighbour had another one.
-    """
+
+def _large_star(edges: DataFrame, at_most_edges: int) -> DataFrame:
+    """Attach every node's higher neighbours to the lowest node around it."""
     high, low = F.col("high"), F.col("low")
-    arcs = edges.rows.select(one_row_each({"node": high, "neighbour": low}, {"node": low, "neighbour": high}))
-    hubs = find_hot_keys(arcs, ["node"], edges.row_count)
-    around = with_group_aggregates(arcs, hubs, lowest=F.min("neighbour"), highest=F.max("neighbour"))
-    node, lowest = F.col("node"), F.col("lowest")
-    moved = around.select(
-        F.when(F.col("neighbour") > node, F.col("neighbour")).alias("high"),
-        F.least(node, lowest).alias("low"),
-        ((lowest < node) & (lowest != F.col("highest"))).alias("unsettled"),
-    ).where(F.col("high").isNotNull() | F.col("unsettled"))
-    return materialize(moved, "large_star", unsettled=F.count_if("unsettled"))
-
-
-def _small_star(edges: Stored) -> Stored:
+    arcs = edges.select(one_row_each({"node": high, "neighbour": low}, {"node": low, "neighbour": high}))
+    around = with_group_aggregates(arcs, find_hot_keys(arcs, ["node"], at_most_edges), lowest=F.min("neighbour"))
+    return around.where("neighbour > node").select("neighbour", F.least("node", "lowest")).toDF("high", "low")
+
+
+def _small_star(edges: DataFrame, at_most_edges: int) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    arcs = edges.rows.where(F.col("high").isNotNull())
-    around = with_group_aggregates(arcs, find_hot_keys(arcs, ["high"], edges.row_count), lowest=F.min("low"))
+    around = with_group_aggregates(edges, find_hot_keys(edges, ["high"], at_most_edges), lowest=F.min("low"))
     attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return materialize(around.select(attached.alias("high"), F.col("lowest").alias("low")).distinct(), "small_star")
+    return around.select(attached, "lowest").toDF("high", "low").distinct()
 
 
-def connected_components(links: DataFrame) -> Stored:
-    """For links (a, b) between ids, the stored rows (node, component).
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links (a, b) between ids, the rows (node, component).
 
     A component is named by its lowest id. That id has no row, and neither has an id without links.
     """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while (moved := _large_star(edges)).metrics["unsettled"]:
-        edges = _small_star(moved)
-    return Stored(edges.rows.toDF("node", "component"), edges.row_count, {})
+    size = edges.count()
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges, size), size), "edges")
+    return edges.toDF("node", "component")

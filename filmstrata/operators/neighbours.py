@@ -17,15 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import with_position
-from filmstrata.operators.skew import find_hot_keys, salted_lookup
+from filmstrata.operators.skew import find_hot_keys, fits_broadcast, salted_lookup
 from filmstrata.sources.scratch import materialize
 
 # Entries per box. The last box of a group also takes the remainder, so none is left nearly empty.
 BOX_SIZE = 16
 
-# A level with at most this many entries, of about a hundred bytes each, is broadcast.
-BROADCAST_ENTRIES = 500_000
-
 # The curve runs over a grid of this many steps per unit. It only steers the search, never its result.
 GRID_STEPS = 1024
 
@@ -35,15 +32,15 @@ class _Level:
     """Rows of (group, `_box`, `_entries`); an entry is a box of the level below or, in a leaf, a target."""
 
     boxes: DataFrame
-    at_most_entries: int
+    entry_count: int
 
     def open(self, visits: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
         """Replace the `_box` of each visit by that box's `_entries`."""
         keys = [group, "_box"]
-        if self.at_most_entries <= BROADCAST_ENTRIES:
+        if fits_broadcast(self.entry_count):
             return visits.join(F.broadcast(self.boxes), keys).drop("_box")
-        stored = materialize(visits, "visits")
-        return salted_lookup(stored.rows, self.boxes, find_hot_keys(stored.rows, keys, stored.row_count), axes).drop("_box")
+        visits = materialize(visits, "visits")
+        return salted_lookup(visits, self.boxes, find_hot_keys(visits, keys), spread_by=axes).drop("_box")
 
 
 def _curve_position(axes: Sequence[str]) -> Column:
@@ -80,13 +77,12 @@ def _build_levels(targets: DataFrame, group: str, axes: Sequence[str], payload:
                 F.struct(*(F.max(F.col("high")[axis]).alias(axis) for axis in axes)).alias("high"),
             ),
             "boxes",
-            entries=F.sum(F.size("_entries")),
-            widest=F.max("group_size"),
         )
-        levels.insert(0, _Level(boxes.rows.select(group, "_box", "_entries"), boxes.metrics["entries"] or 0))
-        if (boxes.metrics["widest"] or 1) == 1:
+        entry_count, widest = boxes.agg(F.sum(F.size("_entries")), F.max("group_size")).first()
+        levels.insert(0, _Level(boxes.select(group, "_box", "_entries"), entry_count or 0))
+        if widest in (None, 1):
             return levels
-        entries = boxes.rows.withColumns({"position": F.col("_box"), "content": F.col("_box")})
+        entries = boxes.withColumns({"position": F.col("_box"), "content": F.col("_box")})
 
 
 def nearest_targets(

@@ -26,13 +26,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     base = 1 - damping
     both_ways = one_row_each({"node": F.col("a"), "target": F.col("b")}, {"node": F.col("b"), "target": F.col("a")})
     arcs = materialize(edges.select(both_ways, "weight"), "arcs")
-    hubs = find_hot_keys(arcs.rows, ["node"], arcs.row_count)
+    arc_count = arcs.count()
+    hubs = find_hot_keys(arcs, ["node"], arc_count)
     flows = materialize(
-        with_group_aggregates(arcs.rows, hubs, strength=F.sum("weight")).select(
+        with_group_aggregates(arcs, hubs, strength=F.sum("weight")).select(
             "node", "target", (damping * F.col("weight") / F.col("strength")).alias("passed")
         ),
         "flows",
-    ).rows
+    )
 
     def step(ranks: DataFrame) -> DataFrame:
         inflows = salted_lookup(flows, ranks.select("node", "rank", "last"), hubs, spread_by=["target"])
@@ -47,13 +48,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
         (base + F.sum("passed")).alias("rank"), F.lit(1.0).alias("last")
     )
     settled = base * tolerance / 2
-    most_steps = math.ceil(math.log(settled / (2 * max(arcs.row_count, 1)), damping))
+    most_steps = math.ceil(math.log(settled / (2 * max(arc_count, 1)), damping))
     for _ in range(0, most_steps, STEPS_PER_CHECK):
         for _ in range(STEPS_PER_CHECK):
             ranks = step(ranks)
-        stored = materialize(ranks, "ranks", movement=F.max(F.abs(F.col("rank") - F.col("last"))))
-        ranks = stored.rows
-        if (stored.metrics["movement"] or 0) <= settled:
+        ranks = materialize(ranks, "ranks")
+        if ranks.where(F.abs(F.col("rank") - F.col("last")) > settled).isEmpty():
             break
 
     ranked = nodes.join(ranks, "node", "left").fillna({"rank": base, "neighbours": 0})

@@ -41,9 +41,8 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
         .sortWithinPartitions(*groups, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}),
         "slices",
-        runs=F.approx_count_distinct(F.xxhash64("_slice", *groups)),
     )
-    runs = sliced.rows.groupBy("_slice", *groups).agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
+    runs = sliced.groupBy("_slice", *groups).agg(F.count("*").alias("_rows"), F.min("_index").alias("_first"))
     group = Window.partitionBy(*groups)
     rows_before = F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows")
     offsets = runs.select(
@@ -52,5 +51,5 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
         (rows_before - F.col("_first") + 1).alias("_offset"),
         F.sum("_rows").over(group).alias("group_size"),
     )
-    placed = sliced.rows.join(broadcast_if_small(offsets, sliced.metrics["runs"]), ["_slice", *groups])
+    placed = sliced.join(broadcast_if_small(offsets, runs.count()), ["_slice", *groups])
     return placed.select(*rows.columns, (F.col("_index") + F.col("_offset")).alias("position"), "group_size")

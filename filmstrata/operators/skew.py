@@ -17,7 +17,7 @@ MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
 # The most rows of a few fixed-width columns that are broadcast.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -77,6 +77,11 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
     return ordinary.unionByName(crowded.join(F.broadcast(results), list(hot.keys)))
 
 
-def broadcast_if_small(rows: DataFrame, at_most_rows: int, limit: int | None = None) -> DataFrame:
+def fits_broadcast(at_most_rows: int) -> bool:
+    """Whether this many rows of a few fixed-width columns may be broadcast."""
+    return at_most_rows <= BROADCAST_ROWS
+
+
+def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
     """Mark fixed-width rows for broadcast if their counted number allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if at_most_rows <= (BROADCAST_ROWS if limit is None else limit) else rows
+    return F.broadcast(rows) if fits_broadcast(at_most_rows) else rows

@@ -46,7 +46,8 @@ def first_answer_within(questions: DataFrame, answers: DataFrame, key: str, at:
     horizon-sized period. A busy key is thereby split by time, and no pairs are formed.
     """
     answer = F.struct(at, *(name for name in answers.columns if name not in (key, at)))
-    offered = answers.select(key, at, answer.alias("answer"), F.explode(answered_periods(at, horizon_micros)).alias("_period"))
+    periods = F.explode(answered_periods(at, horizon_micros))
+    offered = answers.select(key, at, answer.alias("answer"), periods.alias("_period"))
     asked = questions.withColumn("_period", period_number(at, horizon_micros))
     from_now_on = Window.partitionBy(key, "_period").orderBy(F.desc(at))
     earliest = F.col("_earliest")

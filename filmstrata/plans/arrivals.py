@@ -30,8 +30,8 @@ class BronzeTable:
 
         A merge that was stopped halfway is completed by repeating it.
         """
-        before = materialize(self._rows_per_load(self.read(), "rows_before"), "rows_before").rows
-        added = materialize(self._not_stored(arrivals.select(*BRONZE_COLUMNS)), "rows_added").rows
+        before = materialize(self._rows_per_load(self.read(), "rows_before"), "rows_before")
+        added = materialize(self._not_stored(arrivals.select(*BRONZE_COLUMNS)), "rows_added")
         self.append(added)
         return (
             self._rows_per_load(self.read(), "rows_after")

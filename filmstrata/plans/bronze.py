@@ -4,14 +4,14 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmstrata.plans.extract import read_year_outputs
-from filmstrata.quality.profile import null_counts
 from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILM_FIELDS, schema_of
 from filmstrata.sources.csv_files import read_csv, write_csv
+from filmstrata.sources.scratch import materialize
 from filmstrata.sources.tables import write_table
 from filmstrata.sources.year_files import LOADED, parse_records, type_cells, with_outcome
 
@@ -24,12 +24,11 @@ SKIPPED_FILES_TABLE = "skipped_files"
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """The stored bronze table and what was counted while it was written."""
+    """The stored bronze table, the stored list of skipped files, and the number of malformed records."""
 
     rows: DataFrame
-    row_count: int
+    skipped_files: DataFrame
     malformed_records: int
-    nulls: dict[str, int]
 
 
 def stamp(records: DataFrame, load_date: Column) -> DataFrame:
@@ -43,38 +42,32 @@ def export_csv(bronze: DataFrame, folder: str) -> DataFrame:
     return read_csv(bronze.sparkSession, path, BRONZE_SCHEMA)
 
 
-def _store(records: DataFrame, folder: str, run_date: date) -> BronzeLoad:
-    observation = Observation()
-    counted = records.observe(observation, F.count_if("malformed").alias("malformed"))
-    rows = stamp(counted, F.lit(run_date.isoformat()))
-    bronze = write_table(rows, folder, BRONZE_TABLE, **null_counts(BRONZE_COLUMNS))
-    export_csv(bronze.rows, folder)
-    load = BronzeLoad(bronze.rows, bronze.row_count, observation.get["malformed"], bronze.metrics)
-    log.info(
-        "bronze has %d rows and %d columns; %d records were malformed; nulls per column: %s",
-        load.row_count,
-        len(BRONZE_COLUMNS),
-        load.malformed_records,
-        load.nulls,
-    )
-    return load
+def store_bronze(records: DataFrame, folder: str, run_date: date) -> DataFrame:
+    """Write typed records as the bronze table and the combined CSV, in place of earlier ones; return the table."""
+    bronze = write_table(stamp(records, F.lit(run_date.isoformat())), folder, BRONZE_TABLE)
+    export_csv(bronze, folder)
+    log.info("bronze has %d rows and %d columns", bronze.count(), len(bronze.columns))
+    return bronze
 
 
 def load_year_files(files: DataFrame, folder: str, run_date: date) -> BronzeLoad:
-    """Combine landed year files into bronze, stored as Parquet and as CSV in place of an earlier load.
+    """Combine landed year files into bronze.
 
-    A file that cannot be loaded does not stop the job; the table `skipped_files` names each with its reason.
+    A file that cannot be loaded does not stop the job; the table `skipped_files` names each with
+    its reason. A malformed record is loaded as far as it can be read, and counted.
     """
     outcomes = with_outcome(files).select("file_path", "outcome")
     skipped = write_table(outcomes.where(F.col("outcome") != LOADED), folder, SKIPPED_FILES_TABLE)
-    log.info("skipped %d files, which are listed in %s/%s", skipped.row_count, folder, SKIPPED_FILES_TABLE)
-    return _store(parse_records(files), folder, run_date)
+    records = materialize(parse_records(files).select(*FILM_FIELDS, "malformed"), "records")
+    malformed = records.where("malformed").count()
+    log.info("%d records are malformed; skipped files are listed in %s/%s", malformed, folder, SKIPPED_FILES_TABLE)
+    return BronzeLoad(store_bronze(records, folder, run_date), skipped, malformed)
 
 
-def load_extract(spark: SparkSession, folder: str, run_date: date) -> BronzeLoad:
-    """Combine the year outputs that the extract stored in `folder` into bronze, by the rules for landed files.
+def load_extract(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
+    """Combine the year outputs that the extract stored in `folder` into bronze, typed like landed files.
 
     These outputs share one known header, so Spark's CSV source can stream through them at any size.
     """
     cells = read_year_outputs(spark, folder, schema_of(dict.fromkeys(FILM_FIELDS, T.StringType())))
-    return _store(type_cells(cells), folder, run_date)
+    return store_bronze(type_cells(cells), folder, run_date)

@@ -10,12 +10,15 @@ from filmstrata.plans import bronze, extract, gold
 from filmstrata.plans.ledger import Finished, RunLedger
 from filmstrata.plans.listings import flatten_listings
 from filmstrata.plans.silver import SILVER_TABLE, store_silver
-from filmstrata.schemas import FIRST_YEAR, LAST_YEAR
-from filmstrata.sources.tables import Stored, read_detail_responses, read_listing_pages, read_table
+from filmstrata.quality.profile import profile_columns, value_ranges
+from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, MEASURES
+from filmstrata.sources.tables import read_detail_responses, read_listing_pages, read_table, write_table
 
 log = logging.getLogger(__name__)
 
-SilverWriter = Callable[[DataFrame, str], Stored]
+AUDIT_FOLDER = "audit"
+
+SilverWriter = Callable[[DataFrame, str], DataFrame]
 
 
 def run_from_responses(
@@ -46,8 +49,11 @@ def run_from_responses(
     arguments = {"responses": input_dir, "run_date": run_date, "years": (first_year, last_year), "cap": cap}
     ledger = RunLedger(spark, output_dir, arguments, resume)
     ledger.produce(extract.EXTRACT_OUTPUT, write_extract)
-    ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_extract(spark, output_dir, run_date).row_count)
-    return _refine(spark, output_dir, ledger, store_silver)
+    ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_extract(spark, output_dir, run_date).count())
+    _refine(spark, output_dir, ledger, store_silver)
+    _audit(output_dir, ledger, "bronze_profile", profile_columns(read_table(spark, output_dir, bronze.BRONZE_TABLE)))
+    _audit(output_dir, ledger, "silver_ranges", value_ranges(read_table(spark, output_dir, SILVER_TABLE), MEASURES))
+    return ledger.finished
 
 
 def run_from_year_files(
@@ -64,17 +70,28 @@ def run_from_year_files(
     """
     spark = files.sparkSession
     ledger = RunLedger(spark, output_dir, {"year_files": source, "run_date": run_date}, resume)
-    ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_year_files(files, output_dir, run_date).row_count)
-    return _refine(spark, output_dir, ledger, write_silver)
+    ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_year_files(files, output_dir, run_date).rows.count())
+    _refine(spark, output_dir, ledger, write_silver)
+    return ledger.finished
 
 
-def _refine(spark: SparkSession, folder: str, ledger: RunLedger, write_silver: SilverWriter) -> dict[str, Finished]:
-    ledger.produce(SILVER_TABLE, lambda: write_silver(read_table(spark, folder, bronze.BRONZE_TABLE), folder).row_count)
+def _refine(spark: SparkSession, folder: str, ledger: RunLedger, write_silver: SilverWriter) -> None:
+    ledger.produce(SILVER_TABLE, lambda: write_silver(read_table(spark, folder, bronze.BRONZE_TABLE), folder).count())
     films = read_table(spark, folder, SILVER_TABLE)
 
     def publish(name: str) -> None:
-        ledger.produce(name, lambda: gold.publish_report(films, folder, name).row_count)
+        ledger.produce(name, lambda: gold.publish_report(films, folder, name).count())
 
     gold.for_each_report(spark, publish)
-    log.info("run %d in %s is complete", ledger.run, folder)
-    return ledger.finished
+
+
+def _audit(folder: str, ledger: RunLedger, name: str, findings: DataFrame) -> None:
+    """Store and log a profile, which has at most one row per column of the profiled table."""
+
+    def write() -> int:
+        rows = write_table(findings, f"{folder}/{AUDIT_FOLDER}", name).collect()
+        for row in rows:
+            log.info("%s: %s", name, row.asDict())
+        return len(rows)
+
+    ledger.produce(name, write)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,17 +28,18 @@ RECORD_CAP = 106_632
 def look_up_details(entries: DataFrame, responses: DataFrame, fields: Sequence[str] = FILM_FIELDS) -> DataFrame:
     """Give each listing entry the `fields` of its film's latest details; entries without any are dropped.
 
-    A popular film is listed by a great many crawls, so the join is salted for such ids. The narrow
-    entries are stored first, which spares the search for those ids a second parse of the pages.
+    A popular film is listed by a great many crawls, so the join is salted for such ids. Both sides
+    are stored first: the JSON is parsed once, and counting the result reads just the id columns.
     """
-    listed = materialize(
-        entries.where(F.col("id").isNotNull()).select(
-            "release_year", "crawl_id", "entry_no", F.col("id").alias("movie_id")
-        ),
-        "entries",
-    )
-    hot = find_hot_keys(listed.rows, ["movie_id"], listed.row_count)
-    return salted_lookup(listed.rows, latest_details(responses, fields), hot, spread_by=["crawl_id", "entry_no"])
+    listed = entries.where(F.col("id").isNotNull()).withColumnRenamed("id", "movie_id")
+    listed = materialize(listed.select("release_year", "crawl_id", "entry_no", "movie_id"), "entries")
+    details = materialize(latest_details(responses, fields), "details")
+    return salted_lookup(listed, details, find_hot_keys(listed, ["movie_id"]), spread_by=["crawl_id", "entry_no"])
+
+
+def count_records(records: DataFrame) -> DataFrame:
+    """The number of `records` per release year."""
+    return records.groupBy("release_year").agg(F.count("*").alias("records"))
 
 
 def cap_records(records: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
@@ -48,9 +49,8 @@ def cap_records(records: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     """
     newest_first = Window.orderBy(F.desc("release_year"))
     needed_years = (
-        records.groupBy("release_year")
-        .count()
-        .withColumn("records_before", F.sum("count").over(newest_first) - F.col("count"))
+        count_records(records)
+        .withColumn("records_before", F.sum("records").over(newest_first) - F.col("records"))
         .where(F.col("records_before") < cap)
     )
     candidates = records.join(F.broadcast(needed_years), "release_year", "left_semi")
@@ -74,18 +74,13 @@ def write_year_outputs(
     without records gets a file with just the header.
     """
     spark = records.sparkSession
-    years = range(last_year, first_year - 1, -1)
-    observation = Observation()
-    rows = (
-        _as_file_rows(records.where(F.col("release_year").between(first_year, last_year)))
-        .hint("rebalance", "release_year")
-        .observe(observation, *(F.count_if(F.col("release_year") == year).alias(str(year)) for year in years))
-    )
+    records = records.where(F.col("release_year").between(first_year, last_year))
+    rows = _as_file_rows(records).hint("rebalance", "release_year")
     path = write_csv(rows, folder, EXTRACT_OUTPUT, partition_by=["release_year"])
 
-    counts = {int(year): count for year, count in observation.get.items()}
+    counts = dict.fromkeys(range(last_year, first_year - 1, -1), 0) | dict(count_records(records).collect())
     written = set(folders.list_names(spark, path))
-    for year in years:
+    for year in counts:
         partition, output = f"release_year={year}", f"{path}/{year_file_name(year)}"
         if partition in written:
             folders.rename(spark, f"{path}/{partition}", output)

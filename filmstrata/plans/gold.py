@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import top_k
 from filmstrata.reports import gold
-from filmstrata.sources.tables import Stored, read_table, write_table
+from filmstrata.sources.tables import read_table, write_table
 
 Result = TypeVar("Result")
 
@@ -49,15 +49,14 @@ def for_each_report(spark: SparkSession, action: Callable[[str], Result]) -> dic
     return {name: future.result() for name, future in futures.items()}
 
 
-def publish_report(films: DataFrame, folder: str, name: str) -> Stored:
+def publish_report(films: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one report as the table `gold/<name>`, in place of an earlier one."""
     return write_table(REPORTS[name].build(films), f"{folder}/{GOLD_FOLDER}", name)
 
 
 def publish_reports(films: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all reports and return them as stored. Pass stored films, so that each report reads just its columns."""
-    stored = for_each_report(films.sparkSession, partial(publish_report, films, folder))
-    return {name: table.rows for name, table in stored.items()}
+    return for_each_report(films.sparkSession, partial(publish_report, films, folder))
 
 
 def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

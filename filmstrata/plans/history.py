@@ -106,10 +106,10 @@ def rank_countries_as_of_loads(bronze: DataFrame, k: int = 10) -> DataFrame:
     )
     loads = _loads(bronze)
     by_country = Window.partitionBy("country").orderBy("load_no")
-    last_load = F.coalesce(F.lead("load_no").over(by_country) - 1, "loads")
+    until_next_move = F.sequence("load_no", F.coalesce(F.lead("load_no").over(by_country) - 1, "loads"))
     counts = (
         moves.join(loads, "sample_date")
-        .select("country", F.sum("step").over(by_country).alias("count"), F.sequence("load_no", last_load).alias("held"))
+        .select("country", F.sum("step").over(by_country).alias("count"), until_next_move.alias("held"))
         .where(F.col("count") > 0)
         .withColumn("load_no", F.explode("held"))
     )

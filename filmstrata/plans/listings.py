@@ -40,13 +40,13 @@ def walk_pages(responses: DataFrame, first_year: int = FIRST_YEAR, last_year: in
     """
     parsed = parse_bodies(responses.where(F.col("release_year").between(first_year, last_year)), LISTING_BODY_SCHEMA)
     candidates = parsed.select("crawl_id", "page", "release_year", "usable", *RESPONSE_ORDER, "body.*")
-    pages = latest_per_key(candidates, ["crawl_id", "page"], ["usable", *RESPONSE_ORDER]).withColumns(
-        {
-            "entries": F.zeroifnull(F.array_size("results")),
-            "leads_on": (F.col("page") >= 1) & (F.col("page") < F.zeroifnull("total_pages")),
-        }
+    pages = latest_per_key(candidates, ["crawl_id", "page"], ["usable", *RESPONSE_ORDER])
+    leads_on = (F.col("page") >= 1) & (F.col("page") < F.zeroifnull("total_pages"))
+    counted = _with_totals_before(
+        pages.withColumn("leads_on", leads_on),
+        steps_before=leads_on.cast("int"),
+        entries_before=F.zeroifnull(F.when(leads_on, F.array_size("results"))),
     )
-    counted = _with_totals_before(pages, steps_before=F.col("leads_on").cast("int"), entries_before=F.col("entries"))
     reached = F.col("steps_before") + 1 == F.col("page")
     return counted.withColumns({"reached": reached, "walked": reached & F.col("usable")}).drop("steps_before")
 

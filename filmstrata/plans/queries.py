@@ -57,7 +57,8 @@ def capped_extract(spark: SparkSession, data_dir: str, cap: int = extract.RECORD
 
 def bronze_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Combine the landed year files into bronze, store it as Parquet and CSV, and read it back."""
-    return flatten(bronze.load_year_files(read_year_files(spark, data_dir), scratch_folder(spark, "load"), run_date).rows)
+    load = bronze.load_year_files(read_year_files(spark, data_dir), scratch_folder(spark, "load"), run_date)
+    return flatten(load.rows)
 
 
 def combined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +68,13 @@ def combined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean bronze into the silver table, store it and read it back."""
-    return flatten(silver.store_silver(read_bronze(spark, data_dir), scratch_folder(spark, "silver")).rows)
+    return flatten(silver.store_silver(read_bronze(spark, data_dir), scratch_folder(spark, "silver")))
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver once, publish the seven reports from it, and return their chart rows."""
     folder = scratch_folder(spark, "gold")
-    films = silver.store_silver(read_bronze(spark, data_dir), folder).rows
+    films = silver.store_silver(read_bronze(spark, data_dir), folder)
     return gold.chart_rows(gold.publish_reports(films, folder))
 
 
@@ -141,7 +142,7 @@ def load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def film_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history table: each version of a film with the period in which it held."""
     rows = read_bronze(spark, data_dir).unionByName(read_arrivals(spark, data_dir).drop("arrived_at"))
-    return write_table(history.film_versions(rows), scratch_folder(spark, "history"), "film_history").rows
+    return write_table(history.film_versions(rows), scratch_folder(spark, "history"), "film_history")
 
 
 def top_countries_as_of_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,4 +152,4 @@ def top_countries_as_of_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the link table from films to their genres, countries and languages, with names intact."""
-    return write_table(link_names(read_bronze(spark, data_dir)), scratch_folder(spark, "links"), "film_names").rows
+    return write_table(link_names(read_bronze(spark, data_dir)), scratch_folder(spark, "links"), "film_names")

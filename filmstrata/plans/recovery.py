@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from filmstrata.plans.catalog import run_from_year_files
 from filmstrata.plans.ledger import Finished
 from filmstrata.plans.silver import SILVER_TABLE, build_silver
-from filmstrata.sources.tables import Stored, write_table
+from filmstrata.sources.tables import write_table
 
 
 class RunStopped(Exception):
     """The drill has stopped a run on purpose."""
 
 
-def stop_while_writing_silver(bronze: DataFrame, folder: str) -> Stored:
+def stop_while_writing_silver(bronze: DataFrame, folder: str) -> DataFrame:
     """Write part of silver and stop. It leaves the worst case behind: a table that reads fine but lacks films."""
     write_table(build_silver(bronze).where(F.month("release_date") <= 6), folder, SILVER_TABLE)
     raise RunStopped(f"stopped while writing {folder}/{SILVER_TABLE}")

@@ -11,9 +11,8 @@ from filmstrata.functions.lists import split_list_text
 from filmstrata.functions.money import film_profit_percentage
 from filmstrata.functions.times import month_name
 from filmstrata.operators.latest import latest_per_key
-from filmstrata.quality.profile import range_bounds
-from filmstrata.schemas import BRONZE_COLUMNS, MEASURES, SILVER_RENAMES
-from filmstrata.sources.tables import Stored, read_bronze, write_table
+from filmstrata.schemas import BRONZE_COLUMNS, SILVER_RENAMES
+from filmstrata.sources.tables import read_bronze, write_table
 
 log = logging.getLogger(__name__)
 
@@ -82,11 +81,11 @@ def build_silver(bronze: DataFrame, null_tokens: Sequence[str] = ()) -> DataFram
     return clean(rows.where(is_film()))
 
 
-def store_silver(bronze: DataFrame, folder: str) -> Stored:
-    """Build silver and write it to `folder`, in place of an earlier one; its metrics are the measures' ranges."""
-    silver = write_table(build_silver(bronze), folder, SILVER_TABLE, **range_bounds(MEASURES))
-    log.info("silver has %d films after cleaning; value ranges: %s", silver.row_count, silver.metrics)
-    return silver
+def store_silver(bronze: DataFrame, folder: str) -> DataFrame:
+    """Build silver, write it to `folder` in place of an earlier one, and return it as stored."""
+    films = write_table(build_silver(bronze), folder, SILVER_TABLE)
+    log.info("silver has %d films after cleaning", films.count())
+    return films
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
 
 def reconcile_loads(bronze: DataFrame, folder: str) -> DataFrame:
     """Account for every row of every load; the dropped ones go to the table `dropped_rows` in `folder`."""
-    quarantine = write_table(dropped_rows(bronze), folder, DROPPED_ROWS_TABLE).rows
+    quarantine = write_table(dropped_rows(bronze), folder, DROPPED_ROWS_TABLE)
     outcome = F.col("outcome")
     return (
         quarantine.select("sample_date", "outcome")

@@ -16,7 +16,7 @@ def validate_year_files(files: DataFrame, folder: str) -> DataFrame:
     `malformed_records` in `folder`.
     """
     malformed = parse_records(files).where("malformed").select("file_path", "record_no", "record")
-    quarantine = write_table(malformed, folder, QUARANTINE_TABLE).rows
+    quarantine = write_table(malformed, folder, QUARANTINE_TABLE)
     return (
         with_outcome(files)
         .select("file_path", "outcome", record_count().alias("records"))

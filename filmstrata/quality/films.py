@@ -20,8 +20,8 @@ OUTLIER_FENCE = 3
 def _value_rules() -> dict[str, tuple[str, Column]]:
     """Each rule with the column that it reports and the condition that breaks it."""
     vote, popularity = F.col("average_vote"), F.col("popularity")
-    negatives = {f"negative_{name}": (name, F.col(name) < 0) for name in ("budget", "revenue", "runtime", "total_votes")}
-    return negatives | {
+    amounts = ("budget", "revenue", "runtime", "total_votes")
+    return {f"negative_{name}": (name, F.col(name) < 0) for name in amounts} | {
         "bad_popularity": ("popularity", (popularity < 0) | F.isnan(popularity)),
         "bad_average_vote": ("average_vote", ~vote.between(0, 10)),
         "vote_without_voters": ("average_vote", (F.col("total_votes") == 0) & (vote > 0) & ~F.isnan(vote)),

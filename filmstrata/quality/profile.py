@@ -38,20 +38,10 @@ def profile_columns(table: DataFrame) -> DataFrame:
     )
 
 
-def null_counts(columns: Sequence[str]) -> dict[str, Column]:
-    """Aggregates that count each column's nulls, named like the columns."""
-    return {name: F.count_if(F.isnull(name)) for name in columns}
-
-
-def range_bounds(columns: Sequence[str]) -> dict[str, Column]:
-    """The aggregates `min_<column>` and `max_<column>`. Nulls are ignored and NaN is greater than any number."""
-    bounds = {"min": F.min, "max": F.max}
-    return {f"{end}_{name}": bound(name) for name in columns for end, bound in bounds.items()}
-
-
 def value_ranges(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row with the least and the greatest value of each column."""
-    return table.agg(*(bound.alias(name) for name, bound in range_bounds(columns).items()))
+    """One row with each column's least and greatest value. Nulls are ignored and NaN is above any number."""
+    bounds = {"min": F.min, "max": F.max}
+    return table.agg(*(bound(name).alias(f"{end}_{name}") for name in columns for end, bound in bounds.items()))
 
 
 def preview(table: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:
@@ -79,9 +69,10 @@ def estimate_frequent_values(table: DataFrame, columns: Sequence[str], share: fl
     quarter of `share`. Only the sketches are shuffled, whatever the number of distinct values.
     """
     reported, tracked = int(2 / share), int(16 / share)
-    values = table.select(*(F.col(name).cast("string") for name in columns)).unpivot([], columns, "column_name", "value")
     return (
-        values.groupBy("column_name")
+        table.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], columns, "column_name", "value")
+        .groupBy("column_name")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("top"))
         .select("column_name", "rows", F.inline("top").alias("value", "rows_estimate"))
         .where(F.col("value").isNotNull() & (F.col("rows_estimate") >= 0.75 * share * F.col("rows")))

@@ -54,7 +54,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per country and load, and estimate from them the films per load and so far."""
     sketches = bronze.sketch_films_per_load(read_bronze(spark, data_dir))
-    return bronze.estimate_growth(write_table(sketches, scratch_folder(spark, "growth"), "film_sketches").rows)
+    return bronze.estimate_growth(write_table(sketches, scratch_folder(spark, "growth"), "film_sketches"))
 
 
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

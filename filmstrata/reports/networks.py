@@ -8,19 +8,15 @@ from filmstrata.functions.lists import distinct_names
 from filmstrata.functions.money import money_totals
 from filmstrata.operators.pagerank import pagerank
 from filmstrata.sources.scratch import materialize
-from filmstrata.sources.tables import Stored
 
 # What an item of each list is called in a set of names.
 ITEM_KINDS = {"genres": "genre", "production_countries": "country", "spoken_languages": "language"}
 
 
-def _country_line_ups(films: DataFrame) -> Stored:
+def _country_line_ups(films: DataFrame) -> DataFrame:
     """Films and money per distinct set of countries: all that the country networks need from the films."""
-    line_ups = (
-        films.groupBy(F.sort_array(distinct_names("production_countries")).alias("countries"))
-        .agg(F.count("*").alias("films"), *money_totals())
-    )
-    return materialize(line_ups, "line_ups", films=F.sum(F.when(F.size("countries") > 0, F.col("films"))))
+    countries = F.sort_array(distinct_names("production_countries")).alias("countries")
+    return materialize(films.groupBy(countries).agg(F.count("*").alias("films"), *money_totals()), "line_ups")
 
 
 def _films_per_country(line_ups: DataFrame) -> DataFrame:
@@ -41,11 +37,11 @@ def _shared_films(line_ups: DataFrame) -> DataFrame:
 def pair_countries(films: DataFrame) -> DataFrame:
     """The pairs of countries that make films together; `lift` is how much more often than by chance."""
     line_ups = _country_line_ups(films)
-    per_country = _films_per_country(line_ups.rows)
-    all_films = float(line_ups.metrics["films"] or 0)
+    per_country = _films_per_country(line_ups)
+    all_films = line_ups.where(F.size("countries") > 0).agg(F.sum("films").cast("double")).scalar()
     lift = F.col("films") * all_films / (F.col("films_a").cast("double") * F.col("films_b"))
     return (
-        _shared_films(line_ups.rows)
+        _shared_films(line_ups)
         .join(per_country.toDF("country_a", "films_a"), "country_a")
         .join(per_country.toDF("country_b", "films_b"), "country_b")
         .select("country_a", "country_b", "films", "total_budget", "total_revenue", lift.alias("lift"))
@@ -54,7 +50,7 @@ def pair_countries(films: DataFrame) -> DataFrame:
 
 def score_country_influence(films: DataFrame) -> DataFrame:
     """Each country's partners and its PageRank in the network whose links weigh the films that two countries share."""
-    line_ups = _country_line_ups(films).rows
+    line_ups = _country_line_ups(films)
     nodes = _films_per_country(line_ups).select(F.col("country").alias("node"))
     edges = _shared_films(line_ups).select("country_a", "country_b", "films").toDF("a", "b", "weight")
     return pagerank(nodes, edges).toDF("country", "partners", "score")
@@ -67,11 +63,12 @@ def mine_name_sets(films: DataFrame, one_film_in: int = 200) -> DataFrame:
         return F.transform(distinct_names(column), lambda name: F.concat(F.lit(f"{ITEM_KINDS[column]}="), name))
 
     baskets = materialize(films.select(F.concat(*map(items, ITEM_KINDS)).alias("items")), "baskets")
-    least_films = max(2, -(-baskets.row_count // one_film_in))
+    all_films = baskets.count()
+    least_films = max(2, -(-all_films // one_film_in))
 
     # FP-growth takes the ceiling of support times films; half a film of slack makes that exactly `least_films`.
-    support = min((least_films - 0.5) / max(baskets.row_count, 1), 1.0)
-    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets.rows).freqItemsets
+    support = min((least_films - 0.5) / max(all_films, 1), 1.0)
+    found = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets
     return found.where(F.col("freq") >= least_films).select(
         F.array_join(F.sort_array("items"), "|").alias("item_set"),
         F.size("items").alias("set_size"),

@@ -2,10 +2,10 @@
 
 import tempfile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources.folders import make_temporary_folder
-from filmstrata.sources.tables import Stored, write_table
+from filmstrata.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +25,6 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return make_temporary_folder(spark, scratch_root(configured, spark.sparkContext.master), f"filmstrata-{label}")
 
 
-def materialize(rows: DataFrame, label: str, **metrics: Column) -> Stored:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and shows the planner their true size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label), label, **metrics)
+    return write_table(rows, scratch_folder(rows.sparkSession, label), label)

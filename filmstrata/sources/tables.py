@@ -1,9 +1,6 @@
 """Parquet tables: the five inputs, read with their declared schemas, and the tables that jobs write."""
 
-from dataclasses import dataclass
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,26 +36,11 @@ def read_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_input(spark, data_dir, "year_files", schemas.YEAR_FILES_SCHEMA)
 
 
-@dataclass(frozen=True)
-class Stored:
-    """A table that was just written: its rows as read back, and what was measured on the way."""
-
-    rows: DataFrame
-    row_count: int
-    metrics: dict[str, Any]
-
-
-def write_table(rows: DataFrame, folder: str, name: str, **metrics: Column) -> Stored:
-    """Write the table `name` in `folder`, in place of an earlier one.
-
-    The row count and the given aggregates are taken during the write and cost no further pass.
-    """
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write the table `name` in `folder`, in place of an earlier one, and return it as stored."""
     path = f"{folder}/{name}"
-    observation = Observation()
-    aggregates = (aggregate.alias(key) for key, aggregate in {"row_count": F.count("*"), **metrics}.items())
-    rows.observe(observation, *aggregates).write.mode("overwrite").parquet(path)
-    measured = dict(observation.get)
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), measured.pop("row_count"), measured)
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

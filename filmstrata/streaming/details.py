@@ -74,7 +74,11 @@ class FetchProgress(StreamingJob):
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
         status = F.col("http_status")
-        named = {"usable": F.col("usable"), "not_found": status == HTTP_NOT_FOUND, "throttled": status == HTTP_THROTTLED}
+        named = {
+            "usable": F.col("usable"),
+            "not_found": status == HTTP_NOT_FOUND,
+            "throttled": status == HTTP_THROTTLED,
+        }
         hours = (
             _once_per_request(_outcomes(responses))
             .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))

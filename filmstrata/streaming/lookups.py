@@ -64,7 +64,8 @@ class ListingLookup(StreamingJob):
                 .join(touched, touched.columns, "left_semi")
             )
 
-        matches = first_answer_within(listings.distinct(), details.select(*_EVENT).distinct(), "movie_id", "fetched_at", HOUR_MICROS)
+        answers = details.select(*_EVENT).distinct()
+        matches = first_answer_within(listings.distinct(), answers, "movie_id", "fetched_at", HOUR_MICROS)
         self._matches.commit(replacement_changes(stored, matches), batch_id)
 
     def result(self) -> DataFrame:
