@@ -27,6 +27,11 @@ def film_profit_percentage(budget: Column, revenue: Column) -> Column:
     return F.when(known, two_decimal_percentage(revenue.cast(_EXACT) - budget, budget)).otherwise(0.0)
 
 
+def exact_sum(amount: str) -> Column:
+    """The sum of 64-bit amounts as a decimal, for totals that are not reported themselves and may exceed 64 bits."""
+    return F.sum(F.col(amount).cast(_EXACT))
+
+
 def money_totals(budget: str = "budget", revenue: str = "revenue") -> list[Column]:
     """The aggregates `total_budget` and `total_revenue`, each null for a group without any amount."""
     return [F.sum(budget).alias("total_budget"), F.sum(revenue).alias("total_revenue")]

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import digest
+from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.skew import find_hot_keys, salted_lookup, with_group_aggregates
 from filmstrata.sources.scratch import materialize
@@ -14,31 +15,50 @@ PLACEHOLDER_TITLES = ("", "nan")
 # Shorter overviews are stock phrases that unrelated films share.
 SHORTEST_LINKING_OVERVIEW = 40
 
-# Variants of a longer title are shuffled as digests.
-_LONGEST_PLAIN_TITLE = 48
+_BUCKET = ("frame", "release_date", "start", "rest", "variant")
 
 
 def _telling_title() -> Column:
     return ~F.col("title").isin(*PLACEHOLDER_TITLES)
 
 
+def _shared_frames(titles: DataFrame) -> DataFrame:
+    """The stretches of each title in which it may differ from another title of its day.
+
+    Titles that are one edit apart agree outside one stretch. A title is cut up twice, as it is and as
+    if a stretch had `lost` a character, and a stretch is kept if the `rest` around it also occurs in
+    another title. Stretches grow with the root of the length, so a long title costs no quadratic work.
+    """
+    title, start = F.col("title"), F.col("start")
+    length = F.length(title) - F.col("lost")
+    step = F.ceil(2 * F.sqrt(length + 1)).cast("int")
+    width = F.col("step") + F.col("lost")
+    stretches = (
+        titles.withColumn("lost", F.explode(F.lit([0, 1])))
+        .withColumn("step", step)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), length + 1, "step")))
+        .withColumns({"stretch": title.substr(start, width), "rest": F.overlay(title, F.lit(""), start, width)})
+        .withColumn("frame", F.xxhash64("release_date", length, start, "rest"))
+    )
+    shared = stretches.groupBy("frame").agg((F.min("first_id") < F.max("first_id")).alias("shared")).where("shared")
+    return possible_matches(stretches, shared.select("frame")).withColumn("rest", digest(F.col("rest")))
+
+
 def _lowest_id_within_one_edit(titles: DataFrame) -> DataFrame:
     """For distinct (release_date, title, first_id): the titles that match one with a lower `first_id`, and the lowest.
 
-    Each title is filed under itself and under each variant with one character removed. Within such
-    a bucket, the whole title matches all the others, and two shortened titles match if they lost the
-    same position. So minima per bucket answer the question, and as the titles are distinct, the
-    alphabet bounds a bucket's size.
+    Each stretch is filed under itself (`cut` 0) and under each variant with one character removed.
+    Within such a bucket, the whole title matches all the others, and two shortened titles match if
+    they lost the same position. So minima per bucket answer the question, and as the titles are
+    distinct, the alphabet bounds a bucket's size.
     """
-    title, cut = F.col("title"), F.col("cut")
-    variant = F.when(cut == 0, title).otherwise(F.overlay(title, F.lit(""), cut, 1))
-    bucket_key = F.when(F.col("length") - F.sign(cut) > _LONGEST_PLAIN_TITLE, digest(variant))
+    stretch, lost, cut = F.col("stretch"), F.col("lost"), F.col("cut")
     variants = (
-        titles.withColumn("length", F.length(title))
-        .withColumn("cut", F.explode(F.sequence(F.lit(0), "length")))
-        .select("release_date", F.coalesce(bucket_key, variant.cast("binary")).alias("bucket"), "cut", "first_id")
+        _shared_frames(titles)
+        .withColumn("cut", F.explode(F.sequence(lost, lost * F.least(F.length(stretch), "step"))))
+        .withColumn("variant", F.when(cut == 0, stretch).otherwise(F.overlay(stretch, F.lit(""), cut, 1)))
     )
-    bucket = Window.partitionBy("bucket", "release_date").orderBy("cut")
+    bucket = Window.partitionBy(*_BUCKET).orderBy("cut")
     whole_bucket = bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same_cut = F.min("first_id").over(bucket.rangeBetween(Window.currentRow, Window.currentRow))
     uncut = F.min(F.when(cut == 0, F.col("first_id"))).over(whole_bucket)

@@ -25,9 +25,24 @@ COMMON_WORD_SHARE = 0.15
 KEYWORDS_PER_THEME = 8
 
 
-def _cluster(texts: DataFrame, themes: int, seed: int) -> DataFrame:
+def _project(vectors: DataFrame, vocabulary: int, dimensions: int) -> DataFrame:
+    """Add `features`: each overview's direction along the principal components.
+
+    An overview with most of the vocabulary says nothing about which words go together, and a single
+    one would make Spark treat all vectors as dense. The components are learnt without them.
+    """
+    telling = vectors.where(2 * F.size("known") <= vocabulary)
+    stages = [
+        Normalizer(inputCol="present", outputCol="even"),
+        StandardScaler(inputCol="even", outputCol="weighted"),
+        PCA(inputCol="weighted", outputCol="projected", k=min(dimensions, vocabulary)),
+        Normalizer(inputCol="projected", outputCol="features"),
+    ]
+    return Pipeline(stages=stages).fit(telling if len(telling.take(2)) == 2 else vectors).transform(vectors)
+
+
+def _cluster(texts: DataFrame, most_films: int, themes: int, seed: int) -> DataFrame:
     """Add a `theme` to the texts that hold any of the projected words, and leave out the others."""
-    most_films = max(2, int(COMMON_WORD_SHARE * texts.count()))
     vectorizer = CountVectorizer(
         inputCol="words", outputCol="present", vocabSize=PROJECTED_WORDS, minDF=2, maxDF=most_films
     ).fit(texts)
@@ -35,25 +50,21 @@ def _cluster(texts: DataFrame, themes: int, seed: int) -> DataFrame:
     if not vocabulary:
         return texts.withColumn("theme", F.lit(0)).limit(0)
 
-    vectors = vectorizer.transform(texts.where(F.exists("words", lambda word: word.isin(vocabulary))))
-    projection = Pipeline(
-        stages=[
-            Normalizer(inputCol="present", outputCol="even"),
-            StandardScaler(inputCol="even", outputCol="weighted"),
-            PCA(inputCol="weighted", outputCol="projected", k=min(themes, len(vocabulary))),
-            Normalizer(inputCol="projected", outputCol="features"),
-        ]
-    ).fit(vectors)
-    points = materialize(projection.transform(vectors).select(*texts.columns, "features"), "theme_points")
+    known = texts.withColumn("known", F.filter("words", lambda word: word.isin(vocabulary))).where(F.size("known") > 0)
+    points = _project(vectorizer.transform(known), len(vocabulary), themes)
+    points = materialize(points.select(*texts.columns, "features"), "theme_points")
     model = KMeans(k=themes, seed=seed, tol=0.02, predictionCol="theme").fit(points)
     return model.transform(points).drop("features")
 
 
-def _keywords(themed: DataFrame) -> DataFrame:
+def _keywords(themed: DataFrame, most_films: int) -> DataFrame:
     """Per theme, the words that are both frequent in it and rare elsewhere."""
     counts = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    concentration = F.col("count") / F.sum("count").over(Window.partitionBy("word"))
-    scored = counts.withColumn("score", F.col("count") * concentration**3)
+    scored = (
+        counts.withColumn("everywhere", F.sum("count").over(Window.partitionBy("word")))
+        .where(F.col("everywhere") <= most_films)
+        .withColumn("score", F.col("count") * (F.col("count") / F.col("everywhere")) ** 3)
+    )
     return (
         top_k_per_group(scored, ["theme"], [F.desc("score"), "word"], KEYWORDS_PER_THEME)
         .groupBy("theme")
@@ -69,14 +80,16 @@ def follow_themes(films: DataFrame, themes: int = 12, seed: int = 1) -> DataFram
     """
     words = F.when(has_overview(), F.array_distinct(overview_words()))
     texts = materialize(films.select("year", words.alias("words")), "overviews")
-    themed = _cluster(texts.where(F.col("words").isNotNull()), themes, seed)
+    described = texts.where(F.col("words").isNotNull())
+    most_films = max(2, int(COMMON_WORD_SHARE * described.count()))
+    themed = _cluster(described, most_films, themes, seed)
 
     # With one row per theme and four-digit year at most, the tables joined here are bounded.
     calendar = (
         texts.groupBy("year")
         .agg(F.count("*").alias("releases"))
         .withColumn("theme", F.explode(F.sequence(F.lit(0), F.lit(themes - 1))))
-        .join(F.broadcast(_keywords(themed)), "theme")
+        .join(F.broadcast(_keywords(themed, most_films)), "theme")
         .join(F.broadcast(themed.groupBy("theme", "year").count()), ["theme", "year"], "left")
         .withColumn("films", F.zeroifnull("count"))
         .withColumn("share_pct", share(F.col("films"), F.col("releases")))

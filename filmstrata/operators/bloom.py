@@ -1,0 +1,31 @@
+"""A Bloom filter as a small table, to pick the rows that a batch concerns from a large table without shuffling it."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of two longs, however many keys go into it. Of the other
+# rows, about one in 10,000 passes a filter of a million keys, and one in 17 a filter of ten million.
+FILTER_WORDS = 2**20
+BITS_PER_KEY = 3
+
+
+def _word_and_bits(keys: list[str]) -> tuple[Column, Column]:
+    """The low bits of a key's hash choose a word, and each six of its high bits choose a bit in that word."""
+    hashed = F.xxhash64(*keys)
+    places = (F.shiftrightunsigned(hashed, 58 - 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that agree with a row of `keys` in its columns, nulls included, and a few others.
+
+    Rows with equal keys pass or fail together. It suits callers whose result is the same with the
+    others among them: too many keys then cost time, but neither memory nor correctness. The key
+    columns must have the same types on both sides.
+    """
+    word, bits = _word_and_bits(keys.columns)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import with_position
-from filmstrata.operators.skew import find_hot_keys, fits_broadcast, salted_lookup
+from filmstrata.operators.skew import find_hot_keys, fits_broadcast, salted_lookup, spread_out
 from filmstrata.sources.scratch import materialize
 
 # Entries per box. The last box of a group also takes the remainder, so none is left nearly empty.
@@ -26,6 +26,9 @@ BOX_SIZE = 16
 # The curve runs over a grid of this many steps per unit. It only steers the search, never its result.
 GRID_STEPS = 1024
 
+# The size of an entry with five axes and a payload of a dozen numbers.
+_ENTRY_BYTES = 256
+
 
 @dataclass(frozen=True)
 class _Level:
@@ -37,7 +40,7 @@ class _Level:
     def open(self, visits: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
         """Replace the `_box` of each visit by that box's `_entries`."""
         keys = [group, "_box"]
-        if fits_broadcast(self.entry_count):
+        if fits_broadcast(self.entry_count, _ENTRY_BYTES):
             return visits.join(F.broadcast(self.boxes), keys).drop("_box")
         visits = materialize(visits, "visits")
         return salted_lookup(visits, self.boxes, find_hot_keys(visits, keys), spread_by=axes).drop("_box")
@@ -96,7 +99,7 @@ def nearest_targets(
     levels = _build_levels(targets, group, axes, payload, max(BOX_SIZE, k))
     entries, top = F.col("_entries"), F.lit(1).cast("bigint")
 
-    homes = probes.withColumns({"_start": _curve_position(axes), "_box": top})
+    homes = spread_out(probes, group, *axes).withColumns({"_start": _curve_position(axes), "_box": top})
     for level in levels[:-1]:
         passed = F.size(F.filter(entries["start"], lambda start: start <= F.col("_start")))
         homes = level.open(homes, group, axes)

@@ -1,8 +1,8 @@
-"""Top-k lists and exact ranks."""
+"""Top-k lists, exact ranks and running totals."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmstrata.operators.skew import broadcast_if_small
@@ -10,6 +10,9 @@ from filmstrata.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# Running totals are computed in blocks of this many positions.
+POSITIONS_PER_BLOCK = 1024
+
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows in a total order, numbered from 1 in a leading column `place`.
@@ -53,3 +56,30 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
     )
     placed = sliced.join(broadcast_if_small(offsets, runs.count()), ["_slice", *groups])
     return placed.select(*rows.columns, (F.col("_index") + F.col("_offset")).alias("position"), "group_size")
+
+
+def with_totals_before(rows: DataFrame, group: str, position: str, **amounts: Column) -> DataFrame:
+    """Add, for each amount, its sum over the group's rows with a lower `position`, a unique non-null integer.
+
+    A long group spreads over many tasks, as each block of positions is summed on its own. What the
+    blocks before it add up to joins a block as an extra row without a position, which sorts first.
+    """
+    names = list(amounts)
+
+    def sums_before(ordered: WindowSpec) -> dict[str, Column]:
+        return {name: F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, -1)) for name in names}
+
+    blocks = rows.withColumns({"_block": F.floor(F.col(position) / POSITIONS_PER_BLOCK), **amounts})
+    carried = (
+        blocks.groupBy(group, "_block")
+        .agg(*(F.sum(name).alias(name) for name in names))
+        .withColumns(sums_before(Window.partitionBy(group).orderBy("_block")))
+        .dropna("all", subset=names)
+    )
+    return (
+        blocks.unionByName(carried, allowMissingColumns=True)
+        .withColumns(sums_before(Window.partitionBy(group, "_block").orderBy(position)))
+        .where(F.col(position).isNotNull())
+        .fillna(0, names)
+        .drop("_block")
+    )

@@ -16,8 +16,7 @@ HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 4_096
 
-# The most rows of a few fixed-width columns that are broadcast.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
@@ -77,11 +76,19 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
     return ordinary.unionByName(crowded.join(F.broadcast(results), list(hot.keys)))
 
 
-def fits_broadcast(at_most_rows: int) -> bool:
-    """Whether this many rows of a few fixed-width columns may be broadcast."""
-    return at_most_rows <= BROADCAST_ROWS
+def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions before costly work on each.
+
+    Adaptive execution sizes tasks by bytes, and would leave narrow rows to just a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*columns))
+
+
+def fits_broadcast(row_count: int, row_bytes: int) -> bool:
+    """Whether this many rows of this size may be broadcast."""
+    return row_count * row_bytes <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, at_most_rows: int) -> DataFrame:
-    """Mark fixed-width rows for broadcast if their counted number allows it; otherwise the join shuffles."""
-    return F.broadcast(rows) if fits_broadcast(at_most_rows) else rows
+def broadcast_if_small(rows: DataFrame, row_count: int, row_bytes: int = 64) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it; otherwise the join shuffles."""
+    return F.broadcast(rows) if fits_broadcast(row_count, row_bytes) else rows

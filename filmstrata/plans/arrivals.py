@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.operators.skew import broadcast_if_small
+from filmstrata.operators.bloom import possible_matches
 from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from filmstrata.sources import folders
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize_all
 
 
 class BronzeTable:
@@ -30,8 +30,10 @@ class BronzeTable:
 
         A merge that was stopped halfway is completed by repeating it.
         """
-        before = materialize(self._rows_per_load(self.read(), "rows_before"), "rows_before")
-        added = materialize(self._not_stored(arrivals.select(*BRONZE_COLUMNS)), "rows_added")
+        before, added = materialize_all(
+            rows_before=self._rows_per_load(self.read(), "rows_before"),
+            rows_added=self._not_stored(arrivals.select(*BRONZE_COLUMNS)),
+        )
         self.append(added)
         return (
             self._rows_per_load(self.read(), "rows_after")
@@ -42,23 +44,16 @@ class BronzeTable:
         )
 
     def _not_stored(self, delivered: DataFrame) -> DataFrame:
-        """Compare whole rows, but only with the stored rows of the delivered loads that have a delivered hash.
+        """Compare whole rows, but only with the stored rows of the delivered loads that may have been delivered.
 
-        Both sides are counted in one aggregation, so any number of copies collapses before the shuffle.
+        Both sides meet in one aggregation, so any number of copies collapses before the shuffle.
         """
-        loads = dict(delivered.groupBy("sample_date").count().collect())
-        row_hash = F.xxhash64(*BRONZE_COLUMNS).alias("row_hash")
-        hashes = broadcast_if_small(delivered.select(row_hash).distinct(), sum(loads.values()))
-        suspects = (
-            self.read()
-            .where(F.col("sample_date").isin(list(loads)))
-            .select("*", row_hash)
-            .join(hashes, "row_hash", "left_semi")
-        )
+        loads = [row["sample_date"] for row in delivered.select("sample_date").distinct().collect()]
+        suspects = possible_matches(self.read().where(F.col("sample_date").isin(loads)), delivered)
         return (
-            delivered.unionByName(suspects, allowMissingColumns=True)
+            delivered.unionByName(suspects.withColumn("stored", F.lit(True)), allowMissingColumns=True)
             .groupBy(*BRONZE_COLUMNS)
-            .agg(F.count("row_hash").alias("stored_copies"))
+            .agg(F.count("stored").alias("stored_copies"))
             .where(F.col("stored_copies") == 0)
             .drop("stored_copies")
         )

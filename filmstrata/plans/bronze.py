@@ -6,14 +6,14 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from filmstrata.functions.casts import is_finite
 from filmstrata.plans.extract import read_year_outputs
-from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILM_FIELDS, schema_of
+from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILM_FIELDS, FILM_TYPES, SCORE_FIELDS, schema_of
 from filmstrata.sources.csv_files import read_csv, write_csv
 from filmstrata.sources.scratch import materialize
 from filmstrata.sources.tables import write_table
-from filmstrata.sources.year_files import LOADED, parse_records, type_cells, with_outcome
+from filmstrata.sources.year_files import LOADED, parse_records, with_outcome
 
 log = logging.getLogger(__name__)
 
@@ -69,5 +69,6 @@ def load_extract(spark: SparkSession, folder: str, run_date: date) -> DataFrame:
 
     These outputs share one known header, so Spark's CSV source can stream through them at any size.
     """
-    cells = read_year_outputs(spark, folder, schema_of(dict.fromkeys(FILM_FIELDS, T.StringType())))
-    return store_bronze(type_cells(cells), folder, run_date)
+    records = read_year_outputs(spark, folder, schema_of(FILM_TYPES))
+    scores = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in SCORE_FIELDS}
+    return store_bronze(records.withColumns(scores), folder, run_date)

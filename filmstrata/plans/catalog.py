@@ -5,8 +5,11 @@ from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from filmstrata.concurrency import map_concurrently
 from filmstrata.plans import bronze, extract, gold
+from filmstrata.plans.details import latest_details
 from filmstrata.plans.ledger import Finished, RunLedger
 from filmstrata.plans.listings import flatten_listings
 from filmstrata.plans.silver import SILVER_TABLE, store_silver
@@ -41,9 +44,11 @@ def run_from_responses(
 
     def write_extract() -> int:
         entries = flatten_listings(read_listing_pages(spark, input_dir), first_year, last_year)
-        records = extract.look_up_details(entries, read_detail_responses(spark, input_dir))
-        if cap is not None:
-            records = extract.cap_records(records, cap)
+        details = latest_details(read_detail_responses(spark, input_dir))
+        if cap is None:
+            records = extract.look_up_details(entries, details)
+        else:
+            records = extract.first_records(entries, details, cap).withColumn("copies", F.lit(1))
         return sum(extract.write_year_outputs(records, output_dir, first_year, last_year).values())
 
     arguments = {"responses": input_dir, "run_date": run_date, "years": (first_year, last_year), "cap": cap}
@@ -82,7 +87,7 @@ def _refine(spark: SparkSession, folder: str, ledger: RunLedger, write_silver: S
     def publish(name: str) -> None:
         ledger.produce(name, lambda: gold.publish_report(films, folder, name).count())
 
-    gold.for_each_report(spark, publish)
+    map_concurrently(spark, publish, gold.REPORTS)
 
 
 def _audit(folder: str, ledger: RunLedger, name: str, findings: DataFrame) -> None:

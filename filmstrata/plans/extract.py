@@ -1,20 +1,23 @@
-"""The extract: listed films joined with their details, stored as one CSV output per release year."""
+"""The extract: listed films joined with their details, stored as one CSV output per release year.
+
+The jobs take the `entries` of `listings.flatten_listings` and the `details` of
+`details.latest_details`. Each entry whose film has details gives one record; the others are dropped.
+"""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmstrata.functions.lists import to_list_text
 from filmstrata.operators.ranking import with_position
+from filmstrata.operators.repeats import repeat_evenly
 from filmstrata.operators.skew import find_hot_keys, salted_lookup
-from filmstrata.plans.details import latest_details
 from filmstrata.schemas import EXTRACT_SCHEMA, FILM_FIELDS, FIRST_YEAR, FLAG_FIELDS, LAST_YEAR, LIST_FIELDS
 from filmstrata.sources import folders
 from filmstrata.sources.csv_files import read_csv, write_csv
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, materialize_all
 from filmstrata.sources.year_files import NAME_PREFIX, year_file_name
 
 log = logging.getLogger(__name__)
@@ -24,44 +27,53 @@ EXTRACT_OUTPUT = "extracted"
 # The number of records at which a capped extract stops by default.
 RECORD_CAP = 106_632
 
+_ENTRY = ("release_year", "crawl_id", "entry_no", "movie_id")
 
-def look_up_details(entries: DataFrame, responses: DataFrame, fields: Sequence[str] = FILM_FIELDS) -> DataFrame:
-    """Give each listing entry the `fields` of its film's latest details; entries without any are dropped.
 
-    A popular film is listed by a great many crawls, so the join is salted for such ids. Both sides
-    are stored first: the JSON is parsed once, and counting the result reads just the id columns.
-    """
-    listed = entries.where(F.col("id").isNotNull()).withColumnRenamed("id", "movie_id")
-    listed = materialize(listed.select("release_year", "crawl_id", "entry_no", "movie_id"), "entries")
-    details = materialize(latest_details(responses, fields), "details")
-    return salted_lookup(listed, details, find_hot_keys(listed, ["movie_id"]), spread_by=["crawl_id", "entry_no"])
+def _listed(entries: DataFrame) -> DataFrame:
+    return entries.withColumnRenamed("id", "movie_id").select(*_ENTRY).where(F.col("movie_id").isNotNull())
+
 
+def _counted_records(listed: DataFrame, details: DataFrame) -> DataFrame:
+    return listed.groupBy("release_year", "movie_id").agg(F.count("*").alias("copies")).join(details, "movie_id")
 
-def count_records(records: DataFrame) -> DataFrame:
-    """The number of `records` per release year."""
-    return records.groupBy("release_year").agg(F.count("*").alias("records"))
 
+def _records_per_year(records: DataFrame) -> dict[int, int]:
+    return dict(sorted(records.groupBy("release_year").sum("copies").collect(), reverse=True))
 
-def cap_records(records: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
+
+def look_up_details(entries: DataFrame, details: DataFrame) -> DataFrame:
+    """The different records of each release year, with the number of their `copies`.
+
+    Every crawl lists a year's films anew, and a popular film is listed a great many times. So the
+    entries are counted first, and the join meets a film once per year.
+    """
+    return _counted_records(_listed(entries), details)
+
+
+def first_records(entries: DataFrame, details: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
     """The first `cap` records, newest year first and then in listing order, numbered from 1 in `record_no`.
 
-    Years that begin beyond the cap are left out before sorting. There is one row per year to broadcast.
+    Both inputs are stored, so that their JSON is parsed once. Their id columns then show in which
+    year the cap falls, and older years are left out before anything is joined or sorted.
     """
-    newest_first = Window.orderBy(F.desc("release_year"))
-    needed_years = (
-        count_records(records)
-        .withColumn("records_before", F.sum("records").over(newest_first) - F.col("records"))
-        .where(F.col("records_before") < cap)
-    )
-    candidates = records.join(F.broadcast(needed_years), "release_year", "left_semi")
-    placed = with_position(candidates, [F.desc("release_year"), "crawl_id", "entry_no"])
-    return placed.where(F.col("position") <= cap).select(F.col("position").alias("record_no"), *records.columns)
-
-
-def _as_file_rows(records: DataFrame) -> DataFrame:
+    listed, details = materialize_all(entries=_listed(entries), details=details)
+    records_so_far = 0
+    for year, count in _records_per_year(_counted_records(listed, details)).items():
+        records_so_far += count
+        if records_so_far >= cap:
+            listed = listed.where(F.col("release_year") >= year)
+            break
+
+    records = salted_lookup(listed, details, find_hot_keys(listed, ["movie_id"]), spread_by=["crawl_id", "entry_no"])
+    placed = with_position(records, [F.desc("release_year"), "crawl_id", "entry_no"])
+    fields = details.drop("movie_id").columns
+    return placed.where(F.col("position") <= cap).select(F.col("position").alias("record_no"), *_ENTRY, *fields)
+
+
+def _as_cells(records: DataFrame) -> DataFrame:
     flags = {name: F.when(F.col(name), "True").when(~F.col(name), "False") for name in FLAG_FIELDS}
-    lists = {name: to_list_text(name) for name in LIST_FIELDS}
-    return records.withColumns(flags | lists).select("release_year", *FILM_FIELDS)
+    return records.withColumns(flags | {name: to_list_text(name) for name in LIST_FIELDS})
 
 
 def write_year_outputs(
@@ -69,24 +81,24 @@ def write_year_outputs(
 ) -> dict[int, int]:
     """Write `extracted/movies_data_<year>.csv/` for every year in the range and return the records per year.
 
-    All years are written by one job, in place of the whole earlier extract. Rebalancing splits a
-    large year over many tasks and keeps small years from scattering into tiny files. A year
-    without records gets a file with just the header.
+    Each record is written as often as its column `copies` says. All years are written by one job, in
+    place of the whole earlier extract: a large year by many tasks, a small one as a single file. A
+    year without records gets a file with just the header.
     """
     spark = records.sparkSession
-    records = records.where(F.col("release_year").between(first_year, last_year))
-    rows = _as_file_rows(records).hint("rebalance", "release_year")
+    records = materialize(_as_cells(records.where(F.col("release_year").between(first_year, last_year))), "records")
+    filled = _records_per_year(records)
+    rows = repeat_evenly(records, "release_year", "movie_id", filled).select("release_year", *FILM_FIELDS)
     path = write_csv(rows, folder, EXTRACT_OUTPUT, partition_by=["release_year"])
 
-    counts = dict.fromkeys(range(last_year, first_year - 1, -1), 0) | dict(count_records(records).collect())
-    written = set(folders.list_names(spark, path))
-    for year in counts:
-        partition, output = f"release_year={year}", f"{path}/{year_file_name(year)}"
-        if partition in written:
-            folders.rename(spark, f"{path}/{partition}", output)
+    counts = {year: filled.get(year, 0) for year in range(last_year, first_year - 1, -1)}
+    for year, count in counts.items():
+        output = f"{path}/{year_file_name(year)}"
+        if count:
+            folders.rename(spark, f"{path}/release_year={year}", output)
         else:
             folders.write_text(spark, f"{output}/part-00000.csv", ",".join(FILM_FIELDS) + "\n")
-        log.info("extracted %d records for %d", counts[year], year)
+        log.info("extracted %d records for %d", count, year)
     return counts
 
 

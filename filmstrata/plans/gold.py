@@ -1,21 +1,17 @@
 """Gold: the seven reports, published as tables from one stored state of silver."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import TypeVar
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import map_concurrently
 from filmstrata.operators.ranking import top_k
 from filmstrata.reports import gold
 from filmstrata.sources.tables import read_table, write_table
 
-Result = TypeVar("Result")
-
 GOLD_FOLDER = "gold"
 
 # Release years have four digits, which bounds a report with one row per year.
@@ -42,13 +38,6 @@ REPORTS = {
 }
 
 
-def for_each_report(spark: SparkSession, action: Callable[[str], Result]) -> dict[str, Result]:
-    """Call `action` with every report's name, side by side, as each report ends in a stage too small for a cluster."""
-    with ThreadPoolExecutor(len(REPORTS)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(action), name) for name in REPORTS}
-    return {name: future.result() for name, future in futures.items()}
-
-
 def publish_report(films: DataFrame, folder: str, name: str) -> DataFrame:
     """Write one report as the table `gold/<name>`, in place of an earlier one."""
     return write_table(REPORTS[name].build(films), f"{folder}/{GOLD_FOLDER}", name)
@@ -56,12 +45,12 @@ def publish_report(films: DataFrame, folder: str, name: str) -> DataFrame:
 
 def publish_reports(films: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write all reports and return them as stored. Pass stored films, so that each report reads just its columns."""
-    return for_each_report(films.sparkSession, partial(publish_report, films, folder))
+    return dict(zip(REPORTS, map_concurrently(films.sparkSession, partial(publish_report, films, folder), REPORTS)))
 
 
 def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The published reports by name."""
-    return for_each_report(spark, partial(read_table, spark, f"{folder}/{GOLD_FOLDER}"))
+    return dict(zip(REPORTS, map_concurrently(spark, partial(read_table, spark, f"{folder}/{GOLD_FOLDER}"), REPORTS)))
 
 
 def _chart_series(name: str, table: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Silver and gold kept current batch by batch, at a cost that follows the batch and not the table."""
+"""Silver and gold kept current batch by batch. What is shuffled and written follows the batch, not the table."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from filmstrata.functions.lists import non_empty_names, reported_countries
 from filmstrata.functions.money import total_profit, total_profit_percentage
 from filmstrata.operators.latest import WEIGHT, latest_changes
-from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.plans.silver import CLEANING_RULES, LOAD_ORDER, clean, identified_rows, is_film
 from filmstrata.reports.gold import country_entries
 from filmstrata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_RENAMES
@@ -32,15 +31,9 @@ class SilverTable:
         self.table = KeyedTable(spark, path, ["id"])
 
     def merge(self, bronze: DataFrame) -> None:
-        """Insert, update and remove films in one commit. Rows that were merged before change nothing.
-
-        Unless the batch is very large, its ids are broadcast and the table is filtered where it lies.
-        """
+        """Insert, update and remove films in one commit. Rows that were merged before change nothing."""
         batch = identified_rows(bronze)
-        stored = None
-        if self.table.version() is not None:
-            ids = broadcast_if_small(batch.select("id").distinct(), bronze.count())
-            stored = _as_bronze(self.table.read(matching=ids))
+        stored = None if self.table.version() is None else _as_bronze(self.table.read(covering=batch.select("id")))
         changes = latest_changes(stored, batch, ["id"], LOAD_ORDER)
         self.table.commit(clean(changes.withColumns({"raw": F.struct(*CLEANING_RULES), "is_film": is_film()})))
 

@@ -1,60 +1,49 @@
 """From paged listing responses to the films that each crawl listed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.latest import latest_per_key
-from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, LISTING_BODY_SCHEMA
+from filmstrata.operators.ranking import with_totals_before
+from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, listing_body_schema
 from filmstrata.sources.responses import RESPONSE_ORDER, parse_bodies
 
-# A crawl is walked in blocks of this many pages, so that a very long one spreads over many tasks.
-PAGES_PER_BLOCK = 1024
-
-
-def _with_totals_before(pages: DataFrame, **amounts: Column) -> DataFrame:
-    """Add, for each amount, its sum over the earlier pages of the same crawl."""
-    pages = pages.withColumn("_block", F.floor(F.col("page") / PAGES_PER_BLOCK))
-
-    def sum_before(amount: Column | str, ordered) -> Column:
-        return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-
-    blocks = Window.partitionBy("crawl_id").orderBy("_block")
-    carried = (
-        pages.groupBy("crawl_id", "_block")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select("crawl_id", "_block", *(sum_before(name, blocks).alias(name) for name in amounts))
-        .dropna(subset=list(amounts))
-    )
-    in_block = Window.partitionBy("crawl_id", "_block").orderBy("page")
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(sum_before(amount, in_block)) for name, amount in amounts.items()}
-    return pages.join(carried, ["crawl_id", "_block"], "left").withColumns(totals).drop("_block")
-
 
-def walk_pages(responses: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def walk_pages(
+    responses: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, fields: Sequence[str] = ("id",)
+) -> DataFrame:
     """One row per crawl and requested page, with its latest usable response and its part in the walk.
 
     A crawl goes through pages 1, 2, 3, ... and stops at a page without a usable response, or after
     one whose number has come up to its own `total_pages`. So a page is `reached` exactly if all pages
     before it lead on, which a running count shows without any iteration. It is `walked` if it is
-    also `usable`. `entries_before` counts the entries on earlier pages.
+    also `usable`. `entries_before` counts the entries on earlier pages, and `results` holds the given
+    `fields` of its own.
     """
-    parsed = parse_bodies(responses.where(F.col("release_year").between(first_year, last_year)), LISTING_BODY_SCHEMA)
+    in_range = responses.where(F.col("release_year").between(first_year, last_year))
+    parsed = parse_bodies(in_range, listing_body_schema(*fields))
     candidates = parsed.select("crawl_id", "page", "release_year", "usable", *RESPONSE_ORDER, "body.*")
     pages = latest_per_key(candidates, ["crawl_id", "page"], ["usable", *RESPONSE_ORDER])
     leads_on = (F.col("page") >= 1) & (F.col("page") < F.zeroifnull("total_pages"))
-    counted = _with_totals_before(
+    counted = with_totals_before(
         pages.withColumn("leads_on", leads_on),
+        group="crawl_id",
+        position="page",
         steps_before=leads_on.cast("int"),
-        entries_before=F.zeroifnull(F.when(leads_on, F.array_size("results"))),
+        entries_before=F.when(leads_on, F.array_size("results")),
     )
     reached = F.col("steps_before") + 1 == F.col("page")
     return counted.withColumns({"reached": reached, "walked": reached & F.col("usable")}).drop("steps_before")
 
 
-def flatten_listings(responses: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+def flatten_listings(
+    responses: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR, fields: Sequence[str] = ("id",)
+) -> DataFrame:
     """One row per entry on the walked pages, numbered from 1 through each crawl. Repeated films stay."""
     return (
-        walk_pages(responses, first_year, last_year)
+        walk_pages(responses, first_year, last_year, fields)
         .where("walked")
         .select("*", F.posexplode("results").alias("index", "entry"))
         .select(
@@ -62,7 +51,6 @@ def flatten_listings(responses: DataFrame, first_year: int = FIRST_YEAR, last_ye
             (F.col("entries_before") + F.col("index") + 1).cast("int").alias("entry_no"),
             "release_year",
             "page",
-            "entry.id",
-            "entry.popularity",
+            "entry.*",
         )
     )

@@ -31,7 +31,7 @@ RUN_DATE = date(2025, 3, 31)
 
 def listing_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per film that a crawl listed, up to the page where its paging stopped."""
-    return flatten_listings(read_listing_pages(spark, data_dir))
+    return flatten_listings(read_listing_pages(spark, data_dir), fields=["id", "popularity"])
 
 
 def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,17 +42,17 @@ def detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listed films' details as one CSV output per release year, and read them back."""
     folder = scratch_folder(spark, "extract")
-    records = extract.look_up_details(listing_entries(spark, data_dir), read_detail_responses(spark, data_dir))
-    extract.write_year_outputs(records, folder)
+    entries = flatten_listings(read_listing_pages(spark, data_dir))
+    details = latest_details(read_detail_responses(spark, data_dir))
+    extract.write_year_outputs(extract.look_up_details(entries, details), folder)
     return extract.read_year_outputs(spark, folder)
 
 
 def capped_extract(spark: SparkSession, data_dir: str, cap: int = extract.RECORD_CAP) -> DataFrame:
     """The listed films that have details, newest year first, up to the record cap."""
-    fields = ["title", "release_date"]
-    records = extract.look_up_details(listing_entries(spark, data_dir), read_detail_responses(spark, data_dir), fields)
-    capped = extract.cap_records(records, cap)
-    return capped.select("record_no", "release_year", "crawl_id", "entry_no", "movie_id", *fields)
+    entries = flatten_listings(read_listing_pages(spark, data_dir))
+    details = latest_details(read_detail_responses(spark, data_dir), ["title", "release_date"])
+    return extract.first_records(entries, details, cap)
 
 
 def bronze_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

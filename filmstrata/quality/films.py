@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import known_measure
+from filmstrata.functions.generators import one_row_each
 from filmstrata.functions.lists import distinct_names
 from filmstrata.operators.ranking import with_position
 from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, MEASURES
@@ -72,16 +73,18 @@ def find_profit_outliers(films: DataFrame) -> DataFrame:
 
 def estimate_percentiles(films: DataFrame) -> DataFrame:
     """Percentiles of every measure's known values per genre, from one mergeable sketch per genre and measure."""
-    values = (
-        films.select(distinct_names("genres").alias("genres"), *(known_measure(name).alias(name) for name in MEASURES))
-        .withColumn("genre", F.explode("genres"))
-        .unpivot("genre", list(MEASURES), "measure", "value")
-        .where(F.col("value").isNotNull())
-    )
-    estimates = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], PERCENTILE_ACCURACY)
+    fractions = [percentile / 100 for percentile in PERCENTILES]
+
+    def summary(name: str) -> dict[str, Column]:
+        estimates = F.percentile_approx(name, fractions, PERCENTILE_ACCURACY)
+        return {"measure": F.lit(name), "films": F.count(name), "estimates": estimates}
+
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
     return (
-        values.groupBy("genre", "measure")
-        .agg(F.count("*").alias("films"), F.map_from_arrays(F.lit(list(PERCENTILES)), estimates).alias("estimates"))
-        .select("*", F.explode("estimates").alias("percentile", "value"))
+        films.select(F.explode(distinct_names("genres")).alias("genre"), *MEASURES)
+        .withColumns({name: known_measure(name) for name in MEASURES})
+        .groupBy("genre")
+        .agg(one_row_each(*map(summary, MEASURES)))
+        .select("*", F.explode(by_percentile).alias("percentile", "value"))
         .select("genre", "measure", "percentile", "films", "value")
     )

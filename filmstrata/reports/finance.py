@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import known_measure
 from filmstrata.functions.lists import distinct_names, reported_countries
-from filmstrata.functions.money import money_totals, share, total_profit_percentage
+from filmstrata.functions.money import exact_sum, money_totals, share, total_profit_percentage
 from filmstrata.functions.times import decade
 from filmstrata.operators.ranking import top_k_per_group, with_position
 from filmstrata.schemas import MEASURES
@@ -44,12 +44,12 @@ def share_among_countries(films: DataFrame) -> DataFrame:
     by_partners = (
         films.select("budget", "revenue", F.size(countries).alias("partners"), F.explode(countries).alias("country"))
         .groupBy("country", "partners")
-        .agg(F.count("*").alias("films"), *money_totals())
+        .agg(F.count("*").alias("films"), exact_sum("budget").alias("budget"), exact_sum("revenue").alias("revenue"))
     )
-    amounts = {"film_share": "films", "budget_share": "total_budget", "revenue_share": "total_revenue"}
+    shares = {"film_share": "films", "budget_share": "budget", "revenue_share": "revenue"}
     return by_partners.groupBy("country").agg(
         F.sum("films").alias("films"),
-        *(F.sum(F.zeroifnull(amount) / F.col("partners")).alias(name) for name, amount in amounts.items()),
+        *(F.sum(F.zeroifnull(whole).cast("double") / F.col("partners")).alias(name) for name, whole in shares.items()),
     )
 
 
@@ -57,7 +57,7 @@ def rank_earners(films: DataFrame, k: int = 10) -> DataFrame:
     """The `k` highest-earning films of every genre and year, with their share of that whole group's revenue."""
     groups = ["genre", "year"]
     earners = films.where(F.col("revenue") > 0).withColumn("genre", F.explode(distinct_names("genres")))
-    totals = earners.groupBy(*groups).agg(F.sum("revenue").alias("group_revenue"))
+    totals = earners.groupBy(*groups).agg(exact_sum("revenue").alias("group_revenue"))
     revenue_share = share(F.col("revenue"), F.col("group_revenue")).alias("revenue_share_pct")
     return (
         top_k_per_group(earners, groups, [F.desc("revenue"), "id"], k)

@@ -7,7 +7,7 @@ from filmstrata.functions.lists import distinct_names
 from filmstrata.functions.money import share
 from filmstrata.functions.times import MONTH_NAMES, decade, utc_week_start
 from filmstrata.operators.ranking import top_k_per_group
-from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, LISTING_BODY_SCHEMA
+from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, listing_body_schema
 from filmstrata.sources.responses import usable_responses
 
 
@@ -98,7 +98,7 @@ def share_languages(films: DataFrame) -> DataFrame:
 def rank_popularity_gains(listing_responses: DataFrame, k: int = 10) -> DataFrame:
     """Per UTC week, the `k` films whose highest listed popularity rose most against the week just before."""
     weekly = (
-        usable_responses(listing_responses, LISTING_BODY_SCHEMA)
+        usable_responses(listing_responses, listing_body_schema("id", "popularity"))
         .select(utc_week_start("fetched_at").alias("week_start"), "body.results")
         .select("week_start", F.inline_outer("results"))
         .where(F.col("id").isNotNull() & F.col("popularity").isNotNull())

@@ -69,9 +69,7 @@ LISTING_PAGES_SCHEMA = schema_of(
 )
 DETAIL_RESPONSES_SCHEMA = schema_of({"request_id": _LONG, "movie_id": _LONG} | _RESPONSE_TYPES)
 
-LISTING_BODY_SCHEMA = schema_of(
-    {"total_pages": _INT, "results": T.ArrayType(schema_of({"id": _LONG, "popularity": _DOUBLE}))}
-)
+LISTING_ENTRY_SCHEMA = schema_of({"id": _LONG, "popularity": _DOUBLE})
 DETAIL_BODY_SCHEMA = schema_of(
     _EXTRACT_TYPES
     | dict.fromkeys(FLAG_FIELDS, _FLAG)
@@ -79,6 +77,12 @@ DETAIL_BODY_SCHEMA = schema_of(
 )
 
 
+def listing_body_schema(*entry_fields: str) -> T.StructType:
+    """A listing body with just the fields of its entries that a job needs."""
+    entry = T.StructType([LISTING_ENTRY_SCHEMA[name] for name in entry_fields])
+    return schema_of({"total_pages": _INT, "results": T.ArrayType(entry)})
+
+
 def detail_body_schema(*fields: str) -> T.StructType:
     """The part of a detail body that a job needs, so that the JSON parser skips the rest."""
     return T.StructType([DETAIL_BODY_SCHEMA[name] for name in fields])

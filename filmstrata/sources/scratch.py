@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.concurrency import map_concurrently
 from filmstrata.sources.folders import make_temporary_folder
 from filmstrata.sources.tables import write_table
 
@@ -28,3 +29,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and shows the planner their true size."""
     return write_table(rows, scratch_folder(rows.sparkSession, label), label)
+
+
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent tables at once, each labelled by its keyword."""
+    spark = next(iter(tables.values())).sparkSession
+    return map_concurrently(spark, lambda label: materialize(tables[label], label), tables)

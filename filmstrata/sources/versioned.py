@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.operators.latest import WEIGHT, latest_per_key
+from filmstrata.operators.bloom import possible_matches
+from filmstrata.operators.latest import WEIGHT
+from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.sources import folders
 
 
@@ -62,7 +64,7 @@ class Versions:
 
 
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes since.
+    """A table with one row per key of non-null, fixed-width columns, stored as a snapshot and the changes since.
 
     A commit writes only what changes: each row that enters with weight +1 and an exact copy of each
     row that leaves with weight -1. Totals built on the table follow it by adding up those weights.
@@ -79,25 +81,24 @@ class KeyedTable:
         """The number of the last commit, or None before the first."""
         return max(self._snapshots.committed() + self._changes.committed(), default=None)
 
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally those that meet a condition or agree with a row of `matching`.
+    def read(self, where: Column | None = None, covering: DataFrame | None = None) -> DataFrame:
+        """The current rows; optionally those that meet a condition and are `possible_matches` of `covering`.
 
-        Both restrictions apply to the files before versions are resolved. That is safe because a
-        row and the copy that retires it pass or fail together.
+        A row is current unless its key was retired after it entered. While the retired keys are few
+        enough to broadcast, the table is read without a shuffle.
         """
-
-        def restricted(rows: DataFrame) -> DataFrame:
-            rows = rows if where is None else rows.where(where)
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
-
-        snapshot = self._snapshots.read_latest()
-        pending = self._versions_after(self._snapshots.latest())
-        rows = restricted(snapshot)
-        if pending:
-            changes = restricted(self._changes.read(pending))
-            entered = latest_per_key(changes, self.keys, ["version", WEIGHT]).where(F.col(WEIGHT) > 0)
-            rows = rows.join(changes, self.keys, "left_anti").unionByName(entered.drop("version", WEIGHT))
-        return rows.select(snapshot.columns)
+        snapshot, base = self._snapshots.read_latest(), self._snapshots.latest()
+        rows, retired = snapshot, None
+        if pending := self._versions_after(base):
+            changes = self._changes.read(pending)
+            entered = changes.where(F.col(WEIGHT) > 0).drop(WEIGHT)
+            rows = snapshot.withColumn("version", F.lit(base)).unionByName(entered)
+            retired = changes.where(F.col(WEIGHT) < 0).select(*self.keys, "version")
+        if where is not None:
+            rows = rows.where(where)
+        if covering is not None:
+            rows = possible_matches(rows, covering)
+        return (rows if retired is None else self._without(rows, retired)).select(snapshot.columns)
 
     def changes_after(self, version: int) -> DataFrame:
         """The weighted rows of all commits after `version`, of which there must be at least one."""
@@ -115,5 +116,10 @@ class KeyedTable:
             if len(self._versions_after(self._snapshots.latest())) >= self.snapshot_every:
                 self._snapshots.commit(self.read(), version)
 
+    def _without(self, rows: DataFrame, retired: DataFrame) -> DataFrame:
+        renamed = retired.toDF(*(f"_{name}" for name in retired.columns))
+        later = [F.col("_version") > F.col("version"), *(F.col(f"_{key}") == F.col(key) for key in self.keys)]
+        return rows.join(broadcast_if_small(renamed, retired.count()), later, "anti")
+
     def _versions_after(self, version: int) -> list[int]:
         return [later for later in self._changes.committed() if later > version]

@@ -26,11 +26,14 @@ LOADED = "loaded"
 # A record starts on a line that is not blank and runs to the first line break outside quotes.
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _RECORD = r'(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))(?:[^"\r\n]++|"[^"]*+"?)++'
-_CELL = r'((?:[^",]++|"[^"]*+"?)*+),'
+
+# A cell and its comma; the group leaves out the quotes around a quoted cell.
+_CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-_NUMBER_READERS = {T.LongType(): to_whole_number, T.FloatType(): to_score}
-_NUMERIC_FIELDS = {name: _NUMBER_READERS[kind] for name, kind in FILM_TYPES.items() if kind in _NUMBER_READERS}
+_CELL_READERS = {T.LongType(): to_whole_number, T.FloatType(): to_score}
+_NUMBER_READERS = {name: _CELL_READERS[kind] for name, kind in FILM_TYPES.items() if kind in _CELL_READERS}
 
 
 def year_file_name(year: int | str) -> str:
@@ -64,9 +67,8 @@ def _cells(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1)
 
 
-def _unquote(cell: Column) -> Column:
-    inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
+def _cell_text(cell: Column) -> Column:
+    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
 
 
 def with_outcome(files: DataFrame) -> DataFrame:
@@ -81,8 +83,7 @@ def with_outcome(files: DataFrame) -> DataFrame:
         .when(quotes.bitwiseAND(1) == 1, "open_quote")
         .otherwise(LOADED)
     )
-    header = evaluated_once(F.transform(_cells(first_record), _unquote))
-    return files.withColumn("header", header).withColumn("outcome", outcome)
+    return files.withColumn("header", evaluated_once(_cells(first_record))).withColumn("outcome", outcome)
 
 
 def record_count() -> Column:
@@ -90,34 +91,23 @@ def record_count() -> Column:
     return F.when(F.col("outcome") == LOADED, F.size(_records()) - 1).otherwise(0).cast("bigint")
 
 
-def type_cells(cells: DataFrame) -> DataFrame:
-    """Give 16 text columns their bronze types, and add `malformed` for rows where a number cell held junk."""
-    typed = cells.withColumns({f"_{name}": read(F.col(name)) for name, read in _NUMERIC_FIELDS.items()})
-    junk = F.greatest(*(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in _NUMERIC_FIELDS))
-    columns = (F.col(f"_{name}").alias(name) if name in _NUMERIC_FIELDS else name for name in cells.columns)
-    return typed.select(*columns, junk.alias("malformed"))
-
-
 def parse_records(files: DataFrame, carry: Sequence[str] = ("file_path",)) -> DataFrame:
     """One row per record of the loadable files.
 
     It holds the `carry` columns of its file, `record_no`, the `record` as written, the 16 typed
     film fields and `malformed`, which marks junk in a number cell or a cell count unlike the header's.
     """
-    positions = F.array(*(F.array_position("header", name).cast("int") - 1 for name in FILM_FIELDS))
+    places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in FILM_FIELDS))
     records = (
         with_outcome(files)
         .where(F.col("outcome") == LOADED)
-        .select(*carry, "csv_text", F.size("header").alias("width"), positions.alias("positions"))
+        .select(*carry, "csv_text", F.size("header").alias("width"), places.alias("places"))
         .select("*", F.posexplode(_records()).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("cells", evaluated_once(_cells(F.col("record"))))
+        .withColumns({f"_{name}": F.try_element_at("cells", F.col("places")[i]) for i, name in enumerate(FILM_FIELDS)})
+        .withColumns({name: _NUMBER_READERS.get(name, _cell_text)(F.col(f"_{name}")) for name in FILM_FIELDS})
     )
-    cells = records.select(
-        *carry,
-        "record_no",
-        "record",
-        (F.size("cells") != F.col("width")).alias("ragged"),
-        *(_unquote(F.get("cells", F.col("positions")[i])).alias(name) for i, name in enumerate(FILM_FIELDS)),
-    )
-    return type_cells(cells).withColumn("malformed", F.col("malformed") | F.col("ragged")).drop("ragged")
+    ragged = F.size("cells") != F.col("width")
+    junk = ((F.col(f"_{name}") != "") & F.col(name).isNull() for name in _NUMBER_READERS)
+    return records.select(*carry, "record_no", "record", *FILM_FIELDS, F.greatest(ragged, *junk).alias("malformed"))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmstrata.functions.times import HOUR_MICROS, MINUTE_MICROS, micros_between
 from filmstrata.operators.latest import latest_changes, replacement_changes
-from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.operators.temporal import merge_intervals
 from filmstrata.plans.details import record_fields
 from filmstrata.schemas import detail_body_schema
@@ -51,10 +50,7 @@ class CurrentDetails(StreamingJob):
             .where(F.col("usable") | (F.col("http_status") == HTTP_NOT_FOUND))
             .select("movie_id", "request_id", "fetched_at", *record_fields(CURRENT_FIELDS), "usable")
         )
-        stored = None
-        if self._table.version() is not None:
-            films = broadcast_if_small(responses.select("movie_id").distinct(), responses.count())
-            stored = self._table.read(matching=films)
+        stored = None if self._table.version() is None else self._table.read(covering=responses.select("movie_id"))
         self._table.commit(latest_changes(stored, deciding, ["movie_id"], RESPONSE_ORDER), batch_id)
 
     def result(self) -> DataFrame:
@@ -133,7 +129,7 @@ class RetryBursts(StreamingJob):
                 nearby = (F.col("last_at") >= F.timestamp_micros(F.lit(earliest - BURST_GAP_MICROS))) & (
                     F.col("first_at") <= F.timestamp_micros(F.lit(latest + BURST_GAP_MICROS))
                 )
-                stored = self._table.read(nearby, broadcast_if_small(failures.select("movie_id").distinct(), size))
+                stored = self._table.read(nearby, covering=failures.select("movie_id"))
             pieces = failures if stored is None else failures.unionByName(stored)
             bursts = merge_intervals(pieces, "movie_id", BURST_GAP_MICROS, ["failures", "throttled"])
             self._table.commit(replacement_changes(stored, bursts), batch_id)

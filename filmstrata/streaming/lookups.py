@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmstrata.functions.times import HOUR_MICROS, micros_between, period_number
+from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.latest import replacement_changes
-from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.operators.temporal import answered_periods, first_answer_within
-from filmstrata.schemas import LISTING_BODY_SCHEMA, detail_body_schema
+from filmstrata.schemas import detail_body_schema, listing_body_schema
 from filmstrata.sources.responses import usable_responses
 from filmstrata.sources.versioned import KeyedTable, Versions
 from filmstrata.streaming.job import StreamingJob
@@ -31,7 +31,7 @@ class ListingLookup(StreamingJob):
 
     def writer(self, listings: DataFrame, details: DataFrame) -> DataStreamWriter:
         listed = (
-            usable_responses(listings, LISTING_BODY_SCHEMA)
+            usable_responses(listings, listing_body_schema("id"))
             .withColumn("movie_id", F.explode(F.array_distinct("body.results.id")))
             .where(F.col("movie_id").isNotNull())
             .select(*_EVENT, F.lit(False).alias("is_detail"))
@@ -52,17 +52,12 @@ class ListingLookup(StreamingJob):
             if not size:
                 return
             # The range lets Parquet statistics skip old files; the film-hours pick the rows within it.
-            in_range = hour.between(first_hour - 1, last_hour + 1)
             hours = F.when(is_detail, answered_periods("fetched_at", HOUR_MICROS)).otherwise(F.array(hour))
-            touched = broadcast_if_small(batch.select("movie_id", F.explode(hours).alias("hour")).distinct(), 2 * size)
-            stored = self._matches.read(in_range, touched)
+            touched = batch.select("movie_id", F.explode(hours).alias("hour"))
+            stored = self._matches.read(hour.between(first_hour - 1, last_hour), covering=touched)
             listings = listings.unionByName(stored.drop("answer"))
-            details = (
-                self._events.read(self._events.committed())
-                .where(is_detail & in_range)
-                .withColumn("hour", F.explode(hours))
-                .join(touched, touched.columns, "left_semi")
-            )
+            logged = self._events.read(self._events.committed()).where(hour.between(first_hour - 1, last_hour + 1))
+            details = possible_matches(logged.where(is_detail).withColumn("hour", F.explode(hours)), touched)
 
         answers = details.select(*_EVENT).distinct()
         matches = first_answer_within(listings.distinct(), answers, "movie_id", "fetched_at", HOUR_MICROS)

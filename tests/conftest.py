@@ -3,10 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from filmstrata.operators import skew
 from filmstrata.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import lower_limits
 
 
 @pytest.fixture(scope="session")
@@ -31,5 +29,4 @@ def data_dir() -> str:
 def either_path(request, monkeypatch):
     """Run a test as usual, and again with limits so low that small rows take the paths meant for huge tables."""
     if request.param == "skewed":
-        monkeypatch.setattr(skew, "HOT_KEY_ROWS", 4)
-        monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+        lower_limits(monkeypatch)

@@ -9,12 +9,14 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmstrata import schemas
 from filmstrata.crosscheck import load_sql
+from filmstrata.operators import bloom, ranking, repeats, skew
 from filmstrata.plans.silver import build_silver
 
 INPUT_SCHEMAS = {
@@ -28,6 +30,16 @@ INPUT_SCHEMAS = {
 MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
 
+def lower_limits(patch: pytest.MonkeyPatch) -> None:
+    """Make small inputs take the paths meant for huge tables: hot keys, many blocks, a crowded Bloom filter."""
+    patch.setattr(skew, "HOT_KEY_ROWS", 4)
+    patch.setattr(skew, "BROADCAST_BYTES", 0)
+    patch.setattr(ranking, "POSITIONS_PER_BLOCK", 2)
+    patch.setattr(repeats, "ROWS_PER_PART", 7)
+    patch.setattr(repeats, "COPIES_KEPT_TOGETHER", 2)
+    patch.setattr(bloom, "FILTER_WORDS", 2)
+
+
 def at(minutes: float) -> datetime:
     """An instant some minutes after Monday 00:00 UTC."""
     return MONDAY + timedelta(minutes=minutes)
