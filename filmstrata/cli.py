@@ -1,4 +1,4 @@
-"""The command line: run the catalogue, run one query, or list the queries."""
+"""The command line: run the catalogue, keep a table current from a stream, run one query, or list the queries."""
 
 import argparse
 import logging
@@ -7,11 +7,12 @@ from datetime import date
 
 from filmstrata.plans import catalog
 from filmstrata.plans.ledger import Finished
-from filmstrata.registry import AREAS, all_queries, queries_in
+from filmstrata.registry import AREAS, STREAMING_JOBS, all_queries, queries_in
 from filmstrata.schemas import FIRST_YEAR, LAST_YEAR
-from filmstrata.session import build_session
+from filmstrata.session import STREAMING_SETTINGS, build_session
 from filmstrata.sources.tables import read_year_files
 from filmstrata.sources.year_files import scan_landing_folder
+from filmstrata.streaming.job import catch_up
 
 
 def _print_outputs(finished: dict[str, Finished]) -> None:
@@ -36,6 +37,15 @@ def _load(args: argparse.Namespace) -> None:
     _print_outputs(catalog.run_from_year_files(files, source, args.output, args.run_date, args.resume))
 
 
+def _stream(args: argparse.Namespace) -> None:
+    job = STREAMING_JOBS[args.job](build_session(args.master, STREAMING_SETTINGS), args.output)
+    writer = job.follow(args.input, args.files_per_batch)
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
 def _query(args: argparse.Namespace) -> None:
     result = all_queries()[args.name](build_session(args.master), args.input)
     if args.save:
@@ -74,6 +84,14 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", help="folder with year_files.parquet")
     load.set_defaults(action=_load)
 
+    stream = commands.add_parser("stream", help="keep a table current from the files that land in the input tables")
+    stream.add_argument("job", choices=STREAMING_JOBS)
+    stream.add_argument("--input", required=True, help="folder with the input tables, each a folder of Parquet files")
+    stream.add_argument("--output", required=True, help="folder for the job's tables and its saved progress")
+    stream.add_argument("--every", help="keep running, with a batch at this interval (default: catch up and stop)")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
+    stream.set_defaults(action=_stream)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--input", required=True, help="folder with the input tables")

@@ -1,4 +1,6 @@
-"""Films that were entered more than once under different ids. Neither job ever forms pairs within a group."""
+"""Films that were entered more than once under different ids. No job ever forms pairs within a group."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,20 +103,22 @@ def match_titles(films: DataFrame) -> DataFrame:
     )
 
 
-def group_duplicates(films: DataFrame) -> DataFrame:
+def group_duplicates(films: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per film, the lowest id and the size of the group it is chained to by shared titles and overviews.
 
     Two films are linked if they have the same release date and the same title or overview. Linking
     each film to just the lowest id with that text gives the same groups with at most two links per film.
+    The `carry` columns of the films are passed on.
     """
     overview = F.col("overview")
     texts = {
-        "title": F.when(_telling_title(), F.col("title").cast("binary")),
-        "overview": F.when(F.length(overview) >= SHORTEST_LINKING_OVERVIEW, digest(overview)),
+        "title_key": F.when(_telling_title(), F.col("title").cast("binary")),
+        "overview_key": F.when(F.length(overview) >= SHORTEST_LINKING_OVERVIEW, digest(overview)),
     }
-    keyed = materialize(films.withColumns(texts).select("id", "release_date", *texts), "film_keys")
-    clues = keyed.unpivot(["id", "release_date"], list(texts), "kind", "text").where(F.col("text").isNotNull())
-    common = find_hot_keys(clues, ["text", "kind", "release_date"])
+    day = F.col("release_date").alias("day")
+    keyed = materialize(films.withColumns(texts).select("id", day, *texts, *carry), "film_keys")
+    clues = keyed.unpivot(["id", "day"], list(texts), "kind", "text").where(F.col("text").isNotNull())
+    common = find_hot_keys(clues, ["text", "kind", "day"])
     links = with_group_aggregates(clues, common, first_id=F.min("id")).select("id", "first_id").toDF("a", "b")
 
     followers = connected_components(links).toDF("id", "group_id")
@@ -123,6 +127,24 @@ def group_duplicates(films: DataFrame) -> DataFrame:
     members = salted_lookup(followers, sizes, large, spread_by=["id"]).unionByName(
         sizes.withColumn("id", F.col("group_id"))
     )
-    return keyed.join(members, "id", "left").select(
-        "id", F.coalesce("group_id", "id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    alone = {"group_id": F.coalesce("group_id", "id"), "group_size": F.coalesce("group_size", F.lit(1))}
+    return keyed.join(members, "id", "left").withColumns(alone).select("id", *alone, *carry)
+
+
+def merge_duplicates(films: DataFrame) -> DataFrame:
+    """For every film with several ids, the one record to keep under its `group_id`.
+
+    Each value comes from the entry that was loaded last among those that know it; within a load,
+    from the one with the highest id.
+    """
+    known = {"title": _telling_title()} | {name: F.col(name) > 0 for name in ("budget", "revenue", "runtime")}
+    recency = F.struct("sample_date", "id")
+    return (
+        group_duplicates(films, carry=["release_date", "sample_date", *known])
+        .where(F.col("group_size") > 1)
+        .groupBy("group_id", "release_date")
+        .agg(
+            F.count("*").alias("entries"),
+            *(F.max_by(name, F.when(is_known, recency)).alias(name) for name, is_known in known.items()),
+        )
     )

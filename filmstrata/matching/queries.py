@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.matching.comparables import find_comparables
-from filmstrata.matching.duplicates import group_duplicates, match_titles
+from filmstrata.matching.duplicates import group_duplicates, match_titles, merge_duplicates
 from filmstrata.plans.silver import read_films
 
 
@@ -17,6 +17,11 @@ def duplicate_film_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_duplicates(read_films(spark, data_dir))
 
 
+def merged_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record for each film that has several ids, with the latest known value of each field."""
+    return merge_duplicates(read_films(spark, data_dir))
+
+
 def comparable_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every film with a budget, the five most similar films with a known revenue."""
     return find_comparables(read_films(spark, data_dir))

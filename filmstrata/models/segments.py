@@ -1,10 +1,10 @@
 """Market segments: films clustered by budget, revenue, runtime and audience size."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.models.clusters import with_cluster
 from filmstrata.sources.scratch import materialize
 
 SEGMENT_MEASURES = ("budget", "revenue", "runtime", "total_votes")
@@ -33,8 +33,7 @@ def segment_films(films: DataFrame, segments: int = 8, seed: int = 1) -> DataFra
     if not size:
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*SEGMENT_MEASURES)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+    return with_cluster(vectors, "segment", segments, seed)
 
 
 def describe_segments(segmented: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ point the same way, and k-means runs on those few dimensions (latent semantic an
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, CountVectorizer, Normalizer, StandardScaler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.money import share
+from filmstrata.models.clusters import with_cluster
 from filmstrata.models.words import has_overview, overview_words
 from filmstrata.operators.ranking import top_k_per_group
 from filmstrata.sources.scratch import materialize
@@ -52,9 +52,7 @@ def _cluster(texts: DataFrame, most_films: int, themes: int, seed: int) -> DataF
 
     known = texts.withColumn("known", F.filter("words", lambda word: word.isin(vocabulary))).where(F.size("known") > 0)
     points = _project(vectorizer.transform(known), len(vocabulary), themes)
-    points = materialize(points.select(*texts.columns, "features"), "theme_points")
-    model = KMeans(k=themes, seed=seed, tol=0.02, predictionCol="theme").fit(points)
-    return model.transform(points).drop("features")
+    return with_cluster(materialize(points.select(*texts.columns, "features"), "theme_points"), "theme", themes, seed)
 
 
 def _keywords(themed: DataFrame, most_films: int) -> DataFrame:

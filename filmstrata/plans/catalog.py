@@ -52,7 +52,8 @@ def run_from_responses(
         return sum(extract.write_year_outputs(records, output_dir, first_year, last_year).values())
 
     arguments = {"responses": input_dir, "run_date": run_date, "years": (first_year, last_year), "cap": cap}
-    ledger = RunLedger(spark, output_dir, arguments, resume)
+    ledger = RunLedger(spark, output_dir)
+    ledger.start_run(arguments, resume)
     ledger.produce(extract.EXTRACT_OUTPUT, write_extract)
     ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_extract(spark, output_dir, run_date).count())
     _refine(spark, output_dir, ledger, store_silver)
@@ -74,7 +75,8 @@ def run_from_year_files(
     `source` says where the files come from, so that a run never resumes one that had another input.
     """
     spark = files.sparkSession
-    ledger = RunLedger(spark, output_dir, {"year_files": source, "run_date": run_date}, resume)
+    ledger = RunLedger(spark, output_dir)
+    ledger.start_run({"year_files": source, "run_date": run_date}, resume)
     ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_year_files(files, output_dir, run_date).rows.count())
     _refine(spark, output_dir, ledger, write_silver)
     return ledger.finished

@@ -1,4 +1,8 @@
-"""A durable record of the outputs that the runs in a folder have finished."""
+"""A durable record of the outputs that the runs in a folder have finished.
+
+Only the ledger says what is finished; files lying in an output's place prove nothing. Entries are
+only ever added: `runs/<n>.json` when run n starts, and `runs/<n>/<output>.json` as it goes.
+"""
 
 import json
 import logging
@@ -23,34 +27,29 @@ class Finished:
 
 
 class RunLedger:
-    """Opens a new run in a folder and notes each output once it is completely written.
-
-    Only the ledger says what is finished; files lying in an output's place prove nothing. A run
-    that resumes inherits what the run before it knew to be finished, provided that the arguments
-    are the same. Any other run starts from nothing. Entries are only ever added.
-    """
+    """The latest `run` in a folder, 0 before the first, and the outputs that are `finished` as of that run."""
 
-    def __init__(self, spark: SparkSession, folder: str, arguments: Mapping[str, object], resume: bool):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._root = f"{folder}/{LEDGER_FOLDER}"
-        arguments = {name: str(value) for name, value in arguments.items()}
-
-        started = [int(name.partition(".")[0]) for name in folders.list_names(spark, self._root)]
-        self.run = max(started, default=0) + 1
-        first_run = self.run
-        if resume and started:
-            previous = self._read(f"{self.run - 1}.json")
-            if previous["arguments"] == arguments:
-                first_run = previous["first_run"]
-            else:
-                log.warning("run %d had other arguments, so nothing of it is kept", self.run - 1)
-
+        self.run = max((int(name.partition(".")[0]) for name in folders.list_names(spark, self._root)), default=0)
+        self._opening = self._read(f"{self.run}.json") if self.run else {"arguments": None, "first_run": 1}
         self.finished = {
             name.removesuffix(".json"): Finished(run, self._read(f"{run}/{name}")["row_count"])
-            for run in range(first_run, self.run)
+            for run in range(self._opening["first_run"], self.run + 1)
             for name in folders.list_names(spark, f"{self._root}/{run}")
         }
-        self._write(f"{self.run}.json", {"arguments": arguments, "first_run": first_run})
+
+    def start_run(self, arguments: Mapping[str, object], resume: bool) -> None:
+        """Open the next run. It keeps the finished outputs only if it resumes a run with the same arguments."""
+        arguments = {name: str(value) for name, value in arguments.items()}
+        self.run += 1
+        if not resume or arguments != self._opening["arguments"]:
+            if resume and self.finished:
+                log.warning("run %d had other arguments, so nothing of it is kept", self.run - 1)
+            self._opening = {"arguments": arguments, "first_run": self.run}
+            self.finished = {}
+        self._write(f"{self.run}.json", self._opening)
 
     def produce(self, output: str, write: Callable[[], int]) -> None:
         """Call `write`, which returns the number of rows it wrote, unless the output is finished already."""

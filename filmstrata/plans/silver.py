@@ -11,8 +11,10 @@ from filmstrata.functions.lists import split_list_text
 from filmstrata.functions.money import film_profit_percentage
 from filmstrata.functions.times import month_name
 from filmstrata.operators.latest import latest_per_key
+from filmstrata.plans.ledger import RunLedger
 from filmstrata.schemas import BRONZE_COLUMNS, SILVER_RENAMES
-from filmstrata.sources.tables import read_bronze, write_table
+from filmstrata.sources import folders
+from filmstrata.sources.tables import input_path, read_bronze, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -89,5 +91,13 @@ def store_silver(bronze: DataFrame, folder: str) -> DataFrame:
 
 
 def read_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films of the bronze table in `data_dir`, cleaned on the fly."""
-    return build_silver(read_bronze(spark, data_dir))
+    """The films of a folder of input tables, cleaned on the fly, or those that a catalogue run stored in its folder.
+
+    Ties between a film's rows are settled on all columns, so cleaning reads and shuffles them all.
+    Several reports are therefore best run on stored films, of which each reads just its own columns.
+    """
+    if folders.exists(spark, input_path(data_dir, "movies_bronze")):
+        return build_silver(read_bronze(spark, data_dir))
+    if SILVER_TABLE in RunLedger(spark, data_dir).finished:
+        return read_table(spark, data_dir, SILVER_TABLE)
+    raise FileNotFoundError(f"{data_dir} holds neither a bronze input table nor a finished silver table")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import known_measure
 from filmstrata.functions.generators import one_row_each
-from filmstrata.functions.lists import distinct_names
+from filmstrata.functions.lists import distinct_names, non_empty_names, reported_countries
 from filmstrata.operators.ranking import with_position
 from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, MEASURES
 
@@ -43,6 +43,27 @@ def find_invalid_values(films: DataFrame) -> DataFrame:
     )
 
 
+def measure_report_coverage(films: DataFrame) -> DataFrame:
+    """Per release year, the films that the gold reports leave out or misstate because a value is unknown.
+
+    Such a film may be missing from the country or genre counts, show a profit of 0% or -100% that it
+    never made, or lift its countries' profit with revenue against no budget.
+    """
+    countries, revenue = F.col("production_countries"), F.col("revenue")
+    has_budget = F.zeroifnull("budget") > 0
+    gaps = {
+        "in_no_country": F.size(reported_countries(countries)) == 0,
+        "filed_as_other": countries.isNull(),
+        "in_no_genre": F.size(non_empty_names("genres")) == 0,
+        "false_break_even": ~has_budget | revenue.isNull(),
+        "false_total_loss": has_budget & (revenue == 0),
+        "revenue_without_budget": ~has_budget & (revenue > 0),
+    }
+    return films.groupBy("year").agg(
+        F.count("*").alias("films"), *(F.count_if(gap).alias(name) for name, gap in gaps.items())
+    )
+
+
 def find_profit_outliers(films: DataFrame) -> DataFrame:
     """The films whose profit percentage is extreme for their year, which mostly points to a mistyped budget.
 

@@ -25,6 +25,11 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_columns(read_bronze(spark, data_dir))
 
 
+def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's size and column types, with the nulls that are left after cleaning."""
+    return profile.profile_columns(read_films(spark, data_dir)).drop("nullable")
+
+
 def silver_value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least and greatest value of each numeric film measure after cleaning."""
     return flatten(profile.value_ranges(read_films(spark, data_dir), MEASURES))
@@ -57,6 +62,11 @@ def approx_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.estimate_growth(write_table(sketches, scratch_folder(spark, "growth"), "film_sketches"))
 
 
+def listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film that heads each release year's latest listing."""
+    return responses.sample_listings(read_listing_pages(spark, data_dir))
+
+
 def crawl_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each crawl's paging got, and why it ended."""
     return responses.audit_crawls(read_listing_pages(spark, data_dir))
@@ -68,6 +78,12 @@ def missing_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.find_missing_details(entries, read_detail_responses(spark, data_dir))
 
 
+def extract_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year, how many listed entries and films become records of the extract."""
+    entries = flatten_listings(read_listing_pages(spark, data_dir))
+    return responses.measure_extract_yield(entries, read_detail_responses(spark, data_dir))
+
+
 def detail_key_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift in the detail responses: which keys occur, how often, and since when."""
     return responses.count_detail_keys(read_detail_responses(spark, data_dir))
@@ -108,6 +124,11 @@ def invalid_film_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.find_invalid_values(read_films(spark, data_dir))
 
 
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release year, the films that the gold reports leave out or misstate for lack of a value."""
+    return films.measure_report_coverage(read_films(spark, data_dir))
+
+
 def profit_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The films whose profit percentage is extreme for their release year."""
     return films.find_profit_outliers(read_films(spark, data_dir))

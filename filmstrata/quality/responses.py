@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filmstrata.functions.casts import to_iso_date
 from filmstrata.functions.lists import names_where
+from filmstrata.operators.latest import latest_per_key
 from filmstrata.plans.details import latest_details
 from filmstrata.plans.listings import walk_pages
 from filmstrata.plans.silver import CLEANING_RULES
-from filmstrata.schemas import FILM_FIELDS, detail_body_schema
+from filmstrata.schemas import FILM_FIELDS, detail_body_schema, listing_body_schema
 from filmstrata.sources.responses import RESPONSE_ORDER, parse_bodies, usable_responses
 
 RECONCILED_FIELDS = ("budget", "release_date", "revenue", "status", "title")
 
 
+def sample_listings(responses: DataFrame) -> DataFrame:
+    """Per release year, the film that heads the latest usable, non-empty first page: a quick sign that fetching works."""
+    pages = usable_responses(responses.where(F.col("page") == 1), listing_body_schema("id", "popularity"))
+    heads = pages.select("release_year", "crawl_id", *RESPONSE_ORDER, F.inline(F.slice("body.results", 1, 1)))
+    return latest_per_key(heads, ["release_year"], RESPONSE_ORDER).drop("fetched_at")
+
+
 def audit_crawls(responses: DataFrame) -> DataFrame:
     """Per crawl, how far the paging got and whether it ended 'complete', at a 'failed_page' or a 'missing_page'."""
     pages = walk_pages(responses)
@@ -57,6 +66,27 @@ def find_missing_details(entries: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def measure_extract_yield(entries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per release year, how many of the listed entries and films the extract keeps.
+
+    `films_of_other_years` are written to the year that lists them although their own date lies in another.
+    """
+    own_year = F.year(to_iso_date(F.col("release_date"))).alias("own_year")
+    details = latest_details(responses, ["release_date"]).select("movie_id", own_year)
+    listed = entries.groupBy("release_year", "id").agg(F.count("*").alias("entries"))
+    return (
+        listed.join(details, F.col("id") == F.col("movie_id"), "left")
+        .groupBy("release_year")
+        .agg(
+            F.sum("entries").alias("entries"),
+            F.sum(F.nvl2("movie_id", "entries", F.lit(0))).alias("records"),
+            F.count("id").alias("listed_films"),
+            F.count("movie_id").alias("extracted_films"),
+            F.count_if(F.col("own_year") != F.col("release_year")).alias("films_of_other_years"),
+        )
+    )
+
+
 def count_detail_keys(responses: DataFrame) -> DataFrame:
     """Per top-level key of the usable detail bodies: how often it is present, null or absent, and when it was seen.
 

@@ -1,4 +1,4 @@
-"""All queries by name. A query is a function of a Spark session and a folder of input tables."""
+"""All queries and streaming jobs by name. A query is a function of a Spark session and a folder of input tables."""
 
 import inspect
 from collections.abc import Callable
@@ -6,10 +6,23 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmstrata.streaming.details import CurrentDetails, FetchProgress, RetryBursts
+from filmstrata.streaming.layers import BronzeIngest, LiveCounts
+from filmstrata.streaming.lookups import ListingLookup
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 AREAS = ("plans", "reports", "quality", "matching", "models", "streaming")
 
+STREAMING_JOBS = {
+    "bronze_ingest": BronzeIngest,
+    "gold_counts": LiveCounts,
+    "detail_upsert": CurrentDetails,
+    "fetch_progress": FetchProgress,
+    "retry_bursts": RetryBursts,
+    "listing_lookup": ListingLookup,
+}
+
 
 def queries_in(area: str) -> dict[str, Query]:
     """The public functions that an area's `queries` module defines."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.plans.silver import read_films
-from filmstrata.reports import finance, gold, networks, trends
+from filmstrata.reports import finance, gold, networks, ratings, trends
 from filmstrata.sources.tables import read_listing_pages
 
 
@@ -87,6 +87,11 @@ def top_films_per_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return finance.rank_earners(read_films(spark, data_dir))
 
 
+def top_rated_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated films of every genre, with ratings weighted by their number of votes."""
+    return ratings.rank_by_rating(read_films(spark, data_dir))
+
+
 def budget_decile_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The returns of ten equally large budget groups."""
     return finance.compare_budget_deciles(read_films(spark, data_dir))

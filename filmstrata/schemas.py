@@ -69,6 +69,14 @@ LISTING_PAGES_SCHEMA = schema_of(
 )
 DETAIL_RESPONSES_SCHEMA = schema_of({"request_id": _LONG, "movie_id": _LONG} | _RESPONSE_TYPES)
 
+INPUT_SCHEMAS = {
+    "movies_bronze": BRONZE_SCHEMA,
+    "bronze_arrivals": ARRIVALS_SCHEMA,
+    "listing_pages": LISTING_PAGES_SCHEMA,
+    "detail_responses": DETAIL_RESPONSES_SCHEMA,
+    "year_files": YEAR_FILES_SCHEMA,
+}
+
 LISTING_ENTRY_SCHEMA = schema_of({"id": _LONG, "popularity": _DOUBLE})
 DETAIL_BODY_SCHEMA = schema_of(
     _EXTRACT_TYPES

@@ -4,36 +4,50 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filmstrata import schemas
+from filmstrata.schemas import INPUT_SCHEMAS
 
 
-def _read_input(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+def input_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table by name."""
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """An input table as a stream of the files that land in its folder, at any depth and oldest first."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(input_path(data_dir, name))
 
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table: one row per film record and load."""
-    return _read_input(spark, data_dir, "movies_bronze", schemas.BRONZE_SCHEMA)
+    return read_input(spark, data_dir, "movies_bronze")
 
 
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze rows delivered since the last load, with their time of delivery."""
-    return _read_input(spark, data_dir, "bronze_arrivals", schemas.ARRIVALS_SCHEMA)
+    return read_input(spark, data_dir, "bronze_arrivals")
 
 
 def read_listing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses to the requests that list a year's films page by page."""
-    return _read_input(spark, data_dir, "listing_pages", schemas.LISTING_PAGES_SCHEMA)
+    return read_input(spark, data_dir, "listing_pages")
 
 
 def read_detail_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses to the requests for one film's details."""
-    return _read_input(spark, data_dir, "detail_responses", schemas.DETAIL_RESPONSES_SCHEMA)
+    return read_input(spark, data_dir, "detail_responses")
 
 
 def read_year_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed CSV files, one row each."""
-    return _read_input(spark, data_dir, "year_files", schemas.YEAR_FILES_SCHEMA)
+    return read_input(spark, data_dir, "year_files")
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from filmstrata.plans.details import record_fields
 from filmstrata.schemas import detail_body_schema
 from filmstrata.sources.responses import HTTP_NOT_FOUND, HTTP_THROTTLED, RESPONSE_ORDER, parse_bodies
 from filmstrata.sources.versioned import KeyedTable, Versions
-from filmstrata.streaming.job import StreamingJob, cached
+from filmstrata.streaming.job import StreamingJob, cached, pass_over
 
 CURRENT_FIELDS = ("title", "status", "release_date", "budget", "revenue", "vote_count")
 
@@ -36,14 +36,16 @@ class CurrentDetails(StreamingJob):
     A deleted film stays in the table as a marker, so that an older response cannot restore it.
     """
 
+    inputs = ("detail_responses",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = KeyedTable(spark, f"{folder}/details", ["movie_id"])
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(responses).foreachBatch(self.apply_batch)
+        return self._checkpointed(responses).foreachBatch(self._decide)
 
-    def apply_batch(self, responses: DataFrame, batch_id: int) -> None:
+    def _decide(self, responses: DataFrame, batch_id: int) -> None:
         """Insert, update and delete the films that a batch decides anew."""
         deciding = (
             parse_bodies(responses, detail_body_schema(*CURRENT_FIELDS))
@@ -64,6 +66,8 @@ class FetchProgress(StreamingJob):
     one row of state per hour, and all of them are published after each batch.
     """
 
+    inputs = ("detail_responses",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._hours = Versions(spark, f"{folder}/hours")
@@ -89,8 +93,7 @@ class FetchProgress(StreamingJob):
 
     def _publish(self, hours: DataFrame, batch_id: int) -> None:
         if batch_id in self._hours.committed():
-            # Spark only saves a batch's state if the batch is computed, so a repeated one cannot just be skipped.
-            hours.write.format("noop").mode("append").save()
+            pass_over(hours)
         self._hours.commit(hours, batch_id)
 
     def result(self) -> DataFrame:
@@ -104,6 +107,8 @@ class RetryBursts(StreamingJob):
     failures included, live in a table, and each batch merges its failures with the stored ones nearby.
     """
 
+    inputs = ("detail_responses",)
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._table = KeyedTable(spark, f"{folder}/bursts", ["movie_id", "first_at"])

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from filmstrata.sources.tables import stream_input
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress in one folder on shared storage.
@@ -15,6 +17,10 @@ class StreamingJob(ABC):
     the last batch a second time after a failure, so every job applies batches idempotently.
     """
 
+    # The input tables that `writer` takes as streams, and their column that says when a row arrived.
+    inputs: tuple[str, ...]
+    arrival = "landed_at"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -27,10 +33,28 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The maintained table as of the last finished batch."""
 
+    def seed(self, data_dir: str) -> None:
+        """Take in what was stored before the streams began. Most jobs start from nothing."""
+
+    def follow(self, data_dir: str, files_per_batch: int | None = None) -> DataStreamWriter:
+        """The job on the files that land in the input tables of a folder."""
+        self.seed(data_dir)
+        return self.writer(*(stream_input(self.spark, data_dir, name, files_per_batch) for name in self.inputs))
+
     def _checkpointed(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/progress")
 
 
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a job from its saved progress, let it process everything that has landed, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def pass_over(batch: DataFrame) -> None:
+    """Compute a batch that was applied before and discard it. Spark saves the state only of batches that it computes."""
+    batch.write.format("noop").mode("append").save()
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that is read several times. Its lineage stays, so a lost executor only costs time."""

@@ -7,6 +7,7 @@ from filmstrata.functions.times import utc_date
 from filmstrata.plans.bronze import BRONZE_TABLE, stamp
 from filmstrata.plans.incremental import SilverTable, dimension_counts
 from filmstrata.schemas import BRONZE_SCHEMA
+from filmstrata.sources.tables import read_bronze
 from filmstrata.sources.year_files import parse_records
 from filmstrata.streaming.job import StreamingJob
 
@@ -18,6 +19,8 @@ class BronzeIngest(StreamingJob):
     restart neither loses nor doubles a row.
     """
 
+    inputs = ("year_files",)
+
     def writer(self, files: DataFrame) -> DataStreamWriter:
         rows = stamp(parse_records(files, carry=["landed_at"]), utc_date("landed_at"))
         return self._checkpointed(rows).format("parquet").option("path", f"{self.folder}/{BRONZE_TABLE}")
@@ -33,18 +36,26 @@ class LiveCounts(StreamingJob):
     and left it. The films live in that table, not in Spark's state store, so their number is no limit.
     """
 
+    inputs = ("bronze_arrivals",)
+    arrival = "arrived_at"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.silver = SilverTable(spark, f"{folder}/silver")
         self._counts = dimension_counts(spark, f"{folder}/counts")
 
-    def absorb(self, bronze: DataFrame) -> None:
-        """Take in bronze rows and publish the counts. Call it with the existing loads before the first start."""
-        self.silver.merge(bronze)
+    def seed(self, data_dir: str) -> None:
+        """Before the first start, take in the loads that bronze holds already."""
+        if self.silver.table.version() is None:
+            self.silver.merge(read_bronze(self.spark, data_dir))
         self._counts.refresh(self.silver)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(arrivals).foreachBatch(lambda batch, _: self.absorb(batch))
+        return self._checkpointed(arrivals).foreachBatch(lambda batch, _: self._absorb(batch))
+
+    def _absorb(self, arrivals: DataFrame) -> None:
+        self.silver.merge(arrivals)
+        self._counts.refresh(self.silver)
 
     def result(self) -> DataFrame:
         return self._counts.read().withColumnRenamed("entries", "count")

@@ -24,6 +24,8 @@ class ListingLookup(StreamingJob):
     narrow events, and only the listings in the film-hours that it touches are matched again.
     """
 
+    inputs = ("listing_pages", "detail_responses")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._events = Versions(spark, f"{folder}/events")

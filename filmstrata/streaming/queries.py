@@ -3,58 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.sources.scratch import scratch_folder
-from filmstrata.sources.tables import (
-    flatten,
-    read_arrivals,
-    read_bronze,
-    read_detail_responses,
-    read_listing_pages,
-    read_year_files,
-)
+from filmstrata.sources.tables import flatten
 from filmstrata.streaming.details import CurrentDetails, FetchProgress, RetryBursts
+from filmstrata.streaming.job import StreamingJob
 from filmstrata.streaming.layers import BronzeIngest, LiveCounts
 from filmstrata.streaming.lookups import ListingLookup
 from filmstrata.streaming.replay import replay
 
 
+def _replayed(kind: type[StreamingJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    job = kind(spark, scratch_folder(spark, "stream"))
+    replay(job, data_dir)
+    return job.result()
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze, loaded from the year files as they land."""
-    job = BronzeIngest(spark, scratch_folder(spark, "ingest"))
-    replay([read_year_files(spark, data_dir)], "landed_at", job.writer)
-    return flatten(job.result())
+    return flatten(_replayed(BronzeIngest, spark, data_dir))
 
 
 def stream_gold_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film counts per country, genre and month, started from bronze and kept current as rows arrive."""
-    job = LiveCounts(spark, scratch_folder(spark, "counts"))
-    job.absorb(read_bronze(spark, data_dir))
-    replay([read_arrivals(spark, data_dir)], "arrived_at", job.writer)
-    return job.result()
+    return _replayed(LiveCounts, spark, data_dir)
 
 
 def stream_detail_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film's current details, without the films that the source has deleted."""
-    job = CurrentDetails(spark, scratch_folder(spark, "details"))
-    replay([read_detail_responses(spark, data_dir)], "landed_at", job.writer)
-    return job.result()
+    return _replayed(CurrentDetails, spark, data_dir)
 
 
 def stream_fetch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail requests and their outcomes per hour."""
-    job = FetchProgress(spark, scratch_folder(spark, "progress"))
-    replay([read_detail_responses(spark, data_dir)], "landed_at", job.writer)
-    return job.result()
+    return _replayed(FetchProgress, spark, data_dir)
 
 
 def stream_retry_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bursts of failed detail requests for one film."""
-    job = RetryBursts(spark, scratch_folder(spark, "bursts"))
-    replay([read_detail_responses(spark, data_dir)], "landed_at", job.writer)
-    return job.result()
+    return _replayed(RetryBursts, spark, data_dir)
 
 
 def stream_listing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed film with the detail response, if any, that followed within an hour."""
-    job = ListingLookup(spark, scratch_folder(spark, "lookups"))
-    replay([read_listing_pages(spark, data_dir), read_detail_responses(spark, data_dir)], "landed_at", job.writer)
-    return job.result()
+    return _replayed(ListingLookup, spark, data_dir)

@@ -1,45 +1,31 @@
 """Running a streaming job over stored tables, to backfill its output or to rehearse a restart."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-
 from filmstrata.sources import folders
 from filmstrata.sources.deliveries import DEFAULT_DELIVERIES, delivery_number
 from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.tables import input_path, read_input, stream_input
+from filmstrata.streaming.job import StreamingJob, catch_up
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a job from its saved progress, let it process everything that has landed, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
-
+def replay(job: StreamingJob, data_dir: str, deliveries: int = DEFAULT_DELIVERIES) -> None:
+    """Feed a new job the stored input tables of a folder as file streams, in their order of arrival.
 
-def replay(
-    tables: Sequence[DataFrame],
-    arrival: str,
-    job: Callable[..., DataStreamWriter],
-    deliveries: int = DEFAULT_DELIVERIES,
-) -> None:
-    """Feed tables to a job as file streams, in order of their column `arrival`.
-
-    The rows land unchanged, in consecutive deliveries. `job` takes one stream per table. It is
-    stopped after each delivery and restarted for the next, as a scheduler would do.
+    The rows land unchanged, in consecutive deliveries. The job is stopped after each delivery and
+    restarted from its saved progress for the next, as a scheduler would do.
     """
-    spark = tables[0].sparkSession
-    number = delivery_number(tables, arrival, deliveries)
-    feeds = [scratch_folder(spark, "feed") for _ in tables]
-    for table, feed in zip(tables, feeds):
-        table.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{feed}/waiting")
-        folders.make_folder(spark, f"{feed}/landed")
-
+    spark, feed = job.spark, scratch_folder(job.spark, "feed")
+    tables = {name: read_input(spark, data_dir, name) for name in job.inputs}
+    number = delivery_number(list(tables.values()), job.arrival, deliveries)
+    for name, table in tables.items():
+        table.withColumn("delivery", number).write.partitionBy("delivery").parquet(f"{feed}/waiting/{name}")
+        folders.make_folder(spark, input_path(feed, name))
+
+    job.seed(data_dir)
     for delivery in range(deliveries):
-        streams = []
-        for table, feed in zip(tables, feeds):
-            waiting, landed = f"{feed}/waiting/delivery={delivery}", f"{feed}/landed/{delivery}"
+        for name, table in tables.items():
+            waiting, landed = f"{feed}/waiting/{name}/delivery={delivery}", f"{input_path(feed, name)}/{delivery}"
             if folders.exists(spark, waiting):
                 folders.rename(spark, waiting, landed)
             else:
                 table.limit(0).write.parquet(landed)
-            streams.append(spark.readStream.schema(table.schema).parquet(f"{feed}/landed", recursiveFileLookup=True))
-        catch_up(job(*streams))
+        catch_up(job.writer(*(stream_input(spark, feed, name) for name in tables)))

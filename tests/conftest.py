@@ -11,7 +11,10 @@ from tests.support import lower_limits
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # On such small rows the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
@@ -19,6 +22,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def uncoalesced(spark):
+    """A session that treats small tables like large ones: it keeps all shuffle partitions and broadcasts on request only."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables at a size where every job has something to do."""

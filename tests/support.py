@@ -2,11 +2,13 @@
 
 import json
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -14,18 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from filmstrata import schemas
 from filmstrata.crosscheck import load_sql
 from filmstrata.operators import bloom, ranking, repeats, skew
 from filmstrata.plans.silver import build_silver
-
-INPUT_SCHEMAS = {
-    "movies_bronze": schemas.BRONZE_SCHEMA,
-    "bronze_arrivals": schemas.ARRIVALS_SCHEMA,
-    "listing_pages": schemas.LISTING_PAGES_SCHEMA,
-    "detail_responses": schemas.DETAIL_RESPONSES_SCHEMA,
-    "year_files": schemas.YEAR_FILES_SCHEMA,
-}
+from filmstrata.schemas import INPUT_SCHEMAS
 
 MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
@@ -103,6 +97,12 @@ def _arrow(rows: Iterable[dict], schema: T.StructType) -> pa.Table:
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Tuples as a DataFrame with the given names and types."""
+    schema = T.StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow((dict(zip(schema.names, row)) for row in rows), schema), schema)
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a DataFrame with the schema of the named input table."""
     return spark.createDataFrame(_arrow(rows, INPUT_SCHEMAS[name]), INPUT_SCHEMAS[name])
@@ -124,6 +124,14 @@ def write_inputs(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, **tables: Sequence[dict]) -> None:
+    """Add one file to each of the given input tables, which are folders here."""
+    for name, rows in tables.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow(rows, INPUT_SCHEMAS[name]), table / f"{len(list(table.iterdir()))}.parquet")
+
+
 def _sort_key(row: tuple) -> list:
     """Exact values decide before floats do, so that noise in the last digits cannot change the order."""
     exact = [(value is not None, value) for value in row if not isinstance(value, float) and value is not None]
@@ -168,6 +176,21 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return database.sql(load_sql(name)).to_arrow_table()
 
 
+def solve_pagerank(nodes: Sequence, edges: Mapping[tuple, int], damping: float = 0.85) -> dict:
+    """The exact scores, from the linear system. A node without edges passes its score to all nodes."""
+    size = len(nodes)
+    weights = np.array([[edges.get((a, b), 0) + edges.get((b, a), 0) for b in nodes] for a in nodes], float)
+    weights[weights.sum(1) == 0] = 1
+    passed = weights / weights.sum(1, keepdims=True)
+    return dict(zip(nodes, np.linalg.solve(np.eye(size) - damping * passed.T, np.full(size, (1 - damping) / size))))
+
+
+def selected_names(request: pytest.FixtureRequest) -> list[str]:
+    """The values of the parameter `name` in those tests of a module that are going to run."""
+    items = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    return list(dict.fromkeys(item.callspec.params["name"] for item in items))
+
+
 def files_below(folder: Path | str) -> Mapping[Path, int]:
     """Every file below a folder with its time of modification, to see what a job has rewritten."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -176,4 +199,5 @@ def files_below(folder: Path | str) -> Mapping[Path, int]:
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark ends up with once it has computed a result."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", plan, flags=re.MULTILINE)
