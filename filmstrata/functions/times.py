@@ -44,6 +44,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def utc_hour_start(instant: Column | str) -> Column:
+    """The start of an instant's UTC clock hour."""
+    return F.timestamp_micros(period_number(instant, HOUR_MICROS) * HOUR_MICROS)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(period_number(instant, DAY_MICROS).cast("int"))

@@ -3,17 +3,18 @@
 The targets of each group are sorted along a Z-order curve and packed into small leaves with
 bounding boxes; runs of leaves get a box of their own, and so on up to one box per group. Each level
 is a table. A probe goes down twice, by equi-joins: first along the curve to its own leaf, whose
-k-th nearest target bounds the search radius, then into every box that this radius reaches. As the
-radius adapts to the density around the probe, the work per probe does not grow with it.
+k-th nearest target gives a first search radius, then into every box that this radius reaches. Every
+box holds k targets, so its far corner bounds the radius too. That keeps the work per probe small
+even beside a dense region or a jump of the curve, where the first radius is much too wide.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import with_position
@@ -46,6 +47,10 @@ class _Level:
         return salted_lookup(visits, self.boxes, find_hot_keys(visits, keys), spread_by=axes).drop("_box")
 
 
+def _top_box() -> Column:
+    return F.lit(1).cast("bigint")
+
+
 def _curve_position(axes: Sequence[str]) -> Column:
     """Interleave the bits of the grid coordinates. Reading binary digits in base 2**d spaces them d bits apart."""
     bits = 60 // len(axes)
@@ -57,10 +62,17 @@ def _curve_position(axes: Sequence[str]) -> Column:
     return reduce(add, (F.shiftleft(spaced(axis), shift) for shift, axis in enumerate(axes)))
 
 
+def _length(gaps: Iterable[Column]) -> Column:
+    return F.sqrt(reduce(add, (F.pow(gap, 2) for gap in gaps)))
+
+
 def _distance(axes: Sequence[str], entry: Column) -> Column:
     """From a probe to the nearest point of an entry's box. A target's box is the target itself."""
-    gaps = (F.greatest(entry["low"][a] - F.col(a), F.col(a) - entry["high"][a], F.lit(0.0)) for a in axes)
-    return F.sqrt(reduce(add, (F.pow(gap, 2) for gap in gaps)))
+    return _length(F.greatest(entry["low"][a] - F.col(a), F.col(a) - entry["high"][a], F.lit(0.0)) for a in axes)
+
+
+def _far_corner_distance(axes: Sequence[str], entry: Column) -> Column:
+    return _length(F.greatest(F.col(a) - entry["low"][a], entry["high"][a] - F.col(a)) for a in axes)
 
 
 def _build_levels(targets: DataFrame, group: str, axes: Sequence[str], payload: str, size: int) -> list[_Level]:
@@ -88,32 +100,42 @@ def _build_levels(targets: DataFrame, group: str, axes: Sequence[str], payload:
         entries = boxes.withColumns({"position": F.col("_box"), "content": F.col("_box")})
 
 
+def _with_first_radius(probes: DataFrame, levels: list[_Level], group: str, axes: Sequence[str], k: int) -> DataFrame:
+    """Add `_radius`, the distance to the `k`-th nearest target in the leaf where a probe falls on the curve."""
+    entries = F.col("_entries")
+    homes = probes.withColumns({"_start": _curve_position(axes), "_box": _top_box()})
+    for level in levels[:-1]:
+        passed = F.size(F.filter(entries["start"], lambda start: start <= F.col("_start")))
+        homes = level.open(homes, group, axes)
+        homes = homes.withColumn("_box", entries[F.greatest(passed - 1, F.lit(0))]["content"]).drop("_entries")
+    distances = F.sort_array(F.transform(entries, lambda entry: _distance(axes, entry)))
+    radius = F.coalesce(F.get(distances, k - 1), F.lit(math.inf))
+    return levels[-1].open(homes, group, axes).select(*probes.columns, radius.alias("_radius"))
+
+
 def nearest_targets(
     probes: DataFrame, targets: DataFrame, group: str, axes: Sequence[str], payload: str, k: int
 ) -> DataFrame:
     """Each probe row once per nearby target of its group, with the target's `payload` and its Euclidean `distance`.
 
     A probe's `k` nearest targets are always among its rows, usually with a few more. Probes and
-    targets have finite doubles in up to five `axes`. The targets of a group should be distinct points.
+    targets have finite doubles in up to five `axes`; within a group, each should be distinct points.
     """
     levels = _build_levels(targets, group, axes, payload, max(BOX_SIZE, k))
-    entries, top = F.col("_entries"), F.lit(1).cast("bigint")
+    hashed = spread_out(probes.withColumn("_probe", F.xxhash64(group, *axes)), "_probe")
+    entry, in_reach = F.col("_entry"), F.col("distance") <= F.col("_radius")
+
+    def step_down(visits: DataFrame, level: _Level) -> DataFrame:
+        return (
+            level.open(visits.select(*hashed.columns, "_radius", "_box"), group, axes)
+            .withColumn("_entry", F.explode_outer("_entries"))
+            .withColumn("distance", _distance(axes, entry))
+            .where(in_reach)
+            .withColumns({"_box": entry["content"], "_far": _far_corner_distance(axes, entry)})
+        )
 
-    homes = spread_out(probes, group, *axes).withColumns({"_start": _curve_position(axes), "_box": top})
+    tightest = F.least("_radius", F.min("_far").over(Window.partitionBy("_probe", group, *axes)))
+    visits = _with_first_radius(hashed, levels, group, axes, k).withColumn("_box", _top_box())
     for level in levels[:-1]:
-        passed = F.size(F.filter(entries["start"], lambda start: start <= F.col("_start")))
-        homes = level.open(homes, group, axes)
-        homes = homes.withColumn("_box", entries[F.greatest(passed - 1, F.lit(0))]["content"]).drop("_entries")
-    distances = F.sort_array(F.transform(entries, lambda entry: _distance(axes, entry)))
-    radius = F.coalesce(F.get(distances, k - 1), F.lit(math.inf))
-    visits = levels[-1].open(homes, group, axes).select(*probes.columns, radius.alias("_radius"), top.alias("_box"))
-
-    for level in levels:
-        visits = (
-            level.open(visits.drop("distance"), group, axes)
-            .select(*probes.columns, "_radius", F.explode_outer(entries).alias("_entry"))
-            .withColumns({"distance": _distance(axes, F.col("_entry")), "_box": F.col("_entry.content")})
-            .where(F.col("distance") <= F.col("_radius"))
-            .drop("_entry")
-        )
-    return visits.select(*probes.columns, F.col("_box").alias(payload), "distance")
+        visits = step_down(visits, level).withColumn("_radius", tightest).where(in_reach)
+    return step_down(visits, levels[-1]).select(*probes.columns, F.col("_box").alias(payload), "distance")

@@ -76,12 +76,12 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
     return ordinary.unionByName(crowded.join(F.broadcast(results), list(hot.keys)))
 
 
-def spread_out(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions before costly work on each.
+def spread_out(rows: DataFrame, column: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, by an evenly spread column, before costly work on each.
 
     Adaptive execution sizes tasks by bytes, and would leave narrow rows to just a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*columns))
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
 
 
 def fits_broadcast(row_count: int, row_bytes: int) -> bool:

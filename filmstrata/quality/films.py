@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import known_measure
-from filmstrata.functions.generators import one_row_each
 from filmstrata.functions.lists import distinct_names, non_empty_names, reported_countries
 from filmstrata.operators.ranking import with_position
+from filmstrata.operators.sketches import merged_sketches
 from filmstrata.schemas import FIRST_YEAR, LAST_YEAR, MEASURES
 
 PERCENTILES = (1, 25, 50, 75, 99)
 
-# An estimated percentile is at most one place in this many away from its true position.
-PERCENTILE_ACCURACY = 2_000
+# A KLL sketch of this size places a percentile within about 0.15% of the values from its true position.
+PERCENTILE_SKETCH_SIZE = 2_000
 
 # A value is an outlier if it lies this many interquartile ranges beyond the nearer quartile.
 OUTLIER_FENCE = 3
@@ -94,18 +94,14 @@ def find_profit_outliers(films: DataFrame) -> DataFrame:
 
 def estimate_percentiles(films: DataFrame) -> DataFrame:
     """Percentiles of every measure's known values per genre, from one mergeable sketch per genre and measure."""
-    fractions = [percentile / 100 for percentile in PERCENTILES]
-
-    def summary(name: str) -> dict[str, Column]:
-        estimates = F.percentile_approx(name, fractions, PERCENTILE_ACCURACY)
-        return {"measure": F.lit(name), "films": F.count(name), "estimates": estimates}
-
-    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates")
+    entries = films.select(F.explode(distinct_names("genres")).alias("genre"), *MEASURES)
+    sketches = {name: F.kll_sketch_agg_double(known_measure(name), PERCENTILE_SKETCH_SIZE) for name in MEASURES}
+    size = F.kll_sketch_get_n_double("sketch")
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in PERCENTILES]))
+    by_percentile = F.map_from_arrays(F.lit(list(PERCENTILES)), F.when(size > 0, estimates))
     return (
-        films.select(F.explode(distinct_names("genres")).alias("genre"), *MEASURES)
-        .withColumns({name: known_measure(name) for name in MEASURES})
-        .groupBy("genre")
-        .agg(one_row_each(*map(summary, MEASURES)))
-        .select("*", F.explode(by_percentile).alias("percentile", "value"))
+        merged_sketches(entries, ["genre"], sketches, F.kll_merge_agg_double)
+        .unpivot("genre", list(MEASURES), "measure", "sketch")
+        .select("genre", "measure", size.alias("films"), F.explode(by_percentile).alias("percentile", "value"))
         .select("genre", "measure", "percentile", "films", "value")
     )

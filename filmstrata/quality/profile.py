@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.operators.sketches import merged_sketches
+
 # Sketches of 2**14 registers take at most 16 KB and estimate a count to about 0.8%.
 SKETCH_PRECISION = 14
 
@@ -54,12 +56,13 @@ def estimate_distinct_values(table: DataFrame) -> DataFrame:
 
     The sketches take hashes because they would skip empty text and do not accept floats.
     """
-
-    def estimate(name: str) -> Column:
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_PRECISION)).alias(name)
-
-    return table.agg(*map(estimate, table.columns)).unpivot([], table.columns, "column_name", "distinct_estimate")
+    names = table.columns
+    sketches = {name: F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_PRECISION) for name in names}
+    return (
+        merged_sketches(table, [], sketches, F.hll_union_agg)
+        .unpivot([], names, "column_name", "sketch")
+        .select("column_name", F.hll_sketch_estimate("sketch").alias("distinct_estimate"))
+    )
 
 
 def estimate_frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
@@ -68,13 +71,14 @@ def estimate_frequent_values(table: DataFrame, columns: Sequence[str], share: fl
     Each task keeps a frequent-items sketch per column, sized so that a count is off by less than a
     quarter of `share`. Only the sketches are shuffled, whatever the number of distinct values.
     """
-    reported, tracked = int(2 / share), int(16 / share)
-    return (
-        table.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], columns, "column_name", "value")
-        .groupBy("column_name")
-        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k(value, {reported}, {tracked})").alias("top"))
-        .select("column_name", "rows", F.inline("top").alias("value", "rows_estimate"))
-        .where(F.col("value").isNotNull() & (F.col("rows_estimate") >= 0.75 * share * F.col("rows")))
-        .drop("rows")
+    tracked = F.lit(int(16 / share))
+    values = table.select(*(F.col(name).cast("string") for name in columns)).unpivot([], columns, "column_name", "value")
+    sketches = merged_sketches(
+        values,
+        ["column_name"],
+        {"sketch": F.call_function("approx_top_k_accumulate", "value", tracked)},
+        lambda name: F.call_function("approx_top_k_combine", name, tracked),
     )
+    top = F.call_function("approx_top_k_estimate", "sketch", F.lit(int(2 / share)))
+    frequent = F.col("value").isNotNull() & (F.col("rows_estimate") >= 0.75 * share * table.count())
+    return sketches.select("column_name", F.inline(top).alias("value", "rows_estimate")).where(frequent)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from filmstrata.functions.times import HOUR_MICROS, MINUTE_MICROS, micros_between
+from filmstrata.functions.times import HOUR_MICROS, MINUTE_MICROS, micros_between, utc_hour_start
 from filmstrata.operators.latest import latest_changes, replacement_changes
 from filmstrata.operators.temporal import merge_intervals
 from filmstrata.plans.details import record_fields
@@ -26,8 +26,19 @@ def _outcomes(responses: DataFrame) -> DataFrame:
 
 
 def _once_per_request(responses: DataFrame) -> DataFrame:
-    """Drop the copies of a response. They share their `landed_at`, so a watermark on it bounds the state."""
-    return responses.withWatermark("landed_at", LANDING_DISORDER).dropDuplicates(["request_id", "landed_at"])
+    """Each response in the batch that first holds it, for a query in update mode.
+
+    Copies share their `landed_at`, so a watermark on it bounds the state. Unlike `dropDuplicates`, an
+    aggregation collapses them within each task, so that no single task receives them all.
+    """
+    return (
+        responses.withWatermark("landed_at", LANDING_DISORDER)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*responses.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 class CurrentDetails(StreamingJob):
@@ -62,8 +73,8 @@ class CurrentDetails(StreamingJob):
 class FetchProgress(StreamingJob):
     """Counts requests and their outcomes per UTC hour of fetching.
 
-    No hour is ever closed, so a response counts in its own hour however late it lands. That costs
-    one row of state per hour, and all of them are published after each batch.
+    No hour is ever closed, so a response counts in its own hour however late it lands. Each batch
+    adds its counts to the published table, which has one row per hour.
     """
 
     inputs = ("detail_responses",)
@@ -73,28 +84,28 @@ class FetchProgress(StreamingJob):
         self._hours = Versions(spark, f"{folder}/hours")
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
+        return self._checkpointed(_once_per_request(_outcomes(responses))).outputMode("update").foreachBatch(self._add)
+
+    def _add(self, requests: DataFrame, batch_id: int) -> None:
+        published = self._hours.committed()
+        if batch_id in published:
+            pass_over(requests)
+            return
         status = F.col("http_status")
-        named = {
-            "usable": F.col("usable"),
-            "not_found": status == HTTP_NOT_FOUND,
-            "throttled": status == HTTP_THROTTLED,
+        named = {"usable": F.col("usable"), "not_found": status == HTTP_NOT_FOUND, "throttled": status == HTTP_THROTTLED}
+        counted = {
+            "requests": F.lit(True),
+            **named,
+            "other_failures": ~F.greatest(*named.values()),
+            "landed_late": micros_between("fetched_at", "landed_at") > HOUR_MICROS,
         }
-        hours = (
-            _once_per_request(_outcomes(responses))
-            .groupBy(F.window("fetched_at", "1 hour")["start"].alias("hour_start"))
-            .agg(
-                F.count("*").alias("requests"),
-                *(F.count_if(outcome).alias(name) for name, outcome in named.items()),
-                F.count_if(~F.greatest(*named.values())).alias("other_failures"),
-                F.count_if(micros_between("fetched_at", "landed_at") > HOUR_MICROS).alias("landed_late"),
-            )
+        counts = requests.select(
+            utc_hour_start("fetched_at").alias("hour_start"),
+            *(holds.eqNullSafe(True).cast("bigint").alias(name) for name, holds in counted.items()),
         )
-        return self._checkpointed(hours).outputMode("complete").foreachBatch(self._publish)
-
-    def _publish(self, hours: DataFrame, batch_id: int) -> None:
-        if batch_id in self._hours.committed():
-            pass_over(hours)
-        self._hours.commit(hours, batch_id)
+        if published:
+            counts = counts.unionByName(self._hours.read_latest())
+        self._hours.commit(counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counted)), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read_latest()
@@ -121,7 +132,7 @@ class RetryBursts(StreamingJob):
             F.lit(1).alias("failures"),
             F.col("http_status").eqNullSafe(HTTP_THROTTLED).cast("int").alias("throttled"),
         )
-        return self._checkpointed(failures).foreachBatch(self._merge)
+        return self._checkpointed(failures).outputMode("update").foreachBatch(self._merge)
 
     def _merge(self, failures: DataFrame, batch_id: int) -> None:
         with cached(failures):

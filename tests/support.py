@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmstrata.crosscheck import load_sql
-from filmstrata.operators import bloom, ranking, repeats, skew
+from filmstrata.operators import bloom, ranking, repeats, sketches, skew
 from filmstrata.plans.silver import build_silver
 from filmstrata.schemas import INPUT_SCHEMAS
 
@@ -32,6 +32,7 @@ def lower_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(repeats, "ROWS_PER_PART", 7)
     patch.setattr(repeats, "COPIES_KEPT_TOGETHER", 2)
     patch.setattr(bloom, "FILTER_WORDS", 2)
+    patch.setattr(sketches, "MERGE_BRANCHES", 2)
 
 
 def at(minutes: float) -> datetime:

@@ -10,7 +10,7 @@ import pytest
 from filmstrata.quality import queries
 from filmstrata.quality.films import PERCENTILES
 from filmstrata.schemas import BRONZE_COLUMNS, MEASURES, SILVER_RENAMES
-from tests.support import film, rows_of, write_inputs
+from tests.support import film, land, rows_of, write_inputs
 
 # List texts with the names under which they count.
 COUNTRIES = {"['A']": ["A"], "['A', 'B', 'A']": ["A", "B"], "[]": [], None: ["Other"]}
@@ -40,7 +40,11 @@ def rows() -> list[dict]:
 
 @pytest.fixture(scope="module")
 def folder(rows, tmp_path_factory) -> str:
-    return write_inputs(tmp_path_factory.mktemp("estimates"), movies_bronze=rows)
+    """The rows in several files, so that there are sketches to merge."""
+    folder = tmp_path_factory.mktemp("estimates")
+    for part in range(5):
+        land(folder, movies_bronze=rows[part::5])
+    return str(folder)
 
 
 def test_distinct_values(spark, rows, folder):
@@ -48,7 +52,12 @@ def test_distinct_values(spark, rows, folder):
     assert dict(rows_of(queries.approx_distinct_profile(spark, folder))) == pytest.approx(exact, rel=0.03)
 
 
-def test_frequent_values(spark, rows, folder):
+def test_an_empty_table_has_no_distinct_values(spark, tmp_path):
+    estimates = queries.approx_distinct_profile(spark, write_inputs(tmp_path))
+    assert dict(rows_of(estimates)) == dict.fromkeys(BRONZE_COLUMNS, 0)
+
+
+def test_frequent_values(spark, rows, folder, either_path):
     exact = Counter((name, str(row[name])) for row in rows for name in queries.KEY_COLUMNS if row[name] is not None)
     reported = {(name, value): count for name, value, count in rows_of(queries.approx_frequent_values(spark, folder))}
     slack = 0.001 * len(rows)

@@ -147,6 +147,15 @@ def test_nearest_targets_are_exact_in_dense_and_empty_regions(spark, rng, either
         np.testing.assert_allclose(found[probe][:3], distances[:3])
 
 
+def test_a_probe_beside_a_dense_region_does_not_visit_all_of_it(spark):
+    """The curve jumps at 0, so the probes share their leaf with far targets only."""
+    dense = spark.range(10_000).select((F.col("id") % 100 / 100).alias("x"), (F.floor(F.col("id") / 100) / 100).alias("y"))
+    far = spark.range(32).select((-5.0 - F.col("id")).alias("x"), F.lit(-5.0).alias("y"))
+    targets = dense.union(far).withColumns({"kind": F.lit("a"), "label": F.lit(0)})
+    probes = frame(spark, "kind string, x double, y double", [("a", -0.01, -0.01)])
+    assert 3 <= nearest_targets(probes, targets, "kind", ["x", "y"], "label", 3).count() < 100
+
+
 def test_intervals_merge_across_gaps_up_to_the_limit(spark):
     spans = [(1, 0, 0), (1, 5, 5), (1, 10.01, 60), (1, 20, 21), (1, 65, 65), (1, 71, 71), (2, 3, 3)]
     rows = [(key, at(first), at(last), 1) for key, first, last in spans]
