@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filmstrata.functions.times import micros_between, period_number
+from filmstrata.functions.times import MINUTE_MICROS, micros_between, period_number
+from filmstrata.operators.skew import HotKeys
 
 
 def merge_intervals(intervals: DataFrame, key: str, gap_micros: int, counts: Sequence[str]) -> DataFrame:
@@ -38,23 +39,42 @@ def answered_periods(instant: Column | str, horizon_micros: int) -> Column:
     return F.array(period - 1, period)
 
 
-def first_answer_within(questions: DataFrame, answers: DataFrame, key: str, at: str, horizon_micros: int) -> DataFrame:
-    """A forward as-of join: add to each question the earliest `answer` of its key from its own time to a horizon later.
+def _next_answers(events: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """For each period in which a key has events, its earliest answer in any later period."""
+    later = Window.partitionBy(*keys).orderBy(F.desc("_period")).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        events.groupBy(*keys, "_period")
+        .agg(F.min("answer").alias("answer"))
+        .withColumn("answer", F.min("answer").over(later))
+        .where(F.col("answer").isNotNull())
+        .withColumn(at, F.col("answer")[at])
+    )
+
+
+def first_answer_within(
+    questions: DataFrame, answers: DataFrame, hot: HotKeys, at: str, horizon_micros: int
+) -> DataFrame:
+    """A forward as-of join on `hot.keys`: add to each question the earliest `answer` up to a horizon later.
 
     `answer` is a struct of the time `at` and the other columns of `answers`, which settle ties; it
     is null if there is none. Both sides are merged and scanned once, backwards in time, per key and
-    horizon-sized period. A busy key is thereby split by time, and no pairs are formed.
+    horizon-sized period, so no pairs are formed. A hot key is scanned minute by minute instead, and
+    each of its minutes is handed the first answer that comes after it.
     """
-    answer = F.struct(at, *(name for name in answers.columns if name not in (key, at)))
-    periods = F.explode(answered_periods(at, horizon_micros))
-    offered = answers.select(key, at, answer.alias("answer"), periods.alias("_period"))
-    asked = questions.withColumn("_period", period_number(at, horizon_micros))
-    from_now_on = Window.partitionBy(key, "_period").orderBy(F.desc(at))
+    keys, minute = list(hot.keys), period_number(at, MINUTE_MICROS)
+    period = F.when(hot.is_hot(), minute).otherwise(period_number(at, horizon_micros))
+    periods = F.when(hot.is_hot(), F.array(minute)).otherwise(answered_periods(at, horizon_micros))
+    answer = F.struct(at, *answers.drop(*keys, at).columns)
+    offered = answers.select(*keys, at, answer.alias("answer"), F.explode(periods).alias("_period"))
+    events = questions.withColumn("_period", period).unionByName(offered, allowMissingColumns=True)
+    if hot.hashes:
+        events = events.unionByName(_next_answers(events.where(hot.is_hot()), keys, at), allowMissingColumns=True)
+
+    from_now_on = Window.partitionBy(*keys, "_period").orderBy(F.desc(at))
     earliest = F.col("_earliest")
     in_time = micros_between(at, earliest[at]) <= horizon_micros
     return (
-        asked.unionByName(offered, allowMissingColumns=True)
-        .withColumn("_earliest", F.min("answer").over(from_now_on))
+        events.withColumn("_earliest", F.min("answer").over(from_now_on))
         .where(F.col("answer").isNull())
         .select(*questions.columns, F.when(in_time, earliest).alias("answer"))
     )

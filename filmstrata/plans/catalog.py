@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from filmstrata.sources.tables import read_detail_responses, read_listing_pages,
 log = logging.getLogger(__name__)
 
 AUDIT_FOLDER = "audit"
+BRONZE_PROFILE = "bronze_profile"
+SILVER_RANGES = "silver_ranges"
 
 SilverWriter = Callable[[DataFrame, str], DataFrame]
 
@@ -57,8 +60,6 @@ def run_from_responses(
     ledger.produce(extract.EXTRACT_OUTPUT, write_extract)
     ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_extract(spark, output_dir, run_date).count())
     _refine(spark, output_dir, ledger, store_silver)
-    _audit(output_dir, ledger, "bronze_profile", profile_columns(read_table(spark, output_dir, bronze.BRONZE_TABLE)))
-    _audit(output_dir, ledger, "silver_ranges", value_ranges(read_table(spark, output_dir, SILVER_TABLE), MEASURES))
     return ledger.finished
 
 
@@ -83,22 +84,23 @@ def run_from_year_files(
 
 
 def _refine(spark: SparkSession, folder: str, ledger: RunLedger, write_silver: SilverWriter) -> None:
-    ledger.produce(SILVER_TABLE, lambda: write_silver(read_table(spark, folder, bronze.BRONZE_TABLE), folder).count())
-    films = read_table(spark, folder, SILVER_TABLE)
-
-    def publish(name: str) -> None:
-        ledger.produce(name, lambda: gold.publish_report(films, folder, name).count())
+    """Go from stored bronze to gold. The outputs that read the same layer are written side by side."""
 
-    map_concurrently(spark, publish, gold.REPORTS)
+    def produce(writers: dict[str, Callable[[], DataFrame]]) -> None:
+        map_concurrently(spark, lambda name: ledger.produce(name, lambda: writers[name]().count()), writers)
 
+    rows = read_table(spark, folder, bronze.BRONZE_TABLE)
+    profile = partial(_audit, profile_columns(rows), folder, BRONZE_PROFILE)
+    produce({SILVER_TABLE: partial(write_silver, rows, folder), BRONZE_PROFILE: profile})
 
-def _audit(folder: str, ledger: RunLedger, name: str, findings: DataFrame) -> None:
-    """Store and log a profile, which has at most one row per column of the profiled table."""
+    films = read_table(spark, folder, SILVER_TABLE)
+    reports = {name: partial(gold.publish_report, films, folder, name) for name in gold.REPORTS}
+    produce(reports | {SILVER_RANGES: partial(_audit, value_ranges(films, MEASURES), folder, SILVER_RANGES)})
 
-    def write() -> int:
-        rows = write_table(findings, f"{folder}/{AUDIT_FOLDER}", name).collect()
-        for row in rows:
-            log.info("%s: %s", name, row.asDict())
-        return len(rows)
 
-    ledger.produce(name, write)
+def _audit(findings: DataFrame, folder: str, name: str) -> DataFrame:
+    """Store and log a profile, which has at most one row per column of the profiled table."""
+    stored = write_table(findings, f"{folder}/{AUDIT_FOLDER}", name)
+    for row in stored.collect():
+        log.info("%s: %s", name, row.asDict())
+    return stored

@@ -72,9 +72,9 @@ def estimate_frequent_values(table: DataFrame, columns: Sequence[str], share: fl
     quarter of `share`. Only the sketches are shuffled, whatever the number of distinct values.
     """
     tracked = F.lit(int(16 / share))
-    values = table.select(*(F.col(name).cast("string") for name in columns)).unpivot([], columns, "column_name", "value")
+    texts = table.select(*(F.col(name).cast("string") for name in columns))
     sketches = merged_sketches(
-        values,
+        texts.unpivot([], columns, "column_name", "value"),
         ["column_name"],
         {"sketch": F.call_function("approx_top_k_accumulate", "value", tracked)},
         lambda name: F.call_function("approx_top_k_combine", name, tracked),

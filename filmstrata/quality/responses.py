@@ -17,7 +17,7 @@ RECONCILED_FIELDS = ("budget", "release_date", "revenue", "status", "title")
 
 
 def sample_listings(responses: DataFrame) -> DataFrame:
-    """Per release year, the film that heads the latest usable, non-empty first page: a quick sign that fetching works."""
+    """Per release year, the film that heads the latest usable, non-empty first page: a sign that fetching works."""
     pages = usable_responses(responses.where(F.col("page") == 1), listing_body_schema("id", "popularity"))
     heads = pages.select("release_year", "crawl_id", *RESPONSE_ORDER, F.inline(F.slice("body.results", 1, 1)))
     return latest_per_key(heads, ["release_year"], RESPONSE_ORDER).drop("fetched_at")

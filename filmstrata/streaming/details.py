@@ -92,7 +92,11 @@ class FetchProgress(StreamingJob):
             pass_over(requests)
             return
         status = F.col("http_status")
-        named = {"usable": F.col("usable"), "not_found": status == HTTP_NOT_FOUND, "throttled": status == HTTP_THROTTLED}
+        named = {
+            "usable": F.col("usable"),
+            "not_found": status == HTTP_NOT_FOUND,
+            "throttled": status == HTTP_THROTTLED,
+        }
         counted = {
             "requests": F.lit(True),
             **named,

@@ -51,7 +51,7 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def pass_over(batch: DataFrame) -> None:
-    """Compute a batch that was applied before and discard it. Spark saves the state only of batches that it computes."""
+    """Compute and discard a batch that was applied before. Spark saves the state only of batches that it computes."""
     batch.write.format("noop").mode("append").save()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from filmstrata.functions.times import HOUR_MICROS, micros_between, period_number
 from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.latest import replacement_changes
+from filmstrata.operators.skew import find_hot_keys
 from filmstrata.operators.temporal import answered_periods, first_answer_within
 from filmstrata.schemas import detail_body_schema, listing_body_schema
 from filmstrata.sources.responses import usable_responses
@@ -44,25 +45,22 @@ class ListingLookup(StreamingJob):
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
         self._events.commit(events, batch_id)
-        batch = self._events.read([batch_id])
+        batch, is_first = self._events.read([batch_id]), self._matches.version() is None
         hour, is_detail = F.col("hour"), F.col("is_detail")
-        listings = batch.where(~is_detail).select(*_EVENT, "hour")
-        details, stored = batch.where(is_detail), None
+        first_hour, last_hour = batch.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
 
-        if self._matches.version() is not None:
-            size, first_hour, last_hour = batch.agg(F.count("*"), F.min(hour), F.max(hour)).first()
-            if not size:
-                return
-            # The range lets Parquet statistics skip old files; the film-hours pick the rows within it.
+        # The range of hours lets Parquet statistics skip old files; the touched film-hours pick the rows within it.
+        nearby = self._events.read(self._events.committed()).where(hour.between(first_hour - 1, last_hour + 1))
+        listings, details, stored = batch.where(~is_detail).select(*_EVENT, "hour"), nearby.where(is_detail), None
+        if not is_first:
             hours = F.when(is_detail, answered_periods("fetched_at", HOUR_MICROS)).otherwise(F.array(hour))
             touched = batch.select("movie_id", F.explode(hours).alias("hour"))
             stored = self._matches.read(hour.between(first_hour - 1, last_hour), covering=touched)
             listings = listings.unionByName(stored.drop("answer"))
-            logged = self._events.read(self._events.committed()).where(hour.between(first_hour - 1, last_hour + 1))
-            details = possible_matches(logged.where(is_detail).withColumn("hour", F.explode(hours)), touched)
+            details = possible_matches(details.withColumn("hour", F.explode(hours)), touched)
 
-        answers = details.select(*_EVENT).distinct()
-        matches = first_answer_within(listings.distinct(), answers, "movie_id", "fetched_at", HOUR_MICROS)
+        answers, popular = details.select(*_EVENT).distinct(), find_hot_keys(nearby, ["movie_id"])
+        matches = first_answer_within(listings.distinct(), answers, popular, "fetched_at", HOUR_MICROS)
         self._matches.commit(replacement_changes(stored, matches), batch_id)
 
     def result(self) -> DataFrame:

@@ -24,7 +24,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def uncoalesced(spark):
-    """A session that treats small tables like large ones: it keeps all shuffle partitions and broadcasts on request only."""
+    """A session that treats small tables like large ones: all shuffle partitions, broadcasts on request only."""
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

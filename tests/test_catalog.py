@@ -71,7 +71,8 @@ def test_full_run_from_responses_and_a_capped_rerun(spark, tmp_path, caplog):
     run = f"run --input {inputs} --output {out} --first-year 2019 --last-year 2020 --run-date 2025-02-02"
     command(run)
     assert stage_rows() == [4, 4, 2]
-    assert rows_of(read_films(spark, str(out)), "title", "sample_date") == [("one", "2025-02-02"), ("two", "2025-02-02")]
+    films = read_films(spark, str(out))
+    assert rows_of(films, "title", "sample_date") == [("one", "2025-02-02"), ("two", "2025-02-02")]
     assert {"extracted", "combined.csv", "bronze", "silver", "gold", "audit"} < {path.name for path in out.iterdir()}
     assert "null_count" in caplog.text and "max_budget" in caplog.text
 

@@ -87,7 +87,7 @@ def test_percentiles(spark, rows, folder):
                     values[genre, name].append(measures[name])
 
     estimates = rows_of(queries.approx_measure_quantiles(spark, folder))
-    assert [row[:3] for row in estimates] == [(*key, percentile) for key in sorted(values) for percentile in PERCENTILES]
+    assert [row[:3] for row in estimates] == [(*key, p) for key in sorted(values) for p in PERCENTILES]
     for genre, measure, percentile, films, value in estimates:
         known = sorted(values[genre, measure])
         first, last, slack = bisect_left(known, value) + 1, bisect_right(known, value), 0.001 * films + 1

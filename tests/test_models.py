@@ -50,7 +50,8 @@ def test_revenue_is_predicted_far_better_than_from_the_budget_alone(films):
     rows = predictions.rows.join(films.select("id", F.ln("budget").alias("log_budget")), "id").toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     line = np.polyval(np.polyfit(train.log_budget, train.log_revenue, 1), test.log_budget)
-    error, baseline = (math.sqrt(((guess - test.log_revenue) ** 2).mean()) for guess in (test.predicted_log_revenue, line))
+    guesses = (test.predicted_log_revenue, line)
+    error, baseline = (math.sqrt(((guess - test.log_revenue) ** 2).mean()) for guess in guesses)
     assert predictions.test_score == pytest.approx(error)
     assert error < 0.4 * baseline
     assert len(rows) == 1501 and np.isfinite(rows.predicted_log_revenue).all()
@@ -75,8 +76,8 @@ def test_profitable_films_get_higher_probabilities(films):
 
 
 def test_genres_are_recovered_whatever_the_case_of_the_overview(films):
-    shouted = films.withColumn("overview", F.when(F.col("id") % 5 == 0, F.upper("overview")).otherwise(F.col("overview")))
-    predictions = genres.suggest_genres(shouted)
+    shouted = F.when(F.col("id") % 5 == 0, F.upper("overview")).otherwise(F.col("overview"))
+    predictions = genres.suggest_genres(films.withColumn("overview", shouted))
     rows = rows_of(predictions.rows.join(films, "id"), "split", "predicted_genre", "overview")
     assert {split for split, _, _ in rows} == {"train", "test", "unknown"}
     assert all(genre.lower() in overview for _, genre, overview in rows)

@@ -33,7 +33,8 @@ def test_country_influence_is_the_fixed_point(spark, lists, either_path):
     countries = sorted(set().union(*line_ups))
     shared = Counter(pair for line_up in line_ups for pair in combinations(line_up, 2))
     scores = solve_pagerank(countries, shared)
-    expected = [(name, sum(name in pair for pair in shared), pytest.approx(scores[name], rel=1e-4)) for name in countries]
+    partners = Counter(name for pair in shared for name in pair)
+    expected = [(name, partners[name], pytest.approx(scores[name], rel=1e-4)) for name in countries]
     assert rows_of(score_country_influence(films_with(spark, lists))) == expected
 
 

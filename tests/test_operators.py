@@ -140,7 +140,8 @@ def test_nearest_targets_are_exact_in_dense_and_empty_regions(spark, rng, either
     columns = "kind string, x double, y double"
     labelled = frame(spark, columns, targets).withColumn("label", F.lit(0))
     found = defaultdict(list)
-    for *probe, _, distance in rows_of(nearest_targets(frame(spark, columns, probes), labelled, "kind", "xy", "label", 3)):
+    near = nearest_targets(frame(spark, columns, probes), labelled, "kind", ["x", "y"], "label", 3)
+    for *probe, _, distance in rows_of(near):
         found[tuple(probe)].append(distance)
     for probe in probes:
         distances = sorted(math.dist(probe[1:], target[1:]) for target in targets if target[0] == probe[0])
@@ -149,7 +150,7 @@ def test_nearest_targets_are_exact_in_dense_and_empty_regions(spark, rng, either
 
 def test_a_probe_beside_a_dense_region_does_not_visit_all_of_it(spark):
     """The curve jumps at 0, so the probes share their leaf with far targets only."""
-    dense = spark.range(10_000).select((F.col("id") % 100 / 100).alias("x"), (F.floor(F.col("id") / 100) / 100).alias("y"))
+    dense = spark.range(10_000).selectExpr("id % 100 / 100 AS x", "id DIV 100 / 100 AS y")
     far = spark.range(32).select((-5.0 - F.col("id")).alias("x"), F.lit(-5.0).alias("y"))
     targets = dense.union(far).withColumns({"kind": F.lit("a"), "label": F.lit(0)})
     probes = frame(spark, "kind string, x double, y double", [("a", -0.01, -0.01)])
@@ -168,15 +169,18 @@ def test_intervals_merge_across_gaps_up_to_the_limit(spark):
     ]
 
 
-def test_first_answer_within_a_horizon(spark, rng):
-    questions, answers = ([(skewed_key(rng), 10 * rng.randrange(200), id) for id in range(n)] for n in (300, 150))
+def test_first_answer_within_a_horizon(spark, rng, either_path):
+    def events(count: int) -> list[tuple]:
+        return [(skewed_key(rng), 10 * rng.randrange(200) + rng.choice([0, 0.25, 0.5]), id) for id in range(count)]
 
-    def first_answer(key: int, minute: int) -> int | None:
+    questions, answers = events(300), events(150)
+
+    def first_answer(key: int, minute: float) -> int | None:
         return min(((m, id) for k, m, id in answers if k == key and 0 <= m - minute <= 60), default=(0, None))[1]
 
     asked, offered = (
         frame(spark, "key long, time timestamp, id long", [(key, at(minute), id) for key, minute, id in rows])
         for rows in (questions, answers)
     )
-    matched = first_answer_within(asked, offered, "key", "time", 3_600_000_000)
+    matched = first_answer_within(asked, offered, skew.find_hot_keys(asked, ["key"]), "time", 3_600_000_000)
     assert rows_of(matched, "id", "answer.id") == [(id, first_answer(key, minute)) for key, minute, id in questions]

@@ -92,7 +92,8 @@ def test_files_on_disk_are_found_at_any_depth(spark, tmp_path):
 def test_only_a_complete_object_with_status_200_is_usable(spark):
     good = ["{}", ' \n{"id": 1, "more": {"id": 2}}\n', '{"id": "of another type"}', '{"_closed": false}']
     broken = [*BROKEN_BODIES, "{},{}", '{"id": 1}]', '{"id": 1,}', '{"id": NaN}', '"text"', '{"more": [1, }']
-    rows = [detail(i, 1, body) for i, body in enumerate(good + broken)] + [detail(98, 1, status=404), detail(99, 1, status=None)]
+    rows = [detail(i, 1, body) for i, body in enumerate(good + broken)]
+    rows += [detail(98, 1, status=404), detail(99, 1, status=None)]
     parsed = parse_bodies(table_of(spark, "detail_responses", rows), detail_body_schema("id"))
     assert rows_of(parsed.where("usable"), "request_id", "body.id") == [(0, None), (1, 1), (2, None), (3, None)]
     assert parsed.where("NOT usable").count() == len(broken) + 2
