@@ -11,12 +11,11 @@ FILTER_WORDS = 2**20
 BITS_PER_KEY = 3
 
 
-def _word_and_bits(keys: list[str]) -> tuple[Column, Column]:
-    """The low bits of a key's hash choose a word, and each six of its high bits choose a bit in that word."""
-    hashed = F.xxhash64(*keys)
+def _word_and_bits(hashed: Column) -> tuple[Column, Column]:
+    """The low bits of a hash choose a word, and each six of its high bits choose a bit in that word."""
     places = (F.shiftrightunsigned(hashed, 58 - 6 * i).bitwiseAND(63).cast("int") for i in range(BITS_PER_KEY))
     bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
-    return F.pmod(hashed, F.lit(FILTER_WORDS)), reduce(Column.bitwiseOR, bits)
+    return hashed.bitwiseAND(FILTER_WORDS - 1), reduce(Column.bitwiseOR, bits)
 
 
 def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -26,6 +25,8 @@ def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
     others among them: too many keys then cost time, but neither memory nor correctness. The key
     columns must have the same types on both sides.
     """
-    word, bits = _word_and_bits(keys.columns)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    hashed = F.xxhash64(*keys.columns).alias("_hash")
+    word, bits = _word_and_bits(F.col("_hash"))
+    words = keys.select(hashed).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.select("*", hashed).join(F.broadcast(words), passes).select(rows.columns)

@@ -4,19 +4,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmstrata.concurrency import map_concurrently
-from filmstrata.operators.ranking import top_k
 from filmstrata.reports import gold
 from filmstrata.sources.tables import read_table, write_table
 
 GOLD_FOLDER = "gold"
 
-# Release years have four digits, which bounds a report with one row per year.
-_MOST_YEARS = 9999
-
 
 @dataclass(frozen=True)
 class Report:
@@ -54,11 +50,12 @@ def read_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def _chart_series(name: str, table: DataFrame) -> DataFrame:
+    """A report without places has one row per year, and is numbered in that order."""
     report = REPORTS[name]
-    placed = table if "place" in table.columns else top_k(table, [report.label], _MOST_YEARS)
-    return placed.select(
+    place = F.col("place") if "place" in table.columns else F.row_number().over(Window.orderBy(report.label))
+    return table.select(
         F.lit(name).alias("report"),
-        "place",
+        place.alias("place"),
         F.col(report.label).cast("string").alias("label"),
         F.col(report.value).cast("double").alias("value"),
     )

@@ -13,8 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Keeps the state of streaming jobs, a week of request ids, on disk instead of in the executors' heap.
+# Streaming jobs keep their state, a week of request ids, on disk instead of in the executors' heap,
+# and write timestamps in the form whose Parquet statistics let a batch skip old files.
 STREAMING_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -19,7 +19,7 @@ from tests.awkward_catalogue import BROKEN_BODIES
 from tests.support import at, detail, files_below, frame, rows_of, table_of, year_file
 
 # Every text of up to three of the characters that CSV tools are known to mishandle.
-HARD_TEXTS = ["".join(text) for size in (1, 2, 3) for text in product(',"\r\n\t \\#a😀\u2028\ufeff', repeat=size)]
+HARD_TEXTS = ["".join(text) for size in (1, 2, 3) for text in product(',"\r\n\t \\#\0😀\u2028\ufeff', repeat=size)]
 
 
 def one_file(spark, text: str):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from filmstrata import cli
+from filmstrata.sources.year_files import scan_landing_folder
 from filmstrata.streaming.details import CurrentDetails, FetchProgress, RetryBursts
 from filmstrata.streaming.job import StreamingJob, catch_up
 from filmstrata.streaming.layers import BronzeIngest, LiveCounts
@@ -54,6 +55,16 @@ def test_each_file_is_ingested_exactly_once(deploy):
     assert rows_of(bronze, "id", "sample_date") == [(1, "2025-01-06"), (1, "2025-01-06"), (2, "2025-01-07")]
 
 
+def test_files_on_disk_can_be_ingested_as_they_land(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = BronzeIngest(spark, f"{tmp_path}/out")
+    for year in (2020, 2021):
+        (landing / f"movies_data_{year}.csv").write_text(f"adult,id\nFalse,{year}\n")
+        catch_up(job.writer(scan_landing_folder(spark.readStream, str(landing))))
+    assert rows_of(job.result(), "id") == [(2020,), (2021,)]
+
+
 def test_counts_are_published_after_each_batch_and_take_back_corrections(deploy):
     counts = deploy(LiveCounts)
     first = counts.deliver(movies_bronze=[film(1)], bronze_arrivals=[film(2, production_countries=None)])
