@@ -14,11 +14,11 @@ ROWS_PER_PART = 200_000
 COPIES_KEPT_TOGETHER = 1_000
 
 
-def repeat_evenly(rows: DataFrame, group: str, key: str, group_sizes: Mapping[int, int]) -> DataFrame:
+def repeat_evenly(rows: DataFrame, group: str, group_sizes: Mapping[int, int]) -> DataFrame:
     """Repeat each row as often as its column `copies` says, in tasks of even size that hold one group each.
 
-    `key` tells a group's rows apart, and `group_sizes` is the sum of `copies` per group. A row
-    crosses the network once, or once per task if it has very many copies, and is repeated on arrival.
+    The rows are distinct, and `group_sizes` is the sum of `copies` per group. A row crosses the
+    network once, or once per task if it has very many copies, and is repeated on arrival.
     """
     part_counts = [math.ceil(size / ROWS_PER_PART) for size in group_sizes.values()]
     *first_parts, all_parts = accumulate(part_counts, initial=0)
@@ -29,7 +29,7 @@ def repeat_evenly(rows: DataFrame, group: str, key: str, group_sizes: Mapping[in
         return F.map_from_arrays(F.lit(list(group_sizes)), F.lit(values))[F.col(group)]
 
     parts, pieces, piece = F.col("_parts"), F.col("_pieces"), F.col("_piece")
-    part = of_group(first_parts) + F.pmod(F.hash(key) + piece, parts)
+    part = of_group(first_parts) + F.pmod(F.hash(*rows.columns) + piece, parts)
     return (
         rows.withColumn("_parts", of_group(part_counts))
         .withColumn("_pieces", F.least(parts, F.ceil(F.col("copies") / COPIES_KEPT_TOGETHER)))

@@ -88,7 +88,7 @@ def write_year_outputs(
     spark = records.sparkSession
     records = materialize(_as_cells(records.where(F.col("release_year").between(first_year, last_year))), "records")
     filled = _records_per_year(records)
-    rows = repeat_evenly(records, "release_year", "movie_id", filled).select("release_year", *FILM_FIELDS)
+    rows = repeat_evenly(records, "release_year", filled).select("release_year", *FILM_FIELDS)
     path = write_csv(rows, folder, EXTRACT_OUTPUT, partition_by=["release_year"])
 
     counts = {year: filled.get(year, 0) for year in range(last_year, first_year - 1, -1)}

@@ -1,12 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def _java(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, class_name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,12 +21,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size of a file in bytes; 0 for a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all files below a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def count_row_groups(spark: SparkSession, path: str) -> int:
+    """The number of row groups in a Parquet file, which is the most tasks that can read it."""
+    file_system, location = _locate(spark, path)
+    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, file_system.getConf())
+    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
+def _entries(spark: SparkSession, folder: str):
+    file_system, location = _locate(spark, folder)
+    return file_system.listStatus(location) if file_system.exists(location) else []
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of files and folders in a folder, which is much quicker to get than their names."""
+    return len(_entries(spark, folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in _entries(spark, folder))
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
@@ -54,19 +87,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears complete or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     rename(spark, draft, path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.open(location)
-    try:
+    with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

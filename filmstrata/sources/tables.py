@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmstrata.schemas import INPUT_SCHEMAS
+from filmstrata.sources import folders
+
+# Inputs of JSON or CSV text, and how much of it, compressed, is worth a task of its own.
+_TEXT_INPUTS = ("listing_pages", "detail_responses", "year_files")
+TEXT_BYTES_PER_TASK = 2**20
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -13,8 +18,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table by name."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """An input table by name.
+
+    Text costs far more to parse than to read. So if it comes as a single file whose few row groups
+    would leave most cores idle, its rows are dealt out first. A folder of files is never shuffled.
+    """
+    path = input_path(data_dir, name)
+    rows = spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    if name in _TEXT_INPUTS:
+        tasks = min(spark.sparkContext.defaultParallelism, folders.file_size(spark, path) // TEXT_BYTES_PER_TASK)
+        if tasks and tasks > 2 * folders.count_row_groups(spark, path):
+            return rows.repartition(tasks, "_metadata.row_index")
+    return rows
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:

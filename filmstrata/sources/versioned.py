@@ -15,6 +15,11 @@ from filmstrata.operators.latest import WEIGHT
 from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.sources import folders
 
+# A keyed table gets a new snapshot once its changes have grown to this share of the old one's size,
+# or are spread over so many commits that listing them slows every read.
+SNAPSHOT_AT_SHARE = 0.25
+SNAPSHOT_AT_COMMITS = 1024
+
 
 class Versions:
     """A folder of numbered Parquet folders with one schema."""
@@ -31,12 +36,13 @@ class Versions:
 
     def committed(self) -> list[int]:
         """The complete versions, oldest first."""
-        present = {int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.path)}
-        self._complete = {
-            version
-            for version in present
-            if version in self._complete or folders.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
-        }
+        if folders.count_entries(self.spark, self.path) != len(self._complete):
+            present = {int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.path)}
+            self._complete = {
+                version
+                for version in present
+                if version in self._complete or folders.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+            }
         return sorted(self._complete)
 
     def latest(self) -> int | None:
@@ -49,6 +55,11 @@ class Versions:
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.folder(version))
             self._schema = rows.schema
+            self._complete.add(version)
+
+    def size(self, versions: Sequence[int]) -> int:
+        """The stored bytes of the given versions."""
+        return sum(folders.folder_size(self.spark, self.folder(version)) for version in versions)
 
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with their number in `version`."""
@@ -68,12 +79,12 @@ class KeyedTable:
 
     A commit writes only what changes: each row that enters with weight +1 and an exact copy of each
     row that leaves with weight -1. Totals built on the table follow it by adding up those weights.
-    After `snapshot_every` commits a new snapshot is written, which keeps reads short.
+    Every `review_every` commits, the table checks whether a new snapshot is worth its cost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 16):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], review_every: int = 16):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
+        self._review_every = review_every
         self._snapshots = Versions(spark, f"{path}/snapshots")
         self._changes = Versions(spark, f"{path}/changes")
 
@@ -113,9 +124,17 @@ class KeyedTable:
         version = current + 1 if version is None else version
         if version > current:
             self._changes.commit(changes, version)
-            if len(self._versions_after(self._snapshots.latest())) >= self.snapshot_every:
+            if self._snapshot_is_due():
                 self._snapshots.commit(self.read(), version)
 
+    def _snapshot_is_due(self) -> bool:
+        base = self._snapshots.latest()
+        pending = self._versions_after(base)
+        if len(pending) % self._review_every:
+            return False
+        grown = self._changes.size(pending) >= SNAPSHOT_AT_SHARE * self._snapshots.size([base])
+        return grown or len(pending) >= SNAPSHOT_AT_COMMITS
+
     def _without(self, rows: DataFrame, retired: DataFrame) -> DataFrame:
         renamed = retired.toDF(*(f"_{name}" for name in retired.columns))
         later = [F.col("_version") > F.col("version"), *(F.col(f"_{key}") == F.col(key) for key in self.keys)]

@@ -33,6 +33,7 @@ def lower_limits(patch: pytest.MonkeyPatch) -> None:
     patch.setattr(repeats, "COPIES_KEPT_TOGETHER", 2)
     patch.setattr(bloom, "FILTER_WORDS", 2)
     patch.setattr(sketches, "MERGE_BRANCHES", 2)
+    patch.setattr("filmstrata.sources.tables.TEXT_BYTES_PER_TASK", 1)
 
 
 def at(minutes: float) -> datetime:

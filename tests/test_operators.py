@@ -111,7 +111,7 @@ def test_copies_are_whole_and_evenly_spread(spark, monkeypatch):
     copies = {(2020, 0): 7001, (1999, 0): 3} | {(2020, key): key % 4 + 1 for key in range(1, 800)}
     sizes = {year: sum(count for (other, _), count in copies.items() if other == year) for year in (2020, 1999)}
     table = frame(spark, "year int, key long, copies long", [(*row, count) for row, count in copies.items()])
-    repeated = repeats.repeat_evenly(table, "year", "key", sizes)
+    repeated = repeats.repeat_evenly(table, "year", sizes)
     assert Counter(rows_of(repeated)) == copies
     assert max(rows_per_task(repeated)) < 1200
 

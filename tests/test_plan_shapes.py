@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark import SparkContext
 
 from filmstrata.plans import gold, incremental, silver
 from filmstrata.registry import all_queries
+from filmstrata.sources import tables
 from filmstrata.sources.tables import read_bronze, read_year_files
 from filmstrata.sources.year_files import parse_records
-from tests.support import bronze_of, film, physical_plan
+from tests.support import bronze_of, film, physical_plan, rows_of
 
 # The JVM leaves larger methods to its interpreter, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -47,6 +49,15 @@ def test_year_files_are_parsed_without_a_shuffle_by_code_that_gets_compiled(spar
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 
+def test_a_single_row_group_of_text_is_dealt_out_once_before_parsing(spark, data_dir, monkeypatch):
+    usual = all_queries()["listing_entries"](spark, data_dir)
+    monkeypatch.setattr(tables, "TEXT_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    dealt = all_queries()["listing_entries"](spark, data_dir)
+    assert shuffles(physical_plan(dealt)) == shuffles(physical_plan(usual)) + 1
+    assert rows_of(dealt) == rows_of(usual)
+
+
 def test_an_updated_table_is_read_without_a_shuffle(uncoalesced, tmp_path):
     table = incremental.SilverTable(uncoalesced, str(tmp_path))
     table.merge(bronze_of(uncoalesced, film(1), film(2)))

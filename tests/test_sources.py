@@ -3,7 +3,7 @@
 import csv
 import io
 import math
-from itertools import product
+from itertools import cycle, product
 from pathlib import Path
 
 import pytest
@@ -122,21 +122,29 @@ def changes(spark, *rows: tuple):
     return frame(spark, "key long, value string, weight int", rows)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 16])
-def test_keyed_table_follows_inserts_updates_and_deletes(spark, tmp_path, snapshot_every):
+@pytest.mark.parametrize("review_every", [2, 16])
+def test_keyed_table_follows_inserts_updates_and_deletes(spark, tmp_path, review_every):
     commits = [
         ([(1, "a", 1), (2, "b", 1)], [(1, "a"), (2, "b")]),
         ([(1, "a", -1), (1, "c", 1), (3, None, 1)], [(1, "c"), (2, "b"), (3, None)]),
         ([(1, "c", -1), (2, "b", -1)], [(3, None)]),
         ([(1, "a", 1)], [(1, "a"), (3, None)]),
     ]
-    for rows, expected in commits:
-        table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every)
+    taking_turns = cycle(KeyedTable(spark, str(tmp_path), ["key"], review_every) for _ in range(2))
+    for (rows, expected), table in zip(commits, taking_turns):
         table.commit(changes(spark, *rows))
         assert rows_of(table.read()) == expected
     assert rows_of(table.read(where=F.col("value") == "b")) == []
 
 
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], review_every=1)
+    for first, last in [(0, 50_000), (50_000, 50_001), (50_001, 90_000)]:
+        table.commit(spark.range(first, last).withColumn("weight", F.lit(1)))
+    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=0", "version=2"]
+    assert table.read().count() == 90_000
+
+
 def test_a_failed_commit_leaves_the_last_state_and_a_repeated_one_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.commit(changes(spark, (1, "a", 1)))
