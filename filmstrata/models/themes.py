@@ -31,14 +31,14 @@ def _project(vectors: DataFrame, vocabulary: int, dimensions: int) -> DataFrame:
     An overview with most of the vocabulary says nothing about which words go together, and a single
     one would make Spark treat all vectors as dense. The components are learnt without them.
     """
-    telling = vectors.where(2 * F.size("known") <= vocabulary)
+    telling = materialize(vectors.where(2 * F.size("known") <= vocabulary).select("present"), "word_vectors")
     stages = [
         Normalizer(inputCol="present", outputCol="even"),
         StandardScaler(inputCol="even", outputCol="weighted"),
         PCA(inputCol="weighted", outputCol="projected", k=min(dimensions, vocabulary)),
         Normalizer(inputCol="projected", outputCol="features"),
     ]
-    return Pipeline(stages=stages).fit(telling if len(telling.take(2)) == 2 else vectors).transform(vectors)
+    return Pipeline(stages=stages).fit(telling if telling.count() > 1 else vectors).transform(vectors)
 
 
 def _cluster(texts: DataFrame, most_films: int, themes: int, seed: int) -> DataFrame:

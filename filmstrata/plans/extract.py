@@ -104,7 +104,7 @@ def write_year_outputs(
 
 def read_year_outputs(spark: SparkSession, folder: str, schema: T.StructType = EXTRACT_SCHEMA) -> DataFrame:
     """The stored extract, with each record's `release_year` taken from the name of its output."""
-    rows = read_csv(spark, f"{folder}/{EXTRACT_OUTPUT}/{year_file_name('*')}", schema)
+    rows = read_csv(spark, f"{folder}/{EXTRACT_OUTPUT}", schema)
     output_name = F.substring_index("_metadata.file_path", "/", -2)
     year = F.regexp_extract(output_name, rf"^{NAME_PREFIX}(\d+)", 1).cast("int")
     return rows.select(year.alias("release_year"), "*")

@@ -40,9 +40,9 @@ def write_csv(rows: DataFrame, folder: str, name: str, partition_by: Sequence[st
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read the CSV files at a path or pattern, whose columns stand in the order of `schema`.
+    """Read the CSV files at or below a path, whose columns stand in the order of `schema`.
 
     An empty cell, or one that does not fit its type, is null. Add a text column `_corrupt_record`
     to the schema to see such records. For files whose headers differ, see `year_files`.
     """
-    return spark.read.schema(schema).options(**_DIALECT, **_READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**_DIALECT, **_READ_OPTIONS).csv(path, recursiveFileLookup=True)

@@ -66,12 +66,16 @@ class Versions:
         reader = self.spark.read.option("basePath", self.path)
         return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self.folder, versions))
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the newest complete version."""
+    def require_latest(self) -> int:
+        """The newest complete version, which must exist."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"nothing has been committed in {self.path}")
-        return self.read([latest]).drop("version")
+        return latest
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the newest complete version."""
+        return self.read([self.require_latest()]).drop("version")
 
 
 class KeyedTable:
@@ -98,18 +102,17 @@ class KeyedTable:
         A row is current unless its key was retired after it entered. While the retired keys are few
         enough to broadcast, the table is read without a shuffle.
         """
-        snapshot, base = self._snapshots.read_latest(), self._snapshots.latest()
-        rows, retired = snapshot, None
+        base = self._snapshots.require_latest()
+        rows, retired = self._snapshots.read([base]), None
         if pending := self._versions_after(base):
             changes = self._changes.read(pending)
-            entered = changes.where(F.col(WEIGHT) > 0).drop(WEIGHT)
-            rows = snapshot.withColumn("version", F.lit(base)).unionByName(entered)
+            rows = rows.unionByName(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
             retired = changes.where(F.col(WEIGHT) < 0).select(*self.keys, "version")
         if where is not None:
             rows = rows.where(where)
         if covering is not None:
             rows = possible_matches(rows, covering)
-        return (rows if retired is None else self._without(rows, retired)).select(snapshot.columns)
+        return (rows if retired is None else self._without(rows, retired)).drop("version")
 
     def changes_after(self, version: int) -> DataFrame:
         """The weighted rows of all commits after `version`, of which there must be at least one."""

@@ -36,8 +36,8 @@ _CELL_READERS = {T.LongType(): to_whole_number, T.FloatType(): to_score}
 _NUMBER_READERS = {name: _CELL_READERS[kind] for name, kind in FILM_TYPES.items() if kind in _CELL_READERS}
 
 
-def year_file_name(year: int | str) -> str:
-    """The name of a year's file; pass '*' for the pattern that matches all of them."""
+def year_file_name(year: int) -> str:
+    """The name of a year's file."""
     return f"{NAME_PREFIX}{year}{NAME_SUFFIX}"
 
 
