@@ -5,7 +5,7 @@ been aggregated on the same key. These operators find the hot keys first and tre
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,34 +14,37 @@ from pyspark.sql import functions as F
 # A key is hot from this many rows on. Past the hottest thousand, none holds over 0.1% of the rows.
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
-MAX_SALTS = 4_096
+
+# The most copies of a dimension row, all of which one task has to make.
+MAX_SALTS = 2**18
 
 BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of some key columns, and into how many parts to split each."""
+    """Key columns, and for the hash of each of their hot values the number of parts to split it into."""
 
     keys: Sequence[str]
-    hashes: Sequence[int] = ()
-    salts: int = 1
+    salts: Mapping[int, int]
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.hashes))
+        return F.xxhash64(*self.keys).isin(list(self.salts))
+
+    def salt_count(self) -> Column:
+        """The number of parts of a row's key; 1 unless it is hot."""
+        by_hash = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+        return F.when(self.is_hot(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most_rows: int | None = None) -> HotKeys:
     """Count the rows per key in one narrow job. It is skipped if `at_most_rows` rules a hot key out."""
     if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
-        return HotKeys(keys)
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
+        return HotKeys(keys, {})
+    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= HOT_KEY_ROWS)
     hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not hottest:
-        return HotKeys(keys)
-    salts = min(4 * math.ceil(hottest[0]["count"] / HOT_KEY_ROWS), MAX_SALTS)
-    return HotKeys(keys, [row["hash"] for row in hottest], salts)
+    return HotKeys(keys, {key: min(4 * math.ceil(count / HOT_KEY_ROWS), MAX_SALTS) for key, count in hottest})
 
 
 def salted_lookup(
@@ -52,9 +55,9 @@ def salted_lookup(
     The facts of a hot key are spread by a hash of `spread_by`, columns that tell them apart, and its
     dimension row is copied to each part. The salt depends on values only, so retried tasks agree.
     """
-    if not hot.hashes:
+    if not hot.salts:
         return facts.join(dimension, list(hot.keys), how)
-    salts = F.when(hot.is_hot(), hot.salts).otherwise(1)
+    salts = hot.salt_count()
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
@@ -68,7 +71,7 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
     """
     group = Window.partitionBy(*hot.keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    if not hot.hashes:
+    if not hot.salts:
         return rows.withColumns(windowed)
     crowded = rows.where(hot.is_hot())
     results = crowded.groupBy(*hot.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))

@@ -67,7 +67,7 @@ def first_answer_within(
     answer = F.struct(at, *answers.drop(*keys, at).columns)
     offered = answers.select(*keys, at, answer.alias("answer"), F.explode(periods).alias("_period"))
     events = questions.withColumn("_period", period).unionByName(offered, allowMissingColumns=True)
-    if hot.hashes:
+    if hot.salts:
         events = events.unionByName(_next_answers(events.where(hot.is_hot()), keys, at), allowMissingColumns=True)
 
     from_now_on = Window.partitionBy(*keys, "_period").orderBy(F.desc(at))
