@@ -1,5 +1,6 @@
 """What all streaming jobs have in common."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmstrata.sources.tables import stream_input
 
+log = logging.getLogger(__name__)
+
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress in one folder on shared storage.
@@ -47,7 +50,11 @@ class StreamingJob(ABC):
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Start a job from its saved progress, let it process everything that has landed, and stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if ignored := sum(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%d rows came too far out of order and were ignored; replay the tables to include them", ignored)
 
 
 def pass_over(batch: DataFrame) -> None:

@@ -93,6 +93,13 @@ def test_late_responses_count_once_in_their_own_hour(deploy):
     assert rows_of(hours) == [(at(0), 2, 1, 0, 0, 1, 1), (at(60), 1, 0, 0, 1, 0, 0)]
 
 
+def test_rows_far_out_of_landing_order_are_reported(deploy, caplog):
+    progress = deploy(FetchProgress)
+    progress.deliver(detail_responses=[detail(1, 1, minute=30 * DAY)])
+    progress.deliver(detail_responses=[detail(2, 1, minute=0)])
+    assert "1 rows came too far out of order" in caplog.text
+
+
 def test_a_late_failure_merges_two_bursts(deploy):
     bursts = deploy(RetryBursts)
     failures = [detail(minute, 1, status=429, minute=minute) for minute in (0, 5, 15, 16, 40)]
