@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.generators import one_row_each
 from filmstrata.operators.skew import find_hot_keys, with_group_aggregates
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, release, scratch_scope
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -44,5 +44,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
     size = edges.count()
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges, size), size), "edges")
+        with scratch_scope() as keep:
+            earlier, edges = edges, keep(materialize(_small_star(_large_star(edges, size), size), "edges"))
+        release(earlier)
     return edges.toDF("node", "component")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import with_position
 from filmstrata.operators.skew import find_hot_keys, fits_broadcast, salted_lookup, spread_out
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, release
 
 # Entries per box. The last box of a group also takes the remainder, so none is left nearly empty.
 BOX_SIZE = 16
@@ -33,10 +33,14 @@ _ENTRY_BYTES = 256
 
 @dataclass(frozen=True)
 class _Level:
-    """Rows of (group, `_box`, `_entries`); an entry is a box of the level below or, in a leaf, a target."""
+    """Rows of (group, `_box`, `_entries`); an entry is a box of the level below or, in a leaf, a target.
+
+    All levels share `stored_visits`, so that storing one step of the search frees the step before it.
+    """
 
     boxes: DataFrame
     entry_count: int
+    stored_visits: list[DataFrame]
 
     def open(self, visits: DataFrame, group: str, axes: Sequence[str]) -> DataFrame:
         """Replace the `_box` of each visit by that box's `_entries`."""
@@ -44,6 +48,9 @@ class _Level:
         if fits_broadcast(self.entry_count, _ENTRY_BYTES):
             return visits.join(F.broadcast(self.boxes), keys).drop("_box")
         visits = materialize(visits, "visits")
+        if self.stored_visits:
+            release(self.stored_visits.pop())
+        self.stored_visits.append(visits)
         return salted_lookup(visits, self.boxes, find_hot_keys(visits, keys), spread_by=axes).drop("_box")
 
 
@@ -80,7 +87,7 @@ def _build_levels(targets: DataFrame, group: str, axes: Sequence[str], payload:
     placed = with_position(targets.withColumn("start", _curve_position(axes)), ["start", *axes], [group])
     point = F.struct(*axes)
     entries = placed.withColumns({"low": point, "high": point, "content": F.col(payload)})
-    levels = []
+    levels, stored_visits = [], []
     while True:
         box_count = F.greatest(F.floor(F.col("group_size") / size), F.lit(1))
         box = F.least(F.ceil(F.col("position") / size), box_count)
@@ -94,7 +101,7 @@ def _build_levels(targets: DataFrame, group: str, axes: Sequence[str], payload:
             "boxes",
         )
         entry_count, widest = boxes.agg(F.sum(F.size("_entries")), F.max("group_size")).first()
-        levels.insert(0, _Level(boxes.select(group, "_box", "_entries"), entry_count or 0))
+        levels.insert(0, _Level(boxes.select(group, "_box", "_entries"), entry_count or 0, stored_visits))
         if widest in (None, 1):
             return levels
         entries = boxes.withColumns({"position": F.col("_box"), "content": F.col("_box")})

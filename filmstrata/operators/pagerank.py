@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.functions.generators import one_row_each
 from filmstrata.operators.skew import find_hot_keys, salted_lookup, with_group_aggregates
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.scratch import materialize, release
 
 # Steps that run as one Spark query before the ranks are stored and tested for convergence.
 STEPS_PER_CHECK = 6
@@ -50,9 +50,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     settled = base * tolerance / 2
     most_steps = math.ceil(math.log(settled / (2 * max(arc_count, 1)), damping))
     for _ in range(0, most_steps, STEPS_PER_CHECK):
+        earlier = ranks
         for _ in range(STEPS_PER_CHECK):
             ranks = step(ranks)
         ranks = materialize(ranks, "ranks")
+        release(earlier)
         if ranks.where(F.abs(F.col("rank") - F.col("last")) > settled).isEmpty():
             break
 

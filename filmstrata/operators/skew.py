@@ -4,87 +4,107 @@ Adaptive execution cannot split a skewed window at all, nor a skewed join whose
 been aggregated on the same key. These operators find the hot keys first and treat them apart.
 """
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot from this many rows on. Past the hottest thousand, none holds over 0.1% of the rows.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+from filmstrata.sources.scratch import materialize
 
-# The most copies of a dimension row, all of which one task has to make.
-MAX_SALTS = 2**18
+# A key is hot from this many rows on.
+HOT_KEY_ROWS = 100_000
 
 BROADCAST_BYTES = 64 * 2**20
 
+# The column that `HotKeys.mark` adds: the number of parts to split a row's key into, which is 1 unless it is hot.
+SALTS = "_salts"
+
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Key columns, and for the hash of each of their hot values the number of parts to split it into."""
+    """Key columns, and a stored table with the hash and the `SALTS` of every one of their `count` hot values."""
 
     keys: Sequence[str]
-    salts: Mapping[int, int]
+    count: int = 0
+    table: DataFrame | None = None
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add `SALTS` to rows that have the key columns."""
+        if not self.count:
+            return rows.withColumn(SALTS, F.lit(1))
+        hot = broadcast_if_small(self.table, self.count, row_bytes=16)
+        marked = rows.join(hot, F.xxhash64(*self.keys) == F.col("_hot_hash"), "left")
+        return marked.drop("_hot_hash").fillna({SALTS: 1})
+
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return F.xxhash64(*self.keys).isin(list(self.salts))
+def is_hot() -> Column:
+    """Whether a marked row has a hot key."""
+    return F.col(SALTS) > 1
 
-    def salt_count(self) -> Column:
-        """The number of parts of a row's key; 1 unless it is hot."""
-        by_hash = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
-        return F.when(self.is_hot(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
+
+def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The hot keys, from a table with one row per key and the number of its rows in `count`."""
+    hot = counts.where(F.col("count") >= HOT_KEY_ROWS)
+    return _hot_keys(hot.groupBy(F.xxhash64(*keys)).agg(F.sum("count")), keys)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most_rows: int | None = None) -> HotKeys:
     """Count the rows per key in one narrow job. It is skipped if `at_most_rows` rules a hot key out."""
     if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
-        return HotKeys(keys, {})
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return HotKeys(keys, {key: min(4 * math.ceil(count / HOT_KEY_ROWS), MAX_SALTS) for key, count in hottest})
+        return HotKeys(keys)
+    return _hot_keys(rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= HOT_KEY_ROWS), keys)
+
+
+def _hot_keys(rows_per_hash: DataFrame, keys: Sequence[str]) -> HotKeys:
+    salts = (4 * F.ceil(F.col("rows") / HOT_KEY_ROWS)).cast("int")
+    table = materialize(rows_per_hash.toDF("_hot_hash", "rows").select("_hot_hash", salts.alias(SALTS)), "hot_keys")
+    return HotKeys(keys, table.count(), table)
 
 
 def salted_lookup(
     facts: DataFrame, dimension: DataFrame, hot: HotKeys, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of facts with a dimension on `hot.keys`, which have the same types on both sides.
+    """Inner, left, semi or anti join of facts with a dimension on `hot.keys`, which have the same types in both.
 
     The facts of a hot key are spread by a hash of `spread_by`, columns that tell them apart, and its
     dimension row is copied to each part. The salt depends on values only, so retried tasks agree.
     """
-    if not hot.salts:
+    if not hot.count:
         return facts.join(dimension, list(hot.keys), how)
-    salts = hot.salt_count()
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [*hot.keys, "_salt"], how).drop("_salt")
+    salted = hot.mark(facts).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), SALTS).cast("int"))
+    copies = hot.mark(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col(SALTS) - 1)))
+    return salted.drop(SALTS).join(copies.drop(SALTS), [*hot.keys, "_salt"], how).drop("_salt")
 
 
 def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add to each row fixed-size aggregates over all rows with its value of `hot.keys`, which is never null.
 
-    Ordinary groups go through a window. Hot groups are not shuffled at all: they are aggregated
-    where they lie, and their results, one row per hot key, are broadcast back.
+    Ordinary groups go through a window. Hot groups are aggregated where they lie, and their results,
+    one row per hot key, are joined back.
     """
     group = Window.partitionBy(*hot.keys)
     windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
-    if not hot.salts:
+    if not hot.count:
         return rows.withColumns(windowed)
-    crowded = rows.where(hot.is_hot())
+    marked = hot.mark(rows)
+    crowded, ordinary = marked.where(is_hot()).drop(SALTS), marked.where(~is_hot()).drop(SALTS)
     results = crowded.groupBy(*hot.keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    ordinary = rows.where(~hot.is_hot()).withColumns(windowed)
-    return ordinary.unionByName(crowded.join(F.broadcast(results), list(hot.keys)))
+    crowded = crowded.join(broadcast_if_small(results, hot.count), list(hot.keys))
+    return ordinary.withColumns(windowed).unionByName(crowded)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_out(rows: DataFrame, column: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions, by an evenly spread column, before costly work on each.
+def spread_out(rows: DataFrame, *by: Column | str) -> DataFrame:
+    """Deal rows out to all shuffle partitions, by evenly spread values, before costly work on each.
 
     Adaptive execution sizes tasks by bytes, and would leave narrow rows to just a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), column)
+    return rows.repartition(shuffle_partitions(rows), *by)
 
 
 def fits_broadcast(row_count: int, row_bytes: int) -> bool:

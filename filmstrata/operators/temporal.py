@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.times import MINUTE_MICROS, micros_between, period_number
-from filmstrata.operators.skew import HotKeys
+from filmstrata.operators.skew import SALTS, HotKeys, is_hot
 
 
 def merge_intervals(intervals: DataFrame, key: str, gap_micros: int, counts: Sequence[str]) -> DataFrame:
@@ -62,13 +62,13 @@ def first_answer_within(
     each of its minutes is handed the first answer that comes after it.
     """
     keys, minute = list(hot.keys), period_number(at, MINUTE_MICROS)
-    period = F.when(hot.is_hot(), minute).otherwise(period_number(at, horizon_micros))
-    periods = F.when(hot.is_hot(), F.array(minute)).otherwise(answered_periods(at, horizon_micros))
+    period = F.when(is_hot(), minute).otherwise(period_number(at, horizon_micros))
+    periods = F.when(is_hot(), F.array(minute)).otherwise(answered_periods(at, horizon_micros))
     answer = F.struct(at, *answers.drop(*keys, at).columns)
-    offered = answers.select(*keys, at, answer.alias("answer"), F.explode(periods).alias("_period"))
-    events = questions.withColumn("_period", period).unionByName(offered, allowMissingColumns=True)
-    if hot.salts:
-        events = events.unionByName(_next_answers(events.where(hot.is_hot()), keys, at), allowMissingColumns=True)
+    offered = hot.mark(answers).select(*keys, at, SALTS, answer.alias("answer"), F.explode(periods).alias("_period"))
+    events = hot.mark(questions).withColumn("_period", period).unionByName(offered, allowMissingColumns=True)
+    if hot.count:
+        events = events.unionByName(_next_answers(events.where(is_hot()), keys, at), allowMissingColumns=True)
 
     from_now_on = Window.partitionBy(*keys, "_period").orderBy(F.desc(at))
     earliest = F.col("_earliest")

@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _java(spark: SparkSession, class_name: str):
     return getattr(spark._jvm, class_name)
@@ -21,27 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes; 0 for a folder."""
-    file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else 0
-
-
 def folder_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files below a folder."""
     file_system, location = _locate(spark, folder)
     return file_system.getContentSummary(location).getLength()
 
 
-def count_row_groups(spark: SparkSession, path: str) -> int:
-    """The number of row groups in a Parquet file, which is the most tasks that can read it."""
-    file_system, location = _locate(spark, path)
-    file = _java(spark, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(location, file_system.getConf())
-    with closing(_java(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-        return reader.getRowGroups().size()
-
-
 def _entries(spark: SparkSession, folder: str):
     file_system, location = _locate(spark, folder)
     return file_system.listStatus(location) if file_system.exists(location) else []
@@ -80,18 +67,32 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _temporary_folders.add(folder)
     return folder
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears complete or not at all."""
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder of `make_temporary_folder` before the application ends. Any other path is a KeyError."""
+    _temporary_folders.remove(folder)
+    file_system, location = _locate(spark, folder)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     file_system, location = _locate(spark, draft)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     rename(spark, draft, path)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """`write_bytes` for a text."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _locate(spark, path)

@@ -1,14 +1,22 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.concurrency import map_concurrently
-from filmstrata.sources.folders import make_temporary_folder
+from filmstrata.sources.folders import make_temporary_folder, remove_temporary_folder
 from filmstrata.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_in_scope: ContextVar[set[DataFrame]] = ContextVar("tables_in_scope")
 
 
 def scratch_root(configured: str | None, master: str) -> str:
@@ -28,10 +36,53 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage and shows the planner their true size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, label), label)
+    folder = scratch_folder(rows.sparkSession, label)
+    table = write_table(rows, folder, label)
+    _folder_of[table] = folder
+    _tables_in_scope.get(set()).add(table)
+    return table
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:
     """`materialize` several independent tables at once, each labelled by its keyword."""
     spark = next(iter(tables.values())).sparkSession
     return map_concurrently(spark, lambda label: materialize(tables[label], label), tables)
+
+
+def release(table: DataFrame) -> None:
+    """Free the space of a table that `materialize` returned. Any other DataFrame is left alone."""
+    if folder := _folder_of.pop(table, None):
+        remove_temporary_folder(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables materialized in a block when it ends, but for those passed to the function it yields."""
+    outer, own = _tables_in_scope.get(set()), set()
+
+    def keep(table: DataFrame) -> DataFrame:
+        own.remove(table)
+        outer.add(table)
+        return table
+
+    token = _tables_in_scope.set(own)
+    try:
+        yield keep
+    finally:
+        _tables_in_scope.reset(token)
+        for table in own:
+            release(table)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, for a block whose queries store their results.
+
+    By default the files stay on the executors' disks until the application happens to collect its garbage.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)

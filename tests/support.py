@@ -27,14 +27,12 @@ MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 def lower_limits(patch: pytest.MonkeyPatch) -> None:
     """Make small inputs take the paths meant for huge tables: hot keys, many blocks, a crowded Bloom filter."""
     patch.setattr(skew, "HOT_KEY_ROWS", 4)
-    patch.setattr(skew, "MAX_HOT_KEYS", 5)
     patch.setattr(skew, "BROADCAST_BYTES", 0)
     patch.setattr(ranking, "POSITIONS_PER_BLOCK", 2)
     patch.setattr(repeats, "ROWS_PER_PART", 7)
     patch.setattr(repeats, "COPIES_KEPT_TOGETHER", 2)
     patch.setattr(bloom, "FILTER_WORDS", 2)
     patch.setattr(sketches, "MERGE_BRANCHES", 2)
-    patch.setattr("filmstrata.sources.tables.TEXT_BYTES_PER_TASK", 1)
 
 
 def at(minutes: float) -> datetime:
