@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.functions.generators import evaluated_once
 from filmstrata.llm.columns import utf8
 from filmstrata.llm.hashing import GOLDEN_GAMMA
 from filmstrata.llm.merge_agenda import MergeTable, Segmentation
@@ -95,6 +96,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = D
     like any other, and repeated rows get equal tokens. Other columns are kept, unless they bear the new names.
     """
     encoder = PieceEncoder(docs.sparkSession, vocabulary)
-    encoded = docs.withColumn("token_ids", encoder.encode("text", F.struct(F.lit(seed), "doc_id"), dropout))
+    token_ids = encoder.encode("text", F.struct(F.lit(seed), "doc_id"), dropout)
+    encoded = docs.withColumn("token_ids", evaluated_once(token_ids))
     lossless = encoder.decode("token_ids") == utf8("text").cast("string")
     return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless})
