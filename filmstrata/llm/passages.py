@@ -14,20 +14,21 @@ _POSITION_BITS = np.uint64(2**32 - 1)
 
 
 def _lowest_of_next(hashes: np.ndarray, count: int) -> np.ndarray:
-    """For each position, the hash with the lowest upper half among the next `count`; the first of equals."""
+    """For each position, where the hash with the lowest upper half lies among the next `count`; the first of equals."""
     lowest = (hashes & ~_POSITION_BITS) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < count:
         step = min(covered, count - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    return hashes[(lowest & _POSITION_BITS).view(np.int64)]
+    return (lowest & _POSITION_BITS).view(np.int64)
 
 
 def cut_passages(texts: list[bytes], window: int, anchor_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """The index of each passage's text, and its anchor, digest of all its words, start and end.
 
     Every window lies in exactly one passage, and no passage is twice as long as a window.
+    `recurs` marks a passage that holds its anchor more than once, and so may repeat itself.
     """
     words = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
     lengths = np.array([len(hashes) for hashes in words])
@@ -38,15 +39,18 @@ def cut_passages(texts: list[bytes], window: int, anchor_words: int) -> tuple[np
     windows = np.maximum(lengths - window + 1, 0)
     text, start = np.repeat(np.arange(len(texts)), windows), positions_within(windows)
     offset = (np.cumsum(lengths) - lengths)[text]
-    anchor = _lowest_of_next(ranges.between(runs, runs + anchor_words), runs_per_window)[offset + start]
+    run_hashes = ranges.between(runs, runs + anchor_words)
+    chosen_run = _lowest_of_next(run_hashes, runs_per_window)[offset + start]
+    anchor = run_hashes[chosen_run]
 
     changes = np.flatnonzero((start == 0) | (anchor != np.roll(anchor, 1)))
     first = np.flatnonzero(positions_within(np.diff(changes, append=len(anchor))) % runs_per_window == 0)
-    start, offset = start[first], offset[first]
-    end = start + np.diff(first, append=len(anchor)) + window - 1
+    last = first + np.diff(first, append=len(anchor)) - 1
+    start, end, offset = start[first], start[last] + window, offset[first]
     return text[first], {
         "anchor": anchor[first].view(np.int64),
         "digest": ranges.between(offset + start, offset + end).view(np.int64),
         "start": start.astype(np.int32),
         "end": end.astype(np.int32),
+        "recurs": chosen_run[first] != chosen_run[last],
     }

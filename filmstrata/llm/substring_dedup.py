@@ -4,7 +4,7 @@ Streaming every document past every shard would cost the square of the corpus. S
 content, and each part of a document is streamed only through the one shard that can hold its repeats:
 
 1. Documents are cut into passages, such that equal windows lie in passages with equal anchors.
-   A passage whose anchor occurs nowhere else cannot repeat, and its text goes nowhere.
+   A passage whose anchor occurs only once cannot repeat, and its text goes nowhere.
 2. One copy of each other passage is sent to the shard of its anchor.
 3. Each shard is indexed, and its passages are streamed through the index. Their matching statistics
    give the intervals of at least one window that the shard holds twice.
@@ -55,7 +55,7 @@ SHARD_PASSAGES = 2_500
 CROWDED_ANCHOR = 256
 
 _PASSAGE_KEY = ("anchor", "digest")
-_PASSAGES = "key_id long, key_hash long, copies long, anchor long, digest long, start int, end int"
+_PASSAGES = "key_id long, key_hash long, copies long, anchor long, digest long, start int, end int, recurs boolean"
 _PASSAGE_TEXTS = "anchor long, digest long, copies long, crowded boolean, text binary"
 _INTERVALS = "anchor long, digest long, offset int, length int"
 _REMOVAL = f"struct<n_words: long, n_removed: long, spans: {SPANS_TYPE}, rest: binary>"
@@ -109,11 +109,11 @@ def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFr
     with scratch_scope() as keep:
         cut = map_batches(texts, partial(_cut, window=window, anchor_words=anchor_words), _PASSAGES)
         passages = materialize(cut, "passages")
-        counted = passages.groupBy("anchor").agg(F.sum("copies").alias("count"))
-        shared = materialize(counted.where("count > 1"), "anchors")
+        counted = passages.groupBy("anchor").agg(F.sum("copies").alias("count"), F.max("recurs").alias("recurs"))
+        shared = materialize(counted.where("count > 1 OR recurs"), "anchors")
         crowded = (F.col("count") > CROWDED_ANCHOR) & F.lit(anchor_words < window)
         anchors, hot = shared.select("anchor", crowded.alias("crowded")), hot_keys_from_counts(shared, ["anchor"])
-        found = salted_lookup(passages, anchors, hot, [*DOCUMENT_KEY, "start"])
+        found = salted_lookup(passages.drop("recurs"), anchors, hot, [*DOCUMENT_KEY, "start"])
         return keep(materialize(found, "shared_passages"))
 
 
