@@ -23,6 +23,9 @@ from filmstrata.sources.scratch import materialize, scratch_scope
 # With this many bits per key, each further hash function halves the share of other keys that pass.
 _BITS_PER_KEY_AND_HASH = 1 / math.log(2)
 
+# A level costs a few jobs, so one with no more keys than this is made sharp enough to be the last.
+FEW_KEYS = 2**16
+
 
 @dataclass(frozen=True)
 class _Layout:
@@ -107,8 +110,7 @@ def build_cascade(members: DataFrame, universe: DataFrame, universe_size: int) -
     inside, inside_count, outside, outside_count = members, members.count(), universe, universe_size
     with scratch_scope():
         while inside_count:
-            # A level costs a few jobs, so one with few keys is made sharp enough to be the last.
-            sharpness = 2 if inside_count > 2**16 else 2**20
+            sharpness = 2 if inside_count > FEW_KEYS else 2**20
             hashes = math.ceil(math.log2(sharpness * max(outside_count / inside_count, 2)))
             words = math.ceil(inside_count * hashes * _BITS_PER_KEY_AND_HASH / 64)
             filters.append(_fill(inside, _Layout(len(filters), hashes, words)))
