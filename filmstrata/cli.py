@@ -9,9 +9,10 @@ from filmstrata.plans import catalog
 from filmstrata.plans.ledger import Finished
 from filmstrata.registry import AREAS, STREAMING_JOBS, all_queries, queries_in
 from filmstrata.schemas import FIRST_YEAR, LAST_YEAR
-from filmstrata.session import STREAMING_SETTINGS, build_session
+from filmstrata.session import build_session
+from filmstrata.sources.landing import LandingFolder
 from filmstrata.sources.tables import read_year_files
-from filmstrata.sources.year_files import scan_landing_folder
+from filmstrata.sources.year_files import YearFileTable
 from filmstrata.streaming.job import catch_up
 
 
@@ -32,13 +33,13 @@ def _run(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     spark = build_session(args.master)
-    files = scan_landing_folder(spark.read, args.landing) if args.landing else read_year_files(spark, args.input)
+    files = LandingFolder(spark, args.landing) if args.landing else YearFileTable(read_year_files(spark, args.input))
     source = args.landing or args.input
     _print_outputs(catalog.run_from_year_files(files, source, args.output, args.run_date, args.resume))
 
 
 def _stream(args: argparse.Namespace) -> None:
-    job = STREAMING_JOBS[args.job](build_session(args.master, STREAMING_SETTINGS), args.output)
+    job = STREAMING_JOBS[args.job](build_session(args.master), args.output)
     writer = job.follow(args.input, args.files_per_batch)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()

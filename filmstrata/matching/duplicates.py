@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.casts import digest
-from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.components import connected_components
-from filmstrata.operators.skew import find_hot_keys, salted_lookup, with_group_aggregates
+from filmstrata.operators.skew import find_hot_keys, lookup, salted_lookup, with_group_aggregates
 from filmstrata.sources.scratch import materialize
 
 # Cleaned titles that say nothing about a film.
@@ -43,7 +42,8 @@ def _shared_frames(titles: DataFrame) -> DataFrame:
         .withColumn("frame", F.xxhash64("release_date", length, start, "rest"))
     )
     shared = stretches.groupBy("frame").agg((F.min("first_id") < F.max("first_id")).alias("shared")).where("shared")
-    return possible_matches(stretches, shared.select("frame")).withColumn("rest", digest(F.col("rest")))
+    kept = lookup(stretches, materialize(shared, "frames"), ["frame"], ["first_id"], how="semi", row_bytes=16)
+    return kept.withColumn("rest", digest(F.col("rest")))
 
 
 def _lowest_id_within_one_edit(titles: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ Order = Sequence[Column | str]
 # Running totals are computed in blocks of this many positions.
 POSITIONS_PER_BLOCK = 1024
 
+# A search for a running total settles this many bits of its answer in each pass.
+BITS_PER_PASS = 12
+
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
     """The first `k` rows in a total order, numbered from 1 in a leading column `place`.
@@ -58,6 +61,23 @@ def with_position(rows: DataFrame, order: Order, groups: Sequence[str] = ()) ->
     return placed.select(*rows.columns, (F.col("_index") + F.col("_offset")).alias("position"), "group_size")
 
 
+def lowest_reaching(rows: DataFrame, key: str, amount: str, total: int) -> int:
+    """The lowest value of an integer key up to which the amounts of stored rows reach a total, as in the end they must.
+
+    Nothing is sorted: each pass sums the amounts in a few thousand ranges of keys, and narrows the search to one.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    while low < high:
+        shift = max((high - low).bit_length() - BITS_PER_PASS, 0)
+        sums = rows.where(F.col(key).between(low, high)).groupBy(F.shiftright(key, shift)).sum(amount)
+        for number, amount_in_range in sorted(sums.collect()):
+            if amount_in_range >= total:
+                break
+            total -= amount_in_range
+        low, high = number << shift, (number + 1 << shift) - 1
+    return low
+
+
 def with_totals_before(rows: DataFrame, group: str, position: str, **amounts: Column) -> DataFrame:
     """Add, for each amount, its sum over the group's rows with a lower `position`, a unique non-null integer.
 

@@ -4,7 +4,7 @@ Adaptive execution cannot split a skewed window at all, nor a skewed join whose
 been aggregated on the same key. These operators find the hot keys first and treat them apart.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -77,6 +77,40 @@ def salted_lookup(
     return salted.drop(SALTS).join(copies.drop(SALTS), [*hot.keys, "_salt"], how).drop("_salt")
 
 
+def prepare_lookup(
+    facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], row_count: int, row_bytes: int, how: str = "inner"
+) -> Callable[[DataFrame, DataFrame], DataFrame]:
+    """A join for facts like these and any dimension of the given size: by broadcast if that fits, else salted."""
+    if fits_broadcast(row_count, row_bytes):
+        return lambda rows, dimension: rows.join(F.broadcast(dimension), list(keys), how)
+    hot = find_hot_keys(facts, keys)
+    return lambda rows, dimension: salted_lookup(rows, dimension, hot, spread_by, how)
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    row_bytes: int = 64,
+) -> DataFrame:
+    """Join facts with a stored dimension, in the way that `prepare_lookup` chooses for its number of rows."""
+    return prepare_lookup(facts, keys, spread_by, dimension.count(), row_bytes, how)(facts, dimension)
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """At least the rows that agree with a row of `keys` in its columns, nulls included, which have the same types.
+
+    It spares a later shuffle the stored rows that a batch does not concern. With too many keys to broadcast, sifting
+    would take that very shuffle, so all rows stay. It suits callers whose result is the same either way.
+    """
+    if not fits_broadcast(keys.count(), row_bytes=16):
+        return rows
+    hashed = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(hashed.alias("_wanted"))), hashed == F.col("_wanted"), "semi")
+
+
 def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add to each row fixed-size aggregates over all rows with its value of `hot.keys`, which is never null.
 

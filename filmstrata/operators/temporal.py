@@ -33,7 +33,7 @@ def merge_intervals(intervals: DataFrame, key: str, gap_micros: int, counts: Seq
     )
 
 
-def answered_periods(instant: Column | str, horizon_micros: int) -> Column:
+def _answered_periods(instant: Column | str, horizon_micros: int) -> Column:
     """The horizon-sized periods whose questions an answer at this instant can serve: its own and the one before."""
     period = period_number(instant, horizon_micros)
     return F.array(period - 1, period)
@@ -63,7 +63,7 @@ def first_answer_within(
     """
     keys, minute = list(hot.keys), period_number(at, MINUTE_MICROS)
     period = F.when(is_hot(), minute).otherwise(period_number(at, horizon_micros))
-    periods = F.when(is_hot(), F.array(minute)).otherwise(answered_periods(at, horizon_micros))
+    periods = F.when(is_hot(), F.array(minute)).otherwise(_answered_periods(at, horizon_micros))
     answer = F.struct(at, *answers.drop(*keys, at).columns)
     offered = hot.mark(answers).select(*keys, at, SALTS, answer.alias("answer"), F.explode(periods).alias("_period"))
     events = hot.mark(questions).withColumn("_period", period).unionByName(offered, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.operators.bloom import possible_matches
+from filmstrata.operators.skew import narrow_to
 from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from filmstrata.sources import folders
 from filmstrata.sources.scratch import materialize_all
@@ -49,7 +49,7 @@ class BronzeTable:
         Both sides meet in one aggregation, so any number of copies collapses before the shuffle.
         """
         loads = [row["sample_date"] for row in delivered.select("sample_date").distinct().collect()]
-        suspects = possible_matches(self.read().where(F.col("sample_date").isin(loads)), delivered)
+        suspects = narrow_to(self.read().where(F.col("sample_date").isin(loads)), delivered)
         return (
             delivered.unionByName(suspects.withColumn("stored", F.lit(True)), allowMissingColumns=True)
             .groupBy(*BRONZE_COLUMNS)

@@ -7,27 +7,32 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmstrata.concurrency import map_concurrently
 from filmstrata.functions.casts import is_finite
 from filmstrata.plans.extract import read_year_outputs
 from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FILM_FIELDS, FILM_TYPES, SCORE_FIELDS, schema_of
 from filmstrata.sources.csv_files import read_csv, write_csv
-from filmstrata.sources.scratch import materialize
+from filmstrata.sources.landing import LandingFolder
 from filmstrata.sources.tables import write_table
-from filmstrata.sources.year_files import LOADED, parse_records, with_outcome
+from filmstrata.sources.year_files import LOADED, YearFileTable
 
 log = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze"
 COMBINED_CSV = "combined.csv"
-SKIPPED_FILES_TABLE = "skipped_files"
+SOURCES_TABLE = "sources"
+
+RAW_ROWS_SHOWN = 10
+
+YearFiles = LandingFolder | YearFileTable
 
 
 @dataclass(frozen=True)
 class BronzeLoad:
-    """The stored bronze table, the stored list of skipped files, and the number of malformed records."""
+    """The stored bronze table, the stored report on its sources, and the number of malformed records."""
 
     rows: DataFrame
-    skipped_files: DataFrame
+    sources: DataFrame
     malformed_records: int
 
 
@@ -50,18 +55,41 @@ def store_bronze(records: DataFrame, folder: str, run_date: date) -> DataFrame:
     return bronze
 
 
-def load_year_files(files: DataFrame, folder: str, run_date: date) -> BronzeLoad:
-    """Combine landed year files into bronze.
+def _report_sources(sources: YearFiles) -> DataFrame:
+    counts = (
+        sources.records()
+        .groupBy("source_path")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("id").alias("distinct_ids"),
+            F.count_if("malformed").alias("malformed_records"),
+        )
+    )
+    return sources.outcomes().join(counts, "source_path", "left").fillna(0)
+
+
+def load_year_files(sources: YearFiles, folder: str, run_date: date) -> BronzeLoad:
+    """Combine landed year files into bronze, which is written straight from the parse.
 
-    A file that cannot be loaded does not stop the job; the table `skipped_files` names each with
-    its reason. A malformed record is loaded as far as it can be read, and counted.
+    A source that cannot be loaded does not stop the job, and a malformed record is loaded as far as it
+    can be read. The table `sources` has every source with its outcome and its numbers of records.
     """
-    outcomes = with_outcome(files).select("file_path", "outcome")
-    skipped = write_table(outcomes.where(F.col("outcome") != LOADED), folder, SKIPPED_FILES_TABLE)
-    records = materialize(parse_records(files).select(*FILM_FIELDS, "malformed"), "records")
-    malformed = records.where("malformed").count()
-    log.info("%d records are malformed; skipped files are listed in %s/%s", malformed, folder, SKIPPED_FILES_TABLE)
-    return BronzeLoad(store_bronze(records, folder, run_date), skipped, malformed)
+    writers = (
+        lambda: store_bronze(sources.records(), folder, run_date),
+        lambda: write_table(_report_sources(sources), folder, SOURCES_TABLE),
+    )
+    rows, report = map_concurrently(sources.spark, lambda write: write(), writers)
+    totals = F.count_if(F.col("outcome") != LOADED), F.zeroifnull(F.sum("malformed_records"))
+    skipped, malformed = report.agg(*totals).first()
+    level = logging.WARNING if skipped else logging.INFO
+    log.log(level, "%d sources skipped and %d records malformed; see %s/%s", skipped, malformed, folder, SOURCES_TABLE)
+    return BronzeLoad(rows, report, malformed)
+
+
+def log_raw_rows(bronze: DataFrame) -> None:
+    """Log a few bronze rows in full, to show what was loaded before any cleaning."""
+    for row in bronze.take(RAW_ROWS_SHOWN):
+        log.info("bronze row: %s", row.asDict())
 
 
 def load_extract(spark: SparkSession, folder: str, run_date: date) -> DataFrame:

@@ -64,7 +64,7 @@ def run_from_responses(
 
 
 def run_from_year_files(
-    files: DataFrame,
+    files: bronze.YearFiles,
     source: str,
     output_dir: str,
     run_date: date,
@@ -75,7 +75,7 @@ def run_from_year_files(
 
     `source` says where the files come from, so that a run never resumes one that had another input.
     """
-    spark = files.sparkSession
+    spark = files.spark
     ledger = RunLedger(spark, output_dir)
     ledger.start_run({"year_files": source, "run_date": run_date}, resume)
     ledger.produce(bronze.BRONZE_TABLE, lambda: bronze.load_year_files(files, output_dir, run_date).rows.count())
@@ -90,6 +90,7 @@ def _refine(spark: SparkSession, folder: str, ledger: RunLedger, write_silver: S
         map_concurrently(spark, lambda name: ledger.produce(name, lambda: writers[name]().count()), writers)
 
     rows = read_table(spark, folder, bronze.BRONZE_TABLE)
+    bronze.log_raw_rows(rows)
     profile = partial(_audit, profile_columns(rows), folder, BRONZE_PROFILE)
     produce({SILVER_TABLE: partial(write_silver, rows, folder), BRONZE_PROFILE: profile})
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filmstrata.functions.lists import to_list_text
-from filmstrata.operators.ranking import with_position
+from filmstrata.operators.ranking import lowest_reaching, with_position
 from filmstrata.operators.repeats import repeat_evenly
-from filmstrata.operators.skew import find_hot_keys, salted_lookup
+from filmstrata.operators.skew import find_hot_keys, prepare_lookup, salted_lookup
 from filmstrata.schemas import EXTRACT_SCHEMA, FILM_FIELDS, FIRST_YEAR, FLAG_FIELDS, LAST_YEAR, LIST_FIELDS
 from filmstrata.sources import folders
 from filmstrata.sources.csv_files import read_csv, write_csv
@@ -28,6 +28,7 @@ EXTRACT_OUTPUT = "extracted"
 RECORD_CAP = 106_632
 
 _ENTRY = ("release_year", "crawl_id", "entry_no", "movie_id")
+_PLACE = ("crawl_id", "entry_no")
 
 
 def _listed(entries: DataFrame) -> DataFrame:
@@ -51,21 +52,33 @@ def look_up_details(entries: DataFrame, details: DataFrame) -> DataFrame:
     return _counted_records(_listed(entries), details)
 
 
-def first_records(entries: DataFrame, details: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
-    """The first `cap` records, newest year first and then in listing order, numbered from 1 in `record_no`.
+def records_up_to_cap(entries: DataFrame, details: DataFrame, cap: int) -> DataFrame:
+    """The records of the crawls, newest year first, up to the one in which the cap falls.
 
-    Both inputs are stored, so that their JSON is parsed once. Their id columns then show in which
-    year the cap falls, and older years are left out before anything is joined or sorted.
+    Both inputs are stored, so that their JSON is parsed once. Their id columns alone give the records per
+    crawl, and running totals of those find the last crawl that counts. Only then are whole rows joined.
     """
     listed, details = materialize_all(entries=_listed(entries), details=details)
-    records_so_far = 0
-    for year, count in _records_per_year(_counted_records(listed, details)).items():
-        records_so_far += count
-        if records_so_far >= cap:
-            listed = listed.where(F.col("release_year") >= year)
+    with_details = prepare_lookup(listed, ["movie_id"], _PLACE, details.count(), row_bytes=16, how="semi")
+    matched = with_details(listed, details.select("movie_id"))
+    crawls = materialize(matched.groupBy("release_year", "crawl_id").agg(F.count("*").alias("copies")), "crawls")
+
+    year_of, missing = F.col("release_year"), cap
+    for year, count in _records_per_year(crawls).items():
+        if count >= missing:
+            last_crawl = lowest_reaching(crawls.where(year_of == year), "crawl_id", "copies", missing)
+            listed = listed.where((year_of > year) | ((year_of == year) & (F.col("crawl_id") <= last_crawl)))
             break
+        missing -= count
+    return salted_lookup(listed, details, find_hot_keys(listed, ["movie_id"]), _PLACE)
 
-    records = salted_lookup(listed, details, find_hot_keys(listed, ["movie_id"]), spread_by=["crawl_id", "entry_no"])
+
+def first_records(entries: DataFrame, details: DataFrame, cap: int = RECORD_CAP) -> DataFrame:
+    """The first `cap` records, newest year first and then in listing order, numbered from 1 in `record_no`.
+
+    At most one crawl's records beyond the cap are sorted.
+    """
+    records = records_up_to_cap(entries, details, cap)
     placed = with_position(records, [F.desc("release_year"), "crawl_id", "entry_no"])
     fields = details.drop("movie_id").columns
     return placed.where(F.col("position") <= cap).select(F.col("position").alias("record_no"), *_ENTRY, *fields)

@@ -1,4 +1,4 @@
-"""Silver and gold kept current batch by batch. What is shuffled and written follows the batch, not the table."""
+"""Silver and gold kept current batch by batch. What is read and written follows the batch, not the table."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filmstrata.functions.lists import non_empty_names, reported_countries
 from filmstrata.functions.money import total_profit, total_profit_percentage
 from filmstrata.operators.latest import WEIGHT, latest_changes
+from filmstrata.operators.skew import narrow_to
 from filmstrata.plans.silver import CLEANING_RULES, LOAD_ORDER, clean, identified_rows, is_film
 from filmstrata.reports.gold import country_entries
 from filmstrata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_RENAMES
@@ -32,8 +33,10 @@ class SilverTable:
 
     def merge(self, bronze: DataFrame) -> None:
         """Insert, update and remove films in one commit. Rows that were merged before change nothing."""
-        batch = identified_rows(bronze)
-        stored = None if self.table.version() is None else _as_bronze(self.table.read(covering=batch.select("id")))
+        batch, stored = identified_rows(bronze), None
+        if self.table.version() is not None:
+            ids = batch.select("id")
+            stored = _as_bronze(narrow_to(self.table.read(touching=ids), ids))
         changes = latest_changes(stored, batch, ["id"], LOAD_ORDER)
         self.table.commit(clean(changes.withColumns({"raw": F.struct(*CLEANING_RULES), "is_film": is_film()})))
 
@@ -69,19 +72,20 @@ class MaintainedTotals:
         self._amounts = amounts
 
     def refresh(self, silver: SilverTable) -> None:
-        """Bring the totals up to silver's last commit, reading only the films that changed."""
+        """Bring the totals up to silver's last commit, from the changed films alone unless those have expired."""
         target, reached = silver.table.version(), self._versions.latest()
         if target == reached:
             return
-        films = silver.films().withColumn(WEIGHT, F.lit(1)) if reached is None else silver.film_changes_after(reached)
+        follows = reached is not None and silver.table.has_changes_after(reached)
+        films = silver.film_changes_after(reached) if follows else silver.films().withColumn(WEIGHT, F.lit(1))
         weight = F.col(WEIGHT)
         signed = self._contributions(films).select(
             *self._keys, weight.alias("entries"), *((weight * F.col(name)).alias(name) for name in self._amounts)
         )
-        if reached is not None:
+        if follows:
             signed = signed.unionByName(self.read())
         totals = signed.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in ("entries", *self._amounts)))
-        self._versions.commit(totals.where(F.col("entries") > 0), target)
+        self._versions.publish(totals.where(F.col("entries") > 0), target)
 
     def read(self) -> DataFrame:
         """The totals as last published."""

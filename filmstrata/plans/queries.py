@@ -24,6 +24,7 @@ from filmstrata.sources.tables import (
     read_year_files,
     write_table,
 )
+from filmstrata.sources.year_files import YearFileTable
 
 # A fixed run date makes the queries repeatable; scheduled runs pass their own.
 RUN_DATE = date(2025, 3, 31)
@@ -57,8 +58,8 @@ def capped_extract(spark: SparkSession, data_dir: str, cap: int = extract.RECORD
 
 def bronze_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Combine the landed year files into bronze, store it as Parquet and CSV, and read it back."""
-    load = bronze.load_year_files(read_year_files(spark, data_dir), scratch_folder(spark, "load"), run_date)
-    return flatten(load.rows)
+    files = YearFileTable(read_year_files(spark, data_dir))
+    return flatten(bronze.load_year_files(files, scratch_folder(spark, "load"), run_date).rows)
 
 
 def combined_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def catalog_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_resume_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run while it writes silver and restart it; return each output's size and the run that finished it."""
     folder = scratch_folder(spark, "catalog")
-    finished = restart_drill(read_year_files(spark, data_dir), data_dir, folder, RUN_DATE)
+    finished = restart_drill(YearFileTable(read_year_files(spark, data_dir)), data_dir, folder, RUN_DATE)
     layers = {name: read_table(spark, folder, name) for name in (bronze.BRONZE_TABLE, silver.SILVER_TABLE)}
     sizes = (
         table.select(

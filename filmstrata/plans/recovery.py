@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.plans.bronze import YearFiles
 from filmstrata.plans.catalog import run_from_year_files
 from filmstrata.plans.ledger import Finished
 from filmstrata.plans.silver import SILVER_TABLE, build_silver
@@ -22,7 +23,7 @@ def stop_while_writing_silver(bronze: DataFrame, folder: str) -> DataFrame:
     raise RunStopped(f"stopped while writing {folder}/{SILVER_TABLE}")
 
 
-def restart_drill(files: DataFrame, source: str, output_dir: str, run_date: date) -> dict[str, Finished]:
+def restart_drill(files: YearFiles, source: str, output_dir: str, run_date: date) -> dict[str, Finished]:
     """Stop a run in the middle of silver, start it again, and return the ledger's account of the outputs."""
     with suppress(RunStopped):
         run_from_year_files(files, source, output_dir, run_date, resume=True, write_silver=stop_while_writing_silver)

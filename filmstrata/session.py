@@ -13,15 +13,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Streaming jobs keep their state, a week of request ids, on disk instead of in the executors' heap,
-# and write timestamps in the form whose Parquet statistics let a batch skip old files.
-STREAMING_SETTINGS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Create the session, or return the running one. Without `master`, spark-submit decides."""

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filmstrata.sources.folders import escape_glob
+
 # A file with quoted line breaks cannot be split between tasks, so files are kept small instead.
 RECORDS_PER_FILE = 250_000
 
@@ -46,3 +48,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     to the schema to see such records. For files whose headers differ, see `year_files`.
     """
     return spark.read.schema(schema).options(**_DIALECT, **_READ_OPTIONS).csv(path, recursiveFileLookup=True)
+
+
+def read_cells(spark: SparkSession, files: Sequence[str], width: int, line_end: str) -> DataFrame:
+    """The records of files whose headers have `width` names: `file_path`, that many text `cells`, and `ragged`.
+
+    A ragged record was written with more or fewer cells. Blank lines are no records.
+    """
+    names = [f"cell{place}" for place in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*names, "_corrupt_record")))
+    rows = reader.options(**_DIALECT, **_READ_OPTIONS).csv(list(map(escape_glob, files)), lineSep=line_end)
+    written = F.col("_corrupt_record")
+    records = rows.select("_metadata.file_path", F.array(*names).alias("cells"), written)
+    is_blank = F.regexp_like(written, F.lit(r"\A\s*\z")) & ~F.concat_ws("", "cells").rlike(r"\S")
+    return records.where(written.isNull() | ~is_blank).select("file_path", "cells", written.isNotNull().alias("ragged"))

@@ -1,11 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_temporary_folders: set[str] = set()
+_own_folders: set[str] = set()
 
 
 def _java(spark: SparkSession, class_name: str):
@@ -23,6 +24,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path; Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def folder_size(spark: SparkSession, folder: str) -> int:
     """The bytes in all files below a folder."""
     file_system, location = _locate(spark, folder)
@@ -34,11 +46,6 @@ def _entries(spark: SparkSession, folder: str):
     return file_system.listStatus(location) if file_system.exists(location) else []
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of files and folders in a folder, which is much quicker to get than their names."""
-    return len(_entries(spark, folder))
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if it does not exist."""
     names = (status.getPath().getName() for status in _entries(spark, folder))
@@ -61,22 +68,29 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that this run may remove again. One that is there already does not become its own."""
+    if not exists(spark, folder):
+        make_folder(spark, folder)
+        _own_folders.add(folder)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a fresh name that goes away when the application ends."""
+    """Create an own folder with a fresh name that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    make_own_folder(spark, folder)
     file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    _temporary_folders.add(folder)
     return folder
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder of `make_temporary_folder` before the application ends. Any other path is a KeyError."""
-    _temporary_folders.remove(folder)
-    file_system, location = _locate(spark, folder)
-    file_system.cancelDeleteOnExit(location)
-    file_system.delete(location, True)
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder if this run has made it. Any other path is left alone."""
+    if folder in _own_folders:
+        _own_folders.remove(folder)
+        file_system, location = _locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.concurrency import map_concurrently
-from filmstrata.sources.folders import make_temporary_folder, remove_temporary_folder
+from filmstrata.sources.folders import make_temporary_folder, remove_own_folder
 from filmstrata.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,7 +52,7 @@ def materialize_all(**tables: DataFrame) -> list[DataFrame]:
 def release(table: DataFrame) -> None:
     """Free the space of a table that `materialize` returned. Any other DataFrame is left alone."""
     if folder := _folder_of.pop(table, None):
-        remove_temporary_folder(table.sparkSession, folder)
+        remove_own_folder(table.sparkSession, folder)
 
 
 @contextmanager

@@ -6,6 +6,9 @@ from pyspark.sql import types as T
 
 from filmstrata.schemas import INPUT_SCHEMAS
 
+# By default a stream never reads a file that was last modified over seven days before the newest one.
+STREAM_OPTIONS = {"recursiveFileLookup": True, "maxFileAge": f"{10_000 * 365}d"}
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table lies, as one Parquet file or a folder of them."""
@@ -19,7 +22,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in its folder, at any depth and oldest first."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).options(**STREAM_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(input_path(data_dir, name))

@@ -1,8 +1,8 @@
 """Parquet tables that change in numbered commits, for jobs that update their output batch by batch.
 
 A commit is a new folder and counts once Spark has marked it complete. Committed files are never
-touched again, so a job that stops at any point leaves the last complete state readable. A table
-takes one writer at a time.
+changed, so a job that stops at any point leaves the last complete state readable. A table takes one
+writer at a time. A run removes those of its own commits that are long superseded, and none of an earlier run's.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.latest import WEIGHT
 from filmstrata.operators.skew import broadcast_if_small
 from filmstrata.sources import folders
+from filmstrata.sources.file_ranges import Extent, FileRanges, Touched
 
 # A keyed table gets a new snapshot once its changes have grown to this share of the old one's size,
 # or are spread over so many commits that listing them slows every read.
 SNAPSHOT_AT_SHARE = 0.25
 SNAPSHOT_AT_COMMITS = 1024
 
+# A table that is published anew with every batch keeps this many states, for readers that are still on one.
+PUBLISHED_STATES = 8
+
 
 class Versions:
     """A folder of numbered Parquet folders with one schema."""
@@ -36,13 +39,12 @@ class Versions:
 
     def committed(self) -> list[int]:
         """The complete versions, oldest first."""
-        if folders.count_entries(self.spark, self.path) != len(self._complete):
-            present = {int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.path)}
-            self._complete = {
-                version
-                for version in present
-                if version in self._complete or folders.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
-            }
+        present = {int(name.removeprefix("version=")) for name in folders.list_names(self.spark, self.path)}
+        self._complete = {
+            version
+            for version in present
+            if version in self._complete or folders.exists(self.spark, f"{self.folder(version)}/_SUCCESS")
+        }
         return sorted(self._complete)
 
     def latest(self) -> int | None:
@@ -52,19 +54,33 @@ class Versions:
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store rows as a version. A complete version stays as it is; an unfinished attempt is redone."""
         if version not in self.committed():
+            folders.make_own_folder(self.spark, self.folder(version))
             writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.parquet(self.folder(version))
             self._schema = rows.schema
-            self._complete.add(version)
+
+    def publish(self, rows: DataFrame, version: int) -> None:
+        """Commit the whole state of a small table, and let old states expire."""
+        self.commit(rows, version)
+        self.expire(before=self.committed()[-PUBLISHED_STATES:][0])
+
+    def expire(self, before: int) -> None:
+        """Remove the lower versions that this run has written."""
+        for version in self.committed():
+            if version < before:
+                folders.remove_own_folder(self.spark, self.folder(version))
 
     def size(self, versions: Sequence[int]) -> int:
         """The stored bytes of the given versions."""
         return sum(folders.folder_size(self.spark, self.folder(version)) for version in versions)
 
-    def read(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, with their number in `version`."""
+    def read(self, versions: Sequence[int], files: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the given versions, or of just some of their files, with their number in `version`."""
         reader = self.spark.read.option("basePath", self.path)
-        return (reader.schema(self._schema) if self._schema else reader).parquet(*map(self.folder, versions))
+        reader = reader.schema(self._schema) if self._schema else reader
+        if files is None:
+            return reader.parquet(*map(self.folder, versions))
+        return reader.parquet(*files) if files else reader.parquet(self.folder(versions[-1])).limit(0)
 
     def require_latest(self) -> int:
         """The newest complete version, which must exist."""
@@ -83,12 +99,16 @@ class KeyedTable:
 
     A commit writes only what changes: each row that enters with weight +1 and an exact copy of each
     row that leaves with weight -1. Totals built on the table follow it by adding up those weights.
-    Every `review_every` commits, the table checks whether a new snapshot is worth its cost.
+    Rows are stored in the order of their `extent`, by default the first key. Every `review_every`
+    commits, the table checks whether a new snapshot is worth its cost.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], review_every: int = 16):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], review_every: int = 16, extent: Extent | None = None
+    ):
         self.keys = list(keys)
         self._review_every = review_every
+        self._extent = extent or Extent.at(self.keys[0])
         self._snapshots = Versions(spark, f"{path}/snapshots")
         self._changes = Versions(spark, f"{path}/changes")
 
@@ -96,39 +116,59 @@ class KeyedTable:
         """The number of the last commit, or None before the first."""
         return max(self._snapshots.committed() + self._changes.committed(), default=None)
 
-    def read(self, where: Column | None = None, covering: DataFrame | None = None) -> DataFrame:
-        """The current rows; optionally those that meet a condition and are `possible_matches` of `covering`.
+    def read(self, where: Column | None = None, touching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition.
+
+        With `touching`, a column of longs, only files that may hold these values are opened. The result then has
+        every row whose extent holds one, and some rows between those.
 
         A row is current unless its key was retired after it entered. While the retired keys are few
         enough to broadcast, the table is read without a shuffle.
         """
         base = self._snapshots.require_latest()
-        rows, retired = self._snapshots.read([base]), None
-        if pending := self._versions_after(base):
-            changes = self._changes.read(pending)
-            rows = rows.unionByName(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
-            retired = changes.where(F.col(WEIGHT) < 0).select(*self.keys, "version")
+        pending = self._versions_after(base)
+        wanted, snapshot_files, change_files = F.lit(True), None, None
+        if touching is not None:
+            in_snapshot, in_changes = self._ranges(self._snapshots, [base]), self._ranges(self._changes, pending)
+            touched = Touched(touching, {**in_snapshot, **in_changes})
+            wanted = touched.holds(self._extent)
+            snapshot_files, change_files = touched.files(in_snapshot), touched.files(in_changes)
         if where is not None:
-            rows = rows.where(where)
-        if covering is not None:
-            rows = possible_matches(rows, covering)
-        return (rows if retired is None else self._without(rows, retired)).drop("version")
+            wanted &= where
+
+        rows = self._snapshots.read([base], snapshot_files).where(wanted)
+        if pending:
+            changes = self._changes.read(pending, change_files).where(wanted)
+            rows = rows.unionByName(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
+            rows = self._without(rows, changes.where(F.col(WEIGHT) < 0).select(*self.keys, "version"))
+        return rows.drop("version")
+
+    def has_changes_after(self, version: int) -> bool:
+        """Whether the commit with the next number has been made, and has not expired."""
+        return version + 1 in self._changes.committed()
 
     def changes_after(self, version: int) -> DataFrame:
-        """The weighted rows of all commits after `version`, of which there must be at least one."""
+        """The weighted rows of all commits after a version that `has_changes_after`."""
         return self._changes.read(self._versions_after(version)).drop("version")
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Apply weighted rows as the given or else the next version. A version is applied only once."""
         current = self.version()
         if current is None:
-            self._snapshots.commit(changes.drop(WEIGHT), version or 0)
+            self._snapshots.commit(self._extent.arrange(changes.drop(WEIGHT), self.keys), version or 0)
             return
         version = current + 1 if version is None else version
         if version > current:
-            self._changes.commit(changes, version)
+            self._changes.commit(self._extent.arrange(changes, self.keys), version)
             if self._snapshot_is_due():
-                self._snapshots.commit(self.read(), version)
+                self._take_snapshot(version)
+
+    def _take_snapshot(self, version: int) -> None:
+        """The snapshot before it stays with its changes, for readers that are still on them."""
+        previous = self._snapshots.require_latest()
+        self._snapshots.commit(self._extent.arrange(self.read(), self.keys), version)
+        self._snapshots.expire(before=previous)
+        self._changes.expire(before=previous + 1)
 
     def _snapshot_is_due(self) -> bool:
         base = self._snapshots.latest()
@@ -138,6 +178,10 @@ class KeyedTable:
         grown = self._changes.size(pending) >= SNAPSHOT_AT_SHARE * self._snapshots.size([base])
         return grown or len(pending) >= SNAPSHOT_AT_COMMITS
 
+    def _ranges(self, commits: Versions, versions: Sequence[int]) -> FileRanges:
+        per_version = (self._extent.file_ranges(commits.spark, commits.folder(version)) for version in versions)
+        return {path: ends for ranges in per_version for path, ends in ranges.items()}
+
     def _without(self, rows: DataFrame, retired: DataFrame) -> DataFrame:
         renamed = retired.toDF(*(f"_{name}" for name in retired.columns))
         later = [F.col("_version") > F.col("version"), *(F.col(f"_{key}") == F.col(key) for key in self.keys)]

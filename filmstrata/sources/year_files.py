@@ -5,16 +5,16 @@ are handled as rows (`file_path`, `landed_at`, `csv_text`) and cut up with colum
 No step shuffles or leaves the JVM, and all of them work on streams too.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader
 
 from filmstrata.functions.casts import to_score, to_whole_number
 from filmstrata.functions.generators import evaluated_once
 from filmstrata.schemas import FILM_FIELDS, FILM_TYPES
+from filmstrata.sources.tables import STREAM_OPTIONS
 
 # A year file is called movies_data_<year>.csv, and is only loaded if it has the column adult.
 NAME_PREFIX = "movies_data_"
@@ -30,7 +30,7 @@ _RECORD = r'(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z))(?:[^"\r\n]++|"[^"]*+"?)++'
 # A cell and its comma; the group leaves out the quotes around a quoted cell.
 _CELL = r'"?((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 _CELL_READERS = {T.LongType(): to_whole_number, T.FloatType(): to_score}
 _NUMBER_READERS = {name: _CELL_READERS[kind] for name, kind in FILM_TYPES.items() if kind in _CELL_READERS}
@@ -41,16 +41,21 @@ def year_file_name(year: int) -> str:
     return f"{NAME_PREFIX}{year}{NAME_SUFFIX}"
 
 
-def scan_landing_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Every file below a folder as one row; pass `spark.read` or `spark.readStream`.
+def has_year_file_name(path: Column) -> Column:
+    """Whether the last part of a path is a year file's name; case matters."""
+    name = F.substring_index(path, "/", -1)
+    return name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)
 
-    A file is one value, so it must fit into a task's memory and stay below Spark's 2 GB limit.
+
+def stream_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The year files that land below a folder, one row each. Files with other names are never opened.
+
+    A file is one value here, so it must fit into a task's memory. `landing` loads files of any size.
     """
     files = (
-        reader.format("binaryFile")
+        spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(folder)
+        .load(folder, pathGlobFilter=f"{NAME_PREFIX}*{NAME_SUFFIX}", **STREAM_OPTIONS)
     )
     return files.select(
         F.col("path").alias("file_path"),
@@ -71,19 +76,48 @@ def _cell_text(cell: Column) -> Column:
     return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
 
 
-def with_outcome(files: DataFrame) -> DataFrame:
-    """Add each file's `header` names and its `outcome`: 'loaded', or the first reason to skip it."""
-    name, text = F.substring_index("file_path", "/", -1), F.col("csv_text")
-    first_record = F.ltrim(F.regexp_extract(text, _RECORD, 0), F.lit(_BYTE_ORDER_MARK))
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    outcome = (
-        F.when(~(name.startswith(NAME_PREFIX) & name.endswith(NAME_SUFFIX)), "ignored")
-        .when(~text.rlike(r"\S"), "empty")
+def header_names(text: Column) -> Column:
+    """The cells of a text's first record."""
+    return _cells(F.ltrim(F.regexp_extract(text, _RECORD, 0), F.lit(BYTE_ORDER_MARK)))
+
+
+def count_quotes(text: Column) -> Column:
+    """The number of double quotes in a text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+
+
+def outcome(name_matches: Column, is_blank: Column, quotes: Column, is_unreadable: Column) -> Column:
+    """For a file with a `header`: 'loaded', or the first reason to skip it."""
+    return (
+        F.when(~name_matches, "ignored")
+        .when(is_unreadable, "unreadable")
+        .when(is_blank, "empty")
         .when(F.array_position("header", REQUIRED_COLUMN) == 0, "no_adult_column")
         .when(quotes.bitwiseAND(1) == 1, "open_quote")
         .otherwise(LOADED)
     )
-    return files.withColumn("header", evaluated_once(_cells(first_record))).withColumn("outcome", outcome)
+
+
+def with_outcome(files: DataFrame) -> DataFrame:
+    """Add each file's `header` names and its `outcome`."""
+    text = F.col("csv_text")
+    judged = outcome(has_year_file_name(F.col("file_path")), ~text.rlike(r"\S"), count_quotes(text), F.lit(False))
+    return files.withColumn("header", evaluated_once(header_names(text))).withColumn("outcome", judged)
+
+
+def field_places() -> Column:
+    """The place of each film field in a `header`, from 1; null if it is absent."""
+    return F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in FILM_FIELDS))
+
+
+def with_film_fields(
+    records: DataFrame, ragged: Column, read_text: Callable[[Column], Column] = lambda cell: cell
+) -> DataFrame:
+    """Add the 16 typed film fields and `malformed` to records with their `cells` and the fields' `places` in them."""
+    raw = {f"_{name}": F.try_element_at("cells", F.col("places")[i]) for i, name in enumerate(FILM_FIELDS)}
+    typed = {name: _NUMBER_READERS.get(name, read_text)(F.col(f"_{name}")) for name in FILM_FIELDS}
+    junk = ((F.col(f"_{name}") != "") & F.col(name).isNull() for name in _NUMBER_READERS)
+    return records.withColumns(raw).withColumns(typed).withColumn("malformed", F.greatest(ragged, *junk))
 
 
 def record_count() -> Column:
@@ -97,17 +131,29 @@ def parse_records(files: DataFrame, carry: Sequence[str] = ("file_path",)) -> Da
     It holds the `carry` columns of its file, `record_no`, the `record` as written, the 16 typed
     film fields and `malformed`, which marks junk in a number cell or a cell count unlike the header's.
     """
-    places = F.array(*(F.nullifzero(F.array_position("header", name)).cast("int") for name in FILM_FIELDS))
     records = (
         with_outcome(files)
         .where(F.col("outcome") == LOADED)
-        .select(*carry, "csv_text", F.size("header").alias("width"), places.alias("places"))
+        .select(*carry, "csv_text", F.size("header").alias("width"), field_places().alias("places"))
         .select("*", F.posexplode(_records()).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
         .withColumn("cells", evaluated_once(_cells(F.col("record"))))
-        .withColumns({f"_{name}": F.try_element_at("cells", F.col("places")[i]) for i, name in enumerate(FILM_FIELDS)})
-        .withColumns({name: _NUMBER_READERS.get(name, _cell_text)(F.col(f"_{name}")) for name in FILM_FIELDS})
     )
-    ragged = F.size("cells") != F.col("width")
-    junk = ((F.col(f"_{name}") != "") & F.col(name).isNull() for name in _NUMBER_READERS)
-    return records.select(*carry, "record_no", "record", *FILM_FIELDS, F.greatest(ragged, *junk).alias("malformed"))
+    typed = with_film_fields(records, F.size("cells") != F.col("width"), _cell_text)
+    return typed.select(*carry, "record_no", "record", *FILM_FIELDS, "malformed")
+
+
+class YearFileTable:
+    """Rows of year files as the sources of a load, with the same two views as a `landing.LandingFolder`."""
+
+    def __init__(self, files: DataFrame):
+        self.spark = files.sparkSession
+        self._files = files.withColumn("source_path", F.col("file_path"))
+
+    def outcomes(self) -> DataFrame:
+        """Each `source_path` with its `outcome`."""
+        return with_outcome(self._files).select("source_path", "outcome")
+
+    def records(self) -> DataFrame:
+        """The records of the loaded files: `source_path`, the 16 typed film fields and `malformed`."""
+        return parse_records(self._files, carry=["source_path"]).drop("record_no", "record")

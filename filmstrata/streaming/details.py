@@ -6,18 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filmstrata.functions.times import HOUR_MICROS, MINUTE_MICROS, micros_between, utc_hour_start
 from filmstrata.operators.latest import latest_changes, replacement_changes
+from filmstrata.operators.skew import narrow_to
 from filmstrata.operators.temporal import merge_intervals
 from filmstrata.plans.details import record_fields
 from filmstrata.schemas import detail_body_schema
+from filmstrata.sources.file_ranges import Extent
 from filmstrata.sources.responses import HTTP_NOT_FOUND, HTTP_THROTTLED, RESPONSE_ORDER, parse_bodies
 from filmstrata.sources.versioned import KeyedTable, Versions
-from filmstrata.streaming.job import StreamingJob, cached, pass_over
+from filmstrata.streaming.job import StreamingJob
+from filmstrata.streaming.requests import SeenRequests
 
 CURRENT_FIELDS = ("title", "status", "release_date", "budget", "revenue", "vote_count")
 
-# How far the stream may stray from the order of `landed_at`. The time from fetch to landing is unlimited.
-LANDING_DISORDER = "7 days"
-
 BURST_GAP_MICROS = 5 * MINUTE_MICROS
 
 
@@ -25,22 +25,6 @@ def _outcomes(responses: DataFrame) -> DataFrame:
     return parse_bodies(responses, detail_body_schema("id")).drop("body")
 
 
-def _once_per_request(responses: DataFrame) -> DataFrame:
-    """Each response in the batch that first holds it, for a query in update mode.
-
-    Copies share their `landed_at`, so a watermark on it bounds the state. Unlike `dropDuplicates`, an
-    aggregation collapses them within each task, so that no single task receives them all.
-    """
-    return (
-        responses.withWatermark("landed_at", LANDING_DISORDER)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*responses.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 class CurrentDetails(StreamingJob):
     """Keeps each film's current details: the latest usable response, unless a 404 came after it.
 
@@ -54,7 +38,7 @@ class CurrentDetails(StreamingJob):
         self._table = KeyedTable(spark, f"{folder}/details", ["movie_id"])
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(responses).foreachBatch(self._decide)
+        return self._for_each_batch(responses, self._decide)
 
     def _decide(self, responses: DataFrame, batch_id: int) -> None:
         """Insert, update and delete the films that a batch decides anew."""
@@ -63,7 +47,8 @@ class CurrentDetails(StreamingJob):
             .where(F.col("usable") | (F.col("http_status") == HTTP_NOT_FOUND))
             .select("movie_id", "request_id", "fetched_at", *record_fields(CURRENT_FIELDS), "usable")
         )
-        stored = None if self._table.version() is None else self._table.read(covering=responses.select("movie_id"))
+        ids = responses.select("movie_id")
+        stored = None if self._table.version() is None else narrow_to(self._table.read(touching=ids), ids)
         self._table.commit(latest_changes(stored, deciding, ["movie_id"], RESPONSE_ORDER), batch_id)
 
     def result(self) -> DataFrame:
@@ -82,14 +67,14 @@ class FetchProgress(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._hours = Versions(spark, f"{folder}/hours")
+        self._requests = SeenRequests(spark, f"{folder}/requests")
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(_once_per_request(_outcomes(responses))).outputMode("update").foreachBatch(self._add)
+        return self._for_each_batch(_outcomes(responses), self._add)
 
-    def _add(self, requests: DataFrame, batch_id: int) -> None:
+    def _add(self, responses: DataFrame, batch_id: int) -> None:
         published = self._hours.committed()
         if batch_id in published:
-            pass_over(requests)
             return
         status = F.col("http_status")
         named = {
@@ -103,13 +88,13 @@ class FetchProgress(StreamingJob):
             "other_failures": ~F.greatest(*named.values()),
             "landed_late": micros_between("fetched_at", "landed_at") > HOUR_MICROS,
         }
-        counts = requests.select(
+        counts = self._requests.first_seen(responses, batch_id).select(
             utc_hour_start("fetched_at").alias("hour_start"),
             *(holds.eqNullSafe(True).cast("bigint").alias(name) for name, holds in counted.items()),
         )
         if published:
             counts = counts.unionByName(self._hours.read_latest())
-        self._hours.commit(counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counted)), batch_id)
+        self._hours.publish(counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counted)), batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read_latest()
@@ -126,33 +111,28 @@ class RetryBursts(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/bursts", ["movie_id", "first_at"])
+        reach = Extent(F.unix_micros("first_at") - BURST_GAP_MICROS, F.unix_micros("last_at") + BURST_GAP_MICROS)
+        self._table = KeyedTable(spark, f"{folder}/bursts", ["movie_id", "first_at"], extent=reach)
+        self._requests = SeenRequests(spark, f"{folder}/requests")
 
     def writer(self, responses: DataFrame) -> DataStreamWriter:
-        failures = _once_per_request(_outcomes(responses).where(~F.col("usable"))).select(
+        return self._for_each_batch(_outcomes(responses).where(~F.col("usable")), self._merge)
+
+    def _merge(self, responses: DataFrame, batch_id: int) -> None:
+        pieces = self._requests.first_seen(responses, batch_id).select(
             "movie_id",
             F.col("fetched_at").alias("first_at"),
             F.col("fetched_at").alias("last_at"),
             F.lit(1).alias("failures"),
             F.col("http_status").eqNullSafe(HTTP_THROTTLED).cast("int").alias("throttled"),
         )
-        return self._checkpointed(failures).outputMode("update").foreachBatch(self._merge)
-
-    def _merge(self, failures: DataFrame, batch_id: int) -> None:
-        with cached(failures):
-            instant = F.unix_micros("first_at")
-            size, earliest, latest = failures.agg(F.count("*"), F.min(instant), F.max(instant)).first()
-            stored = None
-            if self._table.version() is not None:
-                if not size:
-                    return
-                nearby = (F.col("last_at") >= F.timestamp_micros(F.lit(earliest - BURST_GAP_MICROS))) & (
-                    F.col("first_at") <= F.timestamp_micros(F.lit(latest + BURST_GAP_MICROS))
-                )
-                stored = self._table.read(nearby, covering=failures.select("movie_id"))
-            pieces = failures if stored is None else failures.unionByName(stored)
-            bursts = merge_intervals(pieces, "movie_id", BURST_GAP_MICROS, ["failures", "throttled"])
-            self._table.commit(replacement_changes(stored, bursts), batch_id)
+        stored = None
+        if self._table.version() is not None:
+            nearby = self._table.read(touching=pieces.select(F.unix_micros("first_at")))
+            stored = narrow_to(nearby, pieces.select("movie_id"))
+            pieces = pieces.unionByName(stored)
+        bursts = merge_intervals(pieces, "movie_id", BURST_GAP_MICROS, ["failures", "throttled"])
+        self._table.commit(replacement_changes(stored, bursts), batch_id)
 
     def result(self) -> DataFrame:
         return self._table.read(where=F.col("failures") >= 2)

@@ -1,17 +1,14 @@
 """What all streaming jobs have in common."""
 
-import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from filmstrata.sources.scratch import scratch_scope
 from filmstrata.sources.tables import stream_input
 
-log = logging.getLogger(__name__)
-
 
 class StreamingJob(ABC):
     """A job that keeps its tables and its progress in one folder on shared storage.
@@ -47,25 +44,16 @@ class StreamingJob(ABC):
     def _checkpointed(self, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.folder}/progress")
 
+    def _for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+        """A writer that hands each batch and its number to `apply`, and then frees the scratch tables of that."""
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Start a job from its saved progress, let it process everything that has landed, and stop it."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if ignored := sum(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%d rows came too far out of order and were ignored; replay the tables to include them", ignored)
-
+        def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                apply(batch, batch_id)
 
-def pass_over(batch: DataFrame) -> None:
-    """Compute and discard a batch that was applied before. Spark saves the state only of batches that it computes."""
-    batch.write.format("noop").mode("append").save()
+        return self._checkpointed(rows).foreachBatch(apply_in_scope)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read several times. Its lineage stays, so a lost executor only costs time."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
+def catch_up(writer: DataStreamWriter) -> None:
+    """Start a job from its saved progress, let it process everything that has landed, and stop it."""
+    writer.trigger(availableNow=True).start().awaitTermination()

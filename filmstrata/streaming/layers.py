@@ -51,7 +51,7 @@ class LiveCounts(StreamingJob):
         self._counts.refresh(self.silver)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return self._checkpointed(arrivals).foreachBatch(lambda batch, _: self._absorb(batch))
+        return self._for_each_batch(arrivals, lambda batch, _: self._absorb(batch))
 
     def _absorb(self, arrivals: DataFrame) -> None:
         self.silver.merge(arrivals)

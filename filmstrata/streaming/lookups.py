@@ -5,32 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from filmstrata.functions.times import HOUR_MICROS, micros_between, period_number
-from filmstrata.operators.bloom import possible_matches
-from filmstrata.operators.latest import replacement_changes
-from filmstrata.operators.skew import find_hot_keys
-from filmstrata.operators.temporal import answered_periods, first_answer_within
+from filmstrata.operators.latest import WEIGHT, replacement_changes
+from filmstrata.operators.skew import find_hot_keys, narrow_to
+from filmstrata.operators.temporal import first_answer_within
 from filmstrata.schemas import detail_body_schema, listing_body_schema
+from filmstrata.sources.file_ranges import Extent
 from filmstrata.sources.responses import usable_responses
-from filmstrata.sources.versioned import KeyedTable, Versions
+from filmstrata.sources.scratch import materialize
+from filmstrata.sources.versioned import KeyedTable
 from filmstrata.streaming.job import StreamingJob
 
 _EVENT = ("movie_id", "request_id", "fetched_at")
 
 
+def _rows_near(table: KeyedTable, events: DataFrame, hours_later: list[int]) -> DataFrame:
+    """At least a table's rows for the films of some events, in the hours that lie so much later than each."""
+    later = events.withColumn("later", F.explode(F.lit(hours_later)))
+    film_hours = later.select("movie_id", (F.col("hour") + F.col("later")).alias("hour"))
+    return narrow_to(table.read(touching=film_hours.select("hour")), film_hours)
+
+
 class ListingLookup(StreamingJob):
     """Matches each listing of a film with the film's first usable detail response within the next hour.
 
     Spark's stream-stream join would pair every listing of a popular film with every response in the
-    hour, and would need a watermark that drops late rows. Instead each batch is added to a log of
-    narrow events, and only the listings in the film-hours that it touches are matched again.
+    hour, and would need a watermark that drops late rows. Instead the responses are logged in
+    order of time, and only the listings in the film-hours that a batch touches are matched again.
     """
 
     inputs = ("listing_pages", "detail_responses")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._events = Versions(spark, f"{folder}/events")
-        self._matches = KeyedTable(spark, f"{folder}/matches", ["movie_id", "request_id"])
+        self._details = KeyedTable(spark, f"{folder}/details", ["movie_id", "request_id"], extent=Extent.at("hour"))
+        self._matches = KeyedTable(spark, f"{folder}/matches", ["movie_id", "request_id"], extent=Extent.at("hour"))
 
     def writer(self, listings: DataFrame, details: DataFrame) -> DataStreamWriter:
         listed = (
@@ -41,26 +49,24 @@ class ListingLookup(StreamingJob):
         )
         answered = usable_responses(details, detail_body_schema("id")).select(*_EVENT, F.lit(True).alias("is_detail"))
         events = listed.unionByName(answered).withColumn("hour", period_number("fetched_at", HOUR_MICROS))
-        return self._checkpointed(events).foreachBatch(self._match)
+        return self._for_each_batch(events, self._match)
 
     def _match(self, events: DataFrame, batch_id: int) -> None:
-        self._events.commit(events, batch_id)
-        batch, is_first = self._events.read([batch_id]), self._matches.version() is None
-        hour, is_detail = F.col("hour"), F.col("is_detail")
-        first_hour, last_hour = batch.agg(F.zeroifnull(F.min(hour)), F.zeroifnull(F.max(hour))).first()
+        batch = materialize(events.distinct(), "events")
+        listings, details = (batch.where(side).drop("is_detail") for side in ("NOT is_detail", "is_detail"))
+        self._details.commit(details.withColumn(WEIGHT, F.lit(1)), batch_id)
 
-        # The range of hours lets Parquet statistics skip old files; the touched film-hours pick the rows within it.
-        nearby = self._events.read(self._events.committed()).where(hour.between(first_hour - 1, last_hour + 1))
-        listings, details, stored = batch.where(~is_detail).select(*_EVENT, "hour"), nearby.where(is_detail), None
-        if not is_first:
-            hours = F.when(is_detail, answered_periods("fetched_at", HOUR_MICROS)).otherwise(F.array(hour))
-            touched = batch.select("movie_id", F.explode(hours).alias("hour"))
-            stored = self._matches.read(hour.between(first_hour - 1, last_hour), covering=touched)
-            listings = listings.unionByName(stored.drop("answer"))
-            details = possible_matches(details.withColumn("hour", F.explode(hours)), touched)
+        answers, stored = details.select(*_EVENT), None
+        if self._matches.version() is not None:
+            # A stored listing keeps its answer unless a new response beats it; a new one needs all responses near it.
+            stored = materialize(_rows_near(self._matches, details, hours_later=[-1, 0]), "matches")
+            held = stored.where(F.isnotnull("answer")).select("movie_id", "answer.*")
+            logged = _rows_near(self._details, listings, hours_later=[0, 1]).select(*_EVENT)
+            answers = materialize(answers.unionByName(held).unionByName(logged).distinct(), "answers")
+            listings = listings.unionByName(stored.drop("answer")).distinct()
 
-        answers, popular = details.select(*_EVENT).distinct(), find_hot_keys(nearby, ["movie_id"])
-        matches = first_answer_within(listings.distinct(), answers, popular, "fetched_at", HOUR_MICROS)
+        popular = find_hot_keys(listings.select("movie_id").union(answers.select("movie_id")), ["movie_id"])
+        matches = first_answer_within(listings, answers, popular, "fetched_at", HOUR_MICROS)
         self._matches.commit(replacement_changes(stored, matches), batch_id)
 
     def result(self) -> DataFrame:

@@ -3,8 +3,10 @@
 import json
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from itertools import product
 from pathlib import Path
 
 import duckdb
@@ -17,21 +19,25 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from filmstrata.crosscheck import load_sql
-from filmstrata.operators import bloom, ranking, repeats, sketches, skew
+from filmstrata.operators import ranking, repeats, sketches, skew
 from filmstrata.plans.silver import build_silver
 from filmstrata.schemas import INPUT_SCHEMAS
+from filmstrata.sources.versioned import Versions
 
 MONDAY = datetime(2025, 1, 6, tzinfo=timezone.utc)
 
+# Every text of up to three of the characters that CSV tools are known to mishandle.
+HARD_TEXTS = ["".join(text) for size in (1, 2, 3) for text in product(',"\r\n\t \\#\0😀\u2028\ufeff', repeat=size)]
+
 
 def lower_limits(patch: pytest.MonkeyPatch) -> None:
-    """Make small inputs take the paths meant for huge tables: hot keys, many blocks, a crowded Bloom filter."""
+    """Make small inputs take the paths meant for huge tables: hot keys, many blocks, no broadcasts."""
     patch.setattr(skew, "HOT_KEY_ROWS", 4)
     patch.setattr(skew, "BROADCAST_BYTES", 0)
     patch.setattr(ranking, "POSITIONS_PER_BLOCK", 2)
     patch.setattr(repeats, "ROWS_PER_PART", 7)
     patch.setattr(repeats, "COPIES_KEPT_TOGETHER", 2)
-    patch.setattr(bloom, "FILTER_WORDS", 2)
+    patch.setattr(ranking, "BITS_PER_PASS", 2)
     patch.setattr(sketches, "MERGE_BRANCHES", 2)
 
 
@@ -197,6 +203,21 @@ def files_below(folder: Path | str) -> Mapping[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def opened_files() -> Iterator[set[str]]:
+    """The files of versioned tables that the reads within a block are going to scan."""
+    opened, read = set(), Versions.read
+
+    def noting_files(*arguments) -> DataFrame:
+        rows = read(*arguments)
+        opened.update(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Versions, "read", noting_files)
+        yield opened
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark ends up with once it has computed a result."""
     result.collect()

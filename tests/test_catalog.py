@@ -10,6 +10,7 @@ from filmstrata.plans.ledger import Finished, RunLedger
 from filmstrata.plans.recovery import RunStopped, stop_while_writing_silver
 from filmstrata.plans.silver import read_films
 from filmstrata.registry import all_queries
+from filmstrata.sources.year_files import YearFileTable
 from tests.support import detail, files_below, listing, page_of, rows_of, table_of, write_inputs, year_file
 
 RUN_DATE = date(2025, 3, 31)
@@ -21,7 +22,7 @@ def command(line: str) -> None:
 
 
 def test_a_stopped_run_resumes_without_trusting_half_written_output(spark, tmp_path):
-    files, folder = table_of(spark, "year_files", [year_file(TWO_FILMS)]), str(tmp_path)
+    files, folder = YearFileTable(table_of(spark, "year_files", [year_file(TWO_FILMS)])), str(tmp_path)
 
     def run(**options) -> dict[str, Finished]:
         return catalog.run_from_year_files(files, "landing", folder, RUN_DATE, resume=True, **options)
@@ -74,7 +75,7 @@ def test_full_run_from_responses_and_a_capped_rerun(spark, tmp_path, caplog):
     films = read_films(spark, str(out))
     assert rows_of(films, "title", "sample_date") == [("one", "2025-02-02"), ("two", "2025-02-02")]
     assert {"extracted", "combined.csv", "bronze", "silver", "gold", "audit"} < {path.name for path in out.iterdir()}
-    assert "null_count" in caplog.text and "max_budget" in caplog.text
+    assert "bronze row" in caplog.text and "null_count" in caplog.text and "max_budget" in caplog.text
 
     command(f"{run} --cap 1 --resume")
     assert stage_rows() == [1, 1, 1]

@@ -14,6 +14,7 @@ from filmstrata.reports.ratings import rank_by_rating
 from filmstrata.schemas import BRONZE_SCHEMA, SILVER_COLUMNS
 from filmstrata.sources.csv_files import read_csv
 from filmstrata.sources.tables import read_bronze, read_table
+from filmstrata.sources.year_files import YearFileTable
 from tests.support import bronze_of, film, films_of, rows_of, table_of, write_inputs, year_file
 
 
@@ -28,13 +29,13 @@ def landed(spark):
 
 
 def test_bronze_is_stored_as_parquet_and_csv_with_an_account_of_the_files(spark, landed, tmp_path):
-    bronze.load_year_files(landed, str(tmp_path), date(2020, 1, 1))
-    load = bronze.load_year_files(landed, str(tmp_path), date(2025, 3, 31))
+    bronze.load_year_files(YearFileTable(landed), str(tmp_path), date(2020, 1, 1))
+    load = bronze.load_year_files(YearFileTable(landed), str(tmp_path), date(2025, 3, 31))
     stored = read_table(spark, str(tmp_path), bronze.BRONZE_TABLE)
     assert stored.schema == BRONZE_SCHEMA
     assert rows_of(stored, "id", "sample_date") == [(None, "2025-03-31"), (1, "2025-03-31"), (1, "2025-03-31")]
     assert rows_of(read_csv(spark, str(tmp_path / bronze.COMBINED_CSV), BRONZE_SCHEMA)) == rows_of(stored)
-    assert rows_of(load.skipped_files, "outcome") == [("ignored",), ("no_adult_column",)]
+    assert rows_of(load.sources, "outcome", "records") == [("ignored", 0), ("loaded", 3), ("no_adult_column", 0)]
     assert load.malformed_records == 1
 
 

@@ -9,12 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.operators import repeats, skew
-from filmstrata.operators.bloom import possible_matches
 from filmstrata.operators.components import connected_components
 from filmstrata.operators.latest import latest_changes, latest_per_key, replacement_changes
 from filmstrata.operators.neighbours import nearest_targets
 from filmstrata.operators.pagerank import pagerank
-from filmstrata.operators.ranking import top_k, top_k_per_group, with_position, with_totals_before
+from filmstrata.operators.ranking import lowest_reaching, top_k, top_k_per_group, with_position, with_totals_before
 from filmstrata.operators.temporal import first_answer_within, merge_intervals
 from tests.support import at, frame, rows_of, solve_pagerank
 
@@ -97,12 +96,25 @@ def test_group_aggregates(spark, rng, either_path):
     assert rows_of(result) == sorted((key, id, min(i for k, i in rows if k == key)) for key, id in rows)
 
 
-def test_bloom_filter_keeps_every_match_and_little_else(spark):
+def test_narrowing_keeps_every_match_and_everything_if_the_keys_are_too_many(spark, monkeypatch):
     rows = spark.range(100_000).select(F.nullif("id", F.lit(50)).alias("key"))
-    wanted = {None, *range(0, 100_000, 7)}
-    kept = {key for (key,) in rows_of(possible_matches(rows, frame(spark, "key long", [(key,) for key in wanted])))}
-    assert wanted <= kept
-    assert len(kept - wanted) < 10
+    wanted = frame(spark, "key long", [(key,) for key in (None, *range(0, 100_000, 7))])
+    assert rows_of(skew.narrow_to(rows, wanted)) == rows_of(wanted)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    assert skew.narrow_to(rows, wanted) is rows
+
+
+def test_every_hot_key_is_salted_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    rows = spark.range(10_000).select((F.col("id") % 4000).alias("key"))
+    marked = skew.find_hot_keys(rows, ["key"]).mark(rows)
+    assert rows_of(marked.where(skew.is_hot()).select("key").distinct()) == [(key,) for key in range(2000)]
+
+
+@pytest.mark.parametrize("total, key", [(1, -(2**63)), (3, 7), (4, 8), (9, 2**63 - 1)])
+def test_the_key_at_which_a_running_total_is_reached(spark, total, key):
+    rows = frame(spark, "key long, amount long", [(8, 5), (2**63 - 1, 1), (7, 2), (-(2**63), 1)]).coalesce(1)
+    assert lowest_reaching(rows, "key", "amount", total) == key
 
 
 def test_copies_are_whole_and_evenly_spread(spark, monkeypatch):

@@ -3,23 +3,21 @@
 import csv
 import io
 import math
-from itertools import cycle, product
+from itertools import cycle
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from filmstrata.schemas import detail_body_schema
-from filmstrata.sources import csv_files, scratch
+from filmstrata.sources import csv_files, folders, scratch, versioned
 from filmstrata.sources.deliveries import split_by_arrival
+from filmstrata.sources.landing import LandingFolder
 from filmstrata.sources.responses import parse_bodies
-from filmstrata.sources.versioned import KeyedTable
-from filmstrata.sources.year_files import parse_records, scan_landing_folder, with_outcome
+from filmstrata.sources.versioned import KeyedTable, Versions
+from filmstrata.sources.year_files import parse_records, with_outcome
 from tests.awkward_catalogue import BROKEN_BODIES
-from tests.support import at, detail, files_below, frame, rows_of, table_of, year_file
-
-# Every text of up to three of the characters that CSV tools are known to mishandle.
-HARD_TEXTS = ["".join(text) for size in (1, 2, 3) for text in product(',"\r\n\t \\#\0😀\u2028\ufeff', repeat=size)]
+from tests.support import HARD_TEXTS, at, detail, files_below, frame, rows_of, table_of, year_file
 
 
 def one_file(spark, text: str):
@@ -85,7 +83,7 @@ def test_files_on_disk_are_found_at_any_depth(spark, tmp_path):
     (tmp_path / "movies_data_1999.csv").write_text("adult,title\r\nTrue,Één\r\n", encoding="utf-8-sig")
     (tmp_path / "deep" / "movies_data_1999.csv").write_text("title,adult\nTwo,False\n")
     (tmp_path / "notes.txt").write_text("adult,title\nTrue,Stray\n")
-    records = parse_records(scan_landing_folder(spark.read, str(tmp_path)))
+    records = LandingFolder(spark, str(tmp_path)).records()
     assert rows_of(records, "adult", "title") == [("False", "Two"), ("True", "Één")]
 
 
@@ -111,6 +109,25 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_scope_frees_its_scratch_tables_but_for_those_it_keeps(spark):
+    def is_stored(files: list[str]) -> bool:
+        return folders.exists(spark, files[0])
+
+    with scratch.scratch_scope():
+        with scratch.scratch_scope() as keep:
+            step, result = scratch.materialize_all(step=spark.range(3), result=spark.range(4))
+            step, result = step.inputFiles(), keep(result).inputFiles()
+        assert is_stored(result) and not is_stored(step)
+    assert not is_stored(result)
+
+
+def test_only_folders_that_this_run_made_are_ever_removed(spark, tmp_path):
+    for folder in (tmp_path, tmp_path / "new"):
+        folders.make_own_folder(spark, str(folder))
+        folders.remove_own_folder(spark, str(folder))
+    assert list(tmp_path.iterdir()) == []
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     assert scratch.scratch_root("hdfs:///shared", master) == "hdfs:///shared"
@@ -157,3 +174,15 @@ def test_a_failed_commit_leaves_the_last_state_and_a_repeated_one_changes_nothin
     table.commit(changes(spark, (2, "b", 1)), version=1)
     assert files_below(tmp_path) == files
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+
+
+def test_long_superseded_versions_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "PUBLISHED_STATES", 2)
+    table, states = KeyedTable(spark, str(tmp_path), ["key"], review_every=1), Versions(spark, f"{tmp_path}/states")
+    for key in range(4):
+        table.commit(changes(spark, (key, "a", 1)))
+        states.publish(spark.range(key), key)
+    left = sorted(f"{path.parent.name} {path.name[-1]}" for path in tmp_path.glob("*/version=*"))
+    assert left == ["changes 3", "snapshots 2", "snapshots 3", "states 2", "states 3"]
+    assert table.read().count() == 4
+    assert table.has_changes_after(2) and not table.has_changes_after(1)

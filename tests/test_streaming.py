@@ -1,21 +1,27 @@
 """Streaming jobs under late rows, repeated rows, restarts and batches that Spark hands over twice."""
 
+import os
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from filmstrata import cli
-from filmstrata.sources.year_files import scan_landing_folder
+from filmstrata.sources.year_files import stream_landing_folder
 from filmstrata.streaming.details import CurrentDetails, FetchProgress, RetryBursts
 from filmstrata.streaming.job import StreamingJob, catch_up
 from filmstrata.streaming.layers import BronzeIngest, LiveCounts
 from filmstrata.streaming.lookups import ListingLookup
-from tests.support import at, detail, film, land, listing, page_of, rows_of, year_file
+from tests.support import at, detail, film, land, listing, opened_files, page_of, rows_of, year_file
 
 DAY = 24 * 60
 
 
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * DAY * 60,) * 2)
+
+
 class Deployment:
     """A job with its input and output folders. Every delivery is handled by a newly started job."""
 
@@ -23,11 +29,22 @@ class Deployment:
         self.inputs, self.output = folder / "in", folder / "out"
         self._start = lambda: kind(spark, str(self.output))
 
-    def deliver(self, **tables: list[dict]):
-        land(self.inputs, **tables)
+    def catch_up(self) -> StreamingJob:
         job = self._start()
         catch_up(job.follow(str(self.inputs)))
-        return job.result()
+        return job
+
+    def deliver(self, **tables: list[dict]):
+        land(self.inputs, **tables)
+        return self.catch_up().result()
+
+    def deliver_old_files(self, **tables: list[dict]):
+        """Land files as a backlog does that is moved in with its modification times kept."""
+        earlier = set(self.inputs.rglob("*"))
+        land(self.inputs, **tables)
+        for file in set(self.inputs.rglob("*")) - earlier:
+            backdate(file, days=30)
+        return self.catch_up().result()
 
     def deliver_and_crash(self, **tables: list[dict]):
         """Stop after the job has stored a delivery but before Spark has noted that, and restart."""
@@ -61,7 +78,8 @@ def test_files_on_disk_can_be_ingested_as_they_land(spark, tmp_path):
     job = BronzeIngest(spark, f"{tmp_path}/out")
     for year in (2020, 2021):
         (landing / f"movies_data_{year}.csv").write_text(f"adult,id\nFalse,{year}\n")
-        catch_up(job.writer(scan_landing_folder(spark.readStream, str(landing))))
+        backdate(landing / f"movies_data_{year}.csv", days=30 * (year - 2020))
+        catch_up(job.writer(stream_landing_folder(spark, str(landing))))
     assert rows_of(job.result(), "id") == [(2020,), (2021,)]
 
 
@@ -93,11 +111,49 @@ def test_late_responses_count_once_in_their_own_hour(deploy):
     assert rows_of(hours) == [(at(0), 2, 1, 0, 0, 1, 1), (at(60), 1, 0, 0, 1, 0, 0)]
 
 
-def test_rows_far_out_of_landing_order_are_reported(deploy, caplog):
+def test_rows_far_out_of_landing_order_count_once(deploy):
     progress = deploy(FetchProgress)
-    progress.deliver(detail_responses=[detail(1, 1, minute=30 * DAY)])
-    progress.deliver(detail_responses=[detail(2, 1, minute=0)])
-    assert "1 rows came too far out of order" in caplog.text
+    progress.deliver(detail_responses=[detail(1, 1, minute=30 * DAY), detail(2, 1)])
+    hours = progress.deliver_old_files(detail_responses=[detail(2, 1), detail(3, 1), detail(3, 1)])
+    assert rows_of(hours, "hour_start", "requests") == [(at(0), 2), (at(30 * DAY), 1)]
+
+
+def test_a_delayed_failure_links_two_others_whatever_has_landed_since(deploy):
+    def failures(*minutes: int) -> list[dict]:
+        return [detail(minute, 1, status=500, minute=minute) for minute in minutes]
+
+    bursts = deploy(RetryBursts)
+    bursts.deliver(detail_responses=failures(0, 10, 30 * DAY))
+    assert rows_of(bursts.deliver_old_files(detail_responses=failures(0, 5))) == [(1, at(0), at(10), 3, 0)]
+
+
+@pytest.mark.parametrize(
+    "kind, old, column, expected",
+    [
+        (BronzeIngest, [year_file("adult,id\nno,2\n")], "id", [2]),
+        (LiveCounts, [film(2)], "name", ["Chad", "Drama", "May"]),
+        (CurrentDetails, [detail(2, 2)], "movie_id", [2]),
+        (ListingLookup, [listing(1, 1, 1, page_of([7])), detail(2, 7)], "detail_request_id", [2]),
+    ],
+)
+def test_files_that_land_with_an_old_modification_time_are_read(deploy, kind, old, column, expected):
+    job = deploy(kind)
+    job.deliver(movies_bronze=[], **dict.fromkeys(kind.inputs, []))
+    result = job.deliver_old_files(**{name: [row] for name, row in zip(kind.inputs, old)})
+    assert rows_of(result, column) == [(value,) for value in expected]
+
+
+def test_one_very_late_row_does_not_open_the_hours_between(uncoalesced, tmp_path):
+    lookup, hours = Deployment(uncoalesced, ListingLookup, tmp_path), range(0, 800, 10)
+    lookup.deliver(
+        listing_pages=[listing(hour, 1, 1, page_of([7]), minute=60 * hour) for hour in hours],
+        detail_responses=[detail(hour, 7, minute=60 * hour + 30) for hour in hours],
+    )
+    land(lookup.inputs, detail_responses=[detail(1000 + hour, 7, minute=60 * hour + 1) for hour in (0, 790)])
+    with opened_files() as opened:
+        job = lookup.catch_up()
+    assert len(opened) == 2 and len(list(lookup.output.glob("matches/snapshots/*/*.parquet"))) == 8
+    assert rows_of(job.result(), "wait_ms") == [(60_000,)] * 2 + [(1_800_000,)] * 78
 
 
 def test_a_late_failure_merges_two_bursts(deploy):
@@ -125,14 +181,7 @@ def test_listings_and_details_meet_whichever_lands_first(deploy, either_path):
     assert rows_of(second) == [(1, 7, 23, 660_000), (1, 8, None, None), (2, 9, 22, 1_800_000)]
 
 
-def test_the_command_line_works_off_a_backlog_in_small_batches(spark, tmp_path, monkeypatch):
-    def own_session(_, settings):
-        session = spark.newSession()
-        for name, value in (settings | {"spark.sql.shuffle.partitions": "2"}).items():
-            session.conf.set(name, value)
-        return session
-
-    monkeypatch.setattr(cli, "build_session", own_session)
+def test_the_command_line_works_off_a_backlog_in_small_batches(spark, tmp_path):
     for request_id in (1, 2):
         land(tmp_path / "in", detail_responses=[detail(request_id, 1)])
     cli.main(f"stream fetch_progress --input {tmp_path}/in --output {tmp_path}/out --files-per-batch 1".split())
