@@ -1,16 +1,26 @@
 """k-means as the models use it."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
+log = logging.getLogger(__name__)
+
 # For points of about unit spread, clustering stops once no centre moves further than this.
 SETTLED_MOVEMENT = 0.02
 
+MAX_ITERATIONS = 300
+
 
 def with_cluster(points: DataFrame, name: str, clusters: int, seed: int) -> DataFrame:
     """Replace the vector in `features` by the number of its cluster, from 0, in the column `name`.
 
-    Spark's default solver fails if there are fewer distinct points than clusters; the row solver does not.
+    It warns if the centres have not settled within `MAX_ITERATIONS`. Spark's default solver fails
+    if there are fewer distinct points than clusters; the row solver does not.
     """
-    k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=SETTLED_MOVEMENT, solver="row", predictionCol=name)
-    return k_means.fit(points).transform(points).drop("features")
+    settings = {"maxIter": MAX_ITERATIONS, "tol": SETTLED_MOVEMENT, "solver": "row"}
+    model = KMeans(k=clusters, seed=seed, predictionCol=name, **settings).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means for %s stopped after %d iterations and may not have converged", name, MAX_ITERATIONS)
+    return model.transform(points).drop("features")

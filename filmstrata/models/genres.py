@@ -1,26 +1,65 @@
-"""Genres suggested by the plot summary, for films that have none and so drop out of the genre reports."""
+"""Genres suggested by the plot summary, for films that have none and so drop out of the genre reports.
+
+The model is multinomial naive Bayes, kept as two tables and applied by joins. So it knows every word and
+every genre of the train films, and takes space only for the pairs of them that occur.
+"""
 
 import logging
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import distinct_names
 from filmstrata.models.holdout import TEST, TRAIN, Predictions, in_split, split_of
 from filmstrata.models.words import has_overview, overview_words
-from filmstrata.sources.scratch import materialize
+from filmstrata.operators.skew import lookup
+from filmstrata.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-# The model knows the most common words and genres only, which bounds the copy that every task holds.
-VOCABULARY_SIZE = 32_768
-SUGGESTED_GENRES = 128
+# Added to the count of every word in every genre.
+SMOOTHING = 0.1
+
+
+def _fixed_log(value: Column) -> Column:
+    """A logarithm in whole millionths. Sums of these do not depend on their order, so equal overviews score alike."""
+    return F.round(F.ln(value) * 1e6).cast("long")
+
+
+def _fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each genre's `prior` and the score of a word `unseen` in it; and what each seen word `gains` over that."""
+    examples = train.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
+    occurrences = examples.withColumn("word", F.explode("words")).groupBy("word", "genre")
+    gains = materialize(occurrences.agg(_fixed_log(1 + F.sum("weight") / SMOOTHING).alias("gains")), "word_gains")
+    vocabulary = max(gains.select("word").distinct().count(), 1)
+    unseen = SMOOTHING / (F.sum(F.col("weight") * F.size("words")) + SMOOTHING * vocabulary)
+    genres = examples.groupBy("genre").agg(_fixed_log(F.sum("weight")).alias("prior"), _fixed_log(unseen).alias("unseen"))
+    return materialize(genres, "genres"), gains
+
+
+def _with_likeliest_genre(texts: DataFrame, genres: DataFrame, gains: DataFrame) -> DataFrame:
+    """The choice is among the genres that have seen one of a film's words; failing those, it is the most common."""
+    words = texts.select("id", F.explode("words").alias("word"))
+    evidence = (
+        lookup(words, gains, ["word"], spread_by=["id"], how="left", row_bytes=96)
+        .groupBy("id", "genre")
+        .agg(F.sum("gains").alias("gains"), F.count_if(F.isnull("genre")).alias("new_words"))
+    )
+    candidate = F.when(F.isnotnull("genre"), F.struct("genre", "prior", "unseen", "gains"))
+    per_film = (
+        lookup(evidence, genres, ["genre"], spread_by=["id"], how="left")
+        .groupBy("id")
+        .agg(F.collect_list(candidate).alias("candidates"), F.sum("new_words").alias("new_words"))
+    )
+    known_words = F.size("words") - F.col("new_words")
+    scores = F.transform("candidates", lambda c: F.struct(c.prior + known_words * c.unseen + c.gains, c.genre.alias("genre")))
+    [most_common] = genres.agg(F.max_by("genre", F.struct("prior", "genre"))).first()
+    likeliest = F.coalesce(F.array_max(scores)["genre"], F.lit(most_common))
+    return texts.join(per_film, "id", "left").select("id", "split", "genres", likeliest.alias("predicted_genre"))
 
 
 def suggest_genres(films: DataFrame) -> Predictions:
-    """A genre for every film with an overview, by naive Bayes on its words; scored by the share of hits.
+    """A genre for every film with an overview, from all its words; scored by the share of hits.
 
     A film with several genres is an example of each, with its weight divided among them.
     """
@@ -28,23 +67,10 @@ def suggest_genres(films: DataFrame) -> Predictions:
     described = films.where(has_overview()).select(
         "id", split_of(F.size(genres) > 0), genres.alias("genres"), overview_words().alias("words")
     )
-    texts = materialize(described, "overviews")
-    train = texts.where(in_split(TRAIN))
-    examples = train.select("words", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
-
-    common = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(SUGGESTED_GENRES)
-    names = [row["genre"] for row in common.collect()]
-    labels = F.lit(names).cast("array<string>")
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(train)
-    if len(names) > 1 and vectorizer.vocabulary:
-        labelled = examples.withColumn("label", F.array_position(labels, F.col("genre")) - 1).where("label >= 0")
-        model = NaiveBayes(weightCol="weight", smoothing=0.1, probabilityCol="").fit(vectorizer.transform(labelled))
-        scored = model.transform(vectorizer.transform(texts))
-    else:
-        scored = texts.withColumn("prediction", F.lit(0))
-
-    scored = scored.withColumn("predicted_genre", F.get(labels, F.col("prediction").cast("int")))
+    with scratch_scope() as keep:
+        texts = materialize(described, "overviews")
+        scored = keep(materialize(_with_likeliest_genre(texts, *_fit(texts.where(in_split(TRAIN)))), "suggestions"))
     hit = F.array_contains("genres", F.col("predicted_genre"))
     [hit_rate] = scored.where(in_split(TEST)).agg(F.avg(hit.cast("int"))).first()
     log.info("genre suggestions: hit rate on the test films is %s", hit_rate)
-    return Predictions(scored.select("id", "split", "predicted_genre"), hit_rate)
+    return Predictions(scored.drop("genres"), hit_rate)

@@ -1,68 +1,46 @@
 """Plot themes that recur across the catalogue, found without labels.
 
-Overviews are too short to cluster word by word, as two films on one theme may share none. So the
-word vectors are first projected onto their principal components, where words that occur together
-point the same way, and k-means runs on those few dimensions (latent semantic analysis).
+Overviews are too short to cluster word by word, as two films on one theme may share none. So they are first
+embedded in a few dimensions, where words that occur together point the same way, and k-means runs on those.
 """
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import PCA, CountVectorizer, Normalizer, StandardScaler
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.money import share
 from filmstrata.models.clusters import with_cluster
+from filmstrata.models.embedding import embed
 from filmstrata.models.words import has_overview, overview_words
 from filmstrata.operators.ranking import top_k_per_group
 from filmstrata.sources.scratch import materialize
 
-# The projection uses this many of the most common words. Keywords are chosen from all words.
-PROJECTED_WORDS = 512
-
-# A word in a greater share of the overviews than this is a function word of their language.
-COMMON_WORD_SHARE = 0.15
-
 KEYWORDS_PER_THEME = 8
 
-
-def _project(vectors: DataFrame, vocabulary: int, dimensions: int) -> DataFrame:
-    """Add `features`: each overview's direction along the principal components.
-
-    An overview with most of the vocabulary says nothing about which words go together, and a single
-    one would make Spark treat all vectors as dense. The components are learnt without them.
-    """
-    telling = materialize(vectors.where(2 * F.size("known") <= vocabulary).select("present"), "word_vectors")
-    stages = [
-        Normalizer(inputCol="present", outputCol="even"),
-        StandardScaler(inputCol="even", outputCol="weighted"),
-        PCA(inputCol="weighted", outputCol="projected", k=min(dimensions, vocabulary)),
-        Normalizer(inputCol="projected", outputCol="features"),
-    ]
-    return Pipeline(stages=stages).fit(telling if telling.count() > 1 else vectors).transform(vectors)
-
-
-def _cluster(texts: DataFrame, most_films: int, themes: int, seed: int) -> DataFrame:
-    """Add a `theme` to the texts that hold any of the projected words, and leave out the others."""
-    vectorizer = CountVectorizer(
-        inputCol="words", outputCol="present", vocabSize=PROJECTED_WORDS, minDF=2, maxDF=most_films
-    ).fit(texts)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return texts.withColumn("theme", F.lit(0)).limit(0)
-
-    known = texts.withColumn("known", F.filter("words", lambda word: word.isin(vocabulary))).where(F.size("known") > 0)
-    points = _project(vectorizer.transform(known), len(vocabulary), themes)
-    return with_cluster(materialize(points.select(*texts.columns, "features"), "theme_points"), "theme", themes, seed)
-
-
-def _keywords(themed: DataFrame, most_films: int) -> DataFrame:
-    """Per theme, the words that are both frequent in it and rare elsewhere."""
-    counts = themed.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
-    scored = (
-        counts.withColumn("everywhere", F.sum("count").over(Window.partitionBy("word")))
-        .where(F.col("everywhere") <= most_films)
-        .withColumn("score", F.col("count") * (F.col("count") / F.col("everywhere")) ** 3)
-    )
+# The theme of films whose overview is missing, a placeholder or without a word.
+NO_THEME = -1
+
+
+def _assign_themes(texts: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Add a `theme` to every film."""
+    described = texts.where(F.size("words") > 0)
+    if described.isEmpty():
+        return texts.withColumn("theme", F.lit(NO_THEME))
+    vectors = embed(described, themes, seed).withColumn("vector", array_to_vector("vector"))
+    directions = Normalizer(inputCol="vector", outputCol="features").transform(vectors).drop("vector")
+    return texts.join(with_cluster(directions, "theme", themes, seed), "id", "left").fillna({"theme": NO_THEME})
+
+
+def _keywords(themed: DataFrame) -> DataFrame:
+    """Per theme, the words that add most to its divergence from all overviews: frequent in it, and rarer elsewhere."""
+    described = themed.where(F.col("theme") != NO_THEME)
+    sizes = described.groupBy("theme").agg(F.count("*").alias("films"))
+    sizes = sizes.withColumn("all_films", F.sum("films").over(Window.partitionBy()))
+    counts = described.select("theme", F.explode("words").alias("word")).groupBy("theme", "word").count()
+    in_theme = F.col("count") / F.col("films")
+    overall = F.sum("count").over(Window.partitionBy("word")) / F.col("all_films")
+    scored = counts.join(F.broadcast(sizes), "theme").withColumn("score", in_theme * F.ln(in_theme / overall))
     return (
         top_k_per_group(scored, ["theme"], [F.desc("score"), "word"], KEYWORDS_PER_THEME)
         .groupBy("theme")
@@ -73,21 +51,20 @@ def _keywords(themed: DataFrame, most_films: int) -> DataFrame:
 def follow_themes(films: DataFrame, themes: int = 12, seed: int = 1) -> DataFrame:
     """One row per theme and release year: the theme's keywords, its films, and their share of the year's releases.
 
-    `share_change` is the difference from the year before in percentage points, null if that year has
-    no releases. A film without a telling overview has no theme but still counts as a release.
+    `share_change` is the difference from the year before in percentage points, null if that year has no
+    releases. Films without an overview count under `NO_THEME`, so a year's rows add up to its releases.
     """
     words = F.when(has_overview(), F.array_distinct(overview_words()))
-    texts = materialize(films.select("year", words.alias("words")), "overviews")
-    described = texts.where(F.col("words").isNotNull())
-    most_films = max(2, int(COMMON_WORD_SHARE * described.count()))
-    themed = _cluster(described, most_films, themes, seed)
+    texts = materialize(films.select("id", "year", words.alias("words")), "overviews")
+    themed = materialize(_assign_themes(texts, themes, seed), "themes")
 
     # With one row per theme and four-digit year at most, the tables joined here are bounded.
     calendar = (
-        texts.groupBy("year")
+        themed.groupBy("year")
         .agg(F.count("*").alias("releases"))
-        .withColumn("theme", F.explode(F.sequence(F.lit(0), F.lit(themes - 1))))
-        .join(F.broadcast(_keywords(themed, most_films)), "theme")
+        .withColumn("theme", F.explode(F.sequence(F.lit(NO_THEME), F.lit(themes - 1))))
+        .join(F.broadcast(themed.select("theme").distinct()), "theme")
+        .join(F.broadcast(_keywords(themed)), "theme", "left")
         .join(F.broadcast(themed.groupBy("theme", "year").count()), ["theme", "year"], "left")
         .withColumn("films", F.zeroifnull("count"))
         .withColumn("share_pct", share(F.col("films"), F.col("releases")))

@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.models import earnings, genres, segments, themes
+from filmstrata.models import clusters, earnings, genres, segments, themes
 from filmstrata.sources.scratch import materialize
-from tests.support import film, films_of, rows_of
+from tests.support import film, films_of, frame, rows_of
 
 TOPICS = {genre: [f"{genre.lower()}{n}" for n in range(60)] for genre in ("Space", "Crime", "Любовь")}
 FILLERS = ["the", "and", "of"]
@@ -75,7 +75,7 @@ def test_profitable_films_get_higher_probabilities(films):
     assert rows.probability.between(0, 1).all()
 
 
-def test_genres_are_recovered_whatever_the_case_of_the_overview(films):
+def test_genres_are_recovered_whatever_the_case_of_the_overview(films, either_path):
     shouted = F.when(F.col("id") % 5 == 0, F.upper("overview")).otherwise(F.col("overview"))
     predictions = genres.suggest_genres(films.withColumn("overview", shouted))
     rows = rows_of(predictions.rows.join(films, "id"), "split", "predicted_genre", "overview")
@@ -110,6 +110,8 @@ def test_segments_are_compact_and_described_by_their_means(films):
 
 def test_planted_themes_are_found_with_their_trend(films):
     rows = themes.follow_themes(films, themes=3).toPandas()
+    assert rows.groupby("year").films.sum().to_dict() == dict(rows_of(films.groupBy("year").count()))
+    rows = rows[rows.theme != themes.NO_THEME].copy()
     topic_of = {word: genre for genre, words in TOPICS.items() for word in words}
     rows["topics"] = [" ".join({topic_of[word] for word in keywords.split(", ")}) for keywords in rows.keywords]
     assert set(rows.topics) == set(TOPICS)
@@ -118,3 +120,32 @@ def test_planted_themes_are_found_with_their_trend(films):
     space = rows[rows.topics == "Space"].set_index("year")
     assert space.share_pct[2010] == 0 and space.share_change[2011] == space.share_pct[2011] > 25
     assert math.isnan(space.share_change[2008])
+
+
+def themed_films(spark, sizes: list[int]):
+    """For each size that many films, whose plots draw on 70 words of their own."""
+    rng = random.Random(3)
+    planted = [theme for theme, size in enumerate(sizes) for _ in range(size)]
+    plots = (" ".join(FILLERS + [f"t{theme}w{rng.randrange(70)}" for _ in range(8)]) for theme in planted)
+    return frame(spark, "id long, year int, overview string", [(id, 2020, plot) for id, plot in enumerate(plots)])
+
+
+@pytest.mark.parametrize("sizes", [[300] * 8 + [150] * 4, [2700, 300]])
+def test_rarer_themes_and_a_dominant_one_are_all_found(spark, sizes):
+    rows = rows_of(themes.follow_themes(themed_films(spark, sizes), themes=len(sizes)), "keywords", "films")
+    found = {" ".join({word.partition("w")[0] for word in keywords.split(", ")}): count for keywords, count in rows}
+    assert found == {f"t{theme}": size for theme, size in enumerate(sizes)}
+
+
+def test_hundreds_of_genres_and_a_large_vocabulary_are_all_learnt(spark):
+    rng = random.Random(4)
+    plots = (" ".join(f"g{id // 25}w{rng.randrange(130)}" for _ in range(20)) for id in range(300 * 25))
+    rows = [(id, [f"Genre {id // 25}"], plot) for id, plot in enumerate(plots)]
+    assert len({word for id, _, plot in rows if id % 5 for word in plot.split()}) > 32_768
+    assert genres.suggest_genres(frame(spark, "id long, genres array<string>, overview string", rows)).test_score > 0.95
+
+
+def test_clustering_says_when_it_has_not_converged(films, monkeypatch, caplog):
+    monkeypatch.setattr(clusters, "MAX_ITERATIONS", 1)
+    segments.segment_films(films)
+    assert "may not have converged" in caplog.text
