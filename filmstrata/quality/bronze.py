@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from filmstrata.functions.casts import digest
 from filmstrata.functions.generators import one_row_each
 from filmstrata.functions.lists import names_where, quoted_names, reported_countries, split_list_text
-from filmstrata.operators.latest import latest_per_key
+from filmstrata.operators.sketches import merged_sketches
+from filmstrata.operators.skew import find_hot_keys, with_group_aggregates
 from filmstrata.plans.links import film_list_texts
 from filmstrata.plans.silver import CLEANING_RULES, LOAD_ORDER, is_film
 from filmstrata.quality.profile import SKETCH_PRECISION
@@ -25,22 +26,20 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
     """Every bronze row that does not reach silver, with its `outcome` and the place where it is stored.
 
     `bronze` must be read straight from Parquet. File and row number tell identical copies apart in
-    the same way on every retry, and a join on them is even, however skewed the ids are.
+    the same way on every retry. A row is shuffled once at most: not at all if its id is null or hot.
     """
     origin = {"source_file": F.col("_metadata.file_path"), "source_row": F.col("_metadata.row_index")}
     rows = bronze.withColumns(origin).select(*BRONZE_COLUMNS, *origin)
-    picked = latest_per_key(rows.where(F.col("id").isNotNull()), ["id"], LOAD_ORDER)
+    identified = rows.where(F.col("id").isNotNull())
+    picked = F.max_by(F.struct(*origin), F.struct(*dict.fromkeys([*LOAD_ORDER, *rows.columns])))
     outcome = (
-        F.when(F.col("id").isNull(), "no_id")
-        .when(F.col("picked").isNull(), "superseded")
+        F.when(F.col("picked") != F.struct(*origin), "superseded")
         .when(F.col("title").isNull(), "no_title")
         .when(~is_film(), "bad_date")
     )
-    return (
-        rows.join(picked.select(*origin, F.lit(True).alias("picked")), list(origin), "left")
-        .select(*BRONZE_COLUMNS, outcome.alias("outcome"), *origin)
-        .where(F.col("outcome").isNotNull())
-    )
+    judged = with_group_aggregates(identified, find_hot_keys(identified, ["id"]), picked=picked)
+    dropped = judged.select(*BRONZE_COLUMNS, outcome.alias("outcome"), *origin).where(F.col("outcome").isNotNull())
+    return dropped.unionByName(rows.where(F.col("id").isNull()).withColumn("outcome", F.lit("no_id")))
 
 
 def reconcile_loads(bronze: DataFrame, folder: str) -> DataFrame:
@@ -126,12 +125,10 @@ def measure_list_damage(bronze: DataFrame) -> DataFrame:
 
 def sketch_films_per_load(bronze: DataFrame) -> DataFrame:
     """Per country and load, a summary of bounded size of its film ids. A new load only adds rows."""
-    return (
-        bronze.where(F.col("id").isNotNull())
-        .withColumn("country", F.explode(reported_countries(split_list_text("production_countries"))))
-        .groupBy("country", "sample_date")
-        .agg(F.hll_sketch_agg("id", SKETCH_PRECISION).alias("ids"))
-    )
+    countries = F.explode(reported_countries(split_list_text("production_countries")))
+    entries = bronze.where(F.col("id").isNotNull()).withColumn("country", countries)
+    sketch = {"ids": F.hll_sketch_agg("id", SKETCH_PRECISION)}
+    return merged_sketches(entries, ["country", "sample_date"], sketch, F.hll_union_agg)
 
 
 def estimate_growth(sketches: DataFrame) -> DataFrame:

@@ -17,10 +17,11 @@ RECONCILED_FIELDS = ("budget", "release_date", "revenue", "status", "title")
 
 
 def sample_listings(responses: DataFrame) -> DataFrame:
-    """Per release year, the film that heads the latest usable, non-empty first page: a sign that fetching works."""
+    """Per release year, when its latest usable first page was fetched and which film heads it: null if it is empty."""
     pages = usable_responses(responses.where(F.col("page") == 1), listing_body_schema("id", "popularity"))
-    heads = pages.select("release_year", "crawl_id", *RESPONSE_ORDER, F.inline(F.slice("body.results", 1, 1)))
-    return latest_per_key(heads, ["release_year"], RESPONSE_ORDER).drop("fetched_at")
+    page = ["release_year", "crawl_id", "request_id", "fetched_at"]
+    heads = pages.select(*page, F.slice("body.results", 1, 1).alias("head"))
+    return latest_per_key(heads, ["release_year"], RESPONSE_ORDER).select(*page, F.inline_outer("head"))
 
 
 def audit_crawls(responses: DataFrame) -> DataFrame:

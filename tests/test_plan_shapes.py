@@ -3,14 +3,14 @@
 import re
 
 import pytest
-from pyspark import SparkContext
 
-from filmstrata.plans import gold, incremental, silver
+from filmstrata.operators import skew
+from filmstrata.plans import extract, gold, incremental, silver
+from filmstrata.quality.bronze import dropped_rows
 from filmstrata.registry import all_queries
-from filmstrata.sources import tables
 from filmstrata.sources.tables import read_bronze, read_year_files
 from filmstrata.sources.year_files import parse_records
-from tests.support import bronze_of, film, physical_plan, rows_of
+from tests.support import bronze_of, film, opened_files, physical_plan, rows_of
 
 # The JVM leaves larger methods to its interpreter, which makes a stage several times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -49,13 +49,31 @@ def test_year_files_are_parsed_without_a_shuffle_by_code_that_gets_compiled(spar
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < LARGEST_COMPILED_METHOD
 
 
-def test_a_single_row_group_of_text_is_dealt_out_once_before_parsing(spark, data_dir, monkeypatch):
-    usual = all_queries()["listing_entries"](spark, data_dir)
-    monkeypatch.setattr(tables, "TEXT_BYTES_PER_TASK", 1)
-    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
-    dealt = all_queries()["listing_entries"](spark, data_dir)
-    assert shuffles(physical_plan(dealt)) == shuffles(physical_plan(usual)) + 1
-    assert rows_of(dealt) == rows_of(usual)
+def test_reconciliation_shuffles_bronze_once_and_a_hot_id_not_at_all(uncoalesced, data_dir, monkeypatch):
+    bronze = read_bronze(uncoalesced, data_dir)
+    assert shuffles(physical_plan(dropped_rows(bronze))) == 1
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    plan = physical_plan(dropped_rows(bronze))
+    assert shuffles(plan) == 2 and "partial_max_by" in plan and "SortMergeJoin" not in plan
+
+
+def test_little_more_than_the_cap_is_sorted_when_the_newest_year_is_far_larger(spark, either_path):
+    year = "IF(id < 50000, 2024, 2023) AS release_year"
+    entries = spark.range(60_000).selectExpr(year, "id DIV 40 AS crawl_id", "id % 40 AS entry_no", "id % 1000 AS id")
+    details = spark.range(0, 1000, 2).toDF("movie_id")
+    assert extract.records_up_to_cap(entries, details, cap=250).count() == 260
+
+
+def test_a_batch_of_one_film_opens_a_small_part_of_the_stored_table(uncoalesced, tmp_path):
+    table = incremental.SilverTable(uncoalesced, str(tmp_path))
+    table.merge(bronze_of(uncoalesced, *map(film, range(400))))
+    table.merge(bronze_of(uncoalesced, *(film(id, budget=200) for id in range(0, 400, 2))))
+    assert len(table.films().inputFiles()) == 16
+
+    with opened_files() as opened:
+        table.merge(bronze_of(uncoalesced, film(120, budget=300)))
+    assert len(opened) == 2
+    assert rows_of(table.film_changes_after(1), "id", "budget", "weight") == [(120, 200, -1), (120, 300, 1)]
 
 
 def test_an_updated_table_is_read_without_a_shuffle(uncoalesced, tmp_path):
