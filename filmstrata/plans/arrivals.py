@@ -1,29 +1,16 @@
 """A bronze table that accumulates loads and takes in late and repeated deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.skew import narrow_to
-from filmstrata.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
-from filmstrata.sources import folders
+from filmstrata.schemas import BRONZE_COLUMNS
+from filmstrata.sources.loads import StoredLoads
 from filmstrata.sources.scratch import materialize_all
 
 
-class BronzeTable:
-    """Bronze rows in one Parquet partition per load. Rows are only ever added."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        folders.make_folder(spark, path)
-
-    def read(self) -> DataFrame:
-        """The rows stored now. The result does not see rows that are added later."""
-        return self._spark.read.schema(BRONZE_SCHEMA).parquet(self._path)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows as they are, repeats included."""
-        rows.select(*BRONZE_COLUMNS).write.mode("append").partitionBy("sample_date").parquet(self._path)
+class BronzeTable(StoredLoads):
+    """Stored loads that deliveries are merged into."""
 
     def merge(self, arrivals: DataFrame) -> DataFrame:
         """Add each delivered row that is not stored yet to its own load, and return the row counts per load.

@@ -1,12 +1,14 @@
 """The batch jobs as queries on a folder of input tables. What they store goes to a scratch folder."""
 
+from dataclasses import asdict
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.plans import bronze, catalog, extract, gold, history, incremental, silver
+from filmstrata.functions.times import utc_date
+from filmstrata.plans import bronze, catalog, extract, gold, history, incremental, silver, upkeep
 from filmstrata.plans.arrivals import BronzeTable
 from filmstrata.plans.details import latest_details
 from filmstrata.plans.links import link_names
@@ -24,6 +26,7 @@ from filmstrata.sources.tables import (
     read_year_files,
     write_table,
 )
+from filmstrata.sources.versioned import Versions
 from filmstrata.sources.year_files import YearFileTable
 
 # A fixed run date makes the queries repeatable; scheduled runs pass their own.
@@ -79,13 +82,17 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.chart_rows(gold.publish_reports(films, folder))
 
 
+def _as_chart_rows(spark: SparkSession, report: str, counts: dict[str, int]) -> DataFrame:
+    values = F.map_from_arrays(F.lit(list(counts)), F.lit([float(count) for count in counts.values()]))
+    return spark.tvf.posexplode(values).select(F.lit(report), F.col("pos") + 1, "key", "value")
+
+
 def catalog_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from the API responses to gold; return the chart rows and the rows written per stage."""
     folder = scratch_folder(spark, "catalog")
     finished = catalog.run_from_responses(spark, data_dir, folder, RUN_DATE)
     stages = [extract.EXTRACT_OUTPUT, bronze.BRONZE_TABLE, silver.SILVER_TABLE]
-    row_counts = F.map_from_arrays(F.lit(stages), F.lit([float(finished[stage].row_count) for stage in stages]))
-    stage_rows = spark.tvf.posexplode(row_counts).select(F.lit("stage_rows"), F.col("pos") + 1, "key", "value")
+    stage_rows = _as_chart_rows(spark, "stage_rows", {stage: finished[stage].row_count for stage in stages})
     return gold.chart_rows(gold.read_reports(spark, folder)).union(stage_rows)
 
 
@@ -112,6 +119,29 @@ def bronze_merge_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.merge(read_arrivals(spark, data_dir))
 
 
+def bronze_compaction(spark: SparkSession, data_dir: str, target_bytes: int = upkeep.TARGET_FILE_BYTES) -> DataFrame:
+    """Store bronze with each day's deliveries in files of their own, compact it, and count its rows and files."""
+    table = BronzeTable(spark, scratch_folder(spark, "bronze"))
+    table.append(read_bronze(spark, data_dir))
+    table.append(read_arrivals(spark, data_dir), delivery=utc_date("arrived_at"))
+    before = upkeep.count_files(table)
+    upkeep.compact(table, target_bytes)
+    files = {"files_before": upkeep.of_load(before), "files_after": upkeep.of_load(upkeep.count_files(table))}
+    rows = F.count("*").alias("row_count"), F.count_distinct("id").alias("distinct_ids")
+    return table.read().groupBy("sample_date").agg(*rows).withColumns(files)
+
+
+def deleted_films_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze and silver, erase the films that the source has deleted, and publish the reports without them."""
+    folder, rows = scratch_folder(spark, "purge"), read_bronze(spark, data_dir)
+    loads, films = BronzeTable(spark, f"{folder}/bronze"), Versions(spark, f"{folder}/silver")
+    loads.append(rows)
+    films.commit(silver.build_silver(rows), 0)
+    purge = upkeep.purge_films(loads, films, upkeep.deleted_ids(read_detail_responses(spark, data_dir)))
+    reports = gold.publish_reports(films.read_latest(), folder)
+    return gold.chart_rows(reports).union(_as_chart_rows(spark, "purge", asdict(purge)))
+
+
 def _bronze_then_arrivals(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_bronze(spark, data_dir), *split_by_arrival(read_arrivals(spark, data_dir), "arrived_at")]
 

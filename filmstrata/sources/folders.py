@@ -52,14 +52,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The bytes in each file of a folder."""
+    return [status.getLen() for status in _entries(spark, folder)]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file or folder to a path that is still free."""
+    """Move a file or folder to a path that is still free. A folder from within an own folder stays this run's own."""
     file_system, old = _locate(spark, source)
     _, new = _locate(spark, target)
     if file_system.exists(new):
         raise FileExistsError(target)
     if not file_system.rename(old, new):
         raise OSError(f"could not move {source} to {target}")
+    if source.rpartition("/")[0] in _own_folders and file_system.getFileStatus(new).isDirectory():
+        _own_folders.add(target)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
