@@ -16,6 +16,9 @@ from filmstrata.llm.tasks import row_function
 _LOWER, _UPPER, _DIGIT, _SPACE, _PUNCTUATION, _SYMBOL = range(6)
 _CLASS_OF_CATEGORY = {"L": _LOWER, "M": _LOWER, "N": _DIGIT}
 
+# Different words are counted per stretch of this many. Over a whole text their share would fall with its length.
+_STRETCH_WORDS = 200
+
 # The marks of ordinary sentences. All other marks count as symbols.
 _SENTENCE_MARKS = ".,;:?'\"()-‘’“”„«»–—…¿、。，"
 
@@ -59,12 +62,13 @@ def _measure(encoded: bytes) -> TextStatistics:
     lower, upper, digits, spaces, punctuation, symbols = classes.tolist()
     words, lines = text.split(), list(filter(None, map(str.strip, text.splitlines())))
     frequencies = Counter(words)
+    stretches = (words[start : start + _STRETCH_WORDS] for start in range(0, len(words), _STRETCH_WORDS))
     visible, word_count, line_count = (max(count, 1) for count in (len(text) - spaces, len(words), len(lines)))
     return TextStatistics(
         words=len(words),
         mean_word_length=(len(text) - spaces) / word_count,
         short_word_share=sum(count for word, count in frequencies.items() if len(word) <= 3) / word_count,
-        distinct_word_share=len(frequencies) / word_count,
+        distinct_word_share=sum(map(len, map(set, stretches))) / word_count,
         top_word_share=(max(frequencies.values(), default=1) - 1) / word_count,
         doubled_word_share=sum(map(eq, words, words[1:])) / word_count,
         words_per_line=len(words) / line_count,

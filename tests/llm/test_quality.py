@@ -48,10 +48,17 @@ def test_statistics_of_a_small_text(spark):
     )
 
 
+def test_shares_do_not_drift_with_the_length_of_a_text(spark):
+    docs = docs_of(spark, [(1, sentences(1, 2_000)), (2, sentences(2, 100_000))])
+    short, long = (row[0].asDict() for row in docs.select(text_statistics("text")).collect())
+    assert all(abs(short[name] - long[name]) < 0.03 for name in short if name.endswith("_share"))
+
+
 def test_rules_compile_to_plain_column_expressions(spark):
     band = Rule().narrowed("x", "<=", 9.0).narrowed("x", ">", 1e-07).narrowed("x", "<=", 5.0)
     assert band.sql() == "x <= 5.0D AND x > 1e-07D"
-    scored = frame(spark, "x double", [(0.0,), (5.0,), (6.0,)]).select("x", RuleEnsemble(-1.0, {band: 3.0}).probability())
+    points = frame(spark, "x double", [(0.0,), (5.0,), (6.0,)])
+    scored = points.select("x", RuleEnsemble(-1.0, {band: 3.0}).probability())
     low, high = 1 / (1 + math.exp(1)), 1 / (1 + math.exp(-2))
     assert [score for _, score in rows_of(scored)] == pytest.approx([low, high, low])
     assert "Python" not in physical_plan(scored)
