@@ -21,6 +21,7 @@ Fields = list[tuple[str, str]]
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/1."
+_BETWEEN_RECORDS = _BLANK_LINE + _VERSION_START
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*(?:\r|\Z)", re.IGNORECASE)
 _READ = "warc_file string, header string, block binary, intact boolean"
@@ -70,8 +71,17 @@ def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> No
 
 
 def _assemble(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes, bool]]:
-    """Records from the pieces of a file. A block that was cut where it quotes a record is joined up again."""
-    for piece in pieces:
+    """Records from the pieces of a file.
+
+    A block that was cut where it quotes a record is joined up again. If that does not give its stated
+    length, the block was damaged instead, and the pieces after it are records of their own.
+    """
+    put_back: list[bytes] = []
+
+    def next_piece() -> bytes | None:
+        return put_back.pop() if put_back else next(pieces, None)
+
+    for piece in iter(next_piece, None):
         header, _, block = piece.partition(_BLANK_LINE)
         if header[:1].isdigit() and header[1:3] == b"\r\n":
             header = _VERSION_START + header
@@ -80,12 +90,14 @@ def _assemble(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes, bool]]:
             yield "", piece, False
             continue
         length, parts, size = int(stated[1]), [block], len(block)
-        while size < length and (more := next(pieces, None)) is not None:
-            parts.append(_BLANK_LINE + _VERSION_START + more)
-            size += len(parts[-1])
-        block = b"".join(parts)
-        intact = size >= length and not block[length:].strip(b"\r\n")
-        yield header.decode(errors="replace"), block[:length] if intact else block, intact
+        while size < length and (more := next_piece()) is not None:
+            parts.append(more)
+            size += len(_BETWEEN_RECORDS) + len(more)
+        joined = _BETWEEN_RECORDS.join(parts)
+        intact = size >= length and not joined[length:].strip(b"\r\n")
+        if not intact:
+            put_back += reversed(parts[1:])
+        yield header.decode(errors="replace"), joined[:length] if intact else block, intact
 
 
 def _records(pieces: Rows) -> Rows:
@@ -101,5 +113,5 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     is not `intact`, and neither are bytes outside any record, which come with an empty header. That includes the
     two halves of a record that quotes another at just the place where two tasks divide a plain file.
     """
-    pieces = spark.read.text(path, lineSep=(_BLANK_LINE + _VERSION_START).decode())
+    pieces = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode())
     return map_rows(pieces.select(F.col("value").cast("binary"), "_metadata.file_path"), _records, _READ)

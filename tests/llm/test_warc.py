@@ -13,6 +13,7 @@ from tests.support import frame, rows_of
 PAGE = "<title>A &amp; B</title><script>no</script><p>Caf\u00e9 <a href='/x?a=1&amp;b'>menu</a></p><li>two  words"
 PAGE_TEXT = "A & B\nCaf\u00e9 menu\ntwo words"
 HTML = "Content-Type: text/html"
+HEX_DIGEST = "md5:" + hashlib.md5(b"<p>as is").hexdigest()
 
 
 def response(name, payload, *http_fields, warc_type="response", payload_digest=None):
@@ -40,7 +41,7 @@ RECORDS = [
     response("latin", PAGE.encode("latin-1"), f"{HTML}; charset=ISO-8859-1"),
     response("packed", chunked(gzip.compress(PAGE.encode())), "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
     response("unknown-charset", PAGE.encode(), f"{HTML}; charset=nonsense"),
-    response("plain", b"<p>as is", "Content-Type: text/plain", payload_digest=f"md5:{hashlib.md5(b'<p>as is').hexdigest()}"),
+    response("plain", b"<p>as is", "Content-Type: text/plain", payload_digest=HEX_DIGEST),
     response("image", bytes(range(256)) * 3, "Content-Type: image/png"),
     response("bad-gzip", b"not packed", HTML, "Content-Encoding: gzip"),
     response("altered", b"x", HTML, payload_digest=digest_of(b"y")),
@@ -73,11 +74,12 @@ def test_files_read_back_byte_for_byte(spark, tmp_path, compression):
 
 def test_a_gzip_member_per_record_and_damage(spark, tmp_path):
     whole = [serialised(*record) for record in RECORDS[:3]]
+    shortened = serialised(RECORDS[3][0], RECORDS[3][1][:40])
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, whole)))
-    (tmp_path / "b.warc").write_bytes(b"stray bytes\r\n\r\n" + whole[0] + whole[1][:-30])
+    (tmp_path / "b.warc").write_bytes(b"stray bytes\r\n\r\n" + shortened + whole[0] + whole[1][:-30])
     read = rows_of(read_warc(spark, str(tmp_path)), "warc_file", "header", "intact")
     expected = [("a.warc.gz", header, True) for header, _ in RECORDS[:3]]
-    expected += [("b.warc", "", False), ("b.warc", RECORDS[0][0], True), ("b.warc", RECORDS[1][0], False)]
+    expected += [("b.warc", "", False), *(("b.warc", RECORDS[number][0], number == 0) for number in (3, 0, 1))]
     assert in_order((path.rpartition("/")[2], *rest) for path, *rest in read) == in_order(expected)
 
 
