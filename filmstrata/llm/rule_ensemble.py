@@ -31,7 +31,7 @@ class Rule:
 
     def sql(self, prefix: str = "") -> str:
         """The rule as a SQL condition, with a prefix before each column name."""
-        return " AND ".join(f"{prefix}{column} {comparison} {value!r}D" for column, comparison, value in self.conditions)
+        return " AND ".join(f"{prefix}{name} {comparison} {value!r}D" for name, comparison, value in self.conditions)
 
 
 @dataclass(frozen=True)

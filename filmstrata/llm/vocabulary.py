@@ -32,8 +32,9 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
         raise ValueError("the model has no byte fallback, so it cannot spell every text")
 
     def text_of(piece_id: int) -> str:
-        is_special = any(test(piece_id) for test in (model.is_control, model.is_unknown, model.is_byte, model.is_unused))
-        return "" if is_special else model.id_to_piece(piece_id).replace(_SPACE_MARK, " ")
+        if any(is_kind(piece_id) for is_kind in (model.is_control, model.is_unknown, model.is_byte, model.is_unused)):
+            return ""
+        return model.id_to_piece(piece_id).replace(_SPACE_MARK, " ")
 
     ids = range(model.get_piece_size())
     return Vocabulary(list(map(text_of, ids)), list(map(model.get_score, ids)), byte_ids, model.unk_id())

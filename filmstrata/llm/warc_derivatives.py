@@ -117,7 +117,8 @@ def _derive(block: bytes, header: str) -> Rows:
     if text is not None:
         if "html" in http.get("content-type", "text/html").lower():
             text, page = _read_page(text)
-        conversion = record("conversion", [("Content-Type", "text/plain; charset=utf-8")], text.encode(errors="replace"))
+        content = text.encode(errors="replace")
+        conversion = record("conversion", [("Content-Type", "text/plain; charset=utf-8")], content)
         conversion_id = conversion[1]
         yield conversion
     envelope = {

@@ -57,7 +57,10 @@ PAGES = {
         "<button><span>no</span></button><span hidden><span>no</span>no</span>c</P><form><p>no</p></form></ARTICLE>",
         "a b c",
     ),
-    "a form around the page": (f"<form><nav>x</nav><div><h1>Title</h1><p>{A}</p><p>{B}</p></div></form>", f"Title {A} {B}"),
+    "a form around the page": (
+        f"<form><nav>x</nav><div><h1>Title</h1><p>{A}</p><p>{B}</p></div></form>",
+        f"Title {A} {B}",
+    ),
     "a tie": (f"<div><div><p>{A}</p></div>x</div><nav>y</nav><div><div><p>{A}</p></div>z</div>", A),
     "cut off": (f"</div></p><article><p>{A}<a href='x", A),
     "very deep": ("<div>" * 20_000 + A, A),

@@ -42,7 +42,7 @@ def assert_matches_brute_force(spark, rows, window):
 def test_the_wavelet_tree_counts_smaller_and_earlier_symbols():
     draw = np.random.default_rng(1)
     text, symbols, positions = draw.integers(0, 300, 1024), draw.integers(0, 300, 500), draw.integers(0, 1025, 500)
-    expected = [(text < symbol).sum() + (text[:position] == symbol).sum() for symbol, position in zip(symbols, positions)]
+    expected = [(text < symbol).sum() + (text[:end] == symbol).sum() for symbol, end in zip(symbols, positions)]
     assert WaveletTree(text).sorted_positions(symbols, positions).tolist() == expected
 
 
@@ -98,7 +98,8 @@ def test_crowded_anchors_hot_keys_and_tiny_shards_change_nothing(spark, monkeypa
 
 
 def test_removal_keeps_the_layout_and_all_columns(spark):
-    rows = [(1, " Title\na b\tc  end\n", 0), (2, "x\n\na b c\n", 0), (3, "a b c", 0), (4, " as is ", 0), (5, None, None)]
+    rows = [(1, " Title\na b\tc  end\n", 0), (2, "x\n\na b c\n", 0), (3, "a b c", 0)]
+    rows += [(4, " as is ", 0), (5, None, None)]
     docs = with_clashes(frame(spark, "doc_id long, text string, n_chars long", rows), "removal", "spans", "key_hash")
     result = remove_repeats(docs, window=3)
     expected = [(1, " Title\nend\n", 11), (2, "x", 1), (4, " as is ", 0), (5, None, None)]
