@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables. All
 but the last return the columns that they were given, whatever further ones there are, and no rows for no rows.
+
+    spark-submit corpus_pipeline.py --input data --output tokens
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.llm.decontamination import decontaminate
@@ -13,6 +17,7 @@ from filmstrata.llm.simhash import drop_near_duplicates
 from filmstrata.llm.substring_dedup import remove_repeats
 from filmstrata.llm.tables import read_benchmark, read_documents, read_labels
 from filmstrata.llm.vocabulary import load_vocabulary
+from filmstrata.session import build_session
 from filmstrata.sources.scratch import materialize, release, scratch_scope
 
 
@@ -58,3 +63,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, keep(materialize(stage(spark, docs, sf_dir), name))
         release(earlier)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--input", required=True, help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
