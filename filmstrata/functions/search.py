@@ -16,4 +16,8 @@ def last_reached(borders: Sequence[int], value: Column) -> Column:
     """The index of the last of some ascending borders that is not above the value; -1 if all are."""
     array = long_array(borders)
     steps = F.lit([2**bit for bit in range(len(borders).bit_length(), -1, -1)])
-    return F.aggregate(steps, F.lit(-1), lambda at, step: F.when(F.get(array, at + step) <= value, at + step).otherwise(at))
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(array, index + step) <= value, index + step).otherwise(index)
+
+    return F.aggregate(steps, F.lit(-1), advance)

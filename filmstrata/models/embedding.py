@@ -20,7 +20,12 @@ SPARE_DIRECTIONS = 10
 
 
 def _weighted_sum(width: int, over: str = "") -> Column:
-    return F.expr(f"array({', '.join(f'sum(weight * vector[{axis}]) {over}' for axis in range(width))})").alias("vector")
+    sums = ", ".join(f"sum(weight * vector[{axis}]) {over}" for axis in range(width))
+    return F.expr(f"array({sums})").alias("vector")
+
+
+def _dot_with_vector(direction: Column) -> Column:
+    return F.aggregate(F.zip_with(direction, "vector", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
 def _orthonormal(words: DataFrame, width: int) -> DataFrame:
@@ -30,8 +35,7 @@ def _orthonormal(words: DataFrame, width: int) -> DataFrame:
     directions, strengths, _ = np.linalg.svd(gram, hermitian=True)
     scales = np.where(strengths > 1e-13 * strengths[0], strengths, np.inf) ** -0.5
     turn = F.from_json(F.lit(str((directions * scales).T.tolist())), "array<array<double>>")
-    turned = F.transform(turn, lambda row: F.aggregate(F.zip_with(row, "vector", lambda a, b: a * b), F.lit(0.0), F.try_add))
-    return materialize(words.withColumn("vector", turned), "word_vectors")
+    return materialize(words.withColumn("vector", F.transform(turn, _dot_with_vector)), "word_vectors")
 
 
 def embed(texts: DataFrame, dimensions: int, seed: int) -> DataFrame:
@@ -56,9 +60,10 @@ def embed(texts: DataFrame, dimensions: int, seed: int) -> DataFrame:
 
         random = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.hash("word", axis, F.lit(seed)) / 2**31)
         vectors = words.select("word", random.alias("vector"))
+        text_vector = _weighted_sum(width, "OVER (PARTITION BY id)")
         for products in PRODUCTS_PER_PASS:
             for _ in range(products):
-                in_texts = by_word(cells, vectors).select("word", "weight", _weighted_sum(width, "OVER (PARTITION BY id)"))
+                in_texts = by_word(cells, vectors).select("word", "weight", text_vector)
                 vectors = in_texts.groupBy("word").agg(_weighted_sum(width))
             vectors = _orthonormal(materialize(vectors, "word_vectors"), width)
         return keep(materialize(by_word(cells, vectors).groupBy("id").agg(_weighted_sum(dimensions)), "text_vectors"))

@@ -32,11 +32,17 @@ def _fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     occurrences = examples.withColumn("word", F.explode("words")).groupBy("word", "genre")
     gains = materialize(occurrences.agg(_fixed_log(1 + F.sum("weight") / SMOOTHING).alias("gains")), "word_gains")
     vocabulary = max(gains.select("word").distinct().count(), 1)
-    unseen = SMOOTHING / (F.sum(F.col("weight") * F.size("words")) + SMOOTHING * vocabulary)
-    genres = examples.groupBy("genre").agg(_fixed_log(F.sum("weight")).alias("prior"), _fixed_log(unseen).alias("unseen"))
+    unseen = _fixed_log(SMOOTHING / (F.sum(F.col("weight") * F.size("words")) + SMOOTHING * vocabulary))
+    genres = examples.groupBy("genre").agg(_fixed_log(F.sum("weight")).alias("prior"), unseen.alias("unseen"))
     return materialize(genres, "genres"), gains
 
 
+def _scored(candidate: Column) -> Column:
+    known_words = F.size("words") - F.col("new_words")
+    score = candidate["prior"] + known_words * candidate["unseen"] + candidate["gains"]
+    return F.struct(score.alias("score"), candidate["genre"].alias("genre"))
+
+
 def _with_likeliest_genre(texts: DataFrame, genres: DataFrame, gains: DataFrame) -> DataFrame:
     """The choice is among the genres that have seen one of a film's words; failing those, it is the most common."""
     words = texts.select("id", F.explode("words").alias("word"))
@@ -51,10 +57,8 @@ def _with_likeliest_genre(texts: DataFrame, genres: DataFrame, gains: DataFrame)
         .groupBy("id")
         .agg(F.collect_list(candidate).alias("candidates"), F.sum("new_words").alias("new_words"))
     )
-    known_words = F.size("words") - F.col("new_words")
-    scores = F.transform("candidates", lambda c: F.struct(c.prior + known_words * c.unseen + c.gains, c.genre.alias("genre")))
     [most_common] = genres.agg(F.max_by("genre", F.struct("prior", "genre"))).first()
-    likeliest = F.coalesce(F.array_max(scores)["genre"], F.lit(most_common))
+    likeliest = F.coalesce(F.array_max(F.transform("candidates", _scored))["genre"], F.lit(most_common))
     return texts.join(per_film, "id", "left").select("id", "split", "genres", likeliest.alias("predicted_genre"))
 
 

@@ -31,7 +31,7 @@ def test_files_on_disk_follow_the_same_rules_as_rows_of_files(spark, data_dir, t
         records = [(cell, id, cell[::-1]) for id, cell in enumerate([*HARD_TEXTS, 'long, "plot"\n' * 50_000])]
         csv.writer(text, lineterminator=line_end).writerows([("title", "id", "adult"), *records])
         files[f"{len(line_end)}/movies_data_1.csv"] = text.getvalue()
-    files["ragged/movies_data_1.csv"] = "\n \t\nid,adult,runtime\n1,True,97.0\n\n \n2,True\n3,True,5,more\n4,,long\n,,\n"
+    files["odd/movies_data_1.csv"] = "\n \t\nid,adult,runtime\n1,True,97.0\n\n \n2,True\n3,True,5,more\n4,,long\n,,\n"
 
     on_disk = LandingFolder(spark, fill(tmp_path, files))
     as_rows = YearFileTable(table_of(spark, "year_files", [year_file(text, path) for path, text in files.items()]))
@@ -45,13 +45,14 @@ def test_the_extract_loads_from_its_folder_as_it_does_within_a_run(spark, data_d
     counts = extract.write_year_outputs(records, str(tmp_path), 2015, 2024)
     load = bronze.load_year_files(LandingFolder(spark, f"{tmp_path}/extracted"), f"{tmp_path}/load", RUN_DATE)
     assert_same_rows(load.rows.toArrow(), bronze.load_extract(spark, str(tmp_path), RUN_DATE).toArrow())
-    assert dict(rows_of(load.sources, "source_path", "records")) == {f"movies_data_{y}.csv": n for y, n in counts.items()}
+    reported = dict(rows_of(load.sources, "source_path", "records"))
+    assert reported == {f"movies_data_{year}.csv": count for year, count in counts.items()}
 
 
 def test_stray_and_unreadable_files_are_reported_and_the_rest_is_loaded(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(landing._LINE_OPTIONS, "mapreduce.input.linerecordreader.line.maxlength", 2**20)
     files = {
-        "a b+[1]%20é/movies_data_1.csv": "﻿adult,id\r\nTrue,1\r\nTrue,1\r\nTrue,\r\n",
+        "a b+[1]%20é/movies_data_1.csv": "\ufeffadult,id\r\nTrue,1\r\nTrue,1\r\nTrue,\r\n",
         "movies_data_2.csv/part-0.csv": "adult,id\nTrue,2\n",
         "movies_data_2.csv/part-1.csv": "id,adult\n3,True",
         "movies_data_2.csv/part-2.csv": "",

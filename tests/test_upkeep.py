@@ -74,8 +74,10 @@ def test_no_file_holds_a_purged_film_and_a_second_purge_removes_nothing(spark, t
 
 
 def test_the_compaction_report(spark, tmp_path):
-    arrivals = [film(id, sample_date=load, arrived_at=at(day * 1440)) for id, load, day in [(1, FIRST, 1), (None, SECOND, 1)]]
-    inputs = write_inputs(tmp_path, movies_bronze=[film(1), film(2)], bronze_arrivals=[*arrivals, film(3, arrived_at=at(0))])
+    next_day = at(24 * 60)
+    arrivals = [film(3, arrived_at=at(0)), film(1, arrived_at=next_day)]
+    arrivals += [film(None, sample_date=SECOND, arrived_at=next_day)]
+    inputs = write_inputs(tmp_path, movies_bronze=[film(1), film(2)], bronze_arrivals=arrivals)
     assert rows_of(queries.bronze_compaction(spark, inputs)) == [(FIRST, 4, 3, 3, 1), (SECOND, 1, 0, 1, 1)]
 
 

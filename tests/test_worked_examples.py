@@ -172,7 +172,8 @@ def test_genre_year_on_year(run):
 def test_genre_release_forecast(run):
     """The 55 years have the mean 1997, and their squared distances from it add up to 13,860."""
     steady = [of_year(year, year) for year in range(1960, 2025)]
-    rows = run("genre_release_forecast", *steady, of_year(1, 2024, genres="['New']"), of_year(2, 1970, genres="['Old']"))
+    single = of_year(1, 2024, genres="['New']"), of_year(2, 1970, genres="['Old']")
+    rows = run("genre_release_forecast", *steady, *single)
     growth, years = 2 ** (27 / 13_860), (2025, 2026, 2027)
     assert rows == [
         *(("Drama", year, approx(1), approx(1)) for year in years),
@@ -190,9 +191,9 @@ def test_release_calendar(run):
 
 
 def test_language_shares_by_decade(run):
-    spoken = [(1990, "['Urdu', 'Urdu', '']"), (1999, "['Urdu', 'urdu']"), (1995, "[]"), (1995, None), (2000, "['Urdu']")]
+    spoken = [(1990, "['Lao', 'Lao', '']"), (1999, "['Lao', 'lao']"), (1995, "[]"), (1995, None), (2000, "['Lao']")]
     films = (of_year(id, year, spoken_languages=languages) for id, (year, languages) in enumerate(spoken))
-    expected = [(1990, "Urdu", 2, 1, 100), (1990, "urdu", 1, 0, 50), (2000, "Urdu", 1, 1, 100)]
+    expected = [(1990, "Lao", 2, 1, 100), (1990, "lao", 1, 0, 50), (2000, "Lao", 1, 1, 100)]
     assert run("language_shares_by_decade", *films) == expected
 
 
