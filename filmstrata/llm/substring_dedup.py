@@ -123,7 +123,8 @@ def _distinct_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
     distinct = passages.groupBy(*_PASSAGE_KEY, "crowded").agg(F.sum("copies").alias("copies"), first)
     request = F.struct(*_PASSAGE_KEY, "copies", "crowded", "start", "end")
     wanted = distinct.select("*", "first.*").groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("wanted"))
-    return map_batches(texts.join(wanted, list(DOCUMENT_KEY)).select("text", "wanted"), _quote, _PASSAGE_TEXTS)
+    sources = texts.dropDuplicates(DOCUMENT_KEY).join(wanted, list(DOCUMENT_KEY))
+    return map_batches(sources.select("text", "wanted"), _quote, _PASSAGE_TEXTS)
 
 
 def _repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:

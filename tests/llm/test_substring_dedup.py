@@ -97,6 +97,11 @@ def test_crowded_anchors_hot_keys_and_tiny_shards_change_nothing(spark, monkeypa
     assert_matches_brute_force(spark, list(enumerate(texts + [prose(99, 40)] * 20)), window=14)
 
 
+def test_a_row_that_is_repeated_very_often_is_not_paired_with_its_copies(spark):
+    found = find_repeats(docs_of(spark, [(1, prose(1, 40))] * 20_000 + [(2, prose(2, 40))]))
+    assert rows_of(found.groupBy("doc_id", "n_removed").count()) == [(1, 40, 20_000), (2, 0, 1)]
+
+
 def test_removal_keeps_the_layout_and_all_columns(spark):
     rows = [(1, " Title\na b\tc  end\n", 0), (2, "x\n\na b c\n", 0), (3, "a b c", 0)]
     rows += [(4, " as is ", 0), (5, None, None)]
