@@ -44,7 +44,7 @@ from filmstrata.llm.spans import (
     word_bounds,
 )
 from filmstrata.llm.tasks import Batches, chunks, map_batches, row_function, whole_groups
-from filmstrata.operators.skew import find_hot_keys, hot_keys_from_counts, salted_lookup, spread_out
+from filmstrata.operators.skew import hot_keys_from_counts, salted_lookup, spread_out
 from filmstrata.sources.scratch import freeing_shuffles, materialize, scratch_scope
 
 WINDOW_WORDS = 35
