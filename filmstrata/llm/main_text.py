@@ -22,8 +22,11 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 # Points for a container whose tag, role, class or id says that it is the content.
 CONTENT_BONUS = 25
-# A sibling is kept from this share of the best container's points on.
+# The factor on the points of a container that begins with the title.
+TITLE_FACTOR = 1.5
+# A sibling is kept from this share of the best container's score on, but never with a score below the second.
 SIBLING_SHARE = 0.2
+LOWEST_SIBLING_SCORE = 8
 # Prose has at most the first share of its text in links, and a menu has over the second.
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.7
@@ -103,7 +106,9 @@ class _ScoredPage:
             self._points[ancestor] += share * points
 
     def _score(self, element: Element, bonus: float = 0) -> float:
-        return (self._points.get(element, 0) + bonus * element.is_content) * (1 - self._link_density(element))
+        is_titled = any(child.tag == "h1" for child in element.children[:1])
+        points = self._points.get(element, 0) * (TITLE_FACTOR if is_titled else 1) + bonus * element.is_content
+        return points * (1 - self._link_density(element))
 
     def _best_container(self) -> Element:
         """The top scorer, widened to the article that it is part of, or else past wrappers that add no text."""
@@ -121,9 +126,9 @@ class _ScoredPage:
             return False
         if best.tag in ("article", "main") and sibling.tag != best.tag:
             return sibling.tag == "h1" and sibling.end == best.start
-        if sibling.tag in _TEXT_TAGS or sibling.is_content:
+        if sibling.tag in _TEXT_TAGS or (sibling.is_content and sibling.tag != "article"):
             return True
-        return self._score(sibling) >= SIBLING_SHARE * self._score(best, CONTENT_BONUS)
+        return self._score(sibling) >= max(SIBLING_SHARE * self._score(best, CONTENT_BONUS), LOWEST_SIBLING_SCORE)
 
     def article(self) -> Iterator[str]:
         """The texts of the blocks that make up the article."""

@@ -127,7 +127,7 @@ class PageTree:
             self._end_block()
         if is_empty:
             return
-        is_furniture, is_content = _classify(tag, attributes, bool(self._open["article"]))
+        is_furniture, is_content = _classify(tag, attributes, bool(self._open["article"] or self._open["main"]))
         if is_block:
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()

@@ -32,6 +32,13 @@ PAGES = {
         f"<div>{MENU}</div><div><h2>Title</h2><p>{A}</p><p>{B}</p></div><div>All rights reserved.</div>",
         f"Title {A} {B}",
     ),
+    "a short article among unmarked boxes": (
+        f"<div><p>We use cookies, as everyone does.</p></div><div><h1>Title</h1><p>{C}</p></div>"
+        "<div>Buy now, pay later, be happy.</div>",
+        f"Title {C}",
+    ),
+    "a teaser beside the article": (f"<article><p>{A}</p></article><article><p>Read this next.</p></article>", A),
+    "a layout table": (f"<table><tr><td>{MENU}<td>{A}<br><br>{B}<td>Advert</table>", f"{A} {B}"),
     "links lose to prose": (
         f"<div><p><a href=x>{NOISE}</a> {C}</p></div><div><p>{A}</p><p>{B}</p></div>",
         f"{A} {B}",
