@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmstrata.matching.comparables import find_comparables
 from filmstrata.matching.duplicates import group_duplicates, match_titles, merge_duplicates
+from filmstrata.matching.plots import find_similar_plots
 from filmstrata.plans.silver import read_films
+from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.tables import write_table
 
 
 def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,3 +28,9 @@ def merged_duplicate_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def comparable_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every film with a budget, the five most similar films with a known revenue."""
     return find_comparables(read_films(spark, data_dir))
+
+
+def similar_plot_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the 'more like this' table: for every film, five with the most similar plot summaries."""
+    similar = find_similar_plots(read_films(spark, data_dir))
+    return write_table(similar, scratch_folder(spark, "plots"), "similar_films")
