@@ -18,10 +18,13 @@ from filmstrata.streaming.job import StreamingJob
 _EVENT = ("movie_id", "request_id", "fetched_at")
 
 
-def _rows_near(table: KeyedTable, events: DataFrame, hours_later: list[int]) -> DataFrame:
-    """At least a table's rows for the films of some events, in the hours that lie so much later than each."""
+def _film_hours(events: DataFrame, hours_later: list[int]) -> DataFrame:
     later = events.withColumn("later", F.explode(F.lit(hours_later)))
-    film_hours = later.select("movie_id", (F.col("hour") + F.col("later")).alias("hour"))
+    return later.select("movie_id", (F.col("hour") + F.col("later")).alias("hour"))
+
+
+def _rows_in(table: KeyedTable, film_hours: DataFrame) -> DataFrame:
+    """At least a table's rows for the given films in the given hours."""
     return narrow_to(table.read(touching=film_hours.select("hour")), film_hours)
 
 
@@ -59,9 +62,10 @@ class ListingLookup(StreamingJob):
         answers, stored = details.select(*_EVENT), None
         if self._matches.version() is not None:
             # A stored listing keeps its answer unless a new response beats it; a new one needs all responses near it.
-            stored = materialize(_rows_near(self._matches, details, hours_later=[-1, 0]), "matches")
+            touched = _film_hours(details, hours_later=[-1, 0]).union(_film_hours(listings, hours_later=[0]))
+            stored = materialize(_rows_in(self._matches, touched), "matches")
             held = stored.where(F.isnotnull("answer")).select("movie_id", "answer.*")
-            logged = _rows_near(self._details, listings, hours_later=[0, 1]).select(*_EVENT)
+            logged = _rows_in(self._details, _film_hours(listings, hours_later=[0, 1])).select(*_EVENT)
             answers = materialize(answers.unionByName(held).unionByName(logged).distinct(), "answers")
             listings = listings.unionByName(stored.drop("answer")).distinct()
 

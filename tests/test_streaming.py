@@ -1,6 +1,7 @@
 """Streaming jobs under late rows, repeated rows, restarts and batches that Spark hands over twice."""
 
 import os
+import random
 import time
 from pathlib import Path
 
@@ -13,7 +14,20 @@ from filmstrata.streaming.details import CurrentDetails, FetchProgress, RetryBur
 from filmstrata.streaming.job import StreamingJob, catch_up
 from filmstrata.streaming.layers import BronzeIngest, LiveCounts
 from filmstrata.streaming.lookups import ListingLookup
-from tests.support import at, detail, film, land, listing, opened_files, page_of, rows_of, year_file
+from tests.support import (
+    assert_same_rows,
+    at,
+    detail,
+    film,
+    land,
+    listing,
+    opened_files,
+    page_of,
+    rows_of,
+    run_sql,
+    write_inputs,
+    year_file,
+)
 
 DAY = 24 * 60
 
@@ -181,6 +195,20 @@ def test_listings_and_details_meet_whichever_lands_first(deploy, either_path):
     assert rows_of(second) == [(1, 7, 23, 660_000), (1, 8, None, None), (2, 9, 22, 1_800_000)]
 
 
+@pytest.mark.parametrize(
+    "kind, statement", [(ListingLookup, "stream_listing_lookup"), (RetryBursts, "stream_retry_bursts")]
+)
+def test_shuffled_and_repeated_deliveries_into_many_files_agree_with_sql(uncoalesced, tmp_path, kind, statement):
+    rng = random.Random(6)
+    pages = [listing(n, 1, 1, page_of(rng.sample(range(4), 2)), minute=rng.randrange(3000)) for n in range(150)]
+    answers = [detail(n, n % 4, status=rng.choice([200, 429, 429]), minute=rng.randrange(1500)) for n in range(900)]
+    tables = {"listing_pages": pages, "detail_responses": answers}
+    job = Deployment(uncoalesced, kind, tmp_path)
+    for part in (slice(0, None, 2), slice(0, 12), slice(1, None, 2), slice(20, 30)):
+        result = job.deliver(**{name: rows[part] for name, rows in tables.items()})
+    assert_same_rows(result.toArrow(), run_sql(statement, write_inputs(tmp_path / "whole", **tables)))
+
+
 def test_the_command_line_works_off_a_backlog_in_small_batches(spark, tmp_path):
     for request_id in (1, 2):
         land(tmp_path / "in", detail_responses=[detail(request_id, 1)])
