@@ -5,11 +5,10 @@ import sys
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.functions.generators import evaluated_once
-from filmstrata.llm.columns import utf8
+from filmstrata.llm.columns import utf8, with_fields
 from filmstrata.llm.hashing import GOLDEN_GAMMA
 from filmstrata.llm.merge_agenda import MergeTable, Segmentation
 from filmstrata.llm.spans import positions_within
@@ -18,6 +17,8 @@ from filmstrata.llm.vocabulary import Vocabulary
 
 DROPOUT = 0.1
 
+_ENCODING = "token_ids array<int>, n_tokens long, lossless boolean"
+
 
 class PieceCodec:
     """Turns chunks of UTF-8 texts into lists of ids and back."""
@@ -62,41 +63,35 @@ class PieceCodec:
         return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
 
 
-class PieceEncoder:
-    """Column functions for one vocabulary.
-
-    Texts are not normalised, so that ids decode to exactly the text that they came from. Without dropout they are
-    SentencePiece's own for such a model, except that its space mark, U+2581, is spelled out in bytes and so survives.
-    """
-
-    def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
-        self._codec = spark.sparkContext.broadcast(PieceCodec(vocabulary))
-
-    def encode(self, text: Column | str, key: Column, dropout: float = DROPOUT) -> Column:
-        """A text's ids; none if it is null or empty. Equal texts with equal keys get equal ids, in any task."""
-        if not 0 <= dropout <= 1:
-            raise ValueError("dropout is a probability")
-        codec = self._codec
-        encode = chunk_function(lambda texts, keys: codec.value.encode(texts, keys, dropout), "array<int>")
-        return encode(utf8(text), F.xxhash64(key))
-
-    def decode(self, ids: Column | str) -> Column:
-        """The text of a list of ids, in which control ids stand for nothing; null for null and for foreign ids."""
-        codec = self._codec
-        return chunk_function(lambda id_lists: codec.value.decode(id_lists), "binary")(ids).cast("string")
-
-
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
     """Add to each row (doc_id, text) its `token_ids`, `n_tokens`, and as `lossless` whether they decode to the text.
 
     Each candidate merge is skipped with the probability `dropout`, by a hash of the seed, the id, the position
     and the merge. So a word is cut differently from place to place and from seed to seed, yet a retried task agrees.
+    Texts are not normalised. Without dropout the ids are SentencePiece's own for such a model, except that its
+    space mark, U+2581, is spelled out in bytes and so survives.
 
     Null and empty texts have no tokens, and long texts and long words are encoded whole. A null id is a key
     like any other, and repeated rows get equal tokens. Other columns are kept, unless they bear the new names.
     """
-    encoder = PieceEncoder(docs.sparkSession, vocabulary)
-    token_ids = encoder.encode("text", F.struct(F.lit(seed), "doc_id"), dropout)
-    encoded = docs.withColumn("token_ids", evaluated_once(token_ids))
-    lossless = encoder.decode("token_ids") == utf8("text").cast("string")
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "lossless": lossless})
+    if not 0 <= dropout <= 1:
+        raise ValueError("dropout is a probability")
+    codec = docs.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
+
+    def encode(texts: pa.Array, keys: pa.Array) -> pa.StructArray:
+        ids = codec.value.encode(texts, keys, dropout)
+        columns = ids, ids.value_lengths().cast(pa.int64()), pc.equal(codec.value.decode(ids), texts)
+        return pa.StructArray.from_arrays(columns, ["token_ids", "n_tokens", "lossless"])
+
+    key = F.xxhash64(F.lit(seed), "doc_id")
+    return with_fields(docs, chunk_function(encode, _ENCODING)(utf8("text"), key), _ENCODING)
+
+
+def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add to each row the `text` of its `token_ids`, in place of any column of that name.
+
+    Control ids stand for nothing. The text is null if the list is null, or holds anything but ids of the vocabulary.
+    """
+    codec = encoded.sparkSession.sparkContext.broadcast(PieceCodec(vocabulary))
+    decode = chunk_function(lambda id_lists: codec.value.decode(id_lists), "binary")
+    return encoded.withColumn("text", decode("token_ids").cast("string"))

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from filmstrata.llm.piece_encoding import PieceEncoder
+from filmstrata.llm.piece_encoding import decode_documents
 from filmstrata.llm.tables import read_documents
 from filmstrata.llm.vocabulary import load_vocabulary
 from filmstrata.sources.scratch import materialize
@@ -45,7 +45,7 @@ def empty_tables(spark, tables, tmp_path_factory):
 
 def test_planted_cases_are_caught_and_clean_documents_come_through(spark, tables):
     tokens = corpus_pipeline.run(spark, tables)
-    decoded = tokens.select("doc_id", PieceEncoder(spark, load_vocabulary()).decode("token_ids"), "n_chars", "lossless")
+    decoded = decode_documents(tokens, load_vocabulary()).select("doc_id", "text", "n_chars", "lossless")
     expected = CLEAN | {202: sentences(202, 50), 203: sentences(203, 50), 205: sentences(205, 500)}
     assert rows_of(decoded) == [(doc_id, text, len(text), True) for doc_id, text in expected.items()]
 

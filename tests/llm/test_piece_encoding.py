@@ -4,11 +4,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from filmstrata.llm import merge_agenda
-from filmstrata.llm.piece_encoding import PieceCodec, PieceEncoder, encode_documents
+from filmstrata.llm.piece_encoding import PieceCodec, decode_documents, encode_documents
 from filmstrata.llm.queries import dropout_encodings
 from filmstrata.llm.tables import read_documents
 from filmstrata.llm.vocabulary import DEFAULT_MODEL, load_vocabulary
@@ -87,11 +86,13 @@ def test_odd_rows_decode_with_sentencepiece_itself(spark, vocabulary, library):
 
 def test_control_ids_decode_to_nothing_and_foreign_ids_to_null(spark, vocabulary, library):
     lists = [[1, *library.encode("Hi there"), 2], [], None, [99_999], [-1], [None]]
-    encoder = PieceEncoder(spark, vocabulary)
-    decoded = frame(spark, "n int, ids array<int>", enumerate(lists)).select("n", encoder.decode("ids"))
-    assert [text for _, text in rows_of(decoded)] == ["Hi there", "", None, None, None, None]
+    decoded = decode_documents(frame(spark, "n int, token_ids array<int>", enumerate(lists)), vocabulary)
+    assert [text for _, text in rows_of(decoded, "n", "text")] == ["Hi there", "", None, None, None, None]
+
+
+def test_dropout_must_be_a_probability(spark, vocabulary):
     with pytest.raises(ValueError, match="probability"):
-        encoder.encode("text", F.lit(0), dropout=2)
+        encode_documents(docs_of(spark, []), vocabulary, dropout=2)
 
 
 def test_sample_corpus_is_encoded_once_and_decodes(spark, data_dir, library):
