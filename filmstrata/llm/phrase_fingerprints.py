@@ -5,15 +5,18 @@ is the lowest hashes of that dictionary, from which the Jaccard similarity of tw
 See Raff and Nicholas, "An Alternative to NCD for Large Sequences, Lempel-Ziv Jaccard Distance" (2017).
 """
 
-from functools import partial
+from collections.abc import Sequence
+from functools import cache, partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.llm.columns import utf8
+from filmstrata.functions.generators import evaluated_once
+from filmstrata.llm.columns import spare_name, utf8
 from filmstrata.llm.hashing import mix
-from filmstrata.llm.tasks import row_function
+from filmstrata.llm.tasks import chunk_function, row_function
 
 # An estimated likeness has a standard error of at most 0.5 / sqrt(SIGNATURE_SIZE).
 SIGNATURE_SIZE = 128
@@ -66,3 +69,24 @@ def fingerprint_documents(docs: DataFrame, size: int = SIGNATURE_SIZE) -> DataFr
     repeated. Other columns are kept, unless one is called `signature`.
     """
     return docs.withColumn("signature", phrase_signature("text", size))
+
+
+def compare_texts(rows: DataFrame, others: Sequence[str], size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Add the `fingerprint` of each row's `text`, and for other text columns `<name>_fingerprint` and `near_<name>`.
+
+    The last is the likeness of that column to `text`. Null texts count as empty, and a text that neighbouring
+    rows share is parsed once. Repeated rows stay repeated, and other columns are kept unless they bear the new names.
+    """
+
+    def sign(*columns: pa.Array) -> list[list[np.ndarray]]:
+        signature = cache(partial(_signature, size=size))
+        return [list(map(signature, texts)) for texts in zip(*(column.to_pylist() for column in columns))]
+
+    name = spare_name(rows, "signatures")
+    own, *theirs = (F.col(name)[place] for place in range(1 + len(others)))
+    results = {"fingerprint": signature_text(own)}
+    for other, signature in zip(others, theirs):
+        results[f"{other}_fingerprint"] = signature_text(signature)
+        results[f"near_{other}"] = signature_likeness(own, signature, size)
+    signatures = chunk_function(sign, "array<array<int>>")(*map(utf8, ["text", *others]))
+    return rows.withColumn(name, evaluated_once(signatures)).withColumns(results).drop(name)

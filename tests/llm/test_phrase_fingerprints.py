@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from filmstrata.llm.phrase_fingerprints import fingerprint_documents, phrase_signature, signature_likeness, signature_text
+from filmstrata.llm.phrase_fingerprints import compare_texts, fingerprint_documents, signature_text
 from tests.llm.corpus import ODD_TEXTS, docs_of, junk, sentences, with_clashes
 from tests.support import frame, rows_of
 
@@ -21,9 +21,9 @@ def jaccard(first, second):
 
 
 def likenesses(spark, pairs, size):
-    rows = frame(spark, "n int, a string, b string", [(number, *pair) for number, pair in enumerate(pairs)])
-    signed = rows.select("n", phrase_signature("a", size).alias("a"), phrase_signature("b", size).alias("b"))
-    return [likeness for _, likeness in rows_of(signed.select("n", signature_likeness("a", "b", size)))]
+    rows = frame(spark, "n int, text string, other string", [(n, *pair) for n, pair in enumerate(pairs)])
+    compared = compare_texts(with_clashes(rows, "signatures", "near_other"), ["other"], size)
+    return [likeness for _, likeness in rows_of(compared, "n", "near_other")]
 
 
 def test_small_dictionaries_are_compared_exactly(spark):
@@ -34,7 +34,8 @@ def test_small_dictionaries_are_compared_exactly(spark):
 
 def test_large_dictionaries_are_estimated_closely_and_in_order(spark):
     text = sentences(1, 4000)
-    pairs = [(text, other) for other in (text, sentences(1, 2500) + sentences(2, 1500), sentences(2, 4000), junk(4, 4000))]
+    ever_less_alike = text, sentences(1, 2500) + sentences(2, 1500), sentences(2, 4000), junk(4, 4000)
+    pairs = [(text, other) for other in ever_less_alike]
     estimates = likenesses(spark, pairs, 128)
     assert estimates == pytest.approx([jaccard(*pair) for pair in pairs], abs=0.13)
     assert estimates == sorted(set(estimates), reverse=True) and estimates[0] == 1
