@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.generators import one_row_each
-from filmstrata.operators.skew import find_hot_keys, with_group_aggregates
+from filmstrata.operators.skew import HotKeys, hot_keys_from_counts, with_group_aggregates
 from filmstrata.sources.scratch import materialize, release, scratch_scope
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each node's `count` of neighbours. It is `unsettled` if it has a lower neighbour and any other one."""
     high, low = F.col("high"), F.col("low")
     ends = edges.select(one_row_each({"node": high, "is_high": F.lit(True)}, {"node": low, "is_high": F.lit(False)}))
     unsettled = F.bool_or("is_high") & (F.count("*") > 1)
-    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
+    return ends.groupBy("node").agg(F.count("*").alias("count"), unsettled.alias("unsettled"))
 
 
-def _large_star(edges: DataFrame, at_most_edges: int) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach every node's higher neighbours to the lowest node around it."""
     high, low = F.col("high"), F.col("low")
     arcs = edges.select(one_row_each({"node": high, "neighbour": low}, {"node": low, "neighbour": high}))
-    around = with_group_aggregates(arcs, find_hot_keys(arcs, ["node"], at_most_edges), lowest=F.min("neighbour"))
+    around = with_group_aggregates(arcs, hubs, lowest=F.min("neighbour"))
     return around.where("neighbour > node").select("neighbour", F.least("node", "lowest")).toDF("high", "low")
 
 
-def _small_star(edges: DataFrame, at_most_edges: int) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Attach every node and its lower neighbours to the lowest of them."""
-    around = with_group_aggregates(edges, find_hot_keys(edges, ["high"], at_most_edges), lowest=F.min("low"))
-    attached = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    around = with_group_aggregates(edges.toDF("node", "low"), hubs, lowest=F.min("low"))
+    attached = F.when(F.col("low") == F.col("lowest"), F.col("node")).otherwise(F.col("low"))
     return around.select(attached, "lowest").toDF("high", "low").distinct()
 
 
@@ -42,9 +42,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ordered = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     edges = materialize(ordered.where(F.col("high") != F.col("low")).distinct(), "edges")
-    size = edges.count()
-    while not _are_stars(edges):
+    while True:
         with scratch_scope() as keep:
-            earlier, edges = edges, keep(materialize(_small_star(_large_star(edges, size), size), "edges"))
+            degrees = materialize(_degrees(edges), "degrees")
+            if degrees.where("unsettled").isEmpty():
+                return edges.toDF("node", "component")
+            # A large-star step gives no node more lower neighbours, so one count finds the hubs of both steps.
+            hubs = hot_keys_from_counts(degrees, ["node"])
+            earlier, edges = edges, keep(materialize(_small_star(_large_star(edges, hubs), hubs), "edges"))
         release(earlier)
-    return edges.toDF("node", "component")

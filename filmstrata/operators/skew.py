@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from filmstrata.sources.scratch import materialize
 
-# A key is hot from this many rows on.
+# A key is always hot from the first number of rows on, and never below the second.
 HOT_KEY_ROWS = 100_000
+FEWEST_HOT_ROWS = 256
 
 BROADCAST_BYTES = 64 * 2**20
 
@@ -43,22 +44,29 @@ def is_hot() -> Column:
     return F.col(SALTS) > 1
 
 
-def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The hot keys, from a table with one row per key and the number of its rows in `count`."""
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS)
-    return _hot_keys(hot.groupBy(F.xxhash64(*keys)).agg(F.sum("count")), keys)
+def hot_keys_from_counts(counts: DataFrame, keys: Sequence[str], by_share: bool = True) -> HotKeys:
+    """The hot keys, from a stored table with one row per key and the number of its rows in `count`.
+
+    With `by_share`, a key is also hot if it alone has as many rows as a shuffle partition should get.
+    """
+    total, most = counts.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    limit = min(HOT_KEY_ROWS, max(total // shuffle_partitions(counts), FEWEST_HOT_ROWS)) if by_share else HOT_KEY_ROWS
+    if most < limit:
+        return HotKeys(keys)
+    return _hot_keys(counts.where(F.col("count") >= limit).groupBy(F.xxhash64(*keys)).sum("count"), keys, limit)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], at_most_rows: int | None = None) -> HotKeys:
     """Count the rows per key in one narrow job. It is skipped if `at_most_rows` rules a hot key out."""
     if at_most_rows is not None and at_most_rows < HOT_KEY_ROWS:
         return HotKeys(keys)
-    return _hot_keys(rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= HOT_KEY_ROWS), keys)
+    return _hot_keys(rows.groupBy(F.xxhash64(*keys)).count(), keys, HOT_KEY_ROWS)
 
 
-def _hot_keys(rows_per_hash: DataFrame, keys: Sequence[str]) -> HotKeys:
-    salts = (4 * F.ceil(F.col("rows") / HOT_KEY_ROWS)).cast("int")
-    table = materialize(rows_per_hash.toDF("_hot_hash", "rows").select("_hot_hash", salts.alias(SALTS)), "hot_keys")
+def _hot_keys(rows_per_hash: DataFrame, keys: Sequence[str], limit: int) -> HotKeys:
+    hot = rows_per_hash.toDF("_hot_hash", "rows").where(F.col("rows") >= limit)
+    salts = (4 * F.ceil(F.col("rows") / limit)).cast("int")
+    table = materialize(hot.select("_hot_hash", salts.alias(SALTS)), "hot_keys")
     return HotKeys(keys, table.count(), table)
 
 
