@@ -13,6 +13,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmstrata.sources.scratch import materialize
+
 TREES = 24
 TREE_DEPTH = 4
 LASSO_PENALTY = 0.004
@@ -58,9 +60,11 @@ def _paths(node, columns: Sequence[str], rule: Rule) -> Iterator[Rule]:
             yield from _paths(child, columns, narrower)
 
 
-def _as_features(examples: DataFrame, expressions: Sequence[str]) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({expression})' for expression in expressions)})")
-    return examples.select("label", array_to_vector(values).alias("features"))
+def _rule_patterns(examples: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Each different label and set of rules that hold, with its `count`. There are far fewer of these than examples."""
+    holding = F.expr(f"array({', '.join(rule.sql() for rule in rules)})").alias("holding")
+    patterns = materialize(examples.groupBy("label", holding).count().orderBy("label", "holding"), "rule_patterns")
+    return patterns.withColumn("features", array_to_vector(F.col("holding").cast("array<double>")))
 
 
 def fit_rule_ensemble(examples: DataFrame, columns: Sequence[str], penalty: float = LASSO_PENALTY) -> RuleEnsemble:
@@ -73,12 +77,12 @@ def fit_rule_ensemble(examples: DataFrame, columns: Sequence[str], penalty: floa
         return RuleEnsemble(math.inf if positives == count else -math.inf, {})
 
     trees = RandomForestClassifier(numTrees=TREES, maxDepth=TREE_DEPTH, maxBins=128, minInstancesPerNode=3, seed=0)
-    forest = trees.fit(_as_features(examples, columns))
+    forest = trees.fit(examples.withColumn("features", array_to_vector(F.array(*columns))))
     rules = sorted({rule for tree in forest.trees for rule in _paths(tree._java_obj.rootNode(), columns, Rule())})
     if not rules:
         return RuleEnsemble(math.log(positives / (count - positives)), {})
 
     regression = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60, tol=1e-5)
-    lasso = regression.fit(_as_features(examples, [rule.sql() for rule in rules]))
+    lasso = regression.setWeightCol("count").fit(_rule_patterns(examples, rules))
     weights = zip(rules, lasso.coefficients.toArray().tolist())
     return RuleEnsemble(lasso.intercept, {rule: weight for rule, weight in weights if weight})
