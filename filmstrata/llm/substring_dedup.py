@@ -14,6 +14,7 @@ The passages of a crowded anchor would swamp a shard. They take the same four st
 whole windows as anchors; an anchor then has a single passage, however often that occurs.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -56,7 +57,7 @@ CROWDED_ANCHOR = 256
 
 _PASSAGE_KEY = ("anchor", "digest")
 _PASSAGES = "key_id long, key_hash long, copies long, anchor long, digest long, start int, end int, recurs boolean"
-_PASSAGE_TEXTS = "anchor long, digest long, copies long, crowded boolean, text binary"
+_PASSAGE_TEXTS = "anchor long, digest long, count long, copies long, crowded boolean, text binary"
 _INTERVALS = "anchor long, digest long, offset int, length int"
 _REMOVAL = f"struct<n_words: long, n_removed: long, spans: {SPANS_TYPE}, rest: binary>"
 
@@ -104,24 +105,32 @@ def _search(batches: Batches, window: int, shard_passages: int) -> Batches:
         )
 
 
+def _look_up(passages: DataFrame, table: DataFrame, keys: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Both sides are stored, so adaptive execution evens out a mild skew. Only very frequent keys are salted."""
+    hot = hot_keys_from_counts(counts, keys, by_share=False)
+    return salted_lookup(passages, table, hot, spread_by=[*DOCUMENT_KEY, "start"])
+
+
 def _shared_passages(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """Where the passages lie whose anchor occurs more than once, and whether that anchor is crowded."""
     with scratch_scope() as keep:
         cut = map_batches(texts, partial(_cut, window=window, anchor_words=anchor_words), _PASSAGES)
         passages = materialize(cut, "passages")
-        counted = passages.groupBy("anchor").agg(F.sum("copies").alias("count"), F.max("recurs").alias("recurs"))
-        shared = materialize(counted.where("count > 1 OR recurs"), "anchors")
+        is_shared = (F.sum("copies") > 1) | F.bool_or("recurs")
+        counted = passages.groupBy("anchor").agg(F.count("*").alias("count"), is_shared.alias("is_shared"))
+        shared = materialize(counted.where("is_shared"), "anchors")
         crowded = (F.col("count") > CROWDED_ANCHOR) & F.lit(anchor_words < window)
-        anchors, hot = shared.select("anchor", crowded.alias("crowded")), hot_keys_from_counts(shared, ["anchor"])
-        found = salted_lookup(passages.drop("recurs"), anchors, hot, [*DOCUMENT_KEY, "start"])
+        anchors = shared.select("anchor", crowded.alias("crowded"))
+        found = _look_up(passages.drop("recurs"), anchors, ["anchor"], counts=shared)
         return keep(materialize(found, "shared_passages"))
 
 
 def _distinct_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
-    """Each different passage with its number of copies and its words, quoted from the first text that has it."""
+    """Each different passage, quoted from its first text, with the `count` of its places and the `copies` in all."""
     first = F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("first")
-    distinct = passages.groupBy(*_PASSAGE_KEY, "crowded").agg(F.sum("copies").alias("copies"), first)
-    request = F.struct(*_PASSAGE_KEY, "copies", "crowded", "start", "end")
+    totals = F.count("*").alias("count"), F.sum("copies").alias("copies")
+    distinct = passages.groupBy(*_PASSAGE_KEY, "crowded").agg(*totals, first)
+    request = F.struct(*_PASSAGE_KEY, "count", "copies", "crowded", "start", "end")
     wanted = distinct.select("*", "first.*").groupBy(*DOCUMENT_KEY).agg(F.collect_list(request).alias("wanted"))
     sources = texts.dropDuplicates(DOCUMENT_KEY).join(wanted, list(DOCUMENT_KEY))
     return map_batches(sources.select("text", "wanted"), _quote, _PASSAGE_TEXTS)
@@ -136,10 +145,9 @@ def _repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> Dat
     intervals = map_batches(shards, partial(_search, window=window, shard_passages=SHARD_PASSAGES), _INTERVALS)
     crowded = distinct.where("crowded").select(*_PASSAGE_KEY, "text", "copies").toDF(*texts.columns)
     if not crowded.isEmpty():
-        intervals = intervals.union(_repeated_intervals(crowded, window, window))
+        intervals = intervals.union(materialize(_repeated_intervals(crowded, window, window), "intervals"))
 
-    hot = hot_keys_from_counts(distinct.withColumnRenamed("copies", "count"), _PASSAGE_KEY)
-    placed = salted_lookup(passages, materialize(intervals, "intervals"), hot, [*DOCUMENT_KEY, "start"])
+    placed = _look_up(passages, materialize(intervals, "intervals"), _PASSAGE_KEY, counts=distinct)
     return placed.select(*DOCUMENT_KEY, (F.col("start") + F.col("offset")).alias("offset"), "length")
 
 
