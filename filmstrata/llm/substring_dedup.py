@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmstrata.functions.generators import evaluated_once
@@ -136,6 +136,14 @@ def _distinct_passages(texts: DataFrame, passages: DataFrame) -> DataFrame:
     return map_batches(sources.select("text", "wanted"), _quote, _PASSAGE_TEXTS)
 
 
+def _join_neighbours(windows: DataFrame) -> DataFrame:
+    """One interval for each run of windows with consecutive offsets, so that a passage's copies get few rows each."""
+    run = F.col("offset") - F.dense_rank().over(Window.partitionBy(*DOCUMENT_KEY).orderBy("offset"))
+    length = F.max(F.col("offset") + F.col("length")) - F.min("offset")
+    runs = windows.withColumn("run", run).groupBy(*DOCUMENT_KEY, "run")
+    return runs.agg(F.min("offset").alias("offset"), length.alias("length")).drop("run")
+
+
 def _repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """For (key_id, key_hash, text, copies), rows (key_id, key_hash, offset, length) that cover all repeated windows."""
     passages = _shared_passages(texts, window, anchor_words)
@@ -145,7 +153,8 @@ def _repeated_intervals(texts: DataFrame, window: int, anchor_words: int) -> Dat
     intervals = map_batches(shards, partial(_search, window=window, shard_passages=SHARD_PASSAGES), _INTERVALS)
     crowded = distinct.where("crowded").select(*_PASSAGE_KEY, "text", "copies").toDF(*texts.columns)
     if not crowded.isEmpty():
-        intervals = intervals.union(materialize(_repeated_intervals(crowded, window, window), "intervals"))
+        windows = _repeated_intervals(crowded, window, window)
+        intervals = intervals.union(materialize(_join_neighbours(windows), "intervals"))
 
     placed = _look_up(passages, materialize(intervals, "intervals"), _PASSAGE_KEY, counts=distinct)
     return placed.select(*DOCUMENT_KEY, (F.col("start") + F.col("offset")).alias("offset"), "length")
