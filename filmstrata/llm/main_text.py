@@ -5,15 +5,19 @@ each further one. A container's score is its points, discounted by the share of
 The best container is kept, with those of its siblings that read like more of the same.
 """
 
+import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterator
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.llm.columns import utf8, with_fields
-from filmstrata.llm.page_tree import HEADINGS, Block, Element, PageTree
+from filmstrata.llm.markup import HEADINGS
+from filmstrata.llm.page_furniture import find_entries, find_furniture, find_menus
+from filmstrata.llm.page_tree import PARAGRAPH_TAGS, Block, BlockTotals, Element, PageTree
 from filmstrata.llm.tasks import row_function
 
 # The shares of a paragraph's points that go to its container and to the containers above that.
@@ -22,123 +26,137 @@ ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 # Points for a container whose tag, role, class or id says that it is the content.
 CONTENT_BONUS = 25
-# The factor on the points of a container that begins with the title.
-TITLE_FACTOR = 1.5
+# In the choice of the best container, paragraphs that share theirs with the title count so many times.
+TITLE_FACTOR = 3
 # A sibling is kept from this share of the best container's score on, but never with a score below the second.
 SIBLING_SHARE = 0.2
 LOWEST_SIBLING_SCORE = 8
-# Prose has at most the first share of its text in links, and a menu has over the second.
+# Prose has at most this share of its text in links.
 PROSE_LINK_DENSITY = 0.25
-MENU_LINK_DENSITY = 0.7
+# Beside the article, a box up to this length is a notice if it has the words of one.
+NOTICE_CHARS = 300
 
-_PARAGRAPH_TAGS = HEADINGS | {"p", "pre"}
-_TEXT_TAGS = _PARAGRAPH_TAGS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
-_MENU_TAGS = frozenset({"div", "ol", "section", "table", "ul"})
-_WRAPPER_TAGS = frozenset({"article", "div", "form", "main", "section", "table"})
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
-class _Totals:
-    """Sums of a number per block over the blocks of any element."""
-
-    def __init__(self, per_block: Iterable[int]):
-        self._before = [0, *accumulate(per_block)]
-
-    def __getitem__(self, element: Element) -> int:
-        return self._before[element.end] - self._before[element.start]
-
-
-def _furniture(page: PageTree) -> set[Element]:
-    """The elements in furniture. A form or layout box around the title and most of the page is only a wrapper."""
-    chars = _Totals(len(block.text) for block in page.blocks)
-    titled = set()
-    for element in reversed(page.elements):
-        if element.tag in ("h1", "main") or element in titled:
-            titled.update((element, element.parent))
-
-    def wraps_page(element: Element) -> bool:
-        is_large = 2 * chars[element] > chars[page.elements[0]] and element.end - element.start > 2
-        return element.tag == "main" or (element.tag in _WRAPPER_TAGS and element in titled and is_large)
-
-    furniture = set()
-    for element in page.elements:
-        if element.parent in furniture or (element.is_furniture and not wraps_page(element)):
-            furniture.add(element)
-    return furniture
+_NOTICE_WORDS = re.compile(r"©|^copyright\b|all rights reserved|\buses? cookies", re.IGNORECASE)
+_TEXT_TAGS = PARAGRAPH_TAGS | {"blockquote", "dl", "figure", "ol", "table", "ul"}
+_INSET_TAGS = _TEXT_TAGS | {"dd", "li", "tbody", "tr"}
 
 
 class _ScoredPage:
     def __init__(self, page: PageTree):
-        self._page, self._left_out = page, _furniture(page)
-        self._chars = _Totals(len(block.text) * self._counts(block) for block in page.blocks)
-        self._link_chars = _Totals(block.link_chars * self._counts(block) for block in page.blocks)
-        for element in page.elements:
-            if element.parent in self._left_out or self._is_menu(element):
-                self._left_out.add(element)
+        furniture = find_furniture(page)
+        self._chars = BlockTotals(len(block.text) * (block.owner not in furniture) for block in page.blocks)
+        self._link_chars = BlockTotals(block.link_chars * (block.owner not in furniture) for block in page.blocks)
+        left_out = furniture | find_menus(page, self._chars, self._link_chars)
+        self._places = [place for place, block in enumerate(page.blocks) if block.owner not in left_out]
+        self._blocks = [page.blocks[place] for place in self._places]
+        self._titled = {_container_of_title(block.owner) for block in self._blocks if block.owner.tag == "h1"}
+
+        # Entries earn nothing where other paragraphs can; without any, as in a forum, they are the content.
+        entries = find_entries(page)
+        others = [block for block in self._blocks if block.owner not in entries]
+        has_article = self._titled and any(block.owner.tag == "p" for block in others)
         self._points: dict[Element, float] = defaultdict(float)
-        for block in filter(self._counts, page.blocks):
+        self._title_points: dict[Element, float] = defaultdict(float)
+        for block in others if has_article else self._blocks:
             self._pass_up(block)
 
-    def _counts(self, block: Block) -> bool:
-        return block.owner not in self._left_out
+    def _within(self, element: Element) -> range:
+        """Where an element's blocks lie among those that are neither furniture nor menus."""
+        return range(bisect_left(self._places, element.start), bisect_left(self._places, element.end))
+
+    def _first_tag(self, element: Element) -> str:
+        return self._blocks[self._within(element)[0]].owner.tag
+
+    def _texts(self, element: Element) -> Iterator[str]:
+        return (self._blocks[place].text for place in self._within(element))
 
     def _link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
 
-    def _is_menu(self, element: Element) -> bool:
-        """Whether a container is links and at most a caption."""
-        if element.tag not in _MENU_TAGS or element.is_content:
-            return False
-        unlinked = self._chars[element] - self._link_chars[element]
-        return self._link_density(element) > MENU_LINK_DENSITY and unlinked < 2 * FULL_PARAGRAPH_CHARS
-
     def _pass_up(self, block: Block) -> None:
         text, owner = block.text, block.owner
         points = (1 + text.count(",") + min(len(text) // 100, 3)) * min(len(text) / FULL_PARAGRAPH_CHARS, 1)
-        is_paragraph = owner.tag in _PARAGRAPH_TAGS or (owner.end - owner.start == 1 and not owner.is_content)
+        is_paragraph = owner.tag in PARAGRAPH_TAGS or (owner.end - owner.start == 1 and not owner.marks.is_content)
         container = owner.parent if is_paragraph and owner.parent else owner
-        for share, ancestor in zip(ANCESTOR_SHARES, _lineage(container)):
+        for share, ancestor in zip(ANCESTOR_SHARES, container.lineage()):
             self._points[ancestor] += share * points
+        if container in self._titled and (owner is container or owner.tag == "p"):
+            self._title_points[container] += (TITLE_FACTOR - 1) * points
 
     def _score(self, element: Element, bonus: float = 0) -> float:
-        is_titled = any(child.tag == "h1" for child in element.children[:1])
-        points = self._points.get(element, 0) * (TITLE_FACTOR if is_titled else 1) + bonus * element.is_content
-        return points * (1 - self._link_density(element))
+        return (self._points.get(element, 0) + bonus) * (1 - self._link_density(element))
 
     def _best_container(self) -> Element:
         """The top scorer, widened to the article that it is part of, or else past wrappers that add no text."""
-        best = max(self._points, key=lambda element: self._score(element, CONTENT_BONUS))
-        for ancestor in _lineage(best):
+
+        def rank(element: Element) -> float:
+            return self._score(element, CONTENT_BONUS * element.marks.is_content + self._title_points[element])
+
+        best = max(self._points, key=rank)
+        for ancestor in best.lineage():
             if ancestor.tag == "article":
                 return ancestor
+        around = next(ancestor for ancestor in best.lineage() if ancestor.tag not in _INSET_TAGS)
+        if best not in self._titled and any(child.tag in PARAGRAPH_TAGS for child in around.children):
+            best = around
         while best.parent and self._chars[best.parent] == self._chars[best]:
             best = best.parent
         return best
 
-    def _continues(self, best: Element, sibling: Element) -> bool:
-        """Whether a sibling is more of the article. Markup that names the content also says where it ends."""
-        if self._link_density(sibling) > PROSE_LINK_DENSITY:
+    def _template(self, element: Element) -> list[tuple[str, str]] | None:
+        """The kinds of box from an element's last block up to itself; None if they are too plain to tell anything."""
+        last = self._blocks[self._within(element)[-1]]
+        inside = takewhile(lambda box: box is not element.parent, last.owner.lineage())
+        kinds = [element.kind] if element.tag == "section" else [box.kind for box in inside if box.tag == "div"]
+        return None if kinds in ([], [("div", "")]) or element.tag not in ("div", "section") else kinds
+
+    def _heads(self, best: Element, sibling: Element) -> bool:
+        """Whether a sibling is the title, or the article's own header, of a container that has none."""
+        if self._first_tag(sibling) != "h1" or self._first_tag(best) == "h1" or sibling.start > best.start:
             return False
-        if best.tag in ("article", "main") and sibling.tag != best.tag:
-            return sibling.tag == "h1" and sibling.end == best.start
-        if sibling.tag in _TEXT_TAGS or (sibling.is_content and sibling.tag != "article"):
-            return True
-        return self._score(sibling) >= max(SIBLING_SHARE * self._score(best, CONTENT_BONUS), LOWEST_SIBLING_SCORE)
+        return sibling.marks.in_article or sibling.start + 1 == best.start
+
+    def _stands_apart(self, best: Element, sibling: Element) -> bool:
+        """Whether a sibling is links or a notice, or lies outside of where the markup or the title put the article."""
+        is_notice = self._chars[sibling] <= NOTICE_CHARS and any(map(_NOTICE_WORDS.search, self._texts(sibling)))
+        return (
+            is_notice
+            or self._link_density(sibling) > PROSE_LINK_DENSITY
+            or (best.tag in ("article", "main") and sibling.tag != best.tag)
+            or (self._first_tag(best) == "h1" and sibling.start < best.start)
+        )
+
+    def _kept(self, best: Element) -> Iterator[Element]:
+        """The best container and the siblings that are more of the article, in page order."""
+        template = self._template(best)
+        needed = max(SIBLING_SHARE * self._score(best, CONTENT_BONUS * best.marks.is_content), LOWEST_SIBLING_SCORE)
+
+        def continues(sibling: Element) -> bool:
+            if sibling.tag in _TEXT_TAGS:
+                return True
+            if sibling.tag != "article" and self._score(sibling):
+                if sibling.marks.is_content or (template and template == self._template(sibling)):
+                    return True
+            has_own_subject = self._first_tag(best) == "h1" and self._first_tag(sibling) in HEADINGS
+            return not has_own_subject and self._score(sibling) >= needed
+
+        for sibling in filter(self._within, best.parent.children if best.parent else [best]):
+            if sibling is best or self._heads(best, sibling):
+                yield sibling
+            elif not self._stands_apart(best, sibling) and continues(sibling):
+                yield sibling
 
     def article(self) -> Iterator[str]:
         """The texts of the blocks that make up the article."""
-        if not self._points:
-            return
-        best = self._best_container()
-        for element in best.parent.children if best.parent else [best]:
-            if element is best or self._continues(best, element):
-                blocks = self._page.blocks[element.start : element.end]
-                yield from (block.text for block in blocks if self._counts(block))
+        if self._points:
+            for element in self._kept(self._best_container()):
+                yield from self._texts(element)
+
+
+def _container_of_title(title: Element) -> Element:
+    """The nearest element that holds more than a title and the header around it; failing that, the title."""
+    nearby = islice(title.lineage(), 1, 1 + len(ANCESTOR_SHARES))
+    return next((box for box in nearby if box.end - box.start > 1 and box.tag not in ("header", "hgroup")), title)
 
 
 def _main_text(html: bytes) -> tuple[str]:
@@ -149,7 +167,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add to each row the article in its `html` as `text`, and the code points in that as `n_chars`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
-    out. Character references are decoded, and one space stands for each run of white space and between blocks.
+    out, by their markup or else by their shape and place. The article's own title is kept. Character references
+    are decoded, and one space stands for each run of white space and between blocks.
 
     A page that is null, empty or all furniture has the empty text. Broken markup is read much as a browser
     would, to any length and depth. Of equal containers the first wins. Each row is handled alone and without a

@@ -1,36 +1,15 @@
-"""A web page as a tree of block elements over a list of text blocks, with the page furniture marked."""
+"""A web page as a tree of block elements over a list of text blocks."""
 
-import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from itertools import accumulate
 from typing import NamedTuple
 
 from filmstrata.llm import markup
+from filmstrata.llm.page_marks import Marks, read_marks
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-
-# What marks an element as furniture around the article: its tag, its ARIA role, or a word in its class or id.
-_FURNITURE_TAGS = frozenset(
-    """aside audio button canvas datalist dialog fieldset footer form header label menu nav noscript object
-    select svg template video""".split()
-)
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-_FURNITURE_WORD = re.compile(
-    r"""ads? | ad(box|sense|sbygoogle|slot|unit) | advert\w* | alerts? | aside | banners? | breadcrumbs?
-    | comment(s|list|form)? | consent | cookie\w* | copyright | discussion | disqus | foot(er)? | gdpr | header
-    | login | masthead | \w*menu(s|bar)? | modal | (main|side|sub|top)?nav(bar|igation)? | newsletter | notices?
-    | overlay | pager | pagination | popup | promo\w* | recommended | related | repl(y|ies) | respond | shar(e|ing)
-    | side(bars?)? | signup | social | sponsor\w* | subscri(be|ption) | (tool|top)bar | widgets?""",
-    re.VERBOSE,
-)
-# Words that name the article, and words that make a class tell about an element without naming it (has-sidebar).
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-_DESCRIBING_WORDS = frozenset("and category has no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+PARAGRAPH_TAGS = markup.HEADINGS | {"p", "pre"}
 
 # The open elements that a start tag ends, besides a paragraph, which any block ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -45,37 +24,39 @@ class Element:
     parent: "Element | None"
     start: int
     end: int = 0
-    is_furniture: bool = False
-    is_content: bool = False
+    marks: Marks = Marks()
     children: list["Element"] = field(default_factory=list)
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """The tag and classes, which are the same wherever a template repeats an element."""
+        return self.tag, self.marks.classes
+
+    def lineage(self) -> Iterator["Element"]:
+        """The element and its ancestors, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 class Block(NamedTuple):
-    """A run of text between two block tags, with how many of its characters are in links."""
+    """A run of text between two block tags, with the links that begin in it and its characters in links."""
 
     text: str
+    links: int
     link_chars: int
     owner: Element
 
 
-@lru_cache(maxsize=1024)
-def _classify(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether a start tag marks furniture, and whether it marks content. An article's own header is neither."""
-    values = markup.parse_attributes(attributes)
-    names = f"{values.get('class', '')} {'' if tag in HEADINGS else values.get('id', '')}".split()
-    split_names = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
-    words = {word for name in split_names if not name & _DESCRIBING_WORDS for word in name}
-    own_header = {"header"} if in_article else set()
-    is_hidden = "hidden" in values or "hidden" in names or values.get("aria-hidden") == "true"
-    is_furniture = (
-        is_hidden
-        or tag in _FURNITURE_TAGS - own_header
-        or values.get("role") in _FURNITURE_ROLES
-        or any(map(_FURNITURE_WORD.fullmatch, words - own_header))
-        or bool(_HIDING_STYLE.search(values.get("style", "")))
-    )
-    is_content = bool({tag, values.get("role")} & {"article", "main"} or words & _CONTENT_WORDS)
-    return is_furniture, is_content and not is_furniture
+class BlockTotals:
+    """Sums of a number per block over the blocks of any element."""
+
+    def __init__(self, per_block: Iterable[int]):
+        self._before = [0, *accumulate(per_block)]
+
+    def __getitem__(self, element: Element) -> int:
+        return self._before[element.end] - self._before[element.start]
 
 
 class PageTree:
@@ -86,7 +67,7 @@ class PageTree:
         self.elements = [Element("body", None, 0)]
         self._current = self.elements[0]
         self._open = Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._links, self._link_chars, self._in_link = [], 0, 0, False
         self._muted_by: list[str] = []
         for kind, tag, value in markup.scan(html):
             if kind == markup.TEXT:
@@ -107,8 +88,8 @@ class PageTree:
 
     def _end_block(self) -> None:
         if text := markup.squeeze("".join(self._pieces)):
-            self.blocks.append(Block(text, self._link_chars, self._current))
-        self._pieces, self._link_chars = [], 0
+            self.blocks.append(Block(text, self._links, self._link_chars, self._current))
+        self._pieces, self._links, self._link_chars = [], 0, 0
 
     def _leave(self) -> str:
         element, self._current = self._current, self._current.parent
@@ -118,7 +99,8 @@ class PageTree:
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in markup.BLOCK_TAGS
-        is_empty = tag in markup.VOID_TAGS or tag == "body" or (not is_block and attributes.endswith(('"/', " /")))
+        closes_itself = not is_block and f" {attributes}".endswith(('"/', "'/", " /"))
+        is_empty = closes_itself or tag in markup.VOID_TAGS or tag in ("body", "html")
         if self._muted_by:
             if not is_empty and (is_block or tag == self._muted_by[0]):
                 self._muted_by.append(tag)
@@ -127,19 +109,21 @@ class PageTree:
             self._end_block()
         if is_empty:
             return
-        is_furniture, is_content = _classify(tag, attributes, bool(self._open["article"] or self._open["main"]))
+        # In a code listing, classes such as `comment` are only colours.
+        marks = read_marks(tag, "" if self._open["pre"] else attributes, self._current.marks.in_article)
         if is_block:
             while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
                 self._leave()
-            element = Element(tag, self._current, len(self.blocks), is_furniture=is_furniture, is_content=is_content)
+            element = Element(tag, self._current, len(self.blocks), marks=marks)
             self._current.children.append(element)
             self.elements.append(element)
             self._current = element
             self._open[tag] += 1
-        elif is_furniture:
+        elif marks.is_furniture:
             self._muted_by.append(tag)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+            self._links += self._in_link
 
     def _end(self, tag: str) -> None:
         if self._muted_by:

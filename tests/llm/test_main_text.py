@@ -7,11 +7,14 @@ from filmstrata.llm.main_text import extract_main_text
 from filmstrata.llm.queries import page_main_texts
 from filmstrata.llm.tables import read_pages
 from tests.llm.corpus import sentences, with_clashes
+from tests.llm.layouts import STYLES, random_page
 from tests.support import frame, physical_plan, rows_of
 
 # All pages here are made up.
 A, B, C, NOISE = sentences(1, 60), sentences(2, 40), sentences(3, 30), sentences(4, 200)
 MENU = "<ul>" + "<li><a href='/x'>Some other page</a>" * 6 + "</ul>"
+TITLED, TITLED_TEXT = f"<h1>Title</h1><p>{A}</p><p>{B}</p>", f"Title {A} {B}"
+COMMENT = f"<div><div><a href=/u>ann</a> 2 days ago</div><p>{NOISE}</p><a href=#>Reply</a></div>"
 
 PAGES = {
     "null": (None, ""),
@@ -68,6 +71,58 @@ PAGES = {
         f"<form><nav>x</nav><div><h1>Title</h1><p>{A}</p><p>{B}</p></div></form>",
         f"Title {A} {B}",
     ),
+    "a layout box named after its sidebar": (
+        f"<div class=content-sidebar-wrap><div class=content><h2>Title</h2><p>{A}</p></div>"
+        f"<div class=sidebar><p>{B}</p></div></div><div id=usercomments><p>{NOISE}</p></div>",
+        f"Title {A}",
+    ),
+    "a class that tells a state": (f"<article class='post comments-open'><p>{A}</p></article>", A),
+    "the article's header outside an article tag": (
+        "<header><h1>Site</h1></header><div class=post><div class=entry-header><h1><a href=x>Title</a></h1></div>"
+        f"<div class=entry-content><p>{A}</p><p>{B}</p></div></div>",
+        TITLED_TEXT,
+    ),
+    "a linked title": (f"<div><h1><a href=x>Title</a></h1><div><p>{A}</p><p>{B}</p></div></div>", TITLED_TEXT),
+    "comments known by their heading": (
+        f"<article>{TITLED}<section><h2>2 Comments</h2><article><p>{NOISE}</p></article></section></article>",
+        TITLED_TEXT,
+    ),
+    "a chapter about comments": (
+        f"<article>{TITLED}<section><h2>Comments</h2><p>{C}</p><pre>x <span class=comment># one</span></pre></section>",
+        f"{TITLED_TEXT} Comments {C} x # one",
+    ),
+    "comments known by their shape": (f"<div><div>{TITLED}</div><div>{COMMENT * 5}</div></div>", TITLED_TEXT),
+    "an article that is a list of links and remarks": (
+        "<div><h1>Title</h1>" + f"<div><h2><a href=x>Item</a></h2><p>{C}</p></div>" * 4 + "</div><div><p>Imprint</p>",
+        "Title" + f" Item {C}" * 4,
+    ),
+    "unmarked notices": (
+        f"<p>Please accept our terms.</p><div>{TITLED}</div><p>Copyright 2020, all rights reserved.</p>",
+        TITLED_TEXT,
+    ),
+    "microdata, labels and custom tags": (
+        f"<app-sidebar><p>{NOISE}</p></app-sidebar><div>{TITLED}<div aria-label=Advertisement><p>{C}</p></div>"
+        f"<div itemprop=comment><p>{C}</p></div></div>",
+        TITLED_TEXT,
+    ),
+    "a bar of links, but not a lone link": (
+        f"<article>{TITLED}<p><a href=1>Share</a> | <a href=2>Mail</a> | <a href=3>Print</a><p><a href=4>Source</a>",
+        f"{TITLED_TEXT} Source",
+    ),
+    "a short part after an advert": (
+        f"<div><div class=k>{TITLED}</div><div class=ad>Buy</div><div class=k><p>The end.</p></div></div>",
+        f"{TITLED_TEXT} The end.",
+    ),
+    "a long and a short section": (
+        f"<div><h1>Title</h1><section><p>{NOISE}</p></section><section><h2>End</h2><p>Bye.</p></section></div>",
+        f"Title {NOISE} End Bye.",
+    ),
+    "a list that outscores its article": (
+        f"<div><h1>Title</h1><p>See:</p><ul><li><p>{NOISE}</p><p>{A}</p><li>more</ul>and so on</div>",
+        f"Title See: {NOISE} {A} more and so on",
+    ),
+    "an empty icon": (f"<article><p>{A} <svg/> {B}</p></article>", f"{A} {B}"),
+    "very many titles": ("<article>" + "<header><h1>x</h1>" * 20_000, " ".join("x" * 20_000)),
     "a tie": (f"<div><div><p>{A}</p></div>x</div><nav>y</nav><div><div><p>{A}</p></div>z</div>", A),
     "cut off": (f"</div></p><article><p>{A}<a href='x", A),
     "very deep": ("<div>" * 20_000 + A, A),
@@ -88,6 +143,12 @@ def test_the_article_and_nothing_else(extracted, case):
     assert extracted[case] == [expected, len(expected)]
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_random_layouts_give_exactly_their_article(spark, style):
+    pages = frame(spark, "html string, article string", [random_page(seed, style) for seed in range(300)])
+    assert extract_main_text(pages).where("text != article").count() == 0
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     pages = with_clashes(frame(spark, "page_id long, html string", [(None, "<p>é</p>")] * 2), "TEXT", "n_chars")
     assert rows_of(extract_main_text(pages), "page_id", "`a.b`", "text", "n_chars") == [(None, "clash", "é", 1)] * 2
