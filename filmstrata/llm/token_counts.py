@@ -10,6 +10,7 @@ shuffle of every word.
 import math
 import re
 from array import array
+from collections import deque
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from filmstrata.llm.vocabulary import Vocabulary
 
 # A trie that has grown to this many nodes, about 100 MB, starts afresh. That changes no count.
 TRIE_NODES = 600_000
+# Longer prefixes are hardly ever shared. They are scored all the same, but get no nodes.
+TRIE_DEPTH = 128
 
 # SentencePiece's rule: a character without a piece scores this much less than the rarest piece.
 UNKNOWN_PENALTY = 10
@@ -44,6 +47,7 @@ class ForwardTrie(dict):
     def __init__(self, scores: Mapping[str, float], max_nodes: int = TRIE_NODES):
         super().__init__()
         self._max_nodes = max_nodes
+        self._longest_piece = max(map(len, scores))
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         # Every end of a piece is listed, so that the search for longer pieces knows when to stop.
         self._endings = {piece[start:]: -math.inf for piece in scores for start in range(len(piece))} | dict(scores)
@@ -59,32 +63,39 @@ class ForwardTrie(dict):
         """The prefixes whose forward scores are stored, the empty one included."""
         return len(self._scores)
 
-    def _add_node(self, pre_token: str, path: list[int]) -> int:
-        """Score the prefix that is one character longer than the last of those on `path`."""
-        scores, endings, end = self._scores, self._endings, len(path)
-        best, count = -math.inf, 0
-        if endings.get(pre_token[end - 1], best) == best:
-            best = scores[path[-1]] + self._unknown_score
-            count = self._counts[path[-1]] + len(pre_token[end - 1].encode())
-        for start in range(end - 1, -1, -1):
+    def _forward(self, pre_token: str, end: int, shorter: Sequence[tuple[float, int]]) -> tuple[float, int]:
+        """The score and tokens of a pre-token up to `end`, from those of the next `shorter` prefixes."""
+        endings, last = self._endings, pre_token[end - 1]
+        best, count, start = -math.inf, 0, end
+        if endings.get(last, best) == best:
+            before, tokens = shorter[-1]
+            best, count = before + self._unknown_score, tokens + len(last.encode())
+        for before, tokens in reversed(shorter):
+            start -= 1
             if (score := endings.get(pre_token[start:end])) is None:
                 break
-            if (score := score + scores[path[start]]) >= best:
-                best, count = score, self._counts[path[start]] + 1
-        scores.append(best)
-        self._counts.append(count)
-        return len(scores) - 1
+            if (score := score + before) >= best:
+                best, count = score, tokens + 1
+        return best, count
 
     def __missing__(self, pre_token: str) -> int:
         if self.node_count >= self._max_nodes:
             self._start_afresh()
-        path = [0]
-        for character in pre_token:
-            edge = path[-1] * 0x110001 + ord(character)
-            if (child := self._children.get(edge)) is None:
-                child = self._children[edge] = self._add_node(pre_token, path)
-            path.append(child)
-        count = self[pre_token] = self._counts[path[-1]]
+        children, scores, counts = self._children, self._scores, self._counts
+        node, prefixes = 0, deque([(0.0, 0)], self._longest_piece)
+        for end, character in enumerate(pre_token[:TRIE_DEPTH], 1):
+            edge = node * 0x110001 + ord(character)
+            if (node := children.get(edge)) is None:
+                node = children[edge] = len(scores)
+                score, count = self._forward(pre_token, end, prefixes)
+                scores.append(score)
+                counts.append(count)
+            prefixes.append((scores[node], counts[node]))
+        for end in range(TRIE_DEPTH + 1, len(pre_token) + 1):
+            prefixes.append(self._forward(pre_token, end, prefixes))
+        _, count = prefixes[-1]
+        if len(pre_token) <= TRIE_DEPTH:
+            self[pre_token] = count
         return count
 
 

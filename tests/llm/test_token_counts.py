@@ -5,7 +5,7 @@ from tokenizers.models import Unigram
 
 from filmstrata.llm.queries import document_token_counts
 from filmstrata.llm.tables import read_documents
-from filmstrata.llm.token_counts import ForwardTrie, count_tokens, token_totals, unigram_scores
+from filmstrata.llm.token_counts import TRIE_DEPTH, ForwardTrie, count_tokens, token_totals, unigram_scores
 from filmstrata.llm.vocabulary import Vocabulary, load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, docs_of, in_order, sentences, with_clashes
 from tests.support import physical_plan, rows_of
@@ -47,6 +47,14 @@ def test_a_shared_prefix_is_scored_once():
     assert trie.node_count == 1 + len(" abab") + 1
 
 
+@pytest.mark.parametrize("length", [TRIE_DEPTH - 1, TRIE_DEPTH, TRIE_DEPTH + 1, 50_000])
+def test_a_long_word_is_counted_whole_without_filling_the_trie(independent_count, length):
+    word = sentences(1, length).replace(" ", "梦")[: length - 1]
+    trie = ForwardTrie(unigram_scores(load_vocabulary()))
+    assert trie[f" {word}"] == trie[f" {word}"] == independent_count(word)
+    assert trie.node_count <= TRIE_DEPTH + 1 and len(trie) == (length <= TRIE_DEPTH)
+
+
 def test_a_tie_goes_to_the_longer_last_piece():
     assert ForwardTrie({"a": -1.0, "aa": -2.0})["aa"] == 1
 
