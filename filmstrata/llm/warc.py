@@ -5,6 +5,7 @@ stood in the file, and the block is the bytes that follow it.
 """
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -15,10 +16,16 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmstrata.llm.tasks import Rows, map_rows
+from filmstrata.llm.tasks import Rows, map_rows, row_function
+from filmstrata.sources import folders
 
 Fields = list[tuple[str, str]]
 
+# A block that quotes other records is joined up again if it states at most this length. A greater one is taken
+# for damage, since believing it would draw the whole rest of the file into memory.
+MAX_JOINED_BYTES = 2**27
+
+_EXTENSIONS = {"gzip": "warc.gz", "none": "warc"}
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/1."
 _BETWEEN_RECORDS = _BLANK_LINE + _VERSION_START
@@ -59,15 +66,32 @@ def build_header(fields: Iterable[tuple[str, str | None]], block: bytes) -> str:
     return "\r\n".join(["WARC/1.1", *(line.replace("\r", "%0D").replace("\n", "%0A") for line in lines)])
 
 
+def _gzip_line(record: bytes) -> bytes:
+    """A record as gzip, less a final zero byte, which the writer adds as the end of the line.
+
+    A member ends in the highest byte of its length. From 16 MiB on that is not zero, so an empty member follows.
+    """
+    member = gzip.compress(record + _BLANK_LINE, compresslevel=6, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
+
+
 def write_warc(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write records to a new folder, one WARC file per task. A null block is empty, and a null header is no record.
+    """Write records to a new folder, as one `.warc.gz` file per task, or `.warc` if `compression` is "none".
 
-    Spark's text writer passes bytes through unchanged, and commits the files so that a retried task adds none.
+    Each record is a gzip member of its own, as archive tools require in order to seek to it. A null block is
+    empty, and a null header is no record. Spark's text writer passes bytes through unchanged, and commits the
+    files so that a retried task adds none.
     """
+    if compression not in _EXTENSIONS:
+        raise ValueError(f"compression must be one of {', '.join(_EXTENSIONS)}")
     block = F.coalesce(F.col("block").cast("binary"), F.lit(b""))
-    whole = F.concat(F.col("header").cast("binary"), F.lit(_BLANK_LINE), block).cast("string")
-    lines = records.where(F.isnotnull("header")).select(whole)
-    lines.write.text(folder, compression=compression, lineSep=_BLANK_LINE.decode())
+    line, line_end = F.concat(F.col("header").cast("binary"), F.lit(_BLANK_LINE), block), _BLANK_LINE.decode()
+    if compression == "gzip":
+        line, line_end = row_function(_gzip_line, "binary")(line), "\0"
+    records.where(F.isnotnull("header")).select(line.cast("string")).write.text(folder, "none", line_end)
+    for name in folders.list_names(records.sparkSession, folder):
+        proper_name = name.removesuffix("txt") + _EXTENSIONS[compression]
+        folders.rename(records.sparkSession, f"{folder}/{name}", f"{folder}/{proper_name}")
 
 
 def _assemble(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes, bool]]:
@@ -90,7 +114,7 @@ def _assemble(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes, bool]]:
             yield "", piece, False
             continue
         length, parts, size = int(stated[1]), [block], len(block)
-        while size < length and (more := next_piece()) is not None:
+        while size < length <= MAX_JOINED_BYTES and (more := next_piece()) is not None:
             parts.append(more)
             size += len(_BETWEEN_RECORDS) + len(more)
         joined = _BETWEEN_RECORDS.join(parts)
@@ -111,7 +135,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Files are streamed and cut where a record begins, so a task holds a batch of records and never a whole file;
     a large plain file is shared between tasks. Nothing is dropped: a record that does not have its stated length
     is not `intact`, and neither are bytes outside any record, which come with an empty header. That includes the
-    two halves of a record that quotes another at just the place where two tasks divide a plain file.
+    parts of a record that quotes another, if it exceeds `MAX_JOINED_BYTES` or two tasks divide the file just there.
     """
     pieces = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode())
     return map_rows(pieces.select(F.col("value").cast("binary"), "_metadata.file_path"), _records, _READ)

@@ -1,9 +1,11 @@
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
+from filmstrata.llm import warc
 from filmstrata.llm.warc import build_header, digest_of, parse_fields, read_warc, write_warc
 from filmstrata.llm.warc_derivatives import derive_records
 from tests.llm.corpus import in_order, with_clashes
@@ -72,6 +74,31 @@ def test_files_read_back_byte_for_byte(spark, tmp_path, compression):
     assert in_order(read) == in_order((*record, True) for record in RECORDS)
 
 
+def test_each_written_record_can_be_unpacked_alone(spark, tmp_path):
+    records = [*RECORDS[:2], response("huge", b"x" * 2**24), RECORDS[2]]
+    write_warc(records_of(spark, records).coalesce(1), str(tmp_path / "out"))
+    [rest], members = [file.read_bytes() for file in (tmp_path / "out").glob("*.warc.gz")], []
+    while rest:
+        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(unpacker.decompress(rest))
+        assert unpacker.eof
+        rest = unpacker.unused_data
+    assert list(filter(None, members)) == [serialised(*record) for record in records]
+    assert read_warc(spark, str(tmp_path / "out")).where("intact").count() == len(records)
+
+
+@pytest.mark.parametrize("compression", ["none", "gzip"])
+def test_no_records_read_back_as_none(spark, tmp_path, compression):
+    write_warc(records_of(spark, []), str(tmp_path / "out"), compression)
+    assert read_warc(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_an_absurd_length_does_not_draw_in_the_rest_of_the_file():
+    pieces = iter([b"WARC/1.1\r\nContent-Length: 999999999999\r\n\r\nshort", b"unread"])
+    assert next(warc._assemble(pieces))[1:] == (b"short", False)
+    assert list(pieces) == [b"unread"]
+
+
 def test_a_gzip_member_per_record_and_damage(spark, tmp_path):
     whole = [serialised(*record) for record in RECORDS[:3]]
     shortened = serialised(RECORDS[3][0], RECORDS[3][1][:40])
