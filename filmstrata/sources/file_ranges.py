@@ -7,6 +7,9 @@ import json
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,9 @@ from filmstrata.sources import folders
 
 FileRanges = Mapping[str, Sequence[int]]
 
+# Parquet is told of at most this many stretches to read. More intervals share one; the rows returned are the same.
+PUSHED_STRETCHES = 32
+
 _RANGES_FILE = "_ranges.json"
 
 
@@ -63,9 +69,15 @@ class Touched:
 
         return [path for path, ends in files.items() if meets(*ends)]
 
+    def _stretches(self) -> list[tuple[int, int]]:
+        """The intervals, joined across all but the widest gaps between them."""
+        by_gap = sorted(range(1, len(self._starts)), key=lambda later: self._ends[later - 1] - self._starts[later])
+        cuts = [0, *sorted(by_gap[: PUSHED_STRETCHES - 1]), len(self._starts)]
+        return [(self._starts[first], self._ends[following - 1]) for first, following in pairwise(cuts)]
+
     def holds(self, extent: Extent) -> Column:
-        """Whether a row's extent meets an interval. The outer bounds also let Parquet skip pages within a file."""
+        """Whether a row's extent meets an interval. Plain comparisons come first, so that Parquet can skip pages."""
         if not self._starts:
             return F.lit(False)
-        inside = (extent.high >= self._starts[0]) & (extent.low <= self._ends[-1])
+        inside = reduce(or_, ((extent.high >= start) & (extent.low <= end) for start, end in self._stretches()))
         return inside & (F.get(long_array(self._ends), last_reached(self._starts, extent.high)) >= extent.low)

@@ -8,7 +8,9 @@ from filmstrata.operators import skew
 from filmstrata.plans import extract, gold, incremental, silver
 from filmstrata.quality.bronze import dropped_rows
 from filmstrata.registry import all_queries
+from filmstrata.sources import file_ranges
 from filmstrata.sources.tables import read_bronze, read_year_files
+from filmstrata.sources.versioned import KeyedTable
 from filmstrata.sources.year_files import parse_records
 from tests.support import bronze_of, film, opened_files, physical_plan, rows_of
 
@@ -76,6 +78,21 @@ def test_a_batch_of_one_film_opens_a_small_part_of_the_stored_table(uncoalesced,
     assert rows_of(table.film_changes_after(1), "id", "budget", "weight") == [(120, 200, -1), (120, 300, 1)]
 
 
+def test_a_scattered_batch_decodes_only_its_own_pages_of_each_file(uncoalesced, tmp_path, monkeypatch):
+    uncoalesced.conf.set("parquet.page.row.count.limit", "500")
+    table = KeyedTable(uncoalesced, str(tmp_path), ["id"])
+    table.commit(uncoalesced.range(80_000))
+    batch = uncoalesced.range(5_000, 80_000, 10_000)
+
+    found = table.read(touching=batch)
+    assert sorted(found.collect()) == batch.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 8 * 500
+
+    monkeypatch.setattr(file_ranges, "PUSHED_STRETCHES", 3)
+    assert sorted(table.read(touching=batch).collect()) == batch.collect()
+
+
 def test_an_updated_table_is_read_without_a_shuffle(uncoalesced, tmp_path):
     table = incremental.SilverTable(uncoalesced, str(tmp_path))
     table.merge(bronze_of(uncoalesced, film(1), film(2)))
