@@ -4,6 +4,7 @@ These are the records of the WAT and WET files that accompany public crawls. Bot
 WARC-Refers-To, and the metadata also names its conversion, so that any text can be traced back to its capture.
 """
 
+import codecs
 import json
 import re
 import uuid
@@ -15,11 +16,15 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm import markup
 from filmstrata.llm.tasks import Rows, map_rows
-from filmstrata.llm.warc import Fields, build_header, digest_of, header_field, matches_digest, parse_fields
+from filmstrata.llm.warc import Fields, build_header, digest_of, header_field, matches_digest, parse_fields, write_warc
+from filmstrata.sources.scratch import materialize, scratch_scope
 
 # A compressed payload that unpacks to more than this is taken for an attack, and is reported as not converted.
 MAX_UNPACKED_BYTES = 2**28
 
+# The customary name for the files of each type of derived record.
+FOLDER_OF_TYPE = {"metadata": "wat", "conversion": "wet"}
+
 _DERIVED = (
     "warc_type string, record_id string, refers_to string, target_uri string, source_payload_digest string, "
     "source_verified boolean, header string, block binary"
@@ -28,6 +33,7 @@ _LINK_ATTRIBUTES = {"a": "href", "area": "href", "form": "action", "img": "src",
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 
 def _by_name(fields: Fields) -> dict[str, str]:
@@ -53,19 +59,29 @@ def _unchunk(payload: bytes) -> bytes:
     return payload
 
 
+def _unpack(payload: bytes) -> bytes | None:
+    """The content of gzip or zlib data, or of the bare deflate stream that some servers send; None if it is neither."""
+    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        unpacker = zlib.decompressobj(framing)
+        with suppress(zlib.error):
+            unpacked = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
+            if unpacker.eof:
+                return unpacked
+    return None
+
+
 def _decode(payload: bytes, http: dict[str, str]) -> str | None:
-    """A payload's characters; None if it is not text or cannot be unpacked."""
+    """A payload's characters; None if it is not text or cannot be unpacked. A byte order mark beats any charset."""
     content_type = http.get("content-type", "text/html").lower()
     if not content_type.startswith(("text/", "application/xhtml")):
         return None
     if "chunked" in http.get("transfer-encoding", "").lower():
         payload = _unchunk(payload)
-    if http.get("content-encoding", "").lower() not in ("", "identity"):
-        unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        with suppress(zlib.error):
-            payload = unpacker.decompress(payload, MAX_UNPACKED_BYTES)
-        if not unpacker.eof:
-            return None
+    if http.get("content-encoding", "").lower() not in ("", "identity") and (payload := _unpack(payload)) is None:
+        return None
+    for mark, encoding in _BYTE_ORDER_MARKS.items():
+        if payload.startswith(mark):
+            return payload.decode(encoding, "replace")
     if charset := _CHARSET.search(content_type) or _CHARSET.search(payload[:1024].decode("latin-1")):
         with suppress(LookupError, ValueError):
             return payload.decode(charset[1], "replace")
@@ -150,3 +166,11 @@ def derive_records(records: DataFrame) -> DataFrame:
     responses = records.where(F.lower(F.trim(header_field("WARC-Type"))) == "response")
     block = F.coalesce(F.col("block").cast("binary"), F.lit(b"")).alias("block")
     return map_rows(responses.select(block, F.make_valid_utf8("header").alias("header")), _derive_all, _DERIVED)
+
+
+def write_derivatives(records: DataFrame, folder: str) -> None:
+    """Write the result of `derive_records` as WARC files to the new folders `wat` and `wet`. Pages are parsed once."""
+    with scratch_scope():
+        derived = materialize(derive_records(records).select("warc_type", "header", "block"), "derived_records")
+        for warc_type, name in FOLDER_OF_TYPE.items():
+            write_warc(derived.where(F.col("warc_type") == warc_type), f"{folder}/{name}")

@@ -43,6 +43,9 @@ RECORDS = [
     response("latin", PAGE.encode("latin-1"), f"{HTML}; charset=ISO-8859-1"),
     response("packed", chunked(gzip.compress(PAGE.encode())), "Content-Encoding: gzip", "Transfer-Encoding: chunked"),
     response("unknown-charset", PAGE.encode(), f"{HTML}; charset=nonsense"),
+    response("bare-deflate", zlib.compress(PAGE.encode(), wbits=-zlib.MAX_WBITS), "Content-Encoding: deflate"),
+    response("marked", PAGE.encode("utf-8-sig"), f"{HTML}; charset=ISO-8859-1"),
+    response("wide", PAGE.encode("utf-16"), HTML),
     response("plain", b"<p>as is", "Content-Type: text/plain", payload_digest=HEX_DIGEST),
     response("image", bytes(range(256)) * 3, "Content-Type: image/png"),
     response("bad-gzip", b"not packed", HTML, "Content-Encoding: gzip"),
@@ -122,7 +125,7 @@ def test_tasks_share_a_large_plain_file(spark, tmp_path):
 
 def test_conversions_hold_the_text_of_every_textual_response(derived):
     texts = {name: row.block.decode() for (name, kind), row in derived.items() if kind == "conversion"}
-    pages = dict.fromkeys(["page", "latin", "packed", "unknown-charset"], PAGE_TEXT)
+    pages = dict.fromkeys(["page", "latin", "packed", "unknown-charset", "bare-deflate", "marked", "wide"], PAGE_TEXT)
     assert texts == pages | {"plain": "<p>as is", "altered": "x", "long": "\n".join(["word"] * 200_000), "empty": ""}
     assert {name for name, kind in derived if kind == "metadata"} == {*texts, "image", "bad-gzip", "nested"}
 
