@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filmstrata.llm.decontamination import find_contamination
 from filmstrata.llm.main_text import extract_main_text
+from filmstrata.llm.phrase_fingerprints import fingerprint_documents
 from filmstrata.llm.piece_encoding import encode_documents
 from filmstrata.llm.quality import KEEP_FROM_SCORE, fit_quality_model, is_held_out, score_quality
 from filmstrata.llm.simhash import group_near_duplicates
@@ -68,6 +69,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's signature of Lempel-Ziv phrases, by which it can be compared with any other text."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "signature")
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with the language and source by which to add them up."""
     counted = count_tokens(read_documents(spark, data_dir), unigram_scores(load_vocabulary()))
