@@ -12,6 +12,7 @@ from filmstrata.operators.skew import narrow_to
 from filmstrata.plans.silver import CLEANING_RULES, LOAD_ORDER, clean, identified_rows, is_film
 from filmstrata.reports.gold import country_entries
 from filmstrata.schemas import BRONZE_COLUMNS, SILVER_COLUMNS, SILVER_RENAMES
+from filmstrata.sources.scratch import materialize, scratch_scope
 from filmstrata.sources.versioned import KeyedTable, Versions
 
 
@@ -33,12 +34,25 @@ class SilverTable:
 
     def merge(self, bronze: DataFrame) -> None:
         """Insert, update and remove films in one commit. Rows that were merged before change nothing."""
-        batch, stored = identified_rows(bronze), None
-        if self.table.version() is not None:
-            ids = batch.select("id")
-            stored = _as_bronze(narrow_to(self.table.read(touching=ids), ids))
-        changes = latest_changes(stored, batch, ["id"], LOAD_ORDER)
-        self.table.commit(clean(changes.withColumns({"raw": F.struct(*CLEANING_RULES), "is_film": is_film()})))
+        batch = identified_rows(bronze)
+        with scratch_scope():
+            stored = None if self.table.version() is None else self.rivals(batch)
+            changes = latest_changes(stored, batch, ["id"], LOAD_ORDER)
+            self.table.commit(clean(changes.withColumns({"raw": F.struct(*CLEANING_RULES), "is_film": is_film()})))
+
+    def rivals(self, batch: DataFrame) -> DataFrame:
+        """At least the stored rows that a batch competes with, as bronze rows.
+
+        Ids and load dates are compared first, and only a row that the batch ties with or beats is read in full.
+        One from a later load wins by its date alone, and comes with nulls for the rest.
+        """
+        ids = batch.select("id")
+        dated = narrow_to(self.table.read(touching=ids).select("id", "sample_date"), ids)
+        offered = batch.groupBy("id").agg(F.max("sample_date").alias("offered"))
+        met = materialize(dated.join(offered, "id"), "rivals")
+        contested = met.where("sample_date <= offered").select("id")
+        whole = _as_bronze(narrow_to(self.table.read(touching=contested), contested))
+        return whole.unionByName(met.where("sample_date > offered").drop("offered"), allowMissingColumns=True)
 
     def films(self) -> DataFrame:
         """The films as of the last commit."""

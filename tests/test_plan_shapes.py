@@ -78,6 +78,18 @@ def test_a_batch_of_one_film_opens_a_small_part_of_the_stored_table(uncoalesced,
     assert rows_of(table.film_changes_after(1), "id", "budget", "weight") == [(120, 200, -1), (120, 300, 1)]
 
 
+def test_late_rows_and_new_films_open_no_file_at_full_width(uncoalesced, tmp_path):
+    table = incremental.SilverTable(uncoalesced, str(tmp_path))
+    table.merge(bronze_of(uncoalesced, *(film(id, sample_date="2025-01-13") for id in range(0, 400, 2))))
+
+    def wide_files(*batch) -> int:
+        return sum("/snapshots/" in path for path in table.rivals(bronze_of(uncoalesced, *batch)).inputFiles())
+
+    late_or_new = [film(id) for id in range(400)]
+    assert wide_files(*late_or_new) == 0
+    assert wide_files(*late_or_new, film(120, sample_date="2025-01-13")) == 1
+
+
 def test_a_scattered_batch_decodes_only_its_own_pages_of_each_file(uncoalesced, tmp_path, monkeypatch):
     uncoalesced.conf.set("parquet.page.row.count.limit", "500")
     table = KeyedTable(uncoalesced, str(tmp_path), ["id"])
