@@ -1,6 +1,7 @@
 """Encodes texts as the ids of a merge-type SentencePiece model, with seeded merge dropout, and decodes them."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from filmstrata.llm.columns import utf8, with_fields
 from filmstrata.llm.hashing import GOLDEN_GAMMA
 from filmstrata.llm.merge_agenda import MergeTable, Segmentation
-from filmstrata.llm.spans import positions_within
 from filmstrata.llm.tasks import chunk_function
 from filmstrata.llm.vocabulary import Vocabulary
 
 DROPOUT = 0.1
 
+# Merging takes some sixty bytes per character, so it works on about this many at a time. That changes no id.
+STRETCH_CHARACTERS = 2**20
+
 _ENCODING = "token_ids array<int>, n_tokens long, lossless boolean"
 
 
@@ -33,26 +36,56 @@ class PieceCodec:
         spelled = {piece_id: bytes([byte]) for byte, piece_id in enumerate(vocabulary.byte_ids)}
         self._bytes = pa.array([spelled.get(i, piece.encode()) for i, piece in enumerate(vocabulary.pieces)])
 
-    def encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.ListArray:
-        """The ids of each text, with the merges skipped that its key and their positions in it pick."""
-        # Each text is followed by a stop that merges with nothing and gives no id.
-        padded = [f" {text.decode(errors='replace')}\0" if text else "\0" for text in texts.to_pylist()]
-        lengths = np.array([len(text) for text in padded])
-        stops = np.cumsum(lengths) - 1
-        code_points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-        symbols = self._character_ids.take(code_points).astype(np.int64)
+    def _symbols(self, code_points: np.ndarray) -> np.ndarray:
+        return self._character_ids.take(code_points).astype(np.int64)
+
+    def _stretches(self, code_points: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Ranges that cover the characters. Each ends at the first place past its due length that no piece crosses."""
+        start = 0
+        while start < len(code_points):
+            end = min(start + STRETCH_CHARACTERS, len(code_points))
+            while end < len(code_points):
+                ahead = self._symbols(code_points[end - 1 : end + 1024])
+                if len(cuts := self._merges.run_starts(ahead)) > 1:
+                    end += int(cuts[1]) - 1
+                    break
+                end += len(ahead) - 1
+            yield start, end
+            start = end
+
+    def _encode_stretch(
+        self, code_points: np.ndarray, stops: np.ndarray, keys: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some characters, and how many of them begin at each. Those at `stops` give none."""
+        symbols = np.append(self._symbols(code_points), self._unknown)
         symbols[stops] = self._unknown
-        places = positions_within(lengths).view(np.uint64) * GOLDEN_GAMMA
-        merged = Segmentation(self._merges, symbols, keys.to_numpy().view(np.uint64).repeat(lengths) + places, dropout)
+        id_counts = Segmentation(self._merges, symbols, keys, dropout).is_start.astype(np.int64)
+        id_counts[stops] = id_counts[-1] = 0
 
-        id_counts = merged.is_start.astype(np.int64)
-        id_counts[stops] = 0
         unknown = np.flatnonzero((symbols == self._unknown) & (id_counts > 0))
         id_counts[unknown] = np.digitize(code_points[unknown], [0, 0x80, 0x800, 0x10000])
         spelled_out = code_points[unknown].tobytes().decode("utf-32-le").encode()
         ids = symbols.astype(np.int32).repeat(id_counts)
         ids[ids == self._unknown] = self._byte_ids[np.frombuffer(spelled_out, np.uint8)]
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(id_counts)[stops]), ids)
+        return ids, id_counts[:-1]
+
+    def encode(self, texts: pa.Array, keys: pa.Array, dropout: float) -> pa.ListArray:
+        """The ids of each text, with the merges skipped that its key and their positions in it pick."""
+        # Each text is followed by a stop that merges with nothing.
+        padded = [f" {text.decode(errors='replace')}\0" if text else "\0" for text in texts.to_pylist()]
+        borders = np.cumsum([0, *map(len, padded)])
+        code_points = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
+        origins = keys.to_numpy().view(np.uint64) - borders[:-1].view(np.uint64) * GOLDEN_GAMMA
+
+        parts, offsets = [], np.zeros(len(borders), np.int64)
+        for start, end in self._stretches(code_points):
+            within = np.clip(borders, start, end) - start
+            stops = within[(borders > start) & (borders <= end)] - 1
+            place_keys = origins.repeat(np.diff(within)) + np.arange(start, end, dtype=np.uint64) * GOLDEN_GAMMA
+            ids, id_counts = self._encode_stretch(code_points[start:end], stops, place_keys, dropout)
+            parts.append(ids)
+            offsets += np.append(0, np.cumsum(id_counts))[within]
+        return pa.ListArray.from_arrays(offsets, np.concatenate(parts))
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The text of each list. It is null if the list is, or holds anything but ids of the vocabulary."""

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from filmstrata.llm import merge_agenda
+from filmstrata.llm import merge_agenda, piece_encoding
 from filmstrata.llm.piece_encoding import PieceCodec, decode_documents, encode_documents
 from filmstrata.llm.queries import dropout_encodings
 from filmstrata.llm.tables import read_documents
@@ -57,6 +57,16 @@ def test_the_heap_skips_the_same_merges_as_the_matrix(codec, monkeypatch):
     assert encode(codec, texts, 0.3) == side_by_side
 
 
+@thorough
+@given(TEXTS, st.integers(1, 40))
+def test_the_length_of_a_stretch_changes_no_id(codec, texts, length):
+    texts = [*texts, "=" * 1100, "the\0the"]
+    at_once = encode(codec, texts, 0.3)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(piece_encoding, "STRETCH_CHARACTERS", length)
+        assert encode(codec, texts, 0.3) == at_once
+
+
 def test_a_merge_is_skipped_at_the_given_rate(codec):
     words = 20_000
     [ids] = encode(codec, [" ".join("a" * words)], 0.25).to_pylist()
