@@ -3,12 +3,14 @@
 Documents stream through a suffix automaton of the items, which tracks the longest match at every word.
 Matches that reach a length limit are cut out, and a document that they cover beyond a limit is dropped.
 
-An automaton is broadcast, so it takes a bounded number of words. A benchmark that fits into one
-needs a single pass and no shuffle. A larger one takes a pass for each automaton, and one join of their hits.
+An automaton is broadcast, so it takes a bounded number of words. A benchmark that fits into one needs a single
+pass and no shuffle. Further automata see only the documents that a sieve picks out, and their hits are joined back.
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ from filmstrata.llm.columns import (
 from filmstrata.llm.spans import SPANS_TYPE, as_spans, count_covered, cut_spans, merge_spans, word_bounds
 from filmstrata.llm.suffix_automaton import Item, WindowFinder
 from filmstrata.llm.tasks import row_function
-from filmstrata.sources.scratch import materialize
+from filmstrata.llm.window_sieve import suspect_documents
+from filmstrata.sources.scratch import materialize, scratch_scope
 
 WINDOW_WORDS = 13
 COVERAGE_PERCENT = 5
@@ -43,11 +46,15 @@ _NORMALISED = bytes.maketrans(
 _OVERLAP = f"struct<n_words: long, n_hit: long, item_ids: array<string>, spans: {SPANS_TYPE}, rest: binary>"
 
 
+def _words(text: bytes) -> list[bytes]:
+    return text.translate(_NORMALISED).split()
+
+
 def _item_groups(benchmark: DataFrame, window: int, max_words: int) -> Iterator[list[Item]]:
     """The items in one or more groups of at most `max_words` words. A longer item comes in overlapping parts."""
     group, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), utf8("text")).toLocalIterator():
-        words = bytes(text).translate(_NORMALISED).split()
+        words = _words(bytes(text))
         for start in range(0, max(len(words) - window + 1, bool(words)), max_words - window + 1):
             part = words[start : start + max_words]
             if size + len(part) > max_words:
@@ -58,7 +65,7 @@ def _item_groups(benchmark: DataFrame, window: int, max_words: int) -> Iterator[
     yield group
 
 
-def _overlap(docs: DataFrame, items: list[Item], window: int, earlier: Column) -> Column:
+def _overlap(docs: DataFrame, items: list[Item], window: int, earlier: Column | None = None) -> Column:
     """A document's `_OVERLAP` with the items and with the hits of earlier passes; its rest is null without hits."""
     finder = docs.sparkSession.sparkContext.broadcast(WindowFinder(items, window))
 
@@ -73,26 +80,32 @@ def _overlap(docs: DataFrame, items: list[Item], window: int, earlier: Column) -
         rest = cut_spans(text, word_bounds(normalised)[0], spans) if spans else None
         return len(words), count_covered(spans), sorted(item_ids), spans, rest
 
+    earlier = F.lit(None).cast("string") if earlier is None else earlier
     return evaluated_once(row_function(measure, _OVERLAP)(utf8(docs["text"]), earlier))
 
 
+def _gather_hits(docs: DataFrame, benchmark: DataFrame, groups: Iterable[list[Item]], window: int) -> DataFrame:
+    """The `hits` of some groups of the benchmark's items, as a stored row for each document key that has any."""
+    with scratch_scope() as keep:
+        suspects = suspect_documents(docs.select("doc_id", "text"), benchmark, window, _words)
+
+        def hits_of(items: list[Item]) -> DataFrame:
+            measured = suspects.select(*document_key(suspects), _overlap(suspects, items, window).alias("overlap"))
+            found = measured.where("overlap.n_hit > 0").select(*DOCUMENT_KEY, "overlap.spans", "overlap.item_ids")
+            return materialize(found, "benchmark_hits")
+
+        hits = reduce(DataFrame.union, map(hits_of, groups)).groupBy(*DOCUMENT_KEY)
+        return keep(materialize(hits.agg(F.collect_set(F.struct("spans", "item_ids")).alias("hits")), "benchmark_hits"))
+
+
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, max_words: int) -> tuple[DataFrame, Column]:
     """The documents with one more column, and that column: their `_OVERLAP` with the whole benchmark."""
     if not 1 <= window <= max_words:
         raise ValueError("a window needs at least one word, and must fit into an automaton")
-    no_hits = F.lit(None).cast("string")
     groups = _item_groups(benchmark, window, max_words)
-    items, hits = next(groups), None
-    for following in groups:
-        measured = docs.select(*document_key(docs), _overlap(docs, items, window, no_hits).alias("overlap"))
-        found = measured.where("overlap.n_hit > 0").select(*DOCUMENT_KEY, "overlap.spans", "overlap.item_ids")
-        found = materialize(found, "benchmark_hits")
-        items, hits = following, found if hits is None else hits.union(found)
-
-    rows, earlier = docs, no_hits
-    if hits is not None:
-        gathered = hits.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.struct("spans", "item_ids")).alias("hits"))
-        gathered = materialize(gathered, "benchmark_hits")
+    items, rows, earlier = next(groups), docs, None
+    if second := next(groups, None):
+        gathered = _gather_hits(docs, benchmark, chain([second], groups), window)
         rows, earlier = join_by_document(docs, gathered, "left"), gathered["hits"]
     name = spare_name(docs, "overlap")
     return rows.select(*other_columns(docs), _overlap(docs, items, window, earlier).alias(name)), F.col(name)

@@ -1,6 +1,9 @@
 """64-bit hashes over NumPy arrays. All arithmetic wraps around."""
 
+from collections.abc import Iterable
+
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 # The constants of the SplitMix64 generator (Steele, Lea and Flood, 2014).
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -15,6 +18,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def hash_words(words: Iterable[bytes]) -> np.ndarray:
+    """An unsigned long for each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+
+
 class RangeHashes:
     """Polynomial hashes of any ranges of a sequence of random-looking unsigned longs, in constant time each."""
 

@@ -5,9 +5,8 @@ minimizer (Roberts et al., 2004). Neighbouring windows mostly share it, and toge
 """
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
 
-from filmstrata.llm.hashing import RangeHashes
+from filmstrata.llm.hashing import RangeHashes, hash_words
 from filmstrata.llm.spans import positions_within
 
 _POSITION_BITS = np.uint64(2**32 - 1)
@@ -30,7 +29,7 @@ def cut_passages(texts: list[bytes], window: int, anchor_words: int) -> tuple[np
     Every window lies in exactly one passage, and no passage is twice as long as a window.
     `recurs` marks a passage that holds its anchor more than once, and so may repeat itself.
     """
-    words = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
+    words = [hash_words(text.split()) for text in texts]
     lengths = np.array([len(hashes) for hashes in words])
     ranges = RangeHashes(np.concatenate(words))
     runs = np.arange(lengths.sum() - anchor_words + 1)

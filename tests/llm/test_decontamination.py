@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from filmstrata.llm import window_sieve
 from filmstrata.llm.decontamination import decontaminate, find_contamination
 from filmstrata.llm.queries import benchmark_overlap
 from filmstrata.llm.suffix_automaton import WindowFinder
@@ -80,9 +81,22 @@ def test_five_percent_drops_a_document_and_less_only_cuts_it(spark, automaton_wo
     assert rows_of(clean) == [(*row, *["clash"] * 4) for row in expected]
 
 
+@pytest.mark.parametrize("sieve_windows", [1000, 20])
+def test_the_sieve_passes_just_the_documents_with_a_window(spark, monkeypatch, sieve_windows):
+    monkeypatch.setattr(window_sieve, "SIEVE_WINDOWS", sieve_windows)
+    words = LONG_ITEM.split()
+    hit = [f"{prose(start, 9)} {' '.join(words[start : start + 13])}" for start in range(3, 58)] + ["has no id"]
+    clean = [" ".join(words[:12]), " ".join(words[12:24]), "no", "id", prose(99, 150_000), *ODD_TEXTS]
+    docs = docs_of(spark, enumerate(hit + clean)).coalesce(1)
+    suspects = window_sieve.suspect_documents(docs, benchmark_of(spark), 13, bytes.split)
+    assert rows_of(suspects.distinct()) == list(enumerate(hit))
+    assert window_sieve.suspect_documents(docs_of(spark, [(1, None)]), benchmark_of(spark), 13, bytes.split).isEmpty()
+
+
 def test_either_table_may_be_empty(spark):
     assert rows_of(find_contamination(docs_of(spark, [(1, "a b")]), benchmark_of(spark, [])), "n_hit") == [(0,)]
     assert find_contamination(docs_of(spark, []), benchmark_of(spark)).count() == 0
+    assert find_contamination(docs_of(spark, []), benchmark_of(spark), automaton_words=100).count() == 0
 
 
 def test_sample_corpus_agrees_with_sql_and_is_not_shuffled(spark, data_dir):
