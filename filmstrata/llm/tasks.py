@@ -1,11 +1,8 @@
 """Runs this package's Python functions inside Spark tasks, on Arrow batches cut to a bounded size."""
 
-import io
 import sys
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from filmstrata.sources.folders import write_bytes
-from filmstrata.sources.scratch import scratch_folder
+from filmstrata.sources.shipping import ship_package
 
 # Working arrays are many times larger than the text, so a task takes about this much of it at a time.
 CHUNK_SIZE = 2**19
@@ -24,24 +20,6 @@ CHUNK_SIZE = 2**19
 Batches = Iterator[pa.RecordBatch]
 Rows = Iterator[tuple]
 
-_applications_with_package: set[str] = set()
-
-
-def _ship_package(spark: SparkSession) -> None:
-    """Send the library to the executors, once per application, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _applications_with_package:
-        return
-    package, archive = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    folder = scratch_folder(spark, "package")
-    path = f"{folder}/{Path(folder).name}.zip"
-    write_bytes(spark, path, archive.getvalue())
-    context.addPyFile(path)
-    _applications_with_package.add(context.applicationId)
-
 
 def chunks(values: pa.Array) -> list[slice]:
     """Cut an array of binary values or lists into runs of about `CHUNK_SIZE` bytes or elements."""
@@ -53,7 +31,7 @@ def chunks(values: pa.Array) -> list[slice]:
 
 def chunk_function(function: Callable[..., Iterable], returns: str) -> Callable[..., Column]:
     """A column function from one that maps Arrow arrays to a value per row. The first array sets the chunks."""
-    _ship_package(SparkSession.active())
+    ship_package(SparkSession.active())
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -71,7 +49,7 @@ def row_function(function: Callable, returns: str) -> Callable[..., Column]:
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Stream each partition's Arrow batches through a function."""
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 

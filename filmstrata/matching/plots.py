@@ -1,57 +1,227 @@
 """Films with similar plot summaries, by the cosine of their TF-IDF weights.
 
-Pairing all films that share a word would be quadratic. Instead each word lists its champions, the films in which it
-weighs most (Manning, Raghavan and Schütze, "Introduction to Information Retrieval", 2008). A film is scored against
-the champions of all its words, and the best of those get their true cosine. The lists are made as long as it takes
-for a sample of films to come close to an exact search, so the quality does not fall as the catalogue grows.
+Pairing all films that share a word would be quadratic. Instead each film is listed under its heaviest words, and is
+compared with each list's champions, the films in which that word weighs most (Manning, Raghavan and Schütze,
+"Introduction to Information Retrieval", 2008). A task works out the true cosines within a list and passes on only the
+best, so pairs are never shuffled. Champions and words are added until a sample of films comes close to an exact
+search, so the quality does not fall as the catalogue grows.
 """
 
 import logging
-
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.operators.ranking import top_k_per_group
-from filmstrata.operators.skew import lookup, prepare_lookup, spread_out
-from filmstrata.sources.scratch import materialize, release
+from filmstrata.operators.skew import SALTS, HotKeys, find_hot_keys, is_hot, lookup, spread_out
+from filmstrata.operators.sparse import Cells, as_lists, dot_products, row_of_each
+from filmstrata.operators.vocabulary import build_vocabulary, number_words
+from filmstrata.sources.scratch import freeing_shuffles, materialize, scratch_scope
+from filmstrata.sources.shipping import ship_package
 
 log = logging.getLogger(__name__)
 
 FIRST_CHAMPIONS = 32
+FIRST_WORDS = 4
 
-# For each film to be returned, this many get their true cosine.
-CHECKED_PER_RESULT = 4
+# Below its champions, a list is also compared within stretches of this many films. That is where copies meet.
+STRETCH_FILMS = 128
 
 # On this many films, the similarities found must add up to this share of the best possible.
 SAMPLE_FILMS = 100
 REQUIRED_SHARE = 0.95
 
-
-def _word_weights(films: DataFrame) -> DataFrame:
-    """Stored rows (id, word, weight) for all weights above 0, scaled to unit length per film."""
+# Films are listed under more words once twice the champions bring less than this share of what was still missing.
+SLOW_PROGRESS = 0.15
+
+FILMS_PER_MERGE = 20_000
+
+_BEST_FIRST = [("id", "ascending"), ("cosines_max", "descending"), ("others", "ascending")]
+_VECTORS = "id long, words array<int>, counts array<int>, length double"
+_MATCHES = "id long, others array<long>, cosines array<double>"
+
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The arithmetic within tasks. Words are numbered by frequency, so a short table of steps gives their rarity."""
+
+    k: int
+    film_count: int
+    first_numbers: np.ndarray
+    frequencies: np.ndarray
+
+    def _frequency(self, words: np.ndarray) -> np.ndarray:
+        coded = pc.dictionary_encode(words)
+        steps = np.searchsorted(self.first_numbers, coded.dictionary.to_numpy(), "right") - 1
+        return self.frequencies[steps][coded.indices.to_numpy()]
+
+    def vectors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each film's words and their counts, heaviest first. One that no other film has only adds to the length."""
+        for texts in batches:
+            rows, words = row_of_each(texts["words"]), texts["words"].flatten().to_numpy()
+            firsts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(words, prepend=-1))
+            rows, words, counts = rows[firsts], words[firsts], np.diff(firsts, append=len(words)).astype(np.int32)
+            frequency = self._frequency(words)
+            weights = counts * np.log(self.film_count / frequency)
+            order = np.lexsort((-weights, rows))
+            order = order[frequency[order] > 1]
+            sizes, lengths = np.bincount(rows[order], minlength=len(texts)), np.sqrt(np.bincount(rows, weights**2))
+            columns = [texts["id"], as_lists(words[order], sizes), as_lists(counts[order], sizes), lengths]
+            yield pa.record_batch(columns, ["id", "words", "counts", "length"])
+
+    def cells(self, films: pa.Table) -> Cells:
+        """The films' weights, scaled to unit length."""
+        rows = row_of_each(films["words"])
+        words, counts = (pc.list_flatten(films[name]).to_numpy() for name in ("words", "counts"))
+        weights = counts * np.log(self.film_count / self._frequency(words))
+        return Cells(len(films), rows, words, weights / films["length"].to_numpy()[rows])
+
+    def nearest(self, films: Cells, own_ids: np.ndarray, candidates: Cells, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids and cosines of each film's `k` best candidates; a cosine of 0 marks a place left empty."""
+        others, cosines = np.zeros((films.height, self.k + 1), np.int64), np.zeros((films.height, self.k + 1))
+        for rows, products in dot_products(films, candidates):
+            each = np.arange(len(products))
+            for place in range(self.k + 1):
+                best = products.argmax(axis=1)
+                others[rows, place], cosines[rows, place] = ids[best], products[each, best]
+                products[each, best] = 0
+        return self._strongest(others, np.where(others == own_ids[:, None], 0, cosines))
+
+    def _strongest(self, others: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        best = np.argsort(-cosines, kind="stable")[:, : self.k]
+        return np.take_along_axis(others, best, 1), np.take_along_axis(cosines, best, 1)
+
+    def search_list(self, listed: pa.Table, champions: int) -> pa.Table:
+        """The matches of those films of one list that are marked in `asks`."""
+        listed = listed.sort_by([("prominence", "descending"), ("id", "ascending")])
+        asks, ids, cells = listed["asks"].to_numpy(), listed["id"].to_numpy(), self.cells(listed)
+        places, own_ids = np.flatnonzero(asks), ids[asks]
+        films = cells if asks.all() else self.cells(listed.take(places))
+        others, cosines = self.nearest(films, own_ids, cells.between(0, champions), ids)
+        for first in range(champions, len(listed), STRETCH_FILMS):
+            low, high = np.searchsorted(places, [first, first + STRETCH_FILMS])
+            if high > low:
+                stretch = cells.between(first, first + STRETCH_FILMS)
+                more, more_cosines = self.nearest(films.between(low, high), own_ids[low:high], stretch, ids[first:])
+                both = np.hstack([others[low:high], more]), np.hstack([cosines[low:high], more_cosines])
+                others[low:high], cosines[low:high] = self._strongest(*both)
+        return _as_matches(own_ids, others, cosines)
+
+    def merge(self, matches: pa.Table) -> pa.Table:
+        """One row of matches per film, with the `k` best different ones in order."""
+        ids = matches["id"].to_numpy()
+        flat = {name: pc.list_flatten(matches[name]) for name in ("others", "cosines")}
+        pairs = pa.table({"id": ids[row_of_each(matches["others"])], **flat})
+        pairs = pairs.group_by(["id", "others"], use_threads=False).aggregate([("cosines", "max")])
+        pairs = pairs.combine_chunks().sort_by(_BEST_FIRST)
+        films = np.unique(ids)
+        starts = np.searchsorted(pairs["id"].to_numpy(), films)
+        sizes = np.diff(starts, append=len(pairs))
+        kept = np.arange(len(pairs)) - np.repeat(starts, sizes) < self.k
+        lists = (as_lists(pairs[name].to_numpy()[kept], sizes.clip(max=self.k)) for name in ("others", "cosines_max"))
+        return pa.table([films, *lists], ["id", "others", "cosines"])
+
+
+def _as_matches(ids: np.ndarray, others: np.ndarray, cosines: np.ndarray) -> pa.Table:
+    filled = cosines > 0
+    lists = (as_lists(values[filled], filled.sum(axis=1)) for values in (others, cosines))
+    return pa.table([ids, *lists], ["id", "others", "cosines"])
+
+
+def _plot_vectors(films: DataFrame, k: int) -> tuple[DataFrame, _Scorer]:
+    """The stored vectors of the films that share a word of some weight with another, and their scorer."""
     overview = F.lower("overview")
     worded = films.where(overview != "nan").select("id", F.regexp_extract_all(overview, F.lit(r"\p{L}+"), 0))
-    texts = materialize(worded.toDF("id", "words"), "overviews").where(F.size("words") > 0)
-    film_count = texts.count()
-    rarities = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-    rarities = materialize(rarities.agg(F.ln(film_count / F.count("*")).alias("rarity")).where("rarity > 0"), "words")
-    occurrences = lookup(texts.select("id", F.explode("words").alias("word")), rarities, ["word"], spread_by=["id"])
-    weights = occurrences.groupBy("id", "word").agg(F.sum("rarity").alias("weight"))
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("id")))
-    return materialize(weights.withColumn("weight", F.col("weight") / length), "word_weights")
+    with scratch_scope() as keep:
+        texts = materialize(worded.toDF("id", "words"), "overviews").where(F.size("words") > 0)
+        film_count = texts.count()
+        vocabulary = build_vocabulary(texts).where(F.col("count") < film_count)
+        # There are fewer different counts than the root of twice their sum.
+        steps = np.array(sorted(vocabulary.groupBy("count").agg(F.min("number")).collect()), int).reshape(-1, 2)
+        scorer = _Scorer(k, film_count, first_numbers=steps[:, 1], frequencies=steps[:, 0])
+        numbered = number_words(texts, vocabulary).withColumn("id", F.col("id").cast("long"))
+        vectors = numbered.mapInArrow(scorer.vectors, _VECTORS).where(F.size("words") > 0)
+        return keep(materialize(vectors, "plot_vectors")), scorer
+
+
+def _listed(vectors: DataFrame, words: int | None = None) -> DataFrame:
+    """Each film under that many of its words, or all. Within a word, `prominence` is in proportion to its weight."""
+    heaviest = F.slice("words", 1, words) if words else F.col("words")
+    entries = vectors.select("*", F.posexplode(heaviest).alias("rank", "word"))
+    return entries.withColumn("prominence", F.get("counts", "rank") / F.col("length")).drop("rank")
+
+
+def _leading(listed: DataFrame, groups: list[str], champions: int) -> DataFrame:
+    return top_k_per_group(listed, groups, [F.desc("prominence"), "id"], champions).drop("place")
 
 
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k_per_group(pairs, ["id"], [F.desc("similarity"), "similar_id"], k)
+def _search(listed: DataFrame, hot: HotKeys, champions: int, scorer: _Scorer) -> DataFrame:
+    """The matches within every list. A hot word's list is searched in parts, each with a copy of its champions."""
+    parts = hot.mark(listed).withColumn("part", F.pmod(F.xxhash64("id"), SALTS).cast("int"))
+    if hot.count:
+        leading = _leading(_leading(parts.where(is_hot()), ["word", "part"], champions), ["word"], champions)
+        other_parts = F.array_remove(F.sequence(F.lit(0), F.col(SALTS) - 1), F.col("part"))
+        parts = parts.unionByName(leading.withColumn("part", F.explode(other_parts)).withColumn("asks", F.lit(False)))
+    lists = spread_out(parts.drop(SALTS), "word", "part").groupBy("word", "part")
+    return lists.applyInArrow(lambda films: scorer.search_list(films, champions), _MATCHES)
 
 
-def _summed(meetings: DataFrame) -> DataFrame:
-    product = F.sum(F.col("weight") * F.col("other_weight")).alias("similarity")
-    return meetings.where("id != similar_id").groupBy("id", "similar_id").agg(product)
+def _best(matches: DataFrame, scorer: _Scorer) -> DataFrame:
+    batched = matches.withColumn("batch", F.pmod(F.xxhash64("id"), F.lit(scorer.film_count // FILMS_PER_MERGE + 1)))
+    return batched.groupBy("batch").applyInArrow(lambda rows: scorer.merge(rows.drop("batch")), _MATCHES)
 
 
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.zeroifnull(F.sum("similarity"))).first()[0]
+def _total(matches: DataFrame, scorer: _Scorer) -> float:
+    return sum(sum(row.cosines) for row in _best(matches, scorer).collect())
+
+
+def _tune(vectors: DataFrame, champions: int, scorer: _Scorer) -> tuple[int, int, HotKeys]:
+    """The champions per word and the words per film that the sample needs, and the words that are hot with those."""
+    drawn = materialize(vectors.orderBy(F.xxhash64("id")).limit(SAMPLE_FILMS), "sample")
+    sample = drawn.toArrow()
+
+    def exact_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        films, ids = scorer.cells(sample), sample["id"].to_numpy()
+        for batch in map(pa.table, batches):
+            nearest = scorer.nearest(films, ids, scorer.cells(batch), batch["id"].to_numpy())
+            yield from _as_matches(ids, *nearest).to_batches()
+
+    best_possible = _total(vectors.mapInArrow(exact_matches, _MATCHES), scorer)
+    required, asking = REQUIRED_SHARE * best_possible, F.col("id").isin(sample["id"].to_pylist())
+    words, before, film_count = FIRST_WORDS, 0.0, vectors.count()
+    hot = find_hot_keys(_listed(vectors, words), ["word"], film_count)
+    while True:
+        listed = _listed(vectors, words).join(F.broadcast(_listed(drawn, words).select("word")), "word", "semi")
+        found = _total(_search(listed.withColumn("asks", asking), hot, champions, scorer), scorer)
+        log.info("%d champions of %d words find similarity %.2f out of %.2f", champions, words, found, best_possible)
+        if found >= required:
+            return champions, words, hot
+        if found - before < SLOW_PROGRESS * (required - before):
+            words = math.ceil(1.5 * words)
+            hot = find_hot_keys(_listed(vectors, words), ["word"], film_count)
+        champions, before = min(2 * champions, film_count), found
+
+
+def _filled_up(matches: DataFrame, vectors: DataFrame, champions: int, scorer: _Scorer) -> DataFrame:
+    """Films with too few matches try all their words, against champions chosen from all films that have them."""
+    is_short = F.size("others") < scorer.k
+    short = materialize(matches.where(is_short), "short_matches")
+    if short.isEmpty():
+        return matches
+    asking = _listed(materialize(lookup(vectors, short.select("id"), ["id"], ["id"], how="semi"), "asking"))
+    wanted = materialize(asking.select("word").distinct(), "wanted_words")
+    entries = lookup(_listed(vectors).select("id", "word", "prominence"), wanted, ["word"], ["id"], how="semi")
+    leading = _leading(entries, ["word"], champions).join(asking.select("id", "word"), ["id", "word"], "anti")
+    leading = lookup(vectors, materialize(leading, "champions"), ["id"], ["id"])
+    listed = asking.withColumn("asks", F.lit(True)).unionByName(leading.withColumn("asks", F.lit(False)))
+    more = _search(listed, find_hot_keys(asking, ["word"]), champions, scorer)
+    return materialize(matches.where(~is_short).unionByName(_best(short.unionByName(more), scorer)), "matches")
 
 
 def find_similar_plots(films: DataFrame, k: int = 5) -> DataFrame:
@@ -60,31 +230,13 @@ def find_similar_plots(films: DataFrame, k: int = 5) -> DataFrame:
     Words are runs of letters in lower case, and one that every overview has weighs nothing. A film gets fewer
     rows only if fewer films share a word of some weight with it.
     """
-    weights = _word_weights(films)
-    postings = weights.select(F.col("id").alias("similar_id"), "word", F.col("weight").alias("other_weight"))
-    vector = F.map_from_entries(F.collect_list(F.struct("word", "weight"))).alias("vector")
-    vectors, weight_count = materialize(weights.groupBy("id").agg(vector), "plot_vectors"), weights.count()
-    products = F.map_values(F.map_zip_with("vector", "other_vector", lambda _, a, b: F.zeroifnull(a * b)))
-    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-    def search(probes: DataFrame, champions: DataFrame) -> DataFrame:
-        meetings = lookup(spread_out(probes, "id"), champions, ["word"], spread_by=["id"])
-        pairs = materialize(_best(_summed(meetings), CHECKED_PER_RESULT * k).select("id", "similar_id"), "candidates")
-        with_other = prepare_lookup(pairs, ["similar_id"], ["id"], weight_count, row_bytes=32)
-        compared = with_other(pairs, vectors.toDF("similar_id", "other_vector")).join(vectors, "id")
-        return _best(compared.select("id", "similar_id", cosine.alias("similarity")), k)
-
-    drawn = vectors.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE_FILMS)
-    sample = materialize(weights.join(F.broadcast(drawn), "id"), "sample")
-    best_possible = _total(_best(_summed(lookup(postings, sample, ["word"], spread_by=["similar_id"])), k))
-
-    length = FIRST_CHAMPIONS
-    while True:
-        champions = top_k_per_group(postings, ["word"], [F.desc("other_weight"), "similar_id"], max(length, k + 1))
-        champions = materialize(champions.drop("place"), "champions")
-        found = _total(search(sample, champions))
-        log.info("%d champions per word find a similarity of %.2f out of %.2f", length, found, best_possible)
-        if found >= REQUIRED_SHARE * best_possible:
-            return search(weights, champions).select("id", "place", "similar_id", "similarity")
-        release(champions)
-        length *= 2
+    ship_package(films.sparkSession)
+    fewest = max(FIRST_CHAMPIONS, k + 1)
+    with freeing_shuffles(films.sparkSession), scratch_scope() as keep:
+        vectors, scorer = _plot_vectors(films, k)
+        champions, words, hot = _tune(vectors, fewest, scorer)
+        found = _search(_listed(vectors, words).withColumn("asks", F.lit(True)), hot, champions, scorer)
+        matches = keep(_filled_up(materialize(_best(found, scorer), "matches"), vectors, fewest, scorer))
+    placed = matches.select("id", "cosines", F.posexplode("others").alias("rank", "similar_id"))
+    place, similarity = F.col("rank") + 1, F.get("cosines", "rank")
+    return placed.select("id", place.alias("place"), "similar_id", similarity.alias("similarity"))

@@ -4,7 +4,8 @@ import json
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta, timezone
 from itertools import product
 from pathlib import Path
@@ -218,6 +219,25 @@ def opened_files() -> Iterator[set[str]]:
         yield opened
 
 
+def shuffled_bytes(spark: SparkSession, action) -> int:
+    """The size of the shuffle files that appear while an action runs."""
+    roots = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def sizes() -> Iterator[tuple[Path, int]]:
+        for path in (path for root in roots for path in Path(root).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                yield path, path.stat().st_size
+
+    before, seen = dict(sizes()), {}
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while not running.done():
+            wait([running], timeout=0.05)
+            seen.update(sizes())
+    running.result()
+    return sum(size for path, size in seen.items() if path not in before)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark ends up with once it has computed a result."""
     result.collect()

@@ -1,5 +1,6 @@
 """The search for similar plots against the cosines of all pairs."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 import regex
 
 from filmstrata.matching import plots
+from filmstrata.operators import skew
 from filmstrata.plans.silver import read_films
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_bytes
 
 
 def all_cosines(films: list[tuple]) -> tuple[dict[int, int], np.ndarray]:
@@ -49,3 +51,32 @@ def test_lists_that_start_too_short_grow_until_the_search_is_good(spark, data_di
     with caplog.at_level("INFO", plots.log.name):
         assert share_of_the_best(read_films(spark, data_dir)) > 0.98
     assert "12 champions" in caplog.text
+
+
+def made_up_plots(count: int, words: int, vocabulary: int) -> list[str]:
+    rng = random.Random(1)
+    return [" ".join(chr(ord("一") + rng.randrange(vocabulary)) for _ in range(words)) for _ in range(count)]
+
+
+def test_pairs_of_films_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    films = frame(spark, "id long, overview string", enumerate(made_up_plots(3000, 12, 500)))
+    assert shuffled_bytes(spark, lambda: rows_of(plots.find_similar_plots(films))) < 3000 * 2000
+
+
+def test_lists_that_are_searched_in_parts_keep_their_champions(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(plots, "STRETCH_FILMS", 7)
+    monkeypatch.setattr(plots, "FILMS_PER_MERGE", 100)
+    assert share_of_the_best(frame(spark, "id long, overview string", enumerate(made_up_plots(600, 4, 15)))) > 0.93
+
+
+def test_a_film_whose_heaviest_words_are_nearly_its_own_gets_all_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(plots, "SAMPLE_FILMS", 1000)
+    texts = ["ann bob cy di eve meet"] * 2 + ["fay gus hal ida jo meet"] * 50 + ["other"] * 50
+    assert share_of_the_best(frame(spark, "id long, overview string", enumerate(texts))) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("texts", [[None], ["one", "two"]])
+def test_films_without_candidates_have_no_rows(spark, texts):
+    assert rows_of(plots.find_similar_plots(frame(spark, "id long, overview string", enumerate(texts)))) == []
