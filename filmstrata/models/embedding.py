@@ -1,16 +1,23 @@
 """Places texts in a few dimensions, where those with related words lie together (latent semantic analysis).
 
 The leading singular vectors of the text-by-word matrix are found by subspace iteration (Halko, Martinsson and
-Tropp, "Finding Structure with Randomness", 2011). The matrix is a table of its non-zero cells, and a product with
-it is a join and a sum. So every word of every text takes part, and only a small square matrix is ever collected.
+Tropp, "Finding Structure with Randomness", 2011). The matrix is never stored cell by cell: a cell is its word's weight
+times its text's, so the texts' word numbers are enough. A product with it is worked out in blocks of texts and summed
+by word. So every word of every text takes part, and only a small square matrix is ever collected.
 """
 
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmstrata.operators.skew import prepare_lookup
-from filmstrata.sources.scratch import materialize, scratch_scope
+from filmstrata.operators.blocks import TextBlocks
+from filmstrata.operators.sparse import as_lists
+from filmstrata.operators.vocabulary import build_vocabulary, number_words
+from filmstrata.sources.scratch import freeing_shuffles, materialize, scratch_scope
 
 # The word vectors are made orthonormal after each of these numbers of products with the matrix and its transpose.
 PRODUCTS_PER_PASS = (3, 3)
@@ -18,9 +25,11 @@ PRODUCTS_PER_PASS = (3, 3)
 # Further directions that are carried along, so that the wanted ones settle sooner.
 SPARE_DIRECTIONS = 10
 
+_WORD_VECTORS = "word int, rarity double, weight double, vector array<double>"
+
 
-def _weighted_sum(width: int, over: str = "") -> Column:
-    sums = ", ".join(f"sum(weight * vector[{axis}]) {over}" for axis in range(width))
+def _weighted_sum(width: int) -> Column:
+    sums = ", ".join(f"sum(weight * vector[{axis}])" for axis in range(width))
     return F.expr(f"array({sums})").alias("vector")
 
 
@@ -38,6 +47,37 @@ def _orthonormal(words: DataFrame, width: int) -> DataFrame:
     return materialize(words.withColumn("vector", F.transform(turn, _dot_with_vector)), "word_vectors")
 
 
+class _Block:
+    """The rows of the matrix for a block of texts, and the vectors of their words."""
+
+    def __init__(self, texts: pa.Table, words: pa.Table, mean_total: float):
+        self.columns = pc.index_in(pc.list_flatten(texts["words"]), words["word"]).to_numpy().astype(np.intp)
+        self.sizes = pc.list_value_length(texts["words"]).to_numpy()
+        starts = np.cumsum(self.sizes) - self.sizes
+
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(per_word[self.columns], starts)
+
+        self.text_weights = (per_text(words["rarity"].to_numpy()) + mean_total) ** -0.5
+        axes = pc.list_flatten(words["vector"]).to_numpy().reshape(len(words), -1).T * words["weight"].to_numpy()
+        self.text_axes = [per_text(axis) * self.text_weights for axis in axes]
+
+
+def _with_vectors(rows: pa.Table, axes: list[np.ndarray]) -> pa.Table:
+    return rows.append_column("vector", as_lists(np.column_stack(axes).ravel(), np.full(len(rows), len(axes))))
+
+
+def _text_vectors(texts: pa.Table, words: pa.Table, mean_total: float, dimensions: int) -> pa.Table:
+    return _with_vectors(texts.select(["id"]), _Block(texts, words, mean_total).text_axes[:dimensions]).sort_by("id")
+
+
+def _word_sums(texts: pa.Table, words: pa.Table, mean_total: float) -> pa.Table:
+    """A block's share of the product with the matrix and its transpose, still to be scaled by each word's weight."""
+    block = _Block(texts, words, mean_total)
+    axes = [np.bincount(block.columns, np.repeat(axis * block.text_weights, block.sizes)) for axis in block.text_axes]
+    return _with_vectors(words.select(["word", "rarity", "weight"]), axes)
+
+
 def embed(texts: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """For stored rows (id, words), of which there is at least one, each with different words: rows (id, vector).
 
@@ -46,24 +86,21 @@ def embed(texts: DataFrame, dimensions: int, seed: int) -> DataFrame:
     nearly as much as a common one, while a few texts with words of their own cannot claim a dimension.
     """
     width, text_count = dimensions + SPARE_DIRECTIONS, texts.count()
-    occurrences = texts.select("id", F.explode("words").alias("word"))
-    with scratch_scope() as keep:
-        rarity = F.ln((text_count + 1) / F.count("*"))
-        words = occurrences.groupBy("word").agg(rarity.alias("rarity"), (rarity * F.count("*")).alias("total"))
-        words = materialize(words, "words")
-        word_count, grand_total = words.agg(F.count("*"), F.sum("total")).first()
-        by_word = prepare_lookup(occurrences, ["word"], ["id"], word_count, row_bytes=64 + 8 * width)
-
-        text_total = F.sum("rarity").over(Window.partitionBy("id")) + grand_total / text_count
-        weight = F.col("rarity") / F.sqrt(text_total * (F.col("total") + grand_total / word_count))
-        cells = materialize(by_word(occurrences, words).select("id", "word", weight.alias("weight")), "cells")
+    with freeing_shuffles(texts.sparkSession), scratch_scope() as keep:
+        vocabulary = build_vocabulary(texts)
+        blocks = TextBlocks(materialize(number_words(texts, vocabulary), "numbered_texts"))
+        rarity = F.ln((text_count + 1) / F.col("count"))
+        word_count, grand_total = vocabulary.agg(F.count("*"), F.sum(rarity * F.col("count"))).first()
+        weight = rarity / F.sqrt(rarity * F.col("count") + grand_total / word_count)
+        mean_total = grand_total / text_count
 
         random = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda axis: F.hash("word", axis, F.lit(seed)) / 2**31)
-        vectors = words.select("word", random.alias("vector"))
-        text_vector = _weighted_sum(width, "OVER (PARTITION BY id)")
+        vectors = vocabulary.select("number", rarity, weight, random).toDF("word", "rarity", "weight", "vector")
         for products in PRODUCTS_PER_PASS:
             for _ in range(products):
-                in_texts = by_word(cells, vectors).select("word", "weight", text_vector)
-                vectors = in_texts.groupBy("word").agg(_weighted_sum(width))
-            vectors = _orthonormal(materialize(vectors, "word_vectors"), width)
-        return keep(materialize(by_word(cells, vectors).groupBy("id").agg(_weighted_sum(dimensions)), "text_vectors"))
+                sums = blocks.apply(partial(_word_sums, mean_total=mean_total), vectors, _WORD_VECTORS)
+                vectors = materialize(sums.groupBy("word", "rarity", "weight").agg(_weighted_sum(width)), "products")
+            vectors = _orthonormal(vectors, width)
+        place = partial(_text_vectors, mean_total=mean_total, dimensions=dimensions)
+        placed = blocks.apply(place, vectors, f"id {dict(texts.dtypes)['id']}, vector array<double>")
+        return keep(materialize(placed.repartition("id"), "text_vectors"))
