@@ -4,7 +4,7 @@ import re
 from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _own_folders: set[str] = set()
 
@@ -52,6 +52,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def input_files(scan: DataFrame) -> list[str]:
+    """The URI of every file that a scan has listed, in one call. `inputFiles` makes two calls for each."""
+    joined = _java(scan.sparkSession, "org.apache.hadoop.util.StringUtils").join(" ", scan._jdf.inputFiles())
+    return joined.split(" ") if joined else []
+
+
 def file_sizes(spark: SparkSession, folder: str) -> list[int]:
     """The bytes in each file of a folder."""
     return [status.getLen() for status in _entries(spark, folder)]

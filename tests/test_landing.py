@@ -4,6 +4,8 @@ import csv
 import io
 from datetime import date
 
+import pytest
+
 from filmstrata.plans import bronze, extract
 from filmstrata.plans.details import latest_details
 from filmstrata.plans.listings import flatten_listings
@@ -85,3 +87,36 @@ def test_stray_and_unreadable_files_are_reported_and_the_rest_is_loaded(spark, t
 def test_an_empty_folder_has_no_sources(spark, tmp_path):
     sources = LandingFolder(spark, str(tmp_path))
     assert rows_of(sources.outcomes()) == rows_of(sources.records(), *FILM_FIELDS) == []
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    folder = fill(tmp_path, {f"{id}/movies_data_1.csv": f"adult,id\nTrue,{id}\n" for id in range(1000)})
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", folder)
+    try:
+        assert rows_of(LandingFolder(spark, folder).records(), "id") == [(id,) for id in range(1000)]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(folder) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage) < 1000
+
+
+def test_large_files_follow_the_same_rules_as_rows_of_files(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "SMALL_FILE_BYTES", -1)
+    test_files_on_disk_follow_the_same_rules_as_rows_of_files(spark, data_dir, tmp_path)
+
+
+@pytest.mark.parametrize("limit", [-1, 15])
+def test_large_files_are_reported_like_small_ones_also_within_a_source(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(landing, "SMALL_FILE_BYTES", limit)
+    test_stray_and_unreadable_files_are_reported_and_the_rest_is_loaded(spark, tmp_path, monkeypatch)
+
+
+def test_a_failing_checksum_makes_a_year_file_unreadable_and_is_not_met_in_a_stray(spark, tmp_path, monkeypatch):
+    def outcomes(name: str) -> list[tuple]:
+        files = {name: "adult,id\nTrue,1\n", f".{name}.crc": b"crc\0\0\0\2\0\0\0\0\0"}
+        return rows_of(LandingFolder(spark, fill(tmp_path / name[:5], files)).outcomes())
+
+    assert outcomes("movies_data_1.csv") == [("movies_data_1.csv", "unreadable")]
+    monkeypatch.setattr(landing, "_SKIP_FAILURES", {})
+    assert outcomes("stray.csv") == [("stray.csv", "ignored")]
