@@ -1,18 +1,23 @@
 """Genres suggested by the plot summary, for films that have none and so drop out of the genre reports.
 
-The model is multinomial naive Bayes, kept as two tables and applied by joins. So it knows every word and
+The model is multinomial naive Bayes, kept as two tables and applied to blocks of films. So it knows every word and
 every genre of the train films, and takes space only for the pairs of them that occur.
 """
 
 import logging
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmstrata.functions.lists import distinct_names
 from filmstrata.models.holdout import TEST, TRAIN, Predictions, in_split, split_of
 from filmstrata.models.words import has_overview, overview_words
+from filmstrata.operators.blocks import TextBlocks
 from filmstrata.operators.skew import lookup
+from filmstrata.operators.sparse import Cells, dot_products, row_of_each
 from filmstrata.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -37,29 +42,33 @@ def _fit(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(genres, "genres"), gains
 
 
-def _scored(candidate: Column) -> Column:
-    known_words = F.size("words") - F.col("new_words")
-    score = candidate["prior"] + known_words * candidate["unseen"] + candidate["gains"]
-    return F.struct(score.alias("score"), candidate["genre"].alias("genre"))
+def _score_block(texts: pa.Table, model: pa.Table) -> pa.Table:
+    """Replace `words` by the best of the genres that have seen one of them; of equal ones, by the last by name."""
+    films = texts.drop("words")
+    if not len(model):
+        return films.append_column("predicted_genre", pa.nulls(len(texts), model["genre"].type))
+    genres = model.group_by(["genre", "prior", "unseen"]).aggregate([]).sort_by([("genre", "descending")])
+    vocabulary = model["word"].unique()
+    places = pc.index_in(model["genre"], genres["genre"]), pc.index_in(model["word"], vocabulary)
+    gains = Cells(len(genres), *(place.to_numpy() for place in places), model["gains"].to_numpy().astype(float))
+
+    words = pc.index_in(pc.list_flatten(texts["words"]), vocabulary).fill_null(-1).to_numpy()
+    rows = row_of_each(texts["words"])[words >= 0]
+    known_words, best = np.bincount(rows, minlength=len(texts)), np.empty(len(texts), int)
+    prior, unseen = genres["prior"].to_numpy(), genres["unseen"].to_numpy()
+    for some, gained in dot_products(Cells(len(texts), rows, words[words >= 0], np.ones(len(rows))), gains):
+        scores = np.where(gained > 0, prior + known_words[some, None] * unseen + gained, -np.inf)
+        best[some] = scores.argmax(axis=1)
+    return films.append_column("predicted_genre", genres["genre"].take(pa.array(best, mask=known_words == 0)))
 
 
 def _with_likeliest_genre(texts: DataFrame, genres: DataFrame, gains: DataFrame) -> DataFrame:
     """The choice is among the genres that have seen one of a film's words; failing those, it is the most common."""
-    words = texts.select("id", F.explode("words").alias("word"))
-    evidence = (
-        lookup(words, gains, ["word"], spread_by=["id"], how="left", row_bytes=96)
-        .groupBy("id", "genre")
-        .agg(F.sum("gains").alias("gains"), F.count_if(F.isnull("genre")).alias("new_words"))
-    )
-    candidate = F.when(F.isnotnull("genre"), F.struct("genre", "prior", "unseen", "gains"))
-    per_film = (
-        lookup(evidence, genres, ["genre"], spread_by=["id"], how="left")
-        .groupBy("id")
-        .agg(F.collect_list(candidate).alias("candidates"), F.sum("new_words").alias("new_words"))
-    )
+    model = materialize(lookup(gains, genres, ["genre"], spread_by=["word"]), "model")
+    schema = f"{texts.drop('words').schema.toDDL()}, predicted_genre string"
+    scored = TextBlocks(texts).apply(_score_block, model, schema)
     [most_common] = genres.agg(F.max_by("genre", F.struct("prior", "genre"))).first()
-    likeliest = F.coalesce(F.array_max(F.transform("candidates", _scored))["genre"], F.lit(most_common))
-    return texts.join(per_film, "id", "left").select("id", "split", "genres", likeliest.alias("predicted_genre"))
+    return scored.withColumn("predicted_genre", F.coalesce("predicted_genre", F.lit(most_common)))
 
 
 def suggest_genres(films: DataFrame) -> Predictions:
